@@ -19,20 +19,29 @@ FLOATING_TYPES = (T.FloatType, T.DoubleType)
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+def _in_backticks(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _unsubstituted(sql: str) -> str:
+    """Spark replaces ``${...}`` anywhere in SQL, so ``${`` is split by a variable that is empty."""
+    return sql.replace("${", "$${assayer.nothing}{")
+
+
 def quote(name: str) -> str:
     """A name as a SQL identifier, so that dots, spaces and backticks are only characters."""
-    return "`" + name.replace("`", "``") + "`"
+    return _unsubstituted(_in_backticks(name))
 
 
 def string_sql(text: str) -> str:
     """Text as a SQL literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-    return f"'{escaped}'"
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return _unsubstituted(f"'{escaped}'")
 
 
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
-    return F.col(quote(name))
+    return F.col(_in_backticks(name))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

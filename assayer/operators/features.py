@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.errors import InputError
-from assayer.functions.columns import quote, require_columns, require_numeric
+from assayer.functions.columns import column, quote, require_columns, require_numeric
 from assayer.functions.numbers import all_finite, double_sql
 
 SEED = 42
@@ -57,13 +57,13 @@ def number_copies(frame: DataFrame) -> DataFrame:
     Equal rows are counted and then generated again in blocks, so that no task has to number all
     copies of a row that makes up much of the table.
     """
-    counts = frame.groupBy(*map(quote, frame.columns)).agg(F.count("*").alias("_copies"))
+    counts = frame.groupBy(*map(column, frame.columns)).agg(F.count("*").alias("_copies"))
     blocks = counts.selectExpr(
         "*", f"explode(sequence(1L, _copies, {_COPIES_PER_BLOCK}L)) AS _first"
     )
     numbers = f"sequence(_first, least(_copies, _first + {_COPIES_PER_BLOCK - 1}))"
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(partitions, *map(quote, blocks.columns)).selectExpr(
+    return blocks.repartition(partitions, *map(column, blocks.columns)).selectExpr(
         *map(quote, frame.columns), f"explode({numbers}) AS copy_no"
     )
 

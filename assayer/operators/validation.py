@@ -6,7 +6,7 @@ shuffled, and the same code serves a batch and a stream.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -126,13 +126,15 @@ def _inspect(uploads: DataFrame, content: Column, binary_formats: Collection[str
     )
 
 
-def validate(uploads: DataFrame) -> DataFrame:
+def validate(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Whether each upload can be read, and its shape.
 
     ``details`` gives the reason for an invalid file, and the columns of a valid table as JSON.
+    ``keep`` names further columns of the uploads to pass on.
     """
     return _inspect(uploads, F.col("content"), any_format.TABLE_DECODERS).select(
         "upload_id",
+        *keep,
         "format",
         F.isnull("problem").alias("valid"),
         "row_count",
