@@ -75,10 +75,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+def spread_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by key at full width, for steps that cost far more than their bytes suggest."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys)
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:

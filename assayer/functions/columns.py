@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,21 @@ def column(name: str) -> Column:
     return F.col(_in_backticks(name))
 
 
+def positional(frame: DataFrame) -> DataFrame:
+    """The frame with its columns named ``c0``, ``c1``, ..., which also tells equal names apart."""
+    return frame.toDF(*(f"c{index}" for index in range(len(frame.columns))))
+
+
+def unpivot(frame: DataFrame, values: Mapping[int, str]) -> DataFrame:
+    """One row of ``column_id`` and ``value`` per row and SQL expression; they share one type.
+
+    Grouping by these integer ids is nearly twice as fast as by the names that Spark's own
+    ``unpivot`` gives.
+    """
+    cells = frame.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (slot, value)")
+    return cells.selectExpr(f"array({', '.join(map(str, values))})[slot] AS column_id", "value")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` mentions it."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)

@@ -9,8 +9,10 @@ how the rows are divided into files.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate, chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 
 from assayer.errors import InputError
 from assayer.functions.columns import column
+from assayer.functions.distances import distance_matrix, distances_to
 from assayer.functions.numbers import all_finite
 from assayer.operators.features import SEED, FeatureSpace
-from assayer.operators.silhouette import distance_sql, score_from_spreads, spreads_sql
+from assayer.operators.silhouette import score_from_spreads
 
 CLUSTERS = 3
 MAX_ITERATIONS = 20
@@ -84,10 +87,15 @@ class KMeansModel:
         """Add ``cluster``: the number of the nearest center, or null if a feature is not finite."""
         if not self.clusters:
             return frame.withColumn("cluster", F.expr("int(NULL)"))
-        centers = [cluster.center for cluster in self.clusters]
-        distances = F.expr(_distances_sql(self.space.coordinates(), centers))
-        measured = frame.withColumn("_distances", F.when(all_finite(self.space.features), distances))
-        return measured.withColumn("cluster", nearest_index("_distances")).drop("_distances")
+        scaled = {f"_{x}": F.expr(sql) for x, sql in zip(self.space.names, self.space.coordinates())}
+        distances = distances_to(list(scaled), [cluster.center for cluster in self.clusters])
+        is_usable = F.expr("_distances[0] < double('inf')")
+        return (
+            frame.withColumns(scaled)
+            .withColumn("_distances", distances)
+            .withColumn("cluster", F.when(is_usable, nearest_index("_distances")))
+            .drop("_distances", *scaled)
+        )
 
 
 def nearest_index(distances: str) -> Column:
@@ -95,86 +103,88 @@ def nearest_index(distances: str) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
-def _distances_sql(coordinates: Sequence[str], centers: Sequence[Point]) -> str:
-    return f"array({', '.join(distance_sql(coordinates, center) for center in centers)})"
-
-
-def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.stack([np.square(points - center).sum(axis=1) for center in centers])
-
-
 def _tuned_start(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+    points: np.ndarray, weights: np.ndarray, k: int, chance: random.Random
 ) -> tuple[float, np.ndarray]:
     """The cost and centers of one k-means++ seeding, improved by Lloyd's steps on the points."""
-    centers, odds = points[:0], weights
-    for _ in range(min(k, len(points))):
+    chosen, odds = [], weights
+    for _ in range(k):
         cumulative = odds.cumsum()
-        chosen = min(cumulative.searchsorted(random.random() * cumulative[-1]), len(points) - 1)
-        centers = np.vstack([centers, points[chosen]])
-        odds = weights * _squared_distances(points, centers).min(axis=0)
-    cost = np.inf
+        chosen.append(cumulative[:-1].searchsorted(chance.random() * cumulative[-1], "right"))
+        distances = distance_matrix(points, points.T[chosen])
+        odds = weights * distances.min(axis=0)
+    cost, numbers = np.inf, np.arange(k)[:, None]
     for _ in range(_MAX_TUNING_STEPS):
-        distances = _squared_distances(points, centers)
-        nearest, costs = distances.argmin(axis=0), weights * distances.min(axis=0)
-        membership = (nearest == np.arange(len(centers))[:, None]) * weights
+        membership = (distances.argmin(axis=0) == numbers) * weights
         sizes = membership.sum(axis=1, keepdims=True)
-        means = membership @ points / np.maximum(sizes, 1)
-        centers = np.where(sizes > 0, means, points[costs.argmax()])
-        if costs.sum() >= cost * (1 - TOLERANCE / 10):
+        means = membership @ points.T / np.maximum(sizes, 1)
+        centers = np.where(sizes > 0, means, points.T[odds.argmax()])
+        distances = distance_matrix(points, centers)
+        odds = weights * distances.min(axis=0)
+        previous, cost = cost, odds.sum()
+        if not cost < previous * (1 - TOLERANCE / 10):
             break
-        cost = costs.sum()
     return cost, centers
 
 
 def starting_centers(
     points: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int = _STARTS_TRIED
 ) -> list[Point]:
-    """Up to k good centers for a bounded set of distinct, weighted points, in ascending order."""
-    random = np.random.default_rng(seed)
-    tried = [_tuned_start(points, weights, k, random) for _ in range(starts)]
-    _, centers = min(tried, key=lambda start: start[0])
+    """Up to k good centers, in ascending order, for a bounded set of distinct, weighted points.
+
+    ``points`` has one row per coordinate.
+    """
+    centers = points.T
+    if len(centers) > k:
+        chance = random.Random(seed)
+        tried = (_tuned_start(points, weights, k, chance) for _ in range(starts))
+        _, centers = min(tried, key=lambda start: start[0])
     return sorted(map(tuple, centers.tolist()))
 
 
-def _assign_for_each_k(points: DataFrame, values: Mapping[int, Mapping[str, str]]) -> DataFrame:
-    """Each point once per k, with that k's SQL values, ``distances`` among them, and ``cluster``."""
-    names = ", ".join(next(iter(values.values())))
-    rows = ", ".join(f"{k}, {', '.join(sql.values())}" for k, sql in values.items())
-    stacked = points.selectExpr("*", f"stack({len(values)}, {rows}) AS (k, {names})")
-    return stacked.withColumn("cluster", nearest_index("distances"))
+def _assign_for_each_k(
+    points: DataFrame, cluster_counts: Mapping[int, int], **arrays: Column
+) -> DataFrame:
+    """Each point once per k, with its ``cluster`` and that k's part of each array.
+
+    The arrays, ``distances`` among them, have one element for every cluster of every k.
+    """
+    starts = accumulate(cluster_counts.values(), initial=1)
+    parts = (f"({k}, {start}, {n})" for (k, n), start in zip(cluster_counts.items(), starts))
+    return (
+        points.withColumns(arrays)
+        .selectExpr("*", f"inline(array({', '.join(parts)})) AS (k, start, length)")
+        .selectExpr("k", *points.columns, *(f"slice({a}, start, length) AS {a}" for a in arrays))
+        .withColumn("cluster", nearest_index("distances"))
+    )
 
 
 def _lloyd_pass(
     points: DataFrame, space: FeatureSpace, centers: Mapping[int, Sequence[Point]]
 ) -> dict[int, KMeansModel]:
-    distances = {k: {"distances": _distances_sql(space.names, each)} for k, each in centers.items()}
-    summary = (
-        _assign_for_each_k(points, distances)
-        .groupBy("k", "cluster")
-        .agg(
-            F.expr("count(*)"),
-            F.expr(f"array({', '.join(f'sum({name}) / count(*)' for name in space.names)})"),
-            F.expr("sum(distances[cluster])"),
-        )
+    assigned = _assign_for_each_k(
+        points,
+        {k: len(of_k) for k, of_k in centers.items()},
+        distances=distances_to(space.names, list(chain(*centers.values()))),
     )
+    means = f"array({', '.join(f'sum({name}) / count(*)' for name in space.names)})"
+    figures = map(F.expr, ["count(*)", means, "sum(distances[cluster])"])
     clusters = {k: [] for k in centers}
-    for k, number, size, mean, cost in sorted(summary.collect()):
+    for k, number, size, mean, cost in sorted(assigned.groupBy("k", "cluster").agg(*figures).collect()):
         clusters[k].append(Cluster(centers[k][number], size, tuple(mean), cost))
     return {k: KMeansModel(space, k, tuple(found)) for k, found in clusters.items()}
 
 
 def _silhouettes(points: DataFrame, models: Sequence[KMeansModel]) -> dict[int, float | None]:
-    values = {
-        model.k: {
-            "distances": _distances_sql(model.space.names, [c.center for c in model.clusters]),
-            "spreads": spreads_sql(model.space.names, model.clusters),
-            "sizes": f"array({', '.join(f'{cluster.size}L' for cluster in model.clusters)})",
-        }
-        for model in models
-    }
-    scored = score_from_spreads(_assign_for_each_k(points, values))
-    return dict(scored.groupBy("k").agg(F.avg("score")).collect())
+    names, clusters = points.columns, [c for model in models for c in model.clusters]
+    assigned = _assign_for_each_k(
+        points,
+        {model.k: len(model.clusters) for model in models},
+        distances=distances_to(names, [c.center for c in clusters]),
+        spreads=distances_to(names, [c.mean for c in clusters], [c.variance for c in clusters]),
+        sizes=F.expr(f"array({', '.join(str(c.size) for c in clusters)})"),
+    )
+    return dict(score_from_spreads(assigned).groupBy("k").avg("score").collect())
 
 
 def fit_kmeans_range(
@@ -196,7 +206,7 @@ def fit_kmeans_range(
         raise InputError("k and max_iterations must be at least 1")
     space = FeatureSpace.measure(frame, features, scale)
     start, weights = space.starting_points(frame, max(STARTING_POINTS, 20 * max(ks)), seed)
-    if len(start) == 0:
+    if len(weights) == 0:
         return [KMeansModel(space, k) for k in ks]
 
     points, models = space.points(frame), {}

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.errors import InputError
+from assayer.execution import spread_by
 from assayer.functions.columns import column, quote, require_columns, require_numeric
 from assayer.functions.numbers import all_finite, double_sql
 
@@ -62,8 +64,7 @@ def number_copies(frame: DataFrame) -> DataFrame:
         "*", f"explode(sequence(1L, _copies, {_COPIES_PER_BLOCK}L)) AS _first"
     )
     numbers = f"sequence(_first, least(_copies, _first + {_COPIES_PER_BLOCK - 1}))"
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(partitions, *map(column, blocks.columns)).selectExpr(
+    return spread_by(blocks, *map(column, blocks.columns)).selectExpr(
         *map(quote, frame.columns), f"explode({numbers}) AS copy_no"
     )
 
@@ -90,6 +91,11 @@ def coordinate_names(count: int) -> list[str]:
     return [f"x{index}" for index in range(count)]
 
 
+def as_matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """Columns of a small table as the rows of a matrix."""
+    return np.stack([table[name].to_numpy() for name in names]).astype(float)
+
+
 def examples(
     frame: DataFrame,
     label: str,
@@ -141,10 +147,11 @@ class FeatureSpace:
         return coordinate_names(len(self.features))
 
     def coordinates(self) -> list[str]:
-        """SQL for each scaled feature."""
+        """SQL for each scaled feature. Null becomes NaN, which saves later steps their null checks."""
+        factors = (double_sql(1 / divisor if divisor else 0) for divisor in self.divisors)
         return [
-            f"double({quote(name)}) / {double_sql(divisor)}" if divisor else "0D"
-            for name, divisor in zip(self.features, self.divisors)
+            f"coalesce(double({quote(name)}), double('nan')) * {factor} + 0"
+            for name, factor in zip(self.features, factors)
         ]
 
     def points(self, frame: DataFrame, *keep: Column) -> DataFrame:
@@ -155,15 +162,15 @@ class FeatureSpace:
     def starting_points(
         self, frame: DataFrame, size: int, seed: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """About ``size`` distinct points chosen at random, and how many rows each stands for.
+        """About ``size`` distinct random points, as ``as_matrix`` gives them, and their row counts.
 
         They suggest where a fit should begin; the fit itself runs over all rows.
         """
         share = size / max(self.distinct_estimate, 1)
         chosen = self.points(frame.where(uniform(seed, self.features) < share))
-        counted = np.array(sorted(chosen.groupBy(*self.names).count().collect()), dtype=float)
-        counted = counted.reshape(-1, len(self.features) + 1)
-        return counted[:, :-1], counted[:, -1]
+        counted = chosen.groupBy(*self.names).count().toArrow()
+        ordered = counted.sort_by([(name, "ascending") for name in self.names])
+        return as_matrix(ordered, self.names), ordered["count"].to_numpy().astype(float)
 
 
 def scale_features(

@@ -1,7 +1,7 @@
 """Frequent itemsets and association rules, for a whole table or for each of its groups.
 
-Baskets are frames of ``items``, an array without repeats or nulls, and ``weight``, the number of
-rows that the basket stands for.
+Baskets are frames of ``items``, an array without nulls in which a repeated item counts once, and
+``weight``, the number of rows that the basket stands for.
 
 Mining is pattern growth over a table of ``(prefix, items, weight)``: a frequent set, and what is
 left of the baskets that contain it. Each level counts which items extend a prefix, strips the
@@ -13,7 +13,7 @@ and no item's baskets are ever gathered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from assayer.errors import InputError
 from assayer.execution import materialize, spread_by, union_all
 from assayer.functions.columns import column, require_columns, string_sql, text_sql
 from assayer.operators.grouping import ranked_head
-from assayer.operators.lookup import Lookup
+from assayer.operators.lookup import Lookup, attach_single_row
 
 # All subsets are counted at once when no basket is longer than this, and when that takes
 # either few rows altogether or few per basket.
@@ -35,8 +35,8 @@ RULE_MEASURES = ("confidence", "lift", "support")
 
 
 def split_basket(text: Column) -> Column:
-    """The distinct pieces between commas, untrimmed. Null is an empty basket."""
-    return F.coalesce(F.array_distinct(F.split(text, ",")), F.array())
+    """The pieces between commas, untrimmed. Null is an empty basket."""
+    return F.coalesce(F.split(text, ","), F.array())
 
 
 def baskets_from_text(frame: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -89,6 +89,14 @@ def basket_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return baskets.groupBy(*by).agg(F.expr("coalesce(sum(weight), 0) AS basket_count"))
 
 
+def _totals_adder(totals: DataFrame, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds each group's ``basket_count`` to its rows."""
+    if not by:
+        return lambda rows: attach_single_row(rows, totals)
+    lookup = Lookup(totals, by)
+    return lambda rows: lookup.attach(rows, "basket_count")
+
+
 def _is_short(remainders: DataFrame) -> bool:
     baskets, subsets, longest = remainders.selectExpr(
         "count(*)", "sum(pow(2, size(items)))", "max(size(items))"
@@ -130,18 +138,18 @@ def frequent_itemsets(
     keys = [*by, "prefix"]
     counted_keys = [*keys, "basket_count"]
 
-    totals = Lookup(basket_counts(baskets, by).where(f"basket_count >= {min_baskets}"), by)
+    with_totals = _totals_adder(basket_counts(baskets, by).where(f"basket_count >= {min_baskets}"), by)
     remainders = baskets.withColumn("prefix", F.expr("CAST(array() AS array<string>)"))
     found = []
     while True:
         counts = (
-            remainders.select(*keys, F.explode("items").alias("item"), "weight")
+            remainders.select(*keys, F.expr("explode(array_distinct(items)) AS item"), "weight")
             .groupBy(*keys, "item")
             .agg(F.sum("weight").alias("frequency"))
         )
         # With the rarest item first, the longest remainders belong to the fewest baskets.
         extensions = Lookup(
-            totals.attach(counts, "basket_count")
+            with_totals(counts)
             .where(is_frequent)
             .groupBy(*counted_keys)
             .agg(F.expr("sort_array(collect_list(struct(frequency, item))) AS counts"))
@@ -177,6 +185,25 @@ def frequent_itemsets(
     )
 
 
+def pair_itemsets(
+    frame: DataFrame, first: str, second: str, min_support: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """``frequent_itemsets`` for the baskets of two columns, which need no levels.
+
+    A basket of two items has only three subsets, so all of them are counted at once.
+    """
+    baskets = baskets_from_columns(frame, [first, second], by)
+    subsets = "array_union(transform(items, item -> array(item)), array(sort_array(items)))"
+    counts = (
+        baskets.where("size(items) > 0")
+        .selectExpr(*by, f"explode({subsets}) AS items", "weight")
+        .groupBy(*by, "items")
+        .agg(F.expr("sum(weight) AS frequency"))
+    )
+    with_totals = _totals_adder(basket_counts(baskets, by), by)
+    return with_totals(counts).where(F.expr("frequency / basket_count") >= min_support)
+
+
 def association_rules(
     itemsets: DataFrame, min_confidence: float, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -15,6 +15,12 @@ MAX_BROADCAST_BYTES = 32 << 20
 _SLOTS = 4096
 
 
+def attach_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
+    """Add the columns of a frame of at most one row to all rows, as a scalar subquery."""
+    attached = rows.withColumn("_single", single.selectExpr("struct(*)").scalar())
+    return attached.selectExpr("*", "_single.*").drop("_single")
+
+
 class Lookup:
     """A frame with one row per key, computed once and measured before it is joined.
 
@@ -36,7 +42,7 @@ class Lookup:
         Without keys there is at most one row to attach, and the columns are null if there is none.
         """
         if not self.keys:
-            return rows.withColumns({name: self.frame.select(name).scalar() for name in columns})
+            return attach_single_row(rows, self.frame.select(*columns))
         keys, figures = self.keys, self.frame.select(*self.keys, *columns)
         if not self._is_small:
             salts = self._salts(rows)

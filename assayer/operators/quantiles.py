@@ -3,19 +3,25 @@
 Each pass counts the values into a bounded histogram and keeps, for every wanted rank, the one
 bucket that holds it. The first histogram is logarithmic, so it needs no knowledge of the range.
 Each later one splits the kept bucket evenly and so gains sixteen bits. A rank is found when its
-bucket holds a single distinct value: typically after two passes, and after five at most.
+bucket holds a single distinct value: typically after two passes, and after four at most.
+
+Two such passes cost about half of one with ``percentile_approx``, and no task has to merge the
+sketches of a whole column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from assayer.execution import local_frame, union_all
-from assayer.functions.columns import quote, require_numeric
-from assayer.operators.profile import QUARTILES
+from assayer.functions.columns import positional, require_numeric, unpivot
+from assayer.functions.numbers import double_sql
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _BUCKETS_PER_OCTAVE = 128
 _BUCKETS_PER_SPLIT = 65_536
@@ -23,75 +29,100 @@ _BUCKETS_PER_SPLIT = 65_536
 # No double is smaller than 2^-1074, so this shift makes every logarithm positive.
 _OCTAVE_SHIFT = 1100
 
-_TARGETS = "column_id int, quartile int, rank bigint, low double, high double"
-_RESULT = "dataset string, column_name string, value_count bigint, q1 double, median double, q3 double"
 
+class Quartiles(NamedTuple):
+    """How many values a column has, and their quartiles if there are any."""
+
+    value_count: int = 0
+    q1: float | None = None
+    median: float | None = None
+    q3: float | None = None
 
-def _histogram(values: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+
+def _histogram(values: DataFrame, keys: list[str], bucket: str) -> DataFrame:
     """Per bucket its ``low`` and ``high`` value, its ``size`` and the values ``below`` it."""
-    buckets = values.groupBy(*keys, bucket.alias("bucket")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    buckets = values.groupBy(*keys, F.expr(f"{bucket} AS bucket")).agg(
+        *map(F.expr, ["count(*) AS size", "min(value) AS low", "max(value) AS high"])
     )
-    series = Window.partitionBy(*keys)
-    return buckets.withColumns(
-        {
-            "below": F.sum("size").over(series.orderBy("bucket")) - F.col("size"),
-            "total": F.sum("size").over(series),
-        }
+    series = f"PARTITION BY {', '.join(keys)}"
+    return buckets.selectExpr(
+        "*",
+        f"sum(size) OVER ({series} ORDER BY bucket) - size AS below",
+        f"sum(size) OVER ({series}) AS total",
     )
 
 
 def _locate(histogram: DataFrame) -> list[Row]:
-    """For each wanted rank its bucket's bounds, and the rank within that bucket."""
+    """For each wanted rank its bucket, and the rank within that bucket."""
     holding = histogram.where("rank > below AND rank <= below + size")
-    return holding.selectExpr(
-        "column_id", "quartile", "rank - below AS rank", "low", "high", "total"
-    ).collect()
+    kept = ("column_id", "quartile", "low", "high", "size", "total")
+    return holding.selectExpr(*kept, "rank - below AS rank", "low = high AS is_found").collect()
 
 
 def _first_pass(values: DataFrame) -> list[Row]:
     octaves = f"log2(abs(value)) + {_OCTAVE_SHIFT}"
-    bucket = F.expr(f"coalesce(signum(value) * rint(({octaves}) * {_BUCKETS_PER_OCTAVE}), 0)")
+    bucket = f"coalesce(signum(value) * rint(({octaves}) * {_BUCKETS_PER_OCTAVE}), 0)"
     ranks = ", ".join(f"bigint(ceil({share} * total))" for share in QUARTILES.values())
     histogram = _histogram(values, ["column_id"], bucket)
     return _locate(histogram.selectExpr("*", f"posexplode(array({ranks})) AS (quartile, rank)"))
 
 
-def _narrow(values: DataFrame, targets: list[Row]) -> list[Row]:
-    # At most three rows per column are broadcast.
-    ranges = local_frame(values.sparkSession, (target[:5] for target in targets), _TARGETS)
-    inside = values.join(F.broadcast(ranges), "column_id").where("value BETWEEN low AND high")
-    bucket = F.expr(f"floor((value - low) / (high - low) * {_BUCKETS_PER_SPLIT})")
+def _narrow(values: DataFrame, column_count: int, targets: list[Row]) -> list[Row]:
+    ranges = [[] for _ in range(column_count)]
+    for target in targets:
+        ranges[target.column_id].append(
+            f"struct({target.quartile} AS quartile, {target.rank}L AS rank, "
+            f"{double_sql(target.low)} AS low, {double_sql(target.high)} AS high)"
+        )
+    by_column = ", ".join(f"array({', '.join(of_column)})" for of_column in ranges)
+    candidates = values.selectExpr("*", f"inline(get(array({by_column}), column_id))")
+    bucket = f"floor((value - low) / (high - low) * {_BUCKETS_PER_SPLIT})"
+    inside = candidates.where("value >= low AND value <= high")
     return _locate(_histogram(inside, ["column_id", "quartile", "rank"], bucket))
 
 
-def exact_quartiles(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """The quartiles of every column of the datasets, all of which must be numeric.
+def find_quartiles(
+    frames: Sequence[DataFrame], *, keep_nan: bool = False, rank_error: float = 0.0
+) -> list[Quartiles]:
+    """The quartiles of each column of each frame, in that order. All columns must be numeric.
 
-    Nulls and NaN are left out. A quartile is the value at its rank rounded up, never a mean of two.
+    A quartile is the value at its rank rounded up, never a mean of two. Nulls are left out, and
+    so is NaN unless ``keep_nan`` puts it above all other values. A ``rank_error`` accepts a value
+    whose rank is off by that share of the values, which can save a pass.
     """
-    columns, parts = [], []
-    for dataset, frame in datasets.items():
-        require_numeric(frame, frame.columns)
-        cells = (
-            f"{column_id}, double({quote(name)})"
-            for column_id, name in enumerate(frame.columns, start=len(columns))
-        )
-        stacked = f"stack({len(frame.columns)}, {', '.join(cells)}) AS (column_id, value)"
-        parts.append(frame.selectExpr(stacked))
-        columns += [(dataset, name) for name in frame.columns]
-    values = union_all(parts).where("value IS NOT NULL AND NOT isnan(value)")
+    parts, column_count = [], 0
+    for frame in map(positional, frames):
+        cells = dict(enumerate((f"double({name})" for name in frame.columns), column_count))
+        parts += [unpivot(frame, cells)] if cells else []
+        column_count += len(cells)
+    if not parts:
+        return []
+    values = union_all(parts).where("value IS NOT NULL" if keep_nan else "value != double('nan')")
 
     targets = _first_pass(values)
-    counts = {target.column_id: target.total for target in targets}
-    found = {}
+    found = [Quartiles()] * column_count
+    for target in targets:
+        found[target.column_id] = Quartiles(target.total)
     while targets:
-        found |= {(t.column_id, t.quartile): t.low for t in targets if t.low == t.high}
-        unresolved = [target for target in targets if target.low != target.high]
-        targets = _narrow(values, unresolved) if unresolved else []
+        unresolved = []
+        for target in targets:
+            known = found[target.column_id]
+            if target.is_found or target.size <= rank_error * known.value_count:
+                name = list(QUARTILES)[target.quartile]
+                found[target.column_id] = known._replace(**{name: target.low})
+            else:
+                unresolved.append(target)
+        targets = _narrow(values, column_count, unresolved) if unresolved else []
+    return found
 
-    rows = (
-        (*names, counts.get(index, 0), *(found.get((index, q)) for q in range(len(QUARTILES))))
-        for index, names in enumerate(columns)
-    )
-    return local_frame(values.sparkSession, rows, _RESULT)
+
+def exact_quartiles(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of exact quartiles per column of the datasets, without nulls and NaN."""
+    for frame in datasets.values():
+        require_numeric(frame, frame.columns)
+    frames = list(datasets.values())
+    names = [(dataset, name) for dataset, frame in datasets.items() for name in frame.columns]
+    rows = ((*name, *quartiles) for name, quartiles in zip(names, find_quartiles(frames)))
+    figures = ", ".join(f"{name} double" for name in QUARTILES)
+    schema = f"dataset string, column_name string, value_count bigint, {figures}"
+    return local_frame(frames[0].sparkSession, rows, schema)

@@ -7,39 +7,24 @@ their variance. So a size, a mean and a variance per group are enough to score e
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from assayer.execution import local_frame, materialize
-from assayer.functions.columns import column, require_columns
-from assayer.functions.numbers import double_sql
+from assayer.execution import materialize
+from assayer.functions.columns import column, require_columns, string_sql
+from assayer.functions.distances import distance_sql, distances_to
 from assayer.operators.features import FeatureSpace
 from assayer.operators.lookup import Lookup
 
-# Up to this many groups are written into the generated code.
-MAX_INLINED_GROUPS = 12
+# Up to this many groups are collected and written into the plan.
+MAX_INLINED_GROUPS = 100
 
 # More groups are sent to the tasks in blocks of about this many, one block per pass.
 GROUPS_PER_PASS = 10_000
 
 
-def distance_sql(coordinates: Sequence[str], center: Iterable[float] | str) -> str:
-    """SQL for the squared distance to a center, given as numbers or as SQL for an array."""
-    if isinstance(center, str):
-        others = [f"{center}[{index}]" for index in range(len(coordinates))]
-    else:
-        others = list(map(double_sql, center))
-    return " + ".join(f"pow({own} - {other}, 2)" for own, other in zip(coordinates, others))
-
-
-def spreads_sql(coordinates: Sequence[str], groups: Iterable) -> str:
-    """SQL for a point's mean squared distances to groups that have a ``mean`` and ``variance``."""
-    spreads = (f"{distance_sql(coordinates, g.mean)} + {double_sql(g.variance)}" for g in groups)
-    return f"array({', '.join(spreads)})"
-
-
 def with_score(points: DataFrame) -> DataFrame:
     """Add ``score`` from ``own``, ``nearest_other`` and the ``size`` of the point's own group.
 
@@ -69,13 +54,14 @@ def score_from_spreads(points: DataFrame) -> DataFrame:
 
 
 def _score_few_groups(points: DataFrame, names: Sequence[str], groups: list[Row]) -> DataFrame:
-    labels = F.lit([group.label for group in groups])
+    labels, sizes, means, variances = zip(*groups)
+    position = f"array_position(array({', '.join(map(string_sql, labels))}), label)"
     return score_from_spreads(
         points.select(
             "label",
-            (F.array_position(labels, F.col("label")).cast("int") - 1).alias("cluster"),
-            F.lit([group.size for group in groups]).alias("sizes"),
-            F.expr(f"{spreads_sql(names, groups)} AS spreads"),
+            F.expr(f"int({position}) - 1 AS cluster"),
+            F.expr(f"array({', '.join(map(str, sizes))}) AS sizes"),
+            distances_to(names, means, variances).alias("spreads"),
         )
     )
 
@@ -114,18 +100,14 @@ def grouping_quality(frame: DataFrame, group: str, features: Sequence[str]) -> D
     )
     groups = materialize(groups)
     few = groups.take(MAX_INLINED_GROUPS + 1)
-    if not few:
-        scored = local_frame(frame.sparkSession, [], "label string, score double")
-    elif len(few) <= MAX_INLINED_GROUPS:
+    if 0 < len(few) <= MAX_INLINED_GROUPS:
         scored = _score_few_groups(points, names, few)
     else:
         scored = _score_many_groups(points, names, groups)
-    scores = scored.groupBy("label").agg(F.avg("score").alias("silhouette"))
-    judged = materialize(groups.join(scores, "label"))
+    # The mean distance between a group's points is twice their mean distance to its mean.
+    figures = ("count(*) AS size", "sum(own) / 2 AS wcss", "avg(score) AS silhouette")
+    judged = materialize(scored.groupBy("label").agg(*map(F.expr, figures)))
+    overall = judged.selectExpr("sum(size * silhouette) / sum(size)").scalar()
     return judged.select(
-        F.col("label").alias(group),
-        "size",
-        F.expr("size * variance AS wcss"),
-        "silhouette",
-        judged.selectExpr("sum(size * silhouette) / sum(size)").scalar().alias("overall_silhouette"),
+        F.col("label").alias(group), *judged.columns[1:], overall.alias("overall_silhouette")
     )

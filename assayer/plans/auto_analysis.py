@@ -42,7 +42,7 @@ def _records(frame: DataFrame) -> list[dict[str, Any]]:
 
 
 def _profile(frame: DataFrame) -> Section:
-    rows = sorted(profile.profile(frame, quartile_accuracy=None).collect(), key=lambda r: r.position)
+    rows = sorted(profile.profile(frame).collect(), key=lambda row: row.position)
     columns = {}
     for row in rows:
         missing = row.null_count + row.nan_count
@@ -82,9 +82,8 @@ def _regression(frame: DataFrame, target: str, feature: str) -> Section:
     return {"rows_used": fit.training_samples + fit.test_samples, **fit._asdict()}
 
 
-def _patterns(frame: DataFrame, *names: str) -> Section:
-    baskets = itemsets.baskets_from_columns(frame, names)
-    frequent = materialize(itemsets.frequent_itemsets(baskets, MIN_SUPPORT))
+def _patterns(frame: DataFrame, first: str, second: str) -> Section:
+    frequent = materialize(itemsets.pair_itemsets(frame, first, second, MIN_SUPPORT))
     rules = itemsets.association_rules(frequent, MIN_CONFIDENCE)
     # Baskets of two items allow at most 3 / MIN_SUPPORT itemsets, and fewer rules.
     found = sorted(_records(frequent), key=lambda row: (-row["frequency"], row["items"]))

@@ -70,9 +70,9 @@ class DistinctProfile(RunningProfile):
         values = rows.selectExpr(f"stack({len(self._measures)}, {cells}) AS (column_name, value)")
         distinct = values.where("value IS NOT NULL").distinct()
         self._values.append(self._values.unseen(distinct, distinct.columns), load_id)
-        added = self._values.read_load(load_id).groupBy("column_name").count()
-        counted = added.withColumnRenamed("count", "unique_count")
-        self._summaries.upsert(summary.unionByName(counted, allowMissingColumns=True), load_id)
+        added = self._values.read_load(load_id).groupBy("column_name")
+        counts = added.agg(F.expr("count(*) AS unique_count"))
+        self._summaries.upsert(summary.join(counts, "column_name", "left"), load_id)
 
     def read(self) -> DataFrame:
         """One row per measure, with ``unique_values``."""

@@ -28,11 +28,21 @@ class UploadStore:
 
     def take_in(self, uploads: DataFrame) -> None:
         """Check and store the uploads that have not been seen before."""
-        self._tables.append(self._checked(self._tables.unseen(uploads, ["upload_id"])))
+        self.store(self.check(self._tables.unseen(uploads, ["upload_id"])))
 
-    def take_in_batch(self, uploads: DataFrame, load_id: str) -> None:
-        """Check and store a batch of new uploads, unless that batch is stored already."""
-        self._tables.append(self._checked(uploads), load_id)
+    def check(self, uploads: DataFrame) -> DataFrame:
+        """The rows to ``store`` for a table or a stream of uploads."""
+        is_accepted = F.col("outcome") == ACCEPTED
+        return screen(with_identity(uploads), self._policy).withColumns(
+            {
+                "content": F.when(is_accepted, F.col("content")),
+                "table": F.when(is_accepted, ACCEPTED).otherwise(_REJECTED),
+            }
+        )
+
+    def store(self, checked: DataFrame, load_id: str | None = None) -> None:
+        """Store checked uploads, unless a load with the same id is there already."""
+        self._tables.append(checked, load_id)
 
     def outcomes(self) -> DataFrame:
         """One row per upload, accepted or not, without its content."""
@@ -68,15 +78,6 @@ class UploadStore:
     def _table(self, name: str) -> DataFrame:
         return self._tables.read().where(F.col("table") == name)
 
-    def _checked(self, uploads: DataFrame) -> DataFrame:
-        is_accepted = F.col("outcome") == ACCEPTED
-        return screen(with_identity(uploads), self._policy).withColumns(
-            {
-                "content": F.when(is_accepted, F.col("content")),
-                "table": F.when(is_accepted, ACCEPTED).otherwise(_REJECTED),
-            }
-        )
-
 
 def load_cells(uploads: DataFrame, cells: Table) -> None:
     """Add the typed cells of the uploads that are not in the table yet."""

@@ -123,3 +123,6 @@ def process_queue(
                 if isinstance(error, InputError) or retries_left == 0:
                     raise
                 logger.exception("A batch of requests failed; %d retries left", retries_left)
+    if not store.exists():
+        # Even an empty queue leaves a table that can be read.
+        store.upsert(due.select("job_id"))

@@ -8,15 +8,19 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from assayer.execution import local_frame
-from assayer.functions.columns import NUMERIC
+from assayer.execution import concurrently, local_frame
+from assayer.functions.columns import NUMERIC, numeric_columns, positional
 from assayer.functions.numbers import percentage_of
 from assayer.operators import profile
+from assayer.operators.quantiles import QUARTILES, Quartiles, find_quartiles
 from assayer.sources.datasets import read_dataset
 from assayer.storage.files import write_report
 
 COUNTS = ("null_count", "non_null_count", "null_percentage", "unique_values")
-NUMERIC_FIGURES = (*profile.MOMENTS, *profile.QUARTILES)
+NUMERIC_FIGURES = (*profile.MOMENTS, *QUARTILES)
+
+# The rank of a quartile may be off by this share of the values.
+QUARTILE_RANK_ERROR = 1e-4
 
 _TABLE = {
     "column_name": "string",
@@ -97,13 +101,22 @@ class Statistics:
         }
 
 
-def describe(frame: DataFrame) -> Statistics:
+def describe(frame: DataFrame, rank_error: float = QUARTILE_RANK_ERROR) -> Statistics:
     """Profile a frame. Only a few rows per column are collected."""
-    columns = sorted(profile.profile(frame).collect(), key=lambda row: row.position)
-    limit = profile.MAX_DISTINCT_FOR_TOP_VALUES
-    categorical = [row.position for row in columns if row.unique_values <= limit]
-    top_values = profile.top_values(frame, positions=categorical).collect() if categorical else []
-    return Statistics(columns, top_values)
+    renamed = positional(frame)
+    numbers = renamed.selectExpr(*numeric_columns(renamed))
+    tasks = {
+        "columns": lambda: profile.profile(frame).collect(),
+        "quartiles": lambda: find_quartiles([numbers], keep_nan=True, rank_error=rank_error),
+        "top_values": lambda: profile.top_values(frame).collect(),
+    }
+    done = concurrently(frame.sparkSession, tasks)
+    quartiles = dict(zip(numbers.columns, done["quartiles"]))
+    columns = [
+        Row(**row.asDict(), **quartiles.get(name, Quartiles())._asdict())
+        for name, row in zip(renamed.columns, sorted(done["columns"], key=lambda row: row.position))
+    ]
+    return Statistics(columns, done["top_values"])
 
 
 def run_statistics(spark: SparkSession, path: str, report_path: str | None = None) -> Statistics:

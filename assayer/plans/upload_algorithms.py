@@ -72,7 +72,7 @@ def _periods(records: DataFrame, settings: Settings) -> DataFrame:
 
 def _itemsets(records: DataFrame, settings: Settings) -> DataFrame:
     baskets = itemsets.baskets_from_text(records, settings.basket, by=[KEY, "row_count"])
-    items = baskets.select(KEY, "row_count", F.explode_outer("items").alias("item"))
+    items = baskets.selectExpr(KEY, "row_count", "explode_outer(array_distinct(items)) AS item")
     item_counts = items.groupBy(*items.columns).count()
     is_frequent = f"item IS NOT NULL AND count / row_count >= {settings.min_support}D"
     files = Lookup(
@@ -189,7 +189,9 @@ def analyze_tables(tables: DataFrame, settings: Settings = Settings()) -> DataFr
         name: partial(_run, name, algorithm, records, settings)
         for name, (algorithm, *_) in _algorithms(settings).items()
     }
-    found = union_all(concurrently(tables.sparkSession, tasks).values())
+    tasks["statistics"] = lambda: materialize(_statistics(readable.where("wants_stats")))
+    done = concurrently(tables.sparkSession, tasks)
+    statistics, found = done.pop("statistics"), union_all(done.values())
     entry = (
         "struct(algorithm, execution_time, "
         "coalesce(obstacle, error, if(metrics IS NULL, 'There are no usable rows', NULL)) AS error, "
@@ -205,6 +207,6 @@ def analyze_tables(tables: DataFrame, settings: Settings = Settings()) -> DataFr
     shape = "if(error IS NULL, struct(row_count, size(column_names) AS column_count), NULL)"
     return (
         tables.selectExpr(KEY, "error", f"{shape} AS data_shape")
-        .join(_statistics(readable.where("wants_stats")), KEY, "left")
+        .join(statistics, KEY, "left")
         .join(outcomes, KEY, "left")
     )

@@ -132,8 +132,9 @@ def _regressions(records: DataFrame) -> DataFrame:
 def _patterns(records: DataFrame) -> DataFrame:
     """Baskets of two items allow only a handful of itemsets and rules per upload."""
     minable = records.where("has_enough_rows AND has_categories")
-    baskets = itemsets.baskets_from_columns(minable, ["category0", "category1"], by=[KEY])
-    frequent = materialize(itemsets.frequent_itemsets(baskets, auto_analysis.MIN_SUPPORT, by=[KEY]))
+    frequent = materialize(
+        itemsets.pair_itemsets(minable, "category0", "category1", auto_analysis.MIN_SUPPORT, [KEY])
+    )
     rules = itemsets.association_rules(frequent, auto_analysis.MIN_CONFIDENCE, by=[KEY])
     rule, limit = "antecedent, consequent", auto_analysis.LEADING_PATTERNS
     return _leading(frequent, "itemsets", "-frequency", "items, frequency", limit).unionByName(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.operators import clustering, features, silhouette
-from assayer.operators.selection import choose_inputs
+from assayer.operators import clustering, features, group_models, silhouette
+from assayer.operators.selection import MIN_ROWS, choose_inputs
 from assayer.plans import algorithms, auto_analysis, models
 from assayer.queries.tables import DEVICE_MEASUREMENTS, FEATURES, OBSERVATION_SETTINGS, load
 
@@ -40,6 +40,24 @@ def kmeans_choose_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.choose_k(load(spark, sf_dir, "observations"), FEATURES, range(2, 7))
 
 
+def kmeans_per_account(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three clusters for every account with more than ten points, each account scaled by itself."""
+    observations = load(spark, sf_dir, "observations")
+    fits = group_models.kmeans_by_group(observations, "account_id", FEATURES)
+    clusters = fits.where(F.col("num_samples") >= MIN_ROWS).selectExpr(
+        "*", "posexplode(centers) AS (cluster, center)"
+    )
+    return clusters.selectExpr(
+        "account_id",
+        "cluster",
+        *(f"center[{index}] AS center_{name}" for index, name in enumerate(FEATURES)),
+        "sizes[cluster] AS size",
+        "num_samples",
+        "wcss",
+        "silhouette",
+    )
+
+
 def assign_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cluster of every device check, by its sixteen scaled measurements."""
     checks = load(spark, sf_dir, "device_checks")

@@ -74,11 +74,28 @@ FROM (SELECT *, array_to_string(items, ',') AS text FROM itemsets) QUALIFY item_
 """
 
 
+def _itemsets_at_low_support(spark: SparkSession, sf_dir: str) -> DataFrame:
+    baskets = itemsets.baskets_from_text(load(spark, sf_dir, "observations"), "transactions")
+    return itemsets.frequent_itemsets(baskets, 0.02, min_frequency=MIN_ROWS)
+
+
+def basket_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every set of items that 2% of the observations' baskets, and more than ten, contain."""
+    return _itemsets_at_low_support(spark, sf_dir).selectExpr(
+        "array_join(items, ',') AS items", "frequency", "frequency / basket_count AS support"
+    )
+
+
+BASKET_ITEMSETS_SQL = f"""
+{_itemsets_sql(_OBSERVED_BASKETS, 0.02, 11)}
+SELECT array_to_string(items, ',') AS items, frequency, support FROM itemsets
+"""
+
+
 def basket_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules among the observations' baskets at 2% support. The itemsets are stored as well."""
-    baskets = itemsets.baskets_from_text(load(spark, sf_dir, "observations"), "transactions")
     stored = Table(spark, work_folder(spark, "itemsets"))
-    stored.replace(itemsets.frequent_itemsets(baskets, 0.02, min_frequency=MIN_ROWS))
+    stored.replace(_itemsets_at_low_support(spark, sf_dir))
     return itemsets.association_rules(stored.read(), MIN_CONFIDENCE)
 
 
@@ -109,8 +126,7 @@ FROM itemsets
 
 def _contact_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     contacts = load(spark, sf_dir, "bank_contacts")
-    baskets = itemsets.baskets_from_columns(contacts, choose_inputs(contacts).string_pair)
-    return itemsets.frequent_itemsets(baskets, MIN_SUPPORT)
+    return itemsets.pair_itemsets(contacts, *choose_inputs(contacts).string_pair, MIN_SUPPORT)
 
 
 def column_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -158,7 +158,7 @@ _PROFILED_TABLES = ("customer", "orders", "lineitem", "events", "documents", "ob
 def profile_many_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile six tables in one run, with NaN counted as missing."""
     tables = load_all(spark, sf_dir, *_PROFILED_TABLES)
-    return profile.profile_tables(tables, nan_as_null=True, quartile_accuracy=None).selectExpr(
+    return profile.profile_tables(tables, nan_as_null=True).selectExpr(
         "dataset",
         "column_name",
         "position",

@@ -47,20 +47,31 @@ FROM (
 """
 
 
+def run_statuses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current status and progress of every requested run."""
+    return requests.run_statuses(*load_all(spark, sf_dir, "job_requests", "job_polls").values())
+
+
+RUN_STATUSES_SQL = """
+SELECT job_id, upload_id, job_type, submitted_at,
+       coalesce(status, if(poll_id IS NULL, 'submitted', 'unknown')) AS status,
+       coalesce(progress, 0) AS progress
+FROM job_requests LEFT JOIN (
+    SELECT * FROM job_polls
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY polled_at DESC, poll_id DESC) = 1
+) USING (job_id)
+"""
+
+
 def list_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first page of the completed runs, with their total."""
     job_requests, polls = load_all(spark, sf_dir, "job_requests", "job_polls").values()
     return requests.list_runs(job_requests, polls, status="completed")
 
 
-COMPLETED_RUNS_SQL = """
-SELECT job_id, row_number() OVER (ORDER BY submitted_at, job_id) AS position, upload_id, job_type,
-       submitted_at, status, coalesce(progress, 0) AS progress, count(*) OVER () AS total
-FROM job_requests JOIN (
-    SELECT * FROM job_polls
-    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY polled_at DESC, poll_id DESC) = 1
-) USING (job_id)
-WHERE status = 'completed' QUALIFY position <= 50
+COMPLETED_RUNS_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY submitted_at, job_id) AS position, count(*) OVER () AS total
+FROM ({RUN_STATUSES_SQL}) WHERE status = 'completed' QUALIFY position <= 50
 """
 
 

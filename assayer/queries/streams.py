@@ -16,11 +16,15 @@ from assayer.queries.tables import FEATURES, LABEL, MEASURES, YEARLY_LOADS, load
 from assayer.streaming import live_tables
 from assayer.streaming.replay import replay
 
+# Parsing these tables costs enough to be worth several tasks even in a small batch.
+_TASKS_PER_BATCH = {"uploads": 4, "record_lines": 2}
+
 
 def _replayed(spark: SparkSession, sf_dir: str, name: str) -> tuple[DataFrame, str]:
     """A table as a stream, and a new folder for the stream to own."""
-    folder = work_folder(spark, f"live-{name}")
-    return replay(spark, table_path(sf_dir, name), f"{folder}/landing"), folder
+    folder, tasks = work_folder(spark, f"live-{name}"), _TASKS_PER_BATCH.get(name, 1)
+    rows = replay(spark, table_path(sf_dir, name), f"{folder}/landing", tasks_per_batch=tasks)
+    return rows, folder
 
 
 def stream_upload_intake(spark: SparkSession, sf_dir: str) -> DataFrame:

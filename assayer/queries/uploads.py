@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.execution import work_folder
 from assayer.operators import inference, validation
-from assayer.operators.profile import QUARTILES
+from assayer.operators.quantiles import QUARTILES
 from assayer.plans import intake
 from assayer.queries.tables import ANALYSIS_SCHEMA, load, load_for_parsing
 from assayer.sources import (

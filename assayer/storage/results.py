@@ -45,7 +45,7 @@ class ResultStore:
             f"AS {field.dataType.simpleString()}) AS {field.name}"
             for field in StructType.fromDDL(RESULT_SCHEMA)
         )
-        self._table.upsert(saves.selectExpr(*columns), load_id)
+        self._table.upsert(latest_saves(saves.selectExpr(*columns)), load_id)
 
     def read(self) -> DataFrame:
         """One row per job, in ``RESULT_SCHEMA``."""

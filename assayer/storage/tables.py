@@ -145,7 +145,7 @@ class MergedTable:
 
     ``merge`` reduces any rows of the table's schema to one per key, and gives the same result
     however they were divided: the latest row, say, or the sum of partial counts. An upsert
-    therefore writes only its own merged rows, at a cost that does not depend on the size of the
+    therefore writes only its own rows, at a cost that does not depend on the size of the
     table, and reading merges the loads. When ``max_loads`` have piled up they are folded into one.
     """
 
@@ -165,11 +165,11 @@ class MergedTable:
         return self._loads.exists()
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Merge rows into the table, unless a load with the same id is there already."""
+        """Merge in rows that have one per key, unless a load with the same id is there already."""
         if load_id is not None and self._loads.has_load(load_id):
             return
         if self._loads.load_count() < self._max_loads:
-            self._loads.append(self._merge(rows), load_id)
+            self._loads.append(rows, load_id)
         else:
             self._loads.replace(self._merge(self._loads.read().unionByName(rows)), load_id)
 

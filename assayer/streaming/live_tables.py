@@ -64,7 +64,8 @@ def upload_intake(
 ) -> LiveTable:
     """Check arriving uploads, storing the accepted files and recording the rejections."""
     store = UploadStore(uploads.sparkSession, table_path(folder), policy)
-    return LiveTable(_each_batch(uploads, store.take_in_batch, folder, interval), store.outcomes)
+    query = _each_batch(store.check(uploads), store.store, folder, interval)
+    return LiveTable(query, store.outcomes)
 
 
 def json_daily_totals(lines: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -88,7 +89,11 @@ def column_profile(
 def job_statuses(polls: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep each job's current status and progress, from polls that come late and repeatedly."""
     newest = MergedTable(polls.sparkSession, table_path(folder), latest_polls)
-    query = _each_batch(polls, newest.upsert, folder, interval)
+
+    def upsert(batch: DataFrame, load_id: str) -> None:
+        newest.upsert(latest_polls(batch), load_id)
+
+    query = _each_batch(polls, upsert, folder, interval)
     return LiveTable(query, lambda: as_statuses(newest.read()))
 
 

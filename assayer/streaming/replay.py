@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.storage.tables import Table
 
 
-def replay(spark: SparkSession, path: str, landing: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, landing: str, batches: int = 3, tasks_per_batch: int = 1
+) -> DataFrame:
     """All rows of a Parquet table, unchanged, as a stream of several batches.
 
-    A file stream cannot split a file. A table of enough files is therefore streamed in place, and
-    any other is first copied, once, into more files under ``landing``.
+    A file stream cannot split a file. A table of enough files is therefore streamed in place. Any
+    other is first copied, once, to ``landing``, into ``tasks_per_batch`` files for each batch.
     """
     table = spark.read.parquet(path)
     file_count = len(table.inputFiles())
     if file_count < batches:
-        copy = Table(spark, landing)
-        copy.append(table.repartition(batches * table.rdd.getNumPartitions() or 1), "replay")
+        rows_per_file = math.ceil(table.count() / (batches * tasks_per_batch))
+        copy = Table(spark, landing, options={"maxRecordsPerFile": str(rows_per_file)})
+        copy.append(table, "replay")
         path, file_count = copy.folder_of("replay"), len(copy.read().inputFiles())
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(path)

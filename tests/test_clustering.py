@@ -1,5 +1,6 @@
 """K-means and the silhouette, against distances between all pairs of points."""
 
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
@@ -146,3 +147,28 @@ def test_device_queries(spark, sf_dir):
     scores = brute.silhouettes(scaled(values[labelled]), names)
     expected = [(name, float(scores[names == name].mean()), float(scores.mean())) for name in set(names)]
     assert_rows(queries.grouping_quality(spark, sf_dir).drop("size", "wcss"), expected)
+
+
+def test_many_centers_take_the_numpy_path_to_the_same_result(spark, monkeypatch):
+    frame = frame_of(spark, "x double, y double", *BLOBS, *UNUSABLE)
+    inlined = clustering.fit_kmeans(frame, "xy")
+    expected = inlined.assign(frame).collect()
+    monkeypatch.setattr("assayer.functions.distances.MAX_INLINED_TERMS", 0)
+    model = clustering.fit_kmeans(frame, "xy")
+    assert (model.wcss, model.silhouette) == pytest.approx((inlined.wcss, inlined.silhouette))
+    assert_rows(model.assign(frame), expected)
+
+
+def test_every_account_settles(spark, sf_dir):
+    names = ["feature1", "feature2"]
+    observations = pq.read_table(f"{sf_dir}/observations.parquet").to_pandas()
+    usable = observations[np.isfinite(observations[names]).all(axis=1)]
+    found = defaultdict(list)
+    for row in queries.kmeans_per_account(spark, sf_dir).orderBy("cluster").collect():
+        found[row.account_id].append(row)
+    for account, members in usable.groupby("account_id", dropna=False):
+        rows = found[None if np.isnan(account) else account]
+        assert bool(rows) == (len(members) > 10)
+        if rows:
+            points = scaled(members[names].to_numpy())
+            assert_settled(points, centers_of(rows), [row.size for row in rows])

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from assayer.operators import grouping, missing, profile, selection
-from assayer.operators.quantiles import exact_quartiles
+from assayer.operators.quantiles import QUARTILES, exact_quartiles
 from assayer.operators.sketches import approx_distinct_counts, approx_frequent_values
+from assayer.plans.statistics import describe
 from assayer.queries import jobs, profiling
 from tests.support import INF, NAN, assert_rows, by_key, frame_of, moments_of, same, table_rows
 
@@ -33,20 +34,20 @@ def distinct_count(values):
 def assert_quartiles(row, values):
     """Each quartile is a value whose rank is within n / 10000 + 1 of the exact one."""
     ordered = sorted(values, key=lambda value: (math.isnan(value), value))
-    for name, share in profile.QUARTILES.items():
+    for name, share in QUARTILES.items():
         rank, slack = share * len(values), len(values) / 10_000 + 1
         allowed = ordered[max(math.ceil(rank - slack), 1) - 1 : math.floor(rank + slack)]
         assert any(same(row[name], value, 0) for value in allowed or [None])
 
 
-def test_profile_of_awkward_columns(small):
+def test_profile_of_awkward_columns(spark, small):
     nothing = (None,) * 7
-    counts = ("column_name", "role", "null_count", "null_percentage", "unique_values")
+    counts = ("column_name", "data_type", "null_count", "null_percentage", "unique_values")
     assert_rows(
-        profile.profile(small).select(*counts, *FIGURES),
+        describe(small).to_frame(spark).select(*counts, *FIGURES),
         [
-            ("count", "numeric", 0, 0.0, 6, 1.0, 6.0, 3.5, math.sqrt(3.5), 2.0, 3.0, 5.0),
-            ("a.b", "numeric", 1, 16.67, 6, 1.0, NAN, NAN, NAN, 2.0, 3.0, 4.0),
+            ("count", "bigint", 0, 0.0, 6, 1.0, 6.0, 3.5, math.sqrt(3.5), 2.0, 3.0, 5.0),
+            ("a.b", "double", 1, 16.67, 6, 1.0, NAN, NAN, NAN, 2.0, 3.0, 4.0),
             ("it's ${x}", "string", 1, 16.67, 4, *nothing),
             ("e`", "string", 6, 100.0, 1, *nothing),
         ],
@@ -55,7 +56,8 @@ def test_profile_of_awkward_columns(small):
 
 def test_nan_can_count_as_null(small):
     row = by_key(profile.profile(small, nan_as_null=True), "column_name")["a.b"]
-    assert (row.null_count, row.unique_values, row.mean, row.max_value, row.q3) == (2, 5, 2.5, 4, 3)
+    assert (row.null_count, row.unique_values, row.mean, row.max_value) == (2, 5, 2.5, 4)
+    assert exact_quartiles({"t": small.select("`a.b`")}).first()[2:] == (4, 1, 2, 3)
 
 
 def test_profile_without_rows(small):
@@ -66,7 +68,7 @@ def test_profile_without_rows(small):
 
 def test_infinities_and_nan_keep_their_order(spark):
     columns = [1.0, INF, NAN, NAN], [NAN] * 4, [-INF, 0.0, -0.0, 1.0]
-    rows = profile.profile(frame_of(spark, "a double, b float, c double", *zip(*columns)))
+    rows = describe(frame_of(spark, "a double, b float, c double", *zip(*columns))).to_frame(spark)
     assert_rows(
         rows.select("column_name", "unique_values", *FIGURES),
         [
@@ -122,7 +124,7 @@ def test_exact_quartiles_of_any_doubles(spark, rows):
     expected = []
     for index, name in enumerate("abc"):
         values = sorted(row[index] for row in rows if row[index] == row[index] and row[index] is not None)
-        ranks = (math.ceil(share * len(values)) for share in profile.QUARTILES.values())
+        ranks = (math.ceil(share * len(values)) for share in QUARTILES.values())
         expected.append(("t", name, len(values), *(values[r - 1] if r else None for r in ranks)))
     frame = frame_of(spark, "a double, b double, c double", *rows)
     assert_rows(exact_quartiles({"t": frame}), expected, tolerance=0)

@@ -41,6 +41,7 @@ SQL_BY_QUERY = {
     regression.regression_per_account: regression.ACCOUNT_FITS_SQL,
     clustering.scale_features: clustering.SCALED_FEATURES_SQL,
     patterns.itemset_mining_job: patterns.LEADING_ITEMSETS_SQL,
+    patterns.basket_itemsets: patterns.BASKET_ITEMSETS_SQL,
     patterns.basket_rules: patterns.BASKET_RULES_SQL,
     patterns.itemsets_by_month: patterns.MONTHLY_ITEMSETS_SQL,
     patterns.column_itemsets: patterns.CONTACT_ITEMSETS_SQL,
@@ -50,6 +51,7 @@ SQL_BY_QUERY = {
     raw_text.infer_text_column_types: raw_text.TEXT_COLUMN_TYPES_SQL,
     raw_text.number_nonblank_lines: raw_text.NUMBERED_LINES_SQL,
     service.submit_requests_job: service.REQUEST_VERDICTS_SQL,
+    service.run_statuses: service.RUN_STATUSES_SQL,
     service.list_runs: service.COMPLETED_RUNS_SQL,
     service.store_results_job: service.STORED_RESULTS_SQL,
     service.results_lookup: service.REQUESTED_FIGURES_SQL,

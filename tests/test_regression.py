@@ -228,3 +228,13 @@ def test_tree_queries_come_close_to_an_exhaustive_tree(spark, sf_dir):
     assert job.training_samples + job.test_samples == job.usable_rows == len(matrix)
     assert job.num_nodes % 2 == 1 and job.num_nodes < 2 ** (job.max_depth + 1) <= 64
     assert job.rmse < 1.1 * best
+
+
+def test_trees_per_account_cover_the_same_rows_as_the_lines(spark, sf_dir):
+    lines = by_key(queries.regression_per_account(spark, sf_dir), "account_id")
+    forest = by_key(queries.tree_per_account(spark, sf_dir), "account_id")
+    assert {key: sum(row[1:3]) for key, row in forest.items()} == {
+        key: row.samples for key, row in lines.items()
+    }
+    busiest = max(lines, key=lambda key: lines[key].samples)
+    assert forest[busiest].rmse < 1.25 * lines[busiest].rmse
