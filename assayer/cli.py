@@ -82,7 +82,7 @@ def _queue(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Serve all requests that have no result yet."""
     store, read = ResultStore(spark, args.store), spark.read.parquet
     request_queue.process_queue(read(args.requests), read(args.uploads), store)
-    return _tally(store.read(), "status")
+    return _tally(store.overview(), "status")
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -135,7 +135,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(_validate, "folder", "output")
     add(_intake, "folder", "output")
     add(_queue, "requests", "uploads", "store")
-    add(_export, "store", "output").add_argument("--format", choices=exports.FORMATS, default="json")
+    export = add(_export, "store", "output")
+    export.add_argument("--format", choices=exports.FORMATS, default="json")
     return parser
 
 

@@ -29,7 +29,7 @@ _ENDS_IN_QUOTE = rf'\A(?:(?:"{_QUOTED_TEXT}"?+)?+[^~]*+~)*+"{_QUOTED_TEXT}\z'
 
 
 def _pattern(template: str, delimiter: Column) -> Column:
-    return F.call_function("array_join", F.split(F.lit(template), "~"), delimiter)
+    return F.replace(F.lit(template), F.lit("~"), delimiter)
 
 
 def _has_quote(text: Column) -> Column:
@@ -39,7 +39,7 @@ def _has_quote(text: Column) -> Column:
 def split_records(text: Column, delimiter: Column) -> Column:
     """The records of a whole text, header included, still quoted."""
     with_quotes = F.regexp_extract_all(text, _pattern(_RECORD, delimiter), 1)
-    records = F.coalesce(F.when(_has_quote(text), with_quotes), F.split(text, r"\r?\n"))
+    records = F.when(_has_quote(text), with_quotes).otherwise(F.split(text, r"\r?\n"))
     return F.array_remove(records, "")
 
 
@@ -51,14 +51,14 @@ def split_fields(record: Column, delimiter: Column) -> Column:
         F.regexp_extract_all(opened, pattern, 2),
         lambda quoted, plain: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain),
     )
-    return F.coalesce(F.when(_has_quote(record), with_quotes), F.split(record, delimiter))
+    return F.when(_has_quote(record), with_quotes).otherwise(F.split(record, delimiter))
 
 
 def count_fields(record: Column, delimiter: Column) -> Column:
     """The number of fields in one record."""
     pattern = _pattern(_QUOTED_AND_PLAIN_PART, delimiter)
     with_quotes = F.regexp_extract_all(F.concat(delimiter, record), pattern, 1)
-    fields = F.coalesce(F.when(_has_quote(record), with_quotes), F.split(record, delimiter))
+    fields = F.when(_has_quote(record), with_quotes).otherwise(F.split(record, delimiter))
     return F.array_size(fields)
 
 

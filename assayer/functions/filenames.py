@@ -16,7 +16,7 @@ FILE_ID_DIGITS = 12
 def extension(filename: Column) -> Column:
     """The lower-cased text after the last dot; empty without a dot or a name."""
     after_dot = F.lower(F.substring_index(filename, ".", -1))
-    return F.coalesce(F.when(F.contains(filename, F.lit(".")), after_dot), F.lit(""))
+    return F.when(filename.contains("."), after_dot).otherwise("")
 
 
 def _decompose(names: pa.Array) -> pa.Array:

@@ -41,7 +41,7 @@ def _last_of_each_name(members: Column) -> Column:
         lambda entry, index: ~F.array_contains(F.slice(names, index + 2, count), entry["key"]),
     )
     has_repeats = F.size(F.array_distinct(names)) < count
-    return F.coalesce(F.when(has_repeats, F.map_from_entries(final_entries)), members)
+    return F.when(has_repeats, F.map_from_entries(final_entries)).otherwise(members)
 
 
 def parse_object(text: Column) -> Column:
@@ -160,4 +160,4 @@ def _without_exponents(nested: Column) -> Column:
 
     tokens = F.regexp_extract_all(nested, F.lit(rf'"{_REST_OF_STRING}|[0-9.E]++|[^"0-9]++'), 0)
     rewritten = F.array_join(F.transform(tokens, plain), "")
-    return F.coalesce(F.when(matches(nested, "[0-9]E[0-9]"), rewritten), nested)
+    return F.when(matches(nested, "[0-9]E[0-9]"), rewritten).otherwise(nested)

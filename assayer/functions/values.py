@@ -107,6 +107,6 @@ def common_type(items: Column, bits_of: Callable[[Column], Column]) -> Column:
     """The first type that all items of an array fit, given the bits of each item."""
 
     def narrow(bits: Column, item: Column) -> Column:
-        return F.coalesce(F.when(bits != ONLY_STRING, bits.bitwiseAND(bits_of(item))), bits)
+        return F.when(bits == ONLY_STRING, bits).otherwise(bits.bitwiseAND(bits_of(item)))
 
     return F.aggregate(items, F.lit(NO_VALUE), narrow, first_type)

@@ -87,7 +87,7 @@ class KMeansModel:
         """Add ``cluster``: the number of the nearest center, or null if a feature is not finite."""
         if not self.clusters:
             return frame.withColumn("cluster", F.expr("int(NULL)"))
-        scaled = {f"_{x}": F.expr(sql) for x, sql in zip(self.space.names, self.space.coordinates())}
+        scaled = {f"_x{index}": F.expr(sql) for index, sql in enumerate(self.space.coordinates())}
         distances = distances_to(list(scaled), [cluster.center for cluster in self.clusters])
         is_usable = F.expr("_distances[0] < double('inf')")
         return (
@@ -169,8 +169,9 @@ def _lloyd_pass(
     )
     means = f"array({', '.join(f'sum({name}) / count(*)' for name in space.names)})"
     figures = map(F.expr, ["count(*)", means, "sum(distances[cluster])"])
+    summary = assigned.groupBy("k", "cluster").agg(*figures)
     clusters = {k: [] for k in centers}
-    for k, number, size, mean, cost in sorted(assigned.groupBy("k", "cluster").agg(*figures).collect()):
+    for k, number, size, mean, cost in sorted(summary.collect()):
         clusters[k].append(Cluster(centers[k][number], size, tuple(mean), cost))
     return {k: KMeansModel(space, k, tuple(found)) for k, found in clusters.items()}
 

@@ -12,6 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +26,26 @@ SEED = 42
 _COPIES_PER_BLOCK = 100_000
 
 
-def finite_rows(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows in which none of the numeric columns is null, NaN or infinite."""
+def finite_rows(frame: DataFrame, names: Sequence[str], strict: bool = False) -> DataFrame:
+    """The rows in which none of the numeric columns is null, NaN or infinite.
+
+    With ``strict``, a null or NaN is an error instead of a reason to drop its row.
+    """
     if not names:
         raise InputError("At least one column is needed")
     require_numeric(frame, names)
+    is_missing = " OR ".join(f"nanvl(double({quote(name)}), NULL) IS NULL" for name in names)
+    if strict and not frame.where(is_missing).isEmpty():
+        raise InputError(f"Null or NaN in the columns {', '.join(names)}")
     return frame.where(all_finite(names))
 
 
+def feature_vector(features: Sequence[str]) -> Column:
+    """Numeric columns as one MLlib vector, with NaN in place of null."""
+    values = (f"coalesce(double({quote(name)}), double('nan'))" for name in features)
+    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+
+
 def uniform(seed: int, names: Sequence[str]) -> Column:
     """A number in [0, 1) that looks random but depends only on the seed and the columns."""
     hashed = f"xxhash64({int(seed)}L, {', '.join(map(quote, names))})"
@@ -120,6 +133,11 @@ def examples(
     return numbered.select(*keep, *sources, is_training.alias("is_training"))
 
 
+def deviation_sql(value: str) -> str:
+    """SQL for the sample standard deviation, which is exactly 0 for a constant or a lone value."""
+    return f"if(min({value}) < max({value}), stddev_samp({value}), 0)"
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
     """Features with the numbers that they are divided by. A divisor of 0 makes its feature 0."""
@@ -132,8 +150,7 @@ class FeatureSpace:
     def measure(cls, frame: DataFrame, features: Sequence[str], scale: bool) -> FeatureSpace:
         """One pass over the usable rows; ``scale`` divides by the sample standard deviation."""
         values = [f"double({quote(name)})" for name in features]
-        # Comparing the extremes finds a constant exactly, which a computed deviation may not.
-        divisors = (f"if(min({x}) < max({x}), stddev_samp({x}), 0)" if scale else "1D" for x in values)
+        divisors = (deviation_sql(value) if scale else "1D" for value in values)
         measured = finite_rows(frame, features).selectExpr(
             f"array({', '.join(divisors)})",
             f"approx_count_distinct(xxhash64({', '.join(values)}), 0.15D)",
@@ -147,7 +164,7 @@ class FeatureSpace:
         return coordinate_names(len(self.features))
 
     def coordinates(self) -> list[str]:
-        """SQL for each scaled feature. Null becomes NaN, which saves later steps their null checks."""
+        """SQL for each scaled feature. Null becomes NaN, which spares later steps null checks."""
         factors = (double_sql(1 / divisor if divisor else 0) for divisor in self.divisors)
         return [
             f"coalesce(double({quote(name)}), double('nan')) * {factor} + 0"
@@ -181,11 +198,7 @@ def scale_features(
     The results are ``scaled1``, ``scaled2``, ...; the mean is not subtracted. With ``strict``, a
     null or NaN feature is an error instead of a reason to drop its row.
     """
-    usable = finite_rows(frame, features)
-    if strict:
-        is_missing = (f"nanvl(double({quote(name)}), NULL) IS NULL" for name in features)
-        if not frame.where(" OR ".join(is_missing)).isEmpty():
-            raise InputError(f"Null or NaN in the features {', '.join(features)}")
+    usable = finite_rows(frame, features, strict)
     coordinates = FeatureSpace.measure(frame, features, scale=True).coordinates()
     scaled = (f"{sql} AS scaled{number}" for number, sql in enumerate(coordinates, start=1))
     return usable.selectExpr(*map(quote, keep), *scaled)

@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType
 from assayer.errors import InputError
 from assayer.execution import materialize, spread_by, union_all
 from assayer.functions.columns import column, require_columns, string_sql, text_sql
+from assayer.functions.text import strip
 from assayer.operators.grouping import ranked_head
 from assayer.operators.lookup import Lookup, attach_single_row
 
@@ -34,17 +35,20 @@ _FEW_SUBSETS_PER_BASKET = 16
 RULE_MEASURES = ("confidence", "lift", "support")
 
 
-def split_basket(text: Column) -> Column:
-    """The pieces between commas, untrimmed. Null is an empty basket."""
-    return F.coalesce(F.split(text, ","), F.array())
+def split_basket(text: Column, trim: bool = False) -> Column:
+    """The pieces between commas, untrimmed unless asked for. Null is an empty basket."""
+    pieces = F.coalesce(F.split(text, ","), F.array())
+    return F.transform(pieces, strip) if trim else pieces
 
 
-def baskets_from_text(frame: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+def baskets_from_text(
+    frame: DataFrame, name: str, by: Sequence[str] = (), trim: bool = False
+) -> DataFrame:
     """One basket per row from comma-separated text. Any other value is a basket of one item."""
     require_columns(frame, [name])
     field = frame.schema[name]
     if isinstance(field.dataType, StringType):
-        items = split_basket(column(name))
+        items = split_basket(column(name), trim)
     else:
         items = F.expr(f"array_compact(array({text_sql(field)}))")
     return frame.select(*by, items.alias("items"), F.expr("1L AS weight"))
@@ -138,7 +142,8 @@ def frequent_itemsets(
     keys = [*by, "prefix"]
     counted_keys = [*keys, "basket_count"]
 
-    with_totals = _totals_adder(basket_counts(baskets, by).where(f"basket_count >= {min_baskets}"), by)
+    totals = basket_counts(baskets, by).where(f"basket_count >= {min_baskets}")
+    with_totals = _totals_adder(totals, by)
     remainders = baskets.withColumn("prefix", F.expr("CAST(array() AS array<string>)"))
     found = []
     while True:

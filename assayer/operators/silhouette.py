@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from assayer.execution import materialize
@@ -41,7 +41,7 @@ def with_score(points: DataFrame) -> DataFrame:
 
 
 def score_from_spreads(points: DataFrame) -> DataFrame:
-    """Add ``score`` from the arrays ``spreads`` and ``sizes`` and the point's ``cluster`` in them."""
+    """Add ``score`` from the arrays ``spreads`` and ``sizes`` and the index ``cluster``."""
     before, after = "slice(spreads, 1, cluster)", "slice(spreads, cluster + 2, size(spreads))"
     return with_score(
         points.selectExpr(

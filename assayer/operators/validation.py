@@ -19,6 +19,7 @@ from assayer.functions.filenames import file_id, safe_name
 from assayer.functions.text import decode_text, has_text, is_utf8, without_byte_order_mark
 from assayer.operators.requests import MODES, requested_mode
 from assayer.sources import any_format, delimited_files, json_files
+from assayer.sources.decoding import decode_files
 from assayer.sources.uploads import file_format, received
 
 ACCEPTED = "accepted"
@@ -77,17 +78,24 @@ def _json_objects(text: Column) -> Column:
     return F.coalesce(json_text.parse_document(text), every_line)
 
 
-def _inspect(uploads: DataFrame, content: Column, binary_formats: Collection[str]) -> DataFrame:
+def _decoded(content: Column, formats: Collection[str]) -> dict[str, Column]:
+    """The table or the error of a binary file. Python is involved only if a format needs it."""
+    available = any_format.table_decoders(with_rows=False)
+    decoders = {name: decoder for name, decoder in available.items() if name in formats}
+    if not decoders:
+        return {"decoded": F.lit(None), "decoding_error": F.lit(None)}
+    result = decode_files(F.col("format"), content, **decoders)
+    table = F.coalesce(*(result[name] for name in decoders))
+    return {"decoded": table, "decoding_error": result["error"]}
+
+
+def _inspect(uploads: DataFrame, content: Column, formats: Collection[str]) -> DataFrame:
     """Add ``format``, a ``problem`` or else the counts, and ``columns`` with names and types."""
     file_type, text, comma = F.col("format"), F.col("text"), F.lit(",")
-    files = evaluate_once(uploads, format=file_format())
     files = evaluate_once(
-        files,
+        evaluate_once(uploads, format=file_format()),
         text=F.when(file_type.isin("csv", "json") & is_utf8(content), content.cast("string")),
-        **{
-            name: any_format.decode_table(name, F.when(file_type == name, content), with_rows=False)
-            for name in binary_formats
-        },
+        **_decoded(content, formats),
     )
     records = let(without_byte_order_mark(text), lambda t: delimited.split_records(t, comma))
     files = evaluate_once(
@@ -101,13 +109,13 @@ def _inspect(uploads: DataFrame, content: Column, binary_formats: Collection[str
         .when(file_type.isin("csv", "json") & F.isnull(text), "The file is not UTF-8")
         .when(file_type == "csv", _csv_problem(F.col("records"), F.col("parsed")))
         .when((file_type == "json") & F.isnull("objects"), "The file is not made of JSON objects")
-        .otherwise(F.coalesce(F.lit(None), *(f"{name}.error" for name in binary_formats)))
+        .otherwise(F.col("decoding_error"))
     )
     table = (
         F.when(F.isnotnull("problem"), None)
         .when(file_type == "csv", delimited_files.as_table(F.col("parsed")))
         .when(file_type == "json", json_files.as_table(F.col("objects"), with_rows=False))
-        .otherwise(F.coalesce(F.lit(None), *(f"{name}.value" for name in binary_formats)))
+        .otherwise(F.col("decoded"))
     )
     files = evaluate_once(evaluate_once(files, problem=problem), table=table)
 
@@ -132,7 +140,7 @@ def validate(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``details`` gives the reason for an invalid file, and the columns of a valid table as JSON.
     ``keep`` names further columns of the uploads to pass on.
     """
-    return _inspect(uploads, F.col("content"), any_format.TABLE_DECODERS).select(
+    return _inspect(uploads, F.col("content"), any_format.BINARY_FORMATS).select(
         "upload_id",
         *keep,
         "format",
@@ -159,7 +167,7 @@ def screen(uploads: DataFrame, policy: Policy = Policy()) -> DataFrame:
     inspected = _inspect(
         evaluate_once(uploads, objection=objection),
         F.when(F.isnull("objection"), F.col("content")),
-        [name for name in any_format.TABLE_DECODERS if name in policy.formats],
+        policy.formats,
     )
     verdict = F.when(F.isnull("problem"), ACCEPTED).otherwise("invalid_content")
     return inspected.withColumns(

@@ -46,11 +46,12 @@ def _profile(frame: DataFrame) -> Section:
     columns = {}
     for row in rows:
         missing = row.null_count + row.nan_count
-        columns[row.column_name] = (
-            pick(row, "data_type", "role", "unique_values")
-            | {"missing_count": missing, "missing_percentage": percentage_of(missing, row.row_count)}
-            | (pick(row, "non_null_count", *profile.MOMENTS) if row.role == NUMERIC else {})
-        )
+        columns[row.column_name] = {
+            **pick(row, "data_type", "role", "unique_values"),
+            "missing_count": missing,
+            "missing_percentage": percentage_of(missing, row.row_count),
+            **(pick(row, "non_null_count", *profile.MOMENTS) if row.role == NUMERIC else {}),
+        }
     cells = rows[0].row_count * len(rows)
     return {
         "row_count": rows[0].row_count,
@@ -148,6 +149,7 @@ def _summary_rows(report: dict[str, Any]) -> list[tuple]:
     if time is not None:
         counts = described.get("columns", {}).get(time, {})
         time_section = {**counts, "status": report["grouping"]["status"], "inputs": [time]}
+    all_rows = described.get("row_count")
     analyses = {
         "kmeans": (report["kmeans"], None, "silhouette"),
         "regression": (report["regression"], None, "r2"),
@@ -160,7 +162,7 @@ def _summary_rows(report: dict[str, Any]) -> list[tuple]:
             name,
             section["status"],
             ",".join(section.get("inputs", ())) or None,
-            section.get("rows_used", described.get("row_count")) if section["status"] == OK else None,
+            section.get("rows_used", all_rows) if section["status"] == OK else None,
             section.get(count),
             section.get(score),
         )

@@ -33,7 +33,7 @@ class DailyTotals:
 
     def read(self) -> DataFrame:
         """One row per day, with the number of the ``last_load`` that had a row for it."""
-        return self._table.read()
+        return self._table.read_merged()
 
 
 class RunningProfile:
@@ -49,7 +49,7 @@ class RunningProfile:
 
     def read(self) -> DataFrame:
         """One row per column."""
-        return summaries.finish_summaries(self._summaries.read())
+        return summaries.finish_summaries(self._summaries.read_merged())
 
 
 class DistinctProfile(RunningProfile):
@@ -70,7 +70,7 @@ class DistinctProfile(RunningProfile):
         values = rows.selectExpr(f"stack({len(self._measures)}, {cells}) AS (column_name, value)")
         distinct = values.where("value IS NOT NULL").distinct()
         self._values.append(self._values.unseen(distinct, distinct.columns), load_id)
-        added = self._values.read_load(load_id).groupBy("column_name")
+        added = self._values.read(load_id).groupBy("column_name")
         counts = added.agg(F.expr("count(*) AS unique_count"))
         self._summaries.upsert(summary.join(counts, "column_name", "left"), load_id)
 

@@ -21,7 +21,7 @@ RIDGE_HOLDOUT = Holdout(train_share=0.7)
 
 
 class SimpleRidge(NamedTuple):
-    """A ridge fit on one feature: what the training rows look like, the line, and its test error."""
+    """A ridge fit on one feature: the training rows in brief, the line, and its test error."""
 
     training_samples: int
     test_samples: int

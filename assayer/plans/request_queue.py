@@ -43,7 +43,7 @@ def _due(checked: DataFrame, store: ResultStore, retries: int) -> DataFrame:
     """The requests that still need serving, each with the number of this attempt."""
     if not store.exists():
         return checked.withColumn("attempts", F.lit(1))
-    known = checked.join(store.read().select("job_id", "status", "attempts"), "job_id", "left")
+    known = checked.join(store.overview().select("job_id", "status", "attempts"), "job_id", "left")
     is_due = (
         f"status IS NULL OR (status = '{FAILED}' AND coalesce(attempts, 1) <= {retries}) "
         f"OR (status = '{REJECTED}' AND verdict = '{SUBMITTED}')"

@@ -192,11 +192,8 @@ def analyze_tables(tables: DataFrame, settings: Settings = Settings()) -> DataFr
     tasks["statistics"] = lambda: materialize(_statistics(readable.where("wants_stats")))
     done = concurrently(tables.sparkSession, tasks)
     statistics, found = done.pop("statistics"), union_all(done.values())
-    entry = (
-        "struct(algorithm, execution_time, "
-        "coalesce(obstacle, error, if(metrics IS NULL, 'There are no usable rows', NULL)) AS error, "
-        "metrics)"
-    )
+    error = "coalesce(obstacle, error, if(metrics IS NULL, 'There are no usable rows', NULL))"
+    entry = f"struct(algorithm, execution_time, {error} AS error, metrics)"
     outcomes = (
         readable.selectExpr(KEY, "obstacles", "explode(wanted) AS algorithm")
         .selectExpr(KEY, "algorithm", "obstacles[algorithm] AS obstacle")

@@ -24,7 +24,7 @@ def descriptive_stats_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ml_batch_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all five algorithms on the observations, write the report and give each one's headline."""
+    """Run all five algorithms on the observations, write the report and sum it up."""
     outcomes = algorithms.run_batch(
         spark,
         table_path(sf_dir, "observations"),
@@ -39,10 +39,9 @@ def ml_batch_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def auto_analyze_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Analyse a typed and an untyped dataset with no configuration, and write their reports."""
     folder = work_folder(spark, "auto-analysis")
+    analyze = partial(auto_analysis.run_auto_analysis, spark)
     tasks = {
-        name: partial(
-            auto_analysis.run_auto_analysis, spark, table_path(sf_dir, name), f"{folder}/{name}.json"
-        )
+        name: partial(analyze, table_path(sf_dir, name), f"{folder}/{name}.json")
         for name in ("bank_contacts", "meter_readings")
     }
     return auto_analysis.summary_table(spark, concurrently(spark, tasks))
@@ -51,8 +50,9 @@ def auto_analyze_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def analyze_dataset_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Make one run on the observations in each mode, and read their counts back from the store."""
     store = ResultStore(spark, work_folder(spark, "runs"))
-    wanted = [runs.Run(mode, mode, ["time_series_aggregation", "fpgrowth_mining"]) for mode in MODES]
-    runs.analyze_runs(spark, wanted, table_path(sf_dir, "observations"), store, OBSERVATION_SETTINGS)
+    path, names = table_path(sf_dir, "observations"), ["time_series_aggregation", "fpgrowth_mining"]
+    wanted = [runs.Run(run_id=mode, mode=mode, algorithms=names) for mode in MODES]
+    runs.analyze_runs(spark, wanted, path, store, OBSERVATION_SETTINGS)
     counts = ("null_count", "unique_values", "num_periods", "num_transactions", "num_itemsets")
     figures = results.flatten(store.read().withColumn("job_type", F.lit("both")))
     return figures.where(F.col("metric").isin(*counts)).selectExpr(
@@ -66,7 +66,7 @@ def process_request_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     request_queue.process_queue(
         load(spark, sf_dir, "job_requests"), load_for_parsing(spark, sf_dir, "uploads"), store
     )
-    return results.count_entries(store.read()).selectExpr(
+    return store.overview().selectExpr(
         "job_id",
         "status",
         "attempts",

@@ -49,7 +49,8 @@ def _itemsets_sql(baskets: str, min_support: float, min_frequency: int = 1) -> s
 def _rules_sql(min_confidence: float) -> str:
     return f"""
     SELECT array_to_string(a.items, ',') AS antecedent, consequent, whole.frequency,
-           whole.frequency / a.frequency AS confidence, confidence / c.support AS lift, whole.support
+           whole.frequency / a.frequency AS confidence, confidence / c.support AS lift,
+           whole.support
     FROM (SELECT *, unnest(items) AS consequent FROM itemsets) whole
     JOIN itemsets a ON a.items = list_filter(whole.items, lambda item: item != consequent)
     JOIN itemsets c ON c.items = [consequent]
@@ -147,10 +148,11 @@ SELECT items[1] AS item_1, items[2] AS item_2, frequency, support FROM itemsets
 
 def column_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranked rules between the values in the contacts' first two text columns."""
-    rules = itemsets.association_rules(materialize(_contact_itemsets(spark, sf_dir)), MIN_CONFIDENCE)
+    frequent = materialize(_contact_itemsets(spark, sf_dir))
+    rules = itemsets.association_rules(frequent, MIN_CONFIDENCE)
     # At most five pairs can each be in a fifth of the rows, so the window sees ten rules or fewer.
-    rank = F.row_number().over(Window.orderBy(*itemsets.rule_order()))
-    return rules.select("antecedent", "consequent", rank.alias("rule_rank"), *itemsets.RULE_MEASURES)
+    rank = F.row_number().over(Window.orderBy(*itemsets.rule_order())).alias("rule_rank")
+    return rules.select("antecedent", "consequent", rank, *itemsets.RULE_MEASURES)
 
 
 CONTACT_RULES_SQL = f"""

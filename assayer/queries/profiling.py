@@ -26,8 +26,8 @@ def preview_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each dataset's shape and size, and the columns that an automatic analysis would choose."""
-    names = "observations", "bank_contacts", "device_checks", "meter_readings", "events", "documents"
-    return selection.overview(load_all(spark, sf_dir, *names))
+    datasets = ("observations", "bank_contacts", "device_checks", "meter_readings")
+    return selection.overview(load_all(spark, sf_dir, *datasets, "events", "documents"))
 
 
 def pad_constant_columns(spark: SparkSession, sf_dir: str) -> DataFrame:

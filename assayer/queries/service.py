@@ -82,7 +82,7 @@ def store_results_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     in_old_year = F.expr("saved_at < TIMESTAMP_NTZ '2022-01-01'")
     store.upsert(saves.where(in_old_year), "until-2021")
     store.upsert(saves.where(~in_old_year), "from-2022")
-    return results.count_entries(store.read()).select(
+    return store.overview().select(
         "job_id", "save_id", "saved_at", "status", "stats_entries", "ml_entries"
     )
 
@@ -115,7 +115,8 @@ SELECT job_id, 'ml_results', entry_no::INT, metric_no::INT, entry.algorithm,
 FROM (
     SELECT *, unnest(range(greatest(len(entry.metrics), 1))) AS metric_no
     FROM (
-        SELECT job_id, unnest(ml_results) AS entry, generate_subscripts(ml_results, 1) - 1 AS entry_no
+        SELECT job_id, unnest(ml_results) AS entry,
+               generate_subscripts(ml_results, 1) - 1 AS entry_no
         FROM jobs WHERE job_type IS DISTINCT FROM 'stats'
     )
 )

@@ -9,7 +9,6 @@ from assayer.execution import work_folder
 from assayer.functions.numbers import all_finite
 from assayer.operators.profile import MOMENTS
 from assayer.operators.regression import fit_linear
-from assayer.operators.results import count_entries
 from assayer.operators.timeseries import AGGREGATES
 from assayer.queries.regression import linear_fit_sql
 from assayer.queries.tables import FEATURES, LABEL, MEASURES, YEARLY_LOADS, load, table_path
@@ -94,7 +93,7 @@ def stream_result_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each job's newest results as workers deliver them."""
     stored = live_tables.result_store(*_replayed(spark, sf_dir, "result_saves")).result()
     counts = ("stats_entries", "ml_entries", "failed_algorithms")
-    return count_entries(stored).select("job_id", "save_id", "saved_at", "status", *counts)
+    return stored.select("job_id", "save_id", "saved_at", "status", *counts)
 
 
 NEWEST_RESULTS_SQL = """

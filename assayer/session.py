@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark then drops the files of a checkpoint once no frame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

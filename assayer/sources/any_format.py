@@ -14,12 +14,11 @@ from assayer.functions.columns import let
 from assayer.functions.text import decode_text, split_lines, without_byte_order_mark
 from assayer.functions.values import NUMERIC_TYPES
 from assayer.sources import delimited_files, json_files, parquet_files, pdf_files, xlsx_files
-from assayer.sources.decoding import FILE_TABLE, decode_files
+from assayer.sources.decoding import FILE_TABLE, Decoder, decode_files
 from assayer.sources.text_files import explode_lines
 from assayer.sources.uploads import file_format, of_format, received
 
-TABLE_DECODERS = {"xlsx": xlsx_files.decode_table, "parquet": parquet_files.decode_table}
-BINARY_FORMATS = ("pdf", *TABLE_DECODERS)
+BINARY_FORMATS = ("pdf", "xlsx", "parquet")
 DELIMITED_FORMATS = ("csv", "txt")
 
 # The typed columns of a cell, each with its Spark type and the column types that fill it.
@@ -31,10 +30,12 @@ _TYPED_VALUES = {
 }
 
 
-def decode_table(file_type: str, content: Column, with_rows: bool = True) -> Column:
-    """A workbook or Parquet file as a struct of a ``FILE_TABLE`` ``value`` and an ``error``."""
-    decoder = partial(TABLE_DECODERS[file_type], with_rows=with_rows)
-    return decode_files(content, decoder, FILE_TABLE)
+def table_decoders(with_rows: bool = True) -> dict[str, Decoder]:
+    """The decoders that turn a binary file into a ``FILE_TABLE``, by extension."""
+    return {
+        name: Decoder(partial(module.decode_table, with_rows=with_rows), FILE_TABLE)
+        for name, module in (("xlsx", xlsx_files), ("parquet", parquet_files))
+    }
 
 
 def _with_reader(uploads: DataFrame) -> DataFrame:
@@ -92,18 +93,12 @@ def read_tables(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A PDF is a table of numbered lines, and plain text one of raw lines. The table's fields are
     null where there is an error. ``keep`` names further columns of the uploads to pass on.
     """
-    reader = F.col("reader")
-
-    def content_of(file_type: str) -> Column:
-        return F.when(reader == file_type, F.col("content"))
-
-    files = evaluate_once(
-        _with_reader(uploads),
-        pdf=pdf_files.decode_pages(content_of("pdf")),
-        **{name: decode_table(name, content_of(name)) for name in TABLE_DECODERS},
-    )
+    # Binary files are decoded first, while the rows that wait for Python hold only their bytes.
+    decoders = {"pdf": pdf_files.pages_decoder(), **table_decoders()}
+    decoded = decode_files(file_format(), F.col("content"), **decoders)
+    files, reader = _with_reader(evaluate_once(uploads, decoded=decoded)), F.col("reader")
     pdf_rows = F.transform(
-        pdf_files.document_lines(F.col("pdf.value")),
+        pdf_files.document_lines(F.col("decoded.pdf")),
         lambda line, number: F.array(number.cast("string"), line["text"]),
     )
     lines = split_lines(without_byte_order_mark(F.col("text")))
@@ -115,11 +110,10 @@ def read_tables(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             reader.startswith("json"), json_files.as_table(F.coalesce("document", "line_objects"))
         )
         .when(reader == "text", _fixed_table({"text_content": "string"}, text_rows))
-        .when(F.isnotnull("pdf.value"), _fixed_table(pdf_columns, pdf_rows))
-        .otherwise(F.coalesce(*(f"{name}.value" for name in TABLE_DECODERS)))
+        .when(F.isnotnull("decoded.pdf"), _fixed_table(pdf_columns, pdf_rows))
+        .otherwise(F.coalesce("decoded.xlsx", "decoded.parquet"))
     )
-    error = F.coalesce(*(f"{name}.error" for name in BINARY_FORMATS))
-    return evaluate_once(files, error=error, table=table).select(
+    return evaluate_once(files, error=F.col("decoded.error"), table=table).select(
         "upload_id", *keep, "reader", "error", "table.*"
     )
 

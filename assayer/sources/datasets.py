@@ -12,6 +12,7 @@ from assayer.execution import materialize, stage
 from assayer.functions import delimited
 from assayer.functions.text import has_text, without_byte_order_mark
 from assayer.sources import any_format, pdf_files, uploads
+from assayer.sources.decoding import decode_files
 
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -87,8 +88,8 @@ def read_pdf(spark: SparkSession, path: str, max_pages: int | None = None) -> Da
 def read_xlsx(spark: SparkSession, path: str) -> DataFrame:
     """The first sheets of workbooks that share one header, as a typed table."""
     workbooks = uploads.of_format(uploads.from_folder(spark, path), "xlsx")
-    decoded = workbooks.select(any_format.decode_table("xlsx", F.col("content")).alias("sheet"))
-    sheets = materialize(decoded).select("sheet.error", "sheet.value.*")
+    decoded = decode_files(F.lit("xlsx"), F.col("content"), **any_format.table_decoders())
+    sheets = materialize(workbooks.select(F.inline(F.array(decoded)))).select("error", "xlsx.*")
     error, headers = sheets.agg(F.max("error"), F.count_distinct("column_names")).first()
     if error or headers != 1:
         raise InputError(f"Cannot read {path}: {error or 'the workbooks must share one header'}")

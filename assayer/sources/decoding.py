@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,29 +25,39 @@ FILE_TABLE = (
 _INPUT_BYTES_PER_BATCH = 4 << 20
 
 
-def decode_files(content: Column, decode: Callable[[bytes], Any], value_type: str) -> Column:
-    """Decode bytes into a struct of ``value`` and ``error``; both are null for null content.
+class Decoder(NamedTuple):
+    """A function of a file's bytes, and the Spark type of what it returns."""
 
-    Whatever a decoder raises becomes that file's ``error``, so a corrupt file never fails a task.
+    decode: Callable[[bytes], Any]
+    value_type: str
+
+
+def decode_files(file_type: Column, content: Column, **decoders: Decoder) -> Column:
+    """Decode each file with the decoder that is named after its type, all in one Python worker.
+
+    The result is a struct with a field per decoder, of which at most one is filled, and ``error``.
+    Whatever a decoder raises becomes that file's error, so a corrupt file never fails a task.
     """
-    result_type = StructType.fromDDL(f"value {value_type}, error string")
+    fields = (f"{name} {decoder.value_type}" for name, decoder in decoders.items())
+    result_type = StructType.fromDDL(f"{', '.join(fields)}, error string")
     arrow_type = to_arrow_type(result_type)
 
-    def attempt(data: bytes) -> dict[str, Any]:
+    def attempt(name: str, data: bytes) -> dict[str, Any]:
         try:
-            return {"value": decode(data)}
+            return {name: decoders[name].decode(data)}
         except Exception as error:
             return {"error": error_message(error)}
 
-    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+    def decode_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for names, contents in batches:
             results, consumed = [], 0
-            for data in batch.to_pylist():
+            for name, data in zip(names.to_pylist(), contents.to_pylist()):
                 if consumed > _INPUT_BYTES_PER_BATCH:
                     yield pa.array(results, arrow_type)
                     results, consumed = [], 0
-                results.append({} if data is None else attempt(data))
+                results.append({} if data is None else attempt(name, data))
                 consumed += len(data or b"")
             yield pa.array(results, arrow_type)
 
-    return F.arrow_udf(decode_batches, result_type)(content)
+    decodable = F.when(file_type.isin(*decoders), content)
+    return F.arrow_udf(decode_batches, result_type)(file_type, decodable)

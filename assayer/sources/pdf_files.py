@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.text import strip
-from assayer.sources.decoding import decode_files
+from assayer.sources.decoding import Decoder, decode_files
 from assayer.sources.pdf_text import page_lines
 from assayer.sources.uploads import of_format
 
@@ -18,13 +18,9 @@ PDF_ERROR = "PDF Processing Error"
 PageDecoder = Callable[[bytes], Iterable[list[str]]]
 
 
-def decode_pages(
-    content: Column, max_pages: int | None = None, decoder: PageDecoder = page_lines
-) -> Column:
-    """A struct with the raw lines of each page as ``value``, or else an ``error``."""
-    return decode_files(
-        content, lambda data: list(islice(decoder(data), max_pages)), "array<array<string>>"
-    )
+def pages_decoder(max_pages: int | None = None, decoder: PageDecoder = page_lines) -> Decoder:
+    """Decodes a PDF into the raw lines of each page."""
+    return Decoder(lambda data: list(islice(decoder(data), max_pages)), "array<array<string>>")
 
 
 def document_lines(pages: Column) -> Column:
@@ -47,12 +43,11 @@ def read_lines(
     ``max_pages`` stops after that many pages of each document. ``decoder`` turns a file's bytes
     into the lines of each page; pass one built on a PDF library to read more kinds of PDF.
     """
-    decoded = of_format(uploads, "pdf").select(
-        "upload_id", decode_pages(F.col("content"), max_pages, decoder).alias("decoded")
-    )
+    pages = decode_files(F.lit("pdf"), F.col("content"), pdf=pages_decoder(max_pages, decoder))
+    decoded = of_format(uploads, "pdf").select("upload_id", pages.alias("decoded"))
     lines = decoded.select(
         "upload_id",
-        F.posexplode_outer(document_lines(F.col("decoded.value"))).alias("line_number", "line"),
+        F.posexplode_outer(document_lines(F.col("decoded.pdf"))).alias("line_number", "line"),
         F.when(F.isnotnull("decoded.error"), PDF_ERROR).alias("error"),
     )
     return lines.where(F.isnotnull("line") | F.isnotnull("error")).select(

@@ -1,4 +1,4 @@
-"""The text of one simple PDF: classic cross-references, plain or Flate streams, WinAnsi fonts.
+"""The text of one simple PDF: a classic xref table, plain or Flate streams, WinAnsi fonts.
 
 This is the default page decoder of ``pdf_files``, which accepts any other in its place.
 """
@@ -16,7 +16,7 @@ _NUMBER = re.compile(rb"[+-]?(?:\d+\.?\d*|\.\d+)")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.S)
 _PARENTHESIS = re.compile(rb"\\.|[()]", re.S)
 _OBJECT = re.compile(rb"\s*\d+\s+\d+\s+obj(.*?)(?:stream\r?\n|endobj)", re.S)
-_CROSS_REFERENCES = re.compile(rb"\s*xref(.*?)trailer(.*?)startxref", re.S)
+_XREF_SECTION = re.compile(rb"\s*xref(.*?)trailer(.*?)startxref", re.S)
 
 # The letters that stand for control characters after a backslash.
 _CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
@@ -42,7 +42,7 @@ class _Document:
             raise ValueError("The PDF is cut off or encrypted")
 
     def _read_offsets(self, start: int) -> bytes:
-        section = _CROSS_REFERENCES.match(self._data, start)
+        section = _XREF_SECTION.match(self._data, start)
         if not section:
             raise ValueError("The PDF has no classic table of objects")
         number = 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.execution import evaluate_once
-from assayer.sources.decoding import MAX_INFLATED_BYTES, decode_files
+from assayer.sources.decoding import MAX_INFLATED_BYTES, Decoder, decode_files
 from assayer.sources.uploads import of_format
 
 _CELLS = "array<struct<row_no:bigint,position:int,data_type:string,text:string>>"
@@ -114,14 +114,15 @@ def decode_table(data: bytes, with_rows: bool = True) -> dict:
 
 def read_cells(uploads: DataFrame) -> DataFrame:
     """The cells below the header of every workbook, or one ``failed`` row for an unreadable one."""
-    decoded = decode_files(F.col("content"), lambda data: list(sheet_cells(data)), _CELLS)
+    decoder = Decoder(lambda data: list(sheet_cells(data)), _CELLS)
+    decoded = decode_files(F.lit("xlsx"), F.col("content"), xlsx=decoder)
     sheets = evaluate_once(of_format(uploads, "xlsx"), decoded=decoded)
     sheets = evaluate_once(
         sheets,
-        header=F.filter("decoded.value", lambda cell: cell["row_no"] == 1),
+        header=F.filter("decoded.xlsx", lambda cell: cell["row_no"] == 1),
         failed=F.isnotnull("decoded.error"),
     )
-    body = F.filter("decoded.value", lambda cell: cell["row_no"] > 1)
+    body = F.filter("decoded.xlsx", lambda cell: cell["row_no"] > 1)
     cells = sheets.select("upload_id", "header", "failed", F.inline_outer(body))
     header_index = F.array_position("header.position", F.col("position")).cast("int") - 1
     is_number = F.col("data_type").isin("bigint", "double")

@@ -40,7 +40,7 @@ class Export:
         self._table = Table(spark, path, ["shard"], file_format, _OPTIONS[file_format])
 
     def write(self, results: DataFrame, shard_digits: int = 1) -> None:
-        """Replace the export, using ``16 ** shard_digits`` shards. CSV gets nested values as JSON."""
+        """Replace the export, in ``16 ** shard_digits`` shards. CSV has nested values as JSON."""
         if self._table.format == "csv":
             nested = columns_of_type(results, ArrayType, MapType, StructType)
             results = results.withColumns(

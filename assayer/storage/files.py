@@ -21,11 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+    """The names in a folder; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    if len(statuses) == 0:
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths come over as one text, "{path,path}", since each would otherwise take two calls.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayer.operators.requests import DEFAULT_MODE
-from assayer.operators.results import flatten, latest_saves
+from assayer.operators.results import (
+    ML_SECTION,
+    STATS_SECTION,
+    count_entries,
+    flatten,
+    latest_saves,
+)
 from assayer.storage.tables import MergedTable
 
 RESULT_SCHEMA = """
@@ -49,7 +55,13 @@ class ResultStore:
 
     def read(self) -> DataFrame:
         """One row per job, in ``RESULT_SCHEMA``."""
-        return self._table.read()
+        return self._table.read_merged()
+
+    def overview(self) -> DataFrame:
+        """One row per job, with the numbers of its entries in place of the bulky results."""
+        return self._table.read_merged(
+            lambda saves: count_entries(saves).drop(STATS_SECTION, ML_SECTION, "report")
+        )
 
     def fetch(self, job_id: str, mode: str = DEFAULT_MODE) -> DataFrame:
         """One job's figures as flat rows: its statistics, its algorithms' results or both."""

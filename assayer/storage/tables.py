@@ -4,8 +4,8 @@ Spark's ``append`` doubles rows when a job is run again, and ``overwrite`` destr
 before the new data is whole. Here every load is written to a folder of its own, and becomes part
 of the table when an empty marker file is created afterwards::
 
-    <table>/commit=<name>/part-....parquet
-    <table>/_commits/<name>
+    <table>/commit=<number>-<attempt>/part-....parquet
+    <table>/_commits/<number>-<first>-<attempt>-<load id>
 
 A load that stops halfway leaves no marker and is never read. Nothing is changed or deleted, so
 readers are never disturbed. A table has one writer at a time.
@@ -26,28 +26,29 @@ from pyspark.sql.types import StringType, StructField, StructType
 from assayer.errors import NotFoundError
 from assayer.storage import files
 
-_ADDITION, _SNAPSHOT = "addition", "snapshot"
+Step = Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
+    """A finished write. It takes the place of the commits numbered from ``first`` on."""
+
     number: int
-    kind: str
+    first: int
     attempt: str
     load_id: str
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        number, kind, attempt, load_id = name.split("-", 3)
-        return cls(int(number), kind, attempt, unquote(load_id))
+        number, first, attempt, load_id = name.split("-", 3)
+        return cls(int(number), int(first), attempt, unquote(load_id))
 
     @property
-    def folder(self) -> str:
-        return f"commit={self.number:09d}-{self.attempt}"
+    def name(self) -> str:
+        return f"{self.number}-{self.first}-{self.attempt}-{quote(self.load_id, safe='')}"
 
     @property
-    def marker(self) -> str:
-        load_id = quote(self.load_id, safe="")
-        return f"_commits/{self.number:09d}-{self.kind}-{self.attempt}-{load_id}"
+    def loads(self) -> int:
+        return self.number - self.first + 1
 
 
 @dataclass
@@ -64,22 +65,18 @@ class Table:
         """Whether any load has been committed."""
         return bool(self._commits())
 
-    def has_load(self, load_id: str) -> bool:
+    def has_load(self, load_id: str | None) -> bool:
         """Whether a load with this id has been committed."""
-        return any(commit.load_id == load_id for commit in self._commits())
-
-    def load_count(self) -> int:
-        """The number of loads that make up the table now."""
-        return len(self._current_folders()) if self.exists() else 0
+        return load_id is not None and any(c.load_id == load_id for c in self._commits())
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, unless a load with the same id is there already."""
-        if load_id is None or not self.has_load(load_id):
-            self._commit(rows, _ADDITION, load_id)
+        if not self.has_load(load_id):
+            self._commit(rows, load_id)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. Readers see the earlier ones until that is done."""
-        self._commit(rows, _SNAPSHOT, load_id)
+        self._commit(rows, None, first=1)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table yet."""
@@ -87,93 +84,96 @@ class Table:
             return rows
         return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
 
-    def read(self) -> DataFrame:
-        """The committed rows as of now."""
-        folders = self._current_folders()
-        return self._load(folders, self.format, self._schema(folders))
-
-    def folder_of(self, load_id: str) -> str:
-        """The folder that one committed load was written to."""
-        for commit in self._commits():
-            if commit.load_id == load_id:
-                return f"{self.path}/{commit.folder}"
-        raise NotFoundError(f"No load {load_id} in {self.path}")
+    def folders(self, load_id: str | None = None) -> list[str]:
+        """The folders that make up the table now, or the folder that one load was written to."""
+        if load_id is None:
+            found = _current(self._commits())
+        else:
+            found = [commit for commit in self._commits() if commit.load_id == load_id]
+        if not found:
+            raise NotFoundError(f"Nothing has been stored in {self.path}")
+        return list(map(self._folder, found))
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one committed load wrote."""
-        folders = [self.folder_of(load_id)]
-        return self._load(folders, self.format, self._schema(folders))
+    def read(self, load_id: str | None = None) -> DataFrame:
+        """The committed rows as of now, or the rows that one load wrote."""
+        return self._load(self.folders(load_id))
 
     def read_lines(self) -> DataFrame:
         """The raw lines of a table in a text format, as ``value``, with the partition columns."""
-        folders = self._current_folders()
+        folders = self.folders()
         stored = self._schema(folders)
         fields = [StructField("value", StringType()), *(stored[name] for name in self.partition_by)]
-        return self._load(folders, "text", StructType(fields))
+        lines = self.spark.read.load(folders, "text", StructType(fields), basePath=self.path)
+        return lines.drop("commit")
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/commit={commit.number}-{commit.attempt}"
 
     def _schema(self, folders: list[str]) -> StructType:
         stored = files.read_text(self.spark, f"{folders[-1]}/_schema.json")
         return StructType.fromJson(json.loads(stored))
 
-    def _load(self, folders: list[str], file_format: str, schema: StructType) -> DataFrame:
+    def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.options(basePath=self.path, **self.options)
-        return reader.load(folders, file_format, schema).drop("commit")
+        return reader.load(folders, self.format, self._schema(folders)).drop("commit")
 
     def _commits(self) -> list[_Commit]:
-        return list(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
-
-    def _current_folders(self) -> list[str]:
-        commits = self._commits()
-        if not commits:
-            raise NotFoundError(f"Nothing has been stored in {self.path}")
-        since = max((commit.number for commit in commits if commit.kind == _SNAPSHOT), default=0)
-        return [f"{self.path}/{commit.folder}" for commit in commits if commit.number >= since]
+        return sorted(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
 
-    def _commit(self, rows: DataFrame, kind: str, load_id: str | None) -> None:
+    def _commit(self, rows: DataFrame, load_id: str | None, first: int | None = None) -> None:
         attempt = uuid.uuid4().hex[:12]
         number = max((commit.number for commit in self._commits()), default=0) + 1
-        commit = _Commit(number, kind, attempt, attempt if load_id is None else load_id)
-        folder = f"{self.path}/{commit.folder}"
+        commit = _Commit(number, first or number, attempt, attempt if load_id is None else load_id)
+        folder = self._folder(commit)
         writer = rows.write.format(self.format).options(**self.options)
         writer.partitionBy(*self.partition_by).save(folder)
         files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
-        files.write_text(self.spark, f"{self.path}/{commit.marker}", "")
+        files.write_text(self.spark, f"{self.path}/_commits/{commit.name}", "")
 
 
-class MergedTable:
+def _current(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits whose place no later one has taken."""
+    kept = []
+    for commit in commits:
+        while kept and kept[-1].number >= commit.first:
+            kept.pop()
+        kept.append(commit)
+    return kept
+
+
+class MergedTable(Table):
     """A table with one row per key, into which loads are upserted.
 
-    ``merge`` reduces any rows of the table's schema to one per key, and gives the same result
-    however they were divided: the latest row, say, or the sum of partial counts. An upsert
-    therefore writes only its own rows, at a cost that does not depend on the size of the
-    table, and reading merges the loads. When ``max_loads`` have piled up they are folded into one.
-    """
+    ``merge`` reduces any rows of the table to one per key, and gives the same result however they
+    were divided: the latest row, say, or the sum of partial counts. An upsert therefore writes
+    only its own rows, and reading merges the loads.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_loads: int = 16,
-    ) -> None:
-        self._loads = Table(spark, path)
-        self._merge = merge
-        self._max_loads = max_loads
+    Every ``fan_in`` loads are folded into one, and so are every ``fan_in`` such folds. A read thus
+    opens few folders, and an upsert only rarely rewrites old rows.
+    """
 
-    def exists(self) -> bool:
-        """Whether any load has been committed."""
-        return self._loads.exists()
+    def __init__(self, spark: SparkSession, path: str, merge: Step, fan_in: int = 8) -> None:
+        super().__init__(spark, path)
+        self._merge, self._fan_in = merge, fan_in
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Merge in rows that have one per key, unless a load with the same id is there already."""
-        if load_id is not None and self._loads.has_load(load_id):
+        if self.has_load(load_id):
             return
-        if self._loads.load_count() < self._max_loads:
-            self._loads.append(rows, load_id)
-        else:
-            self._loads.replace(self._merge(self._loads.read().unionByName(rows)), load_id)
-
-    def read(self) -> DataFrame:
-        """One row per key, as of now."""
-        rows = self._loads.read()
-        return rows if self._loads.load_count() == 1 else self._merge(rows)
+        if folded := self._due_for_folding():
+            rows = self._merge(self._load(list(map(self._folder, folded))).unionByName(rows))
+        self._commit(rows, load_id, first=folded[0].first if folded else None)
+
+    def read_merged(self, prepare: Step = lambda rows: rows) -> DataFrame:
+        """One row per key. ``prepare`` can slim the rows down before they are shuffled."""
+        folders = self.folders()
+        rows = prepare(self._load(folders))
+        return rows if len(folders) == 1 else self._merge(rows)
+
+    def _due_for_folding(self) -> list[_Commit]:
+        """The newest commits that, together with one more load, complete a fold."""
+        current, peers, loads = _current(self._commits()), self._fan_in - 1, 1
+        start = len(current)
+        while start >= peers > 0 and current[start - peers].loads <= loads:
+            start, loads = start - peers, loads * self._fan_in
+        return current[start:]

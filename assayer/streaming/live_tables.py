@@ -94,13 +94,13 @@ def job_statuses(polls: DataFrame, folder: str, interval: str | None = None) ->
         newest.upsert(latest_polls(batch), load_id)
 
     query = _each_batch(polls, upsert, folder, interval)
-    return LiveTable(query, lambda: as_statuses(newest.read()))
+    return LiveTable(query, lambda: as_statuses(newest.read_merged()))
 
 
 def result_store(saves: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep each job's newest results as workers deliver them."""
+    """Keep each job's newest results as workers deliver them; ``read`` gives their overview."""
     store = ResultStore(saves.sparkSession, table_path(folder))
-    return LiveTable(_each_batch(saves, store.upsert, folder, interval), store.read)
+    return LiveTable(_each_batch(saves, store.upsert, folder, interval), store.overview)
 
 
 def scored_rows(

@@ -23,6 +23,6 @@ def replay(
         rows_per_file = math.ceil(table.count() / (batches * tasks_per_batch))
         copy = Table(spark, landing, options={"maxRecordsPerFile": str(rows_per_file)})
         copy.append(table, "replay")
-        path, file_count = copy.folder_of("replay"), len(copy.read().inputFiles())
+        (path,), file_count = copy.folders(), len(copy.read().inputFiles())
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(path)

@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 
 from assayer.execution import local_frame
 
-UPLOADS = "upload_id bigint, filename string, job_type string, uploaded_at timestamp_ntz, content binary"
+UPLOADS = (
+    "upload_id bigint, filename string, job_type string, uploaded_at timestamp_ntz, content binary"
+)
 
 # This hour does not exist in the time zone of the test session.
 UPLOAD_TIME = datetime(2021, 3, 14, 2, 30)
@@ -96,7 +98,8 @@ def uploads_of(spark, *files):
 def damaged(text, chance):
     """Text with one character removed, or replaced by one that matters to a parser."""
     position = chance.randrange(len(text) + 1)
-    return text[:position] + chance.choice(['"', "\\", ",", "}", "]", "{", ""]) + text[position + 1 :]
+    replacement = chance.choice(['"', "\\", ",", "}", "]", "{", ""])
+    return text[:position] + replacement + text[position + 1 :]
 
 
 def odd_json_lines(count=400):

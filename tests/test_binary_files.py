@@ -138,7 +138,10 @@ def test_parquet_columns_are_matched_by_name_and_kind(spark):
                 transactions=pa.array(["a", "a"]).dictionary_encode(),
             ),
         ),
-        ("b.parquet", parquet_of(timestamp=["2021-01-01"], Value=[1], label=[True], transactions=[1])),
+        (
+            "b.parquet",
+            parquet_of(timestamp=["2021-01-01"], Value=[1], label=[True], transactions=[1]),
+        ),
         ("c.parquet", parquet_of(value=pa.array([], pa.float64()))),
         ("d.parquet", parquet_of(value=[1])[:-3]),
     )
@@ -168,10 +171,14 @@ def test_given_parquet_files_come_back_whole(spark, sf_dir):
 
 def test_policy_decides_formats_and_size(spark):
     uploads = uploads_of(
-        spark, ("a.xlsx", PRICE_WORKBOOK), ("b.xlsx", b"PK"), ("c.xlsx", b" " * 9000), ("d.csv", b"a")
+        spark, ("a.xlsx", PRICE_WORKBOOK), ("b.xlsx", b"PK"), ("c.xlsx", b" " * 9000), (
+            "d.csv", b"a"
+        )
     )
     outcomes = screen(uploads, Policy(("xlsx",), max_bytes=8999)).select("upload_id", "outcome")
-    assert_rows(outcomes, enumerate(["accepted", "invalid_content", "too_large", "type_not_allowed"], 1))
+    assert_rows(
+        outcomes, enumerate(["accepted", "invalid_content", "too_large", "type_not_allowed"], 1)
+    )
 
 
 def test_validation_names_columns_and_reasons(spark):
@@ -194,7 +201,7 @@ def test_every_format_becomes_typed_cells_once(spark, tmp_path):
     cells = Table(spark, str(tmp_path))
     load_cells(uploads.where("upload_id < 3"), cells)
     load_cells(uploads, cells)
-    nothing = (None,) * 5
+    nothing, midnight = (None,) * 5, datetime(2021, 3, 14)
     assert_rows(
         cells.read().drop("record_no", "position"),
         [
@@ -206,7 +213,7 @@ def test_every_format_becomes_typed_cells_once(spark, tmp_path):
             (4, "pdf", "line_number", "bigint", "0", 0, 0.0, None, None, None),
             (4, "pdf", "text", "string", "hello", *nothing),
             (5, "xlsx", "1", "bigint", "2", 2, 2.0, None, None, None),
-            (6, "parquet", "day", "date", "2021-03-14", None, None, None, datetime(2021, 3, 14), None),
+            (6, "parquet", "day", "date", "2021-03-14", None, None, None, midnight, None),
             (7, "xlsx", None, None, *nothing, "File is not a zip file"),
         ],
     )

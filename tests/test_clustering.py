@@ -28,7 +28,9 @@ def assert_settled(points, centers, sizes):
     labels, cost = distances.argmin(axis=1), distances.min(axis=1).sum()
     assert list(centers) == sorted(centers)
     assert np.bincount(labels).tolist() == list(sizes)
-    assert sum(n * points[labels == i].var(axis=0).sum() for i, n in enumerate(sizes)) >= 0.99 * cost
+    assert sum(
+        n * points[labels == i].var(axis=0).sum() for i, n in enumerate(sizes)
+    ) >= 0.99 * cost
     return labels, cost
 
 
@@ -46,7 +48,11 @@ def test_blobs_are_found(spark):
 
 @pytest.mark.parametrize(
     "points, sizes, score",
-    [([], [], None), ([(0.1, 0.1)] * 5, [5], None), ([(1.0, 0.1)] * 3 + [(2.0, 0.1)], [3, 1], 0.75)],
+    [
+        ([], [], None),
+        ([(0.1, 0.1)] * 5, [5], None),
+        ([(1.0, 0.1)] * 3 + [(2.0, 0.1)], [3, 1], 0.75),
+    ],
 )
 def test_fewer_distinct_points_than_clusters(spark, points, sizes, score):
     model = clustering.fit_kmeans(frame_of(spark, "x double, y double", *points, *UNUSABLE), "xy")
@@ -55,7 +61,9 @@ def test_fewer_distinct_points_than_clusters(spark, points, sizes, score):
 
 
 def test_fit_ignores_layout_and_survives_a_flood_of_copies(spark):
-    frame = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, sin(id)) x", "if(id % 2 = 0, 0, id) y")
+    frame = spark.range(60_000).selectExpr(
+        "if(id % 2 = 0, 0, sin(id)) x", "if(id % 2 = 0, 0, id) y"
+    )
     first, second = (clustering.fit_kmeans(frame.repartition(n), "xy") for n in (2, 5))
     assert len(first.clusters) == 3
     for one, other in zip(first.clusters, second.clusters):
@@ -68,7 +76,9 @@ def test_grouping_quality_for_few_and_many_groups(spark, monkeypatch, either_joi
     random = np.random.default_rng(groups)
     labels = np.append(random.integers(1, groups, 99), 0)
     points = random.normal(size=(100, 2)) + labels[:, None] % 3
-    frame = frame_of(spark, "g string, x double, y double", *zip(map(str, labels), *points.T.tolist()))
+    frame = frame_of(
+        spark, "g string, x double, y double", *zip(map(str, labels), *points.T.tolist())
+    )
     points = scaled(points)
     scores = brute.silhouettes(points, labels)
     expected = [
@@ -115,7 +125,9 @@ def test_unscaled_query_settles(spark, sf_dir):
     points = finite_matrix(sf_dir, "bank_contacts", ["age", "balance"])
     rows = queries.kmeans_unscaled(spark, sf_dir).collect()
     labels, cost = assert_settled(points, centers_of(rows), [row.size for row in rows])
-    assert rows[0][-3:] == pytest.approx((len(points), cost, brute.silhouettes(points, labels).mean()))
+    assert rows[0][-3:] == pytest.approx(
+        (len(points), cost, brute.silhouettes(points, labels).mean())
+    )
 
 
 def test_segments_describe_their_members(spark, sf_dir):
@@ -126,7 +138,9 @@ def test_segments_describe_their_members(spark, sf_dir):
     labels, _ = assert_settled(points, centers_of(rows), [row.size for row in rows])
     for row in rows:
         members = contacts[labels == row.cluster]
-        assert [row[f"mean_{name}"] for name in names] == pytest.approx(members[names].mean().tolist())
+        assert [row[f"mean_{name}"] for name in names] == pytest.approx(
+            members[names].mean().tolist()
+        )
         assert row.top_job == min(members.job.mode(), default=None)
         assert row.yes_share == pytest.approx((members.y == "yes").mean())
 
@@ -137,7 +151,9 @@ def test_device_queries(spark, sf_dir):
     usable = np.isfinite(values).all(axis=1)
     assigned = sorted(queries.assign_clusters(spark, sf_dir).collect())
     assert [(row.usable, row.cluster is not None) for row in assigned] == list(zip(usable, usable))
-    labels, points = np.array([row.cluster for row in assigned if row.usable]), scaled(values[usable])
+    labels, points = np.array([row.cluster for row in assigned if row.usable]), scaled(
+        values[usable]
+    )
     assert list(dict.fromkeys(labels)) == [0, 1, 2]
     means = [points[labels == label].mean(axis=0) for label in range(3)]
     assert np.mean(brute.squared_distances(points, means).argmin(axis=1) != labels) <= 0.05
@@ -145,7 +161,9 @@ def test_device_queries(spark, sf_dir):
     labelled = usable & checks.model.notna().to_numpy()
     names = checks.model.to_numpy()[labelled]
     scores = brute.silhouettes(scaled(values[labelled]), names)
-    expected = [(name, float(scores[names == name].mean()), float(scores.mean())) for name in set(names)]
+    expected = [
+        (name, float(scores[names == name].mean()), float(scores.mean())) for name in set(names)
+    ]
     assert_rows(queries.grouping_quality(spark, sf_dir).drop("size", "wcss"), expected)
 
 

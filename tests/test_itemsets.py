@@ -38,6 +38,17 @@ def test_baskets_are_taken_literally(spark):
     assert_rows(found, [("", 1, 2, 2, 5), ("a", 2, 2, 2, 5)])
 
 
+def test_trimming_is_optional(spark):
+    frame = frame_of(spark, "basket string", ("a,\tb ",))
+    assert itemsets.baskets_from_text(frame, "basket", trim=True).first().items == ["a", "b"]
+
+
+def test_two_columns_share_their_items_and_empty_baskets_count(spark):
+    frame = frame_of(spark, "p string, q string", ("a", "a"), ("b", "a"), ("a", "b"), (None, None))
+    expected = [(["a"], 3, 4), (["b"], 2, 4), (["a", "b"], 2, 4)]
+    assert_rows(itemsets.pair_itemsets(frame, "p", "q", 0.5), expected)
+
+
 def test_support_that_is_met_exactly_counts(spark):
     assert 0.07 * 100 > 7
     assert_rows(mined(spark, ["a"] * 7 + ["b"] * 6 + [None] * 87, 0.07), [("a", 1, 7, 1, 100)])
@@ -74,7 +85,8 @@ def test_groups_against_brute_force(spark, monkeypatch, either_join, longest_enu
 
 def test_low_support_agrees_with_mllib(spark, sf_dir):
     baskets = itemsets.baskets_from_text(load(spark, sf_dir, "observations"), "transactions")
-    expected = FPGrowth(minSupport=0.00301).fit(baskets).freqItemsets.collect()
+    distinct_items = baskets.selectExpr("array_distinct(items) AS items")
+    expected = FPGrowth(minSupport=0.00301).fit(distinct_items).freqItemsets.collect()
     found = itemsets.frequent_itemsets(baskets, 0.00301).drop("basket_count")
     assert_rows(found, [(sorted(items), frequency) for items, frequency in expected])
 

@@ -90,7 +90,9 @@ def test_automatic_report(spark, capsys, dataset):
 def test_automatic_analyses_are_skipped_or_fail_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(clustering, "fit_kmeans", lambda *arguments, **options: 1 / 0)
     report = auto_analysis.analyze(spark.range(10).selectExpr("id", "id AS b", "'x' c", "'y' d"))
-    statuses = dict(auto_analysis.summary_table(spark, {"": report})["analysis", "status"].collect())
+    statuses = dict(
+        auto_analysis.summary_table(spark, {"": report})["analysis", "status"].collect()
+    )
     assert statuses.pop("kmeans") == "error"
     assert set(statuses.values()) == {"skipped"}
     assert report["grouping"]["groups"][0] == {"id": 9, "record_count": 1, "placeholder_mean": 1}
@@ -99,7 +101,8 @@ def test_automatic_analyses_are_skipped_or_fail_one_by_one(spark, monkeypatch):
 def test_a_repeated_run_replaces_only_itself(spark, capsys, dataset, tmp_path):
     path = f"{tmp_path}/store"
     for run_id, mode in [("first", "both"), ("second", "stats"), ("first", "ml")]:
-        run(capsys, "run", run_id, dataset, path, "--mode", mode, "--algorithms", "linear_regression")
+        options = ("--mode", mode, "--algorithms", "linear_regression")
+        run(capsys, "run", run_id, dataset, path, *options)
     stored = by_key(ResultStore(spark, path).read(), "job_id")
     assert (stored["first"].descriptive_stats, stored["second"].ml_results) == (None, [])
     assert stored["first"].algorithms_run == ["linear_regression"]
@@ -163,7 +166,9 @@ def test_the_automatic_job_agrees_with_the_single_queries(spark, sf_dir):
     contacts = table_rows(sf_dir, "bank_contacts")
     kmeans = clustering_queries.kmeans_unscaled(spark, sf_dir).first()
     ridge = regression.ridge_regression(spark, sf_dir).first()
-    itemsets, rules = (q(spark, sf_dir).count() for q in (patterns.column_itemsets, patterns.column_rules))
+    itemsets, rules = (
+        q(spark, sf_dir).count() for q in (patterns.column_itemsets, patterns.column_rules)
+    )
     found = jobs.auto_analyze_job(spark, sf_dir)
     assert_rows(
         found.where("dataset = 'bank_contacts' AND status = 'ok'").drop("dataset", "status"),
@@ -175,5 +180,7 @@ def test_the_automatic_job_agrees_with_the_single_queries(spark, sf_dir):
             ("time", "day", len(contacts), len({row["day"] for row in contacts}), None),
         ],
     )
-    skipped = [("meter_readings", name, "skipped", *[None] * 4) for name in ("kmeans", "regression")]
+    skipped = [
+        ("meter_readings", name, "skipped", *[None] * 4) for name in ("kmeans", "regression")
+    ]
     assert_rows(found.where("status != 'ok'"), skipped)

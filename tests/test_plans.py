@@ -49,6 +49,10 @@ def test_all_formats_share_one_scan(spark, sf_dir, plan_of):
     assert [found.count(name) for name in ("Scan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
 
 
+def test_validation_decodes_each_file_once(spark, sf_dir, plan_of):
+    assert plan_of(validation.validate(load(spark, sf_dir, "uploads"))).count("decode_batches") == 1
+
+
 def test_a_filter_does_not_parse_json_again(spark, sf_dir, plan_of):
     assert plan_of(lines.json_records(load(spark, sf_dir, "record_lines"))).count("from_json") == 1
 

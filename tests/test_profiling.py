@@ -63,7 +63,9 @@ def test_nan_can_count_as_null(small):
 def test_profile_without_rows(small):
     counts = profile.profile(small.limit(0)).select("row_count", "null_percentage", "unique_values")
     assert_rows(counts, [(0, 0.0, 0)] * 4)
-    assert_rows(missing.missing_by_column(small.limit(0)).select("missing_percentage"), [(0.0,)] * 4)
+    assert_rows(
+        missing.missing_by_column(small.limit(0)).select("missing_percentage"), [(0.0,)] * 4
+    )
 
 
 def test_infinities_and_nan_keep_their_order(spark):
@@ -100,7 +102,9 @@ def test_top_values_break_ties_and_count_null_towards_the_limit(spark, small):
     assert_rows(tags, [(1, "a", 2), (2, "b", 2), (3, None, 1), (4, "c", 1)])
     rows = [(n, n, 0.0) for n in range(20)] + [(7, None, -0.0)]
     leading = profile.top_values(frame_of(spark, "a int, b int, c float", *rows), limit=3)
-    assert_rows(leading, [("a", 1, "7", 2), ("a", 2, "0", 1), ("a", 3, "1", 1), ("c", 1, "0.0", 21)])
+    assert_rows(
+        leading, [("a", 1, "7", 2), ("a", 2, "0", 1), ("a", 3, "1", 1), ("c", 1, "0.0", 21)]
+    )
 
 
 def test_missing_values_of_awkward_columns(small):
@@ -123,7 +127,9 @@ def test_percentages_tie_to_even(spark):
 def test_exact_quartiles_of_any_doubles(spark, rows):
     expected = []
     for index, name in enumerate("abc"):
-        values = sorted(row[index] for row in rows if row[index] == row[index] and row[index] is not None)
+        values = sorted(
+            row[index] for row in rows if row[index] == row[index] and row[index] is not None
+        )
         ranks = (math.ceil(share * len(values)) for share in QUARTILES.values())
         expected.append(("t", name, len(values), *(values[r - 1] if r else None for r in ranks)))
     frame = frame_of(spark, "a double, b double, c double", *rows)
@@ -175,7 +181,9 @@ def test_overview_of_the_given_tables(spark, sf_dir):
 def test_preview_gives_back_the_values(spark, sf_dir):
     first = sorted(table_rows(sf_dir, "observations"), key=lambda row: row["row_id"])[:10]
     parsers = [int, int, datetime.fromisoformat, *[float] * 4, str, date.fromisoformat]
-    for (number, *texts), row in zip(profiling.preview_rows(spark, sf_dir).collect(), first, strict=True):
+    for (number, *texts), row in zip(
+        profiling.preview_rows(spark, sf_dir).collect(), first, strict=True
+    ):
         values = (None if text is None else parse(text) for parse, text in zip(parsers, texts))
         assert first[number - 1] is row
         assert all(map(same, values, row.values()))
@@ -190,7 +198,9 @@ def test_statistics_job_against_plain_python(spark, sf_dir):
         assert (row.null_count, row.unique_values) == (values.count(None), distinct_count(values))
         numbers = [float(value) for value in values if type(value) in (int, float, Decimal)]
         low, high, mean, stddev = moments_of([x for x in numbers if not math.isnan(x)])
-        expected = (low, NAN, NAN, NAN) if any(map(math.isnan, numbers)) else (low, high, mean, stddev)
+        expected = (low, NAN, NAN, NAN) if any(map(math.isnan, numbers)) else (
+            low, high, mean, stddev
+        )
         assert all(same(row[name], value) for name, value in zip(FIGURES, expected)), row
         assert_quartiles(row, numbers)
 

@@ -50,7 +50,9 @@ def bank_record(line):
         return "open_quote", *nothing
     if len(fields) != 17:
         return "field_count", *nothing
-    if any(text and kind == "int" and "int" not in brute.fitting_types(text) for text, kind in pairs):
+    if any(
+        text and kind == "int" and "int" not in brute.fitting_types(text) for text, kind in pairs
+    ):
         return "bad_integer", *nothing
     return None, *(int(text) if text and kind == "int" else text or None for text, kind in pairs)
 

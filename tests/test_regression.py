@@ -84,7 +84,12 @@ def test_ridge_agrees_with_mllib(spark, width):
 
 @pytest.mark.parametrize(
     "rows",
-    [[], [(1.0, 2.0, 3.0)], [(x**2, x, 0.1) for x in range(9)], [(x**2, x, 3 * x + 1) for x in range(9)]],
+    [
+        [],
+        [(1.0, 2.0, 3.0)],
+        [(x**2, x, 0.1) for x in range(9)],
+        [(x**2, x, 3 * x + 1) for x in range(9)],
+    ],
     ids=["no rows", "one row", "constant feature", "collinear features"],
 )
 def test_no_unique_fit_gives_nulls(spark, rows):
@@ -92,7 +97,9 @@ def test_no_unique_fit_gives_nulls(spark, rows):
     scored = regression.fit_linear(frame, "label", FEATURES).score(frame)
     assert_rows(scored.select("prediction"), [(None,)] * (len(rows) + 3))
     per_group = group_models.linear_by_group(frame.selectExpr("*", "1 g"), "g", "label", FEATURES)
-    assert_rows(per_group.select("coefficients", "intercept", "rmse", "r2"), [(None,) * 4] * bool(rows))
+    assert_rows(
+        per_group.select("coefficients", "intercept", "rmse", "r2"), [(None,) * 4] * bool(rows)
+    )
 
 
 def test_ridge_path_gives_a_constant_feature_zero(spark):
@@ -103,12 +110,18 @@ def test_ridge_path_gives_a_constant_feature_zero(spark):
 
 def test_large_offsets_cost_no_precision(spark):
     frame = frame_of(spark, SCHEMA, *((3 * x + x % 2, 1e10 + x, x % 2) for x in range(50)))
-    assert regression.fit_linear(frame, "label", FEATURES).coefficients == pytest.approx((3, 1), 1e-4)
+    assert regression.fit_linear(frame, "label", FEATURES).coefficients == pytest.approx(
+        (3, 1), 1e-4
+    )
 
 
 @pytest.mark.parametrize(
     "job",
-    [algorithms.linear_regression, algorithms.decision_tree_regression, algorithms.kmeans_clustering],
+    [
+        algorithms.linear_regression,
+        algorithms.decision_tree_regression,
+        algorithms.kmeans_clustering,
+    ],
 )
 def test_unfit_columns_give_an_error_record(spark, job):
     frame = frame_of(spark, "label double, feature1 string", (1.0, "x"))
@@ -127,12 +140,8 @@ def test_step_needs_one_split(spark, names):
 
 
 def test_trees_without_anything_to_learn(spark):
-    assert trees.fit_tree(grid(spark, lambda a, b: 0.1), "label", FEATURES, Holdout()).figures[2:] == (
-        0,
-        1,
-        pytest.approx(0),
-        None,
-    )
+    flat = trees.fit_tree(grid(spark, lambda a, b: 0.1), "label", FEATURES, Holdout())
+    assert flat.figures[2:] == (0, 1, pytest.approx(0), None)
     unusable = frame_of(spark, SCHEMA, *UNUSABLE)
     model = trees.fit_tree(unusable, "label", FEATURES)
     assert model.figures == (0, 0, None, None, None, None)
@@ -142,7 +151,7 @@ def test_trees_without_anything_to_learn(spark):
 def test_models_per_group_equal_single_fits(spark, either_join):
     random, holdout = np.random.default_rng(0), Holdout(key=("id",))
     rows = [
-        (random.normal() + a * b * (1 + index % 3), float(a), float(b), [None, 1, 1][index % 3], index)
+        (random.normal() + a * b * (1 + index % 3), a, b, [None, 1, 1][index % 3], index)
         for index, (a, b) in enumerate(random.integers(0, 6, size=(600, 2)).tolist())
     ]
     frame = frame_of(spark, f"{SCHEMA}, g int, id int", *rows)
@@ -154,7 +163,9 @@ def test_models_per_group_equal_single_fits(spark, either_join):
         model = regression.solve(training, FEATURES, 0.3)
         assert lines[group].coefficients == pytest.approx(model.coefficients)
         assert lines[group][-3:] == pytest.approx((model.intercept, *model.errors(test)))
-        assert forest[group][1:] == pytest.approx(trees.fit_tree(members, "label", FEATURES, holdout).figures)
+        assert forest[group][1:] == pytest.approx(
+            trees.fit_tree(members, "label", FEATURES, holdout).figures
+        )
 
 
 def test_scaling_constants_and_strict_mode(spark):
@@ -166,7 +177,9 @@ def test_scaling_constants_and_strict_mode(spark):
 
 def test_linear_job_fits_the_training_rows_of_the_published_split(spark, sf_dir):
     sides = dict(queries.train_test_split(spark, sf_dir).collect())
-    assert list(sides.values()).count("train") == pytest.approx(0.8 * len(sides), abs=2 * len(sides) ** 0.5)
+    assert list(sides.values()).count("train") == pytest.approx(
+        0.8 * len(sides), abs=2 * len(sides) ** 0.5
+    )
     matrix = finite_matrix(sf_dir, "observations", ["row_id", "label", *FEATURES])
     trains = np.array([sides[row_id] == "train" for row_id in matrix[:, 0]])
     weights = least_squares(matrix[trains, 1:])
@@ -180,11 +193,14 @@ def test_ridge_query_follows_its_closed_form(spark, sf_dir):
     training, test = split_matrices(contacts, "age", ["balance"], Holdout(0.7))
     usable = finite_matrix(sf_dir, "bank_contacts", ["age", "balance"])
     assert sorted(np.vstack([training, test]).tolist()) == sorted(usable.tolist())
-    means, deviation, plain = training.mean(axis=0), training[:, 0].std(), least_squares(training)[1]
+    means, deviation = training.mean(axis=0), training[:, 0].std()
+    plain = least_squares(training)[1]
     slope = plain / (1 + 0.3 / deviation)
     weights = np.array([means[0] - slope * means[1], slope])
     row = queries.ridge_regression(spark, sf_dir).first()
-    assert row[4:-1] == pytest.approx((*means, deviation, plain, slope, weights[0], *errors_of(weights, test)))
+    assert row[4:-1] == pytest.approx(
+        (*means, deviation, plain, slope, weights[0], *errors_of(weights, test))
+    )
     assert row.strength == ("weak" if row.r2 < 0.3 else "reasonable")
 
 
@@ -208,7 +224,9 @@ def test_regressors_share_one_split(spark, sf_dir):
     assert found["linear"][4:6] == pytest.approx(errors_of(least_squares(training), test))
     assert found["mean"].r2 <= 0 < found["tree"].r2
     for rank, row in enumerate(sorted(found.values(), key=lambda row: row.rmse), start=1):
-        assert (row.training_samples, row.test_samples, row.model_rank) == (len(training), len(test), rank)
+        assert (row.training_samples, row.test_samples, row.model_rank) == (
+            len(training), len(test), rank
+        )
         assert row.rmse**2 / (1 - row.r2) == pytest.approx(test[:, 0].var())
 
 

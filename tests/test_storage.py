@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from assayer.errors import InputError, NotFoundError
-from assayer.operators import requests, results
+from assayer.operators import requests
 from assayer.plans.intake import UploadStore, submit_requests
 from assayer.queries import service
 from assayer.queries.tables import load
@@ -63,11 +63,12 @@ def test_folding_loads_keeps_the_sums_and_remembers_the_loads(spark, tmp_path):
     def merge(rows):
         return rows.groupBy("id").sum("n").toDF("id", "n")
 
-    table = MergedTable(spark, str(tmp_path), merge, max_loads=2)
-    for load_id in "abcdab":
+    table, folder_counts = MergedTable(spark, str(tmp_path), merge, fan_in=2), []
+    for load_id in "abcdeab":
         table.upsert(spark.range(2).selectExpr("id", "1L AS n"), load_id)
-    assert_rows(table.read(), [(0, 4), (1, 4)])
-    assert Table(spark, str(tmp_path)).load_count() == 2
+        folder_counts.append(len(table.folders()))
+    assert_rows(table.read_merged(), [(0, 5), (1, 5)])
+    assert folder_counts == [1, 1, 2, 1, 2, 2, 2]
 
 
 def test_the_newest_save_wins_whole_in_any_order(spark, tmp_path):
@@ -76,7 +77,7 @@ def test_the_newest_save_wins_whole_in_any_order(spark, tmp_path):
     store.upsert(frame_of(spark, SAVES, ("j", 2, LATE, None, [None], algorithms)))
     older = [("j", n, at, "old", [("c", "m", 1.0)] * 2, []) for n, at in [(1, LATE), (9, EARLY)]]
     store.upsert(frame_of(spark, SAVES, *older))
-    counted = results.count_entries(store.read())
+    counted = store.overview()
     assert_rows(counted.select("save_id", "status", *counted.columns[-3:]), [(2, None, 1, 3, 1)])
     assert_rows(
         store.fetch("j", "ml").drop("job_id", "section"),
@@ -149,7 +150,12 @@ def test_intake_stores_bytes_records_and_reasons_once(spark, tmp_path):
 
 def test_requests_are_registered_once(spark, tmp_path):
     names = ["\tfpgrowth_mining ", None, "", "KMEANS_CLUSTERING", "fpgrowth_mining"]
-    asked = [("a", 1, None, names), ("b", 1, "stats", names), ("c", 9, "x", None), ("d", 1, "x", [])]
+    asked = [
+        ("a", 1, None, names),
+        ("b", 1, "stats", names),
+        ("c", 9, "x", None),
+        ("d", 1, "x", []),
+    ]
     frame = frame_of(spark, REQUESTS, *((*request, EARLY) for request in asked))
     runs = Table(spark, str(tmp_path))
     for _ in range(2):

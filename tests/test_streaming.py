@@ -57,7 +57,9 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, tmp_path, mon
         patch.setattr(RunningProfile, "add", add_then_crash)
         live_tables.column_profile(rows, f"{tmp_path}/live", ["x"]).result()
     profile = live_tables.column_profile(rows, f"{tmp_path}/live", ["x"]).result()
-    assert_rows(profile.select("row_count", "missing_count", "mean", "stddev"), [(3, 1, 3.0, 8**0.5)])
+    assert_rows(
+        profile.select("row_count", "missing_count", "mean", "stddev"), [(3, 1, 3.0, 8**0.5)]
+    )
 
 
 def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):

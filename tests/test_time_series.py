@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from assayer.operators import timeseries
+from assayer.operators.profile import MOMENTS
 from assayer.plans.algorithms import Settings, time_series_aggregation
 from assayer.plans.incremental import DailyTotals, DistinctProfile
 from assayer.storage.tables import MergedTable
@@ -25,7 +26,12 @@ def readings(spark):
         ("iso_weekly", [(None, None, 8.0), (2020, 53, 1.0), (2024, 1, 2.0), (2025, 1, 4.0)]),
         (
             "monthly",
-            [(None, 8.0), (date(2021, 1, 1), 1.0), (date(2024, 1, 1), 2.0), (date(2024, 12, 1), 4.0)],
+            [
+                (None, 8.0),
+                (date(2021, 1, 1), 1.0),
+                (date(2024, 1, 1), 2.0),
+                (date(2024, 12, 1), 4.0),
+            ],
         ),
     ],
 )
@@ -41,7 +47,9 @@ def test_which_texts_name_a_day(spark):
         "\N{NO-BREAK SPACE}2021-03-04 anything\nat all": date(2021, 3, 4),
         "2021-03-05T23:59:59-11:00": date(2021, 3, 5),
     }
-    junk = ["2021-02-29", "14/03/2021", "21-03-04", "2021-03-041", "2021-03 x", "20210304", "", None]
+    junk = [
+        "2021-02-29", "14/03/2021", "21-03-04", "2021-03-041", "2021-03 x", "20210304", "", None
+    ]
     days |= dict.fromkeys(junk)
     frame = frame_of(spark, "text string, value int", *((text, 1) for text in days))
     found = timeseries.by_period(frame, "text", series=["text"]).select("text", "day")
@@ -74,7 +82,9 @@ def test_daily_totals_take_late_rows_and_each_load_once(spark, tmp_path):
 def test_stored_profile_survives_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
     loads = {"a": [1e9, 1e9 + 1, None, NAN], "b": [1e9 + 1, 1e9 + 5, INF], "c": []}
     frames = {
-        name: frame_of(spark, "x double, zero double", *((x, 0.0 if name == "a" else -0.0) for x in xs))
+        name: frame_of(
+            spark, "x double, zero double", *((x, 0.0 if name == "a" else -0.0) for x in xs)
+        )
         for name, xs in loads.items()
     }
     stored = DistinctProfile(spark, str(tmp_path), ["x", "zero"])
@@ -83,7 +93,7 @@ def test_stored_profile_survives_a_stop_between_its_writes(spark, tmp_path, monk
         stored.add(frames["a"], "a")
     for name in "bacb":
         stored.add(frames[name], name)
-    columns = "row_count null_count value_count unique_values min_value max_value mean stddev".split()
+    columns = ["row_count", "null_count", "value_count", "unique_values", *MOMENTS]
     assert_rows(
         stored.read().select(*columns),
         [(7, 1, 4, 3, *moments_of([1e9, 1e9 + 1, 1e9 + 1, 1e9 + 5])), (7, 0, 7, 1, *[0.0] * 4)],
