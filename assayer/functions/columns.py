@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,14 +49,15 @@ def positional(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(f"c{index}" for index in range(len(frame.columns))))
 
 
-def unpivot(frame: DataFrame, values: Mapping[int, str]) -> DataFrame:
+def unpivot(frame: DataFrame, values: Mapping[int, str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_id`` and ``value`` per row and SQL expression; they share one type.
 
     Grouping by these integer ids is nearly twice as fast as by the names that Spark's own
     ``unpivot`` gives.
     """
-    cells = frame.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (slot, value)")
-    return cells.selectExpr(f"array({', '.join(map(str, values))})[slot] AS column_id", "value")
+    ids, expressions = ", ".join(map(str, values)), ", ".join(values.values())
+    cells = frame.selectExpr(*keep, f"posexplode(array({expressions})) AS (slot, value)")
+    return cells.selectExpr(*keep, f"array({ids})[slot] AS column_id", "value")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -36,10 +36,11 @@ class Lookup:
         limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
         self._is_small = not self.keys or self._bytes() <= limit
 
-    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The rows whose key is here, with the named columns added. Null is a key like any other.
+    def attach(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+        """Add the named columns to the rows whose key is here; a ``left`` join keeps all rows.
 
-        Without keys there is at most one row to attach, and the columns are null if there is none.
+        Null is a key like any other. Without keys there is at most one row to attach, and the
+        columns are null if there is none.
         """
         if not self.keys:
             return attach_single_row(rows, self.frame.select(*columns))
@@ -53,7 +54,7 @@ class Lookup:
         renamed = {key: f"_lookup_{key}" for key in keys}
         figures = figures.withColumnsRenamed(renamed)
         same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-        joined = rows.join(figures.hint("broadcast" if self._is_small else "merge"), same_key)
+        joined = rows.join(figures.hint("broadcast" if self._is_small else "merge"), same_key, how)
         return joined.drop("_salt", *renamed.values())
 
     def _bytes(self) -> int:

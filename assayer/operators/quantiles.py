@@ -17,9 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from assayer.execution import local_frame, union_all
+from assayer.execution import local_frame, materialize, union_all
 from assayer.functions.columns import positional, require_numeric, unpivot
 from assayer.functions.numbers import double_sql
+from assayer.operators.lookup import Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -52,22 +53,29 @@ def _histogram(values: DataFrame, keys: list[str], bucket: str) -> DataFrame:
     )
 
 
-def _locate(histogram: DataFrame) -> list[Row]:
+def _locate(histogram: DataFrame, keys: list[str]) -> DataFrame:
     """For each wanted rank its bucket, and the rank within that bucket."""
     holding = histogram.where("rank > below AND rank <= below + size")
-    kept = ("column_id", "quartile", "low", "high", "size", "total")
-    return holding.selectExpr(*kept, "rank - below AS rank", "low = high AS is_found").collect()
+    kept = (*keys, "quartile", "low", "high", "size", "total")
+    return holding.selectExpr(*kept, "rank - below AS rank", "low = high AS is_found")
 
 
-def _first_pass(values: DataFrame) -> list[Row]:
+def _first_pass(values: DataFrame, keys: list[str]) -> DataFrame:
     octaves = f"log2(abs(value)) + {_OCTAVE_SHIFT}"
     bucket = f"coalesce(signum(value) * rint(({octaves}) * {_BUCKETS_PER_OCTAVE}), 0)"
     ranks = ", ".join(f"bigint(ceil({share} * total))" for share in QUARTILES.values())
-    histogram = _histogram(values, ["column_id"], bucket)
-    return _locate(histogram.selectExpr("*", f"posexplode(array({ranks})) AS (quartile, rank)"))
+    wanted = f"posexplode(array({ranks})) AS (quartile, rank)"
+    return _locate(_histogram(values, keys, bucket).selectExpr("*", wanted), keys)
 
 
-def _narrow(values: DataFrame, column_count: int, targets: list[Row]) -> list[Row]:
+def _next_pass(values: DataFrame, keys: list[str], ranges: str) -> DataFrame:
+    """Split the buckets in ``ranges``: SQL for the ranks that a value's series still lacks."""
+    inside = values.selectExpr("*", f"inline({ranges})").where("value >= low AND value <= high")
+    bucket = f"floor((value - low) / (high - low) * {_BUCKETS_PER_SPLIT})"
+    return _locate(_histogram(inside, [*keys, "quartile", "rank"], bucket), keys)
+
+
+def _ranges_sql(targets: list[Row], column_count: int) -> str:
     ranges = [[] for _ in range(column_count)]
     for target in targets:
         ranges[target.column_id].append(
@@ -75,10 +83,19 @@ def _narrow(values: DataFrame, column_count: int, targets: list[Row]) -> list[Ro
             f"{double_sql(target.low)} AS low, {double_sql(target.high)} AS high)"
         )
     by_column = ", ".join(f"array({', '.join(of_column)})" for of_column in ranges)
-    candidates = values.selectExpr("*", f"inline(get(array({by_column}), column_id))")
-    bucket = f"floor((value - low) / (high - low) * {_BUCKETS_PER_SPLIT})"
-    inside = candidates.where("value >= low AND value <= high")
-    return _locate(_histogram(inside, ["column_id", "quartile", "rank"], bucket))
+    return f"get(array({by_column}), column_id)"
+
+
+def quartiles_by_key(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys, and the ``quartiles`` of their non-null ``value``, for any number of keys."""
+    values = cells.where("value IS NOT NULL")
+    passes = [materialize(_first_pass(values, keys))]
+    while not (unresolved := passes[-1].where("NOT is_found")).isEmpty():
+        ranges = F.expr("collect_list(struct(quartile, rank, low, high)) AS ranges")
+        lookup = Lookup(unresolved.groupBy(*keys).agg(ranges), keys)
+        passes.append(materialize(_next_pass(lookup.attach(values, "ranges"), keys, "ranges")))
+    found = union_all(passes).where("is_found")
+    return found.groupBy(*keys).agg(F.expr("sort_array(collect_list(low)) AS quartiles"))
 
 
 def find_quartiles(
@@ -99,11 +116,11 @@ def find_quartiles(
         return []
     values = union_all(parts).where("value IS NOT NULL" if keep_nan else "value != double('nan')")
 
-    targets = _first_pass(values)
+    targets = _first_pass(values, ["column_id"]).collect()
     found = [Quartiles()] * column_count
     for target in targets:
         found[target.column_id] = Quartiles(target.total)
-    while targets:
+    while True:
         unresolved = []
         for target in targets:
             known = found[target.column_id]
@@ -112,8 +129,9 @@ def find_quartiles(
                 found[target.column_id] = known._replace(**{name: target.low})
             else:
                 unresolved.append(target)
-        targets = _narrow(values, column_count, unresolved) if unresolved else []
-    return found
+        if not unresolved:
+            return found
+        targets = _next_pass(values, ["column_id"], _ranges_sql(unresolved, column_count)).collect()
 
 
 def exact_quartiles(datasets: Mapping[str, DataFrame]) -> DataFrame:

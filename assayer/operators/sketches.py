@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assayer.errors import InputError
-from assayer.functions.columns import quote, require_columns, string_sql
+from assayer.functions.columns import positional, quote, require_columns, string_sql
+
+_MERGE_TASKS = 512
+
+
+def _in_batches(frame: DataFrame, aggregates: Iterable[str]) -> DataFrame:
+    """Aggregate into a bounded number of rows, so that no task merges the sketches of all."""
+    batch = F.expr(f"spark_partition_id() % {_MERGE_TASKS}")
+    return frame.groupBy(batch).agg(*map(F.expr, ["count(*) AS rows", *aggregates]))
 
 
 def approx_distinct_counts(frame: DataFrame, precision: int = 15) -> DataFrame:
@@ -16,16 +25,19 @@ def approx_distinct_counts(frame: DataFrame, precision: int = 15) -> DataFrame:
 
     The standard error is about ``1.04 / sqrt(2 ** precision)``, which is 0.6% by default.
     """
-    per_column = (
-        f"struct({string_sql(name)} AS column_name, {position} AS position, "
-        f"count(*) - count({quote(name)}) AS null_count, "
-        f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quote(name)}), {precision})) "
-        "AS unique_estimate)"
-        for position, name in enumerate(frame.columns, start=1)
-    )
-    return frame.selectExpr(f"array({', '.join(per_column)}) AS counts").selectExpr(
-        "inline(counts)"
-    )
+    renamed, partials, per_column = positional(frame), [], []
+    for position, (name, alias) in enumerate(zip(frame.columns, renamed.columns), start=1):
+        partials += [
+            f"count({alias}) AS {alias}_filled",
+            f"hll_sketch_agg(xxhash64({alias}), {precision}) AS {alias}_sketch",
+        ]
+        per_column.append(
+            f"struct({string_sql(name)} AS column_name, {position} AS position, "
+            f"coalesce(sum(rows - {alias}_filled), 0) AS null_count, "
+            f"hll_sketch_estimate(hll_union_agg({alias}_sketch)) AS unique_estimate)"
+        )
+    merged = _in_batches(renamed, partials).selectExpr(f"array({', '.join(per_column)}) AS counts")
+    return merged.selectExpr("inline(counts)")
 
 
 def approx_frequent_values(
@@ -41,14 +53,17 @@ def approx_frequent_values(
     if not 0.0001 <= min_share <= 1:
         raise InputError("min_share must lie between 0.0001 and 1")
     reported, tracked = math.ceil(2 / min_share), math.ceil(28 / min_share)
-    per_column = (
-        f"struct({string_sql(name)} AS column_name, "
-        f"approx_top_k(string({quote(name)}), {reported}, {tracked}) AS leading)"
-        for name in columns
-    )
-    sketches = frame.selectExpr("count(*) AS row_count", f"array({', '.join(per_column)}) AS found")
+    partials, per_column = [], []
+    for index, name in enumerate(columns):
+        partials.append(f"approx_top_k_accumulate(string({quote(name)}), {tracked}) AS s{index}")
+        leading = f"approx_top_k_estimate(approx_top_k_combine(s{index}, {tracked}), {reported})"
+        per_column.append(f"struct({string_sql(name)} AS column_name, {leading} AS leading)")
     return (
-        sketches.selectExpr("row_count", "inline(found)")
+        _in_batches(frame, partials)
+        # Unlike an aggregate without a key, this gives no row if there is no sketch to combine.
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(rows) AS row_count"), F.expr(f"array({', '.join(per_column)}) AS found"))
+        .selectExpr("row_count", "inline(found)")
         .selectExpr("column_name", "inline(leading) AS (value, frequency_estimate)", "row_count")
         .where(f"frequency_estimate >= {0.75 * min_share}D * row_count")
     )

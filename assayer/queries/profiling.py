@@ -10,7 +10,15 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegralType, StringType
 
 from assayer.execution import concurrently, union_all, work_folder
 from assayer.functions.columns import columns_of_type, quote
-from assayer.operators import grouping, missing, profile, quantiles, selection, sketches
+from assayer.operators import (
+    group_profile,
+    grouping,
+    missing,
+    profile,
+    quantiles,
+    selection,
+    sketches,
+)
 from assayer.plans.incremental import DistinctProfile
 from assayer.queries.tables import MEASURES, YEARLY_LOADS, load, load_all
 
@@ -196,7 +204,8 @@ TABLE_PROFILES_SQL = " UNION ALL ".join(
 
 def profile_by_group(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Statistics and quartiles of every measure, for each account."""
-    return profile.profile_by_group(load(spark, sf_dir, "observations"), "account_id", MEASURES)
+    observations = load(spark, sf_dir, "observations")
+    return group_profile.profile_by_group(observations, "account_id", MEASURES)
 
 
 def profile_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assayer.operators import grouping, missing, profile, selection
+from assayer.operators import group_profile, grouping, missing, profile, selection
 from assayer.operators.quantiles import QUARTILES, exact_quartiles
 from assayer.operators.sketches import approx_distinct_counts, approx_frequent_values
 from assayer.plans.statistics import describe
@@ -142,6 +142,24 @@ def test_exact_quartiles_tell_neighbouring_doubles_apart(spark):
     assert_rows(exact_quartiles({"t": frame}), [("t", "a", 16, *values[3:12:4])], tolerance=0)
 
 
+@pytest.mark.parametrize("largest_sketched", [40, 290])
+def test_large_groups_get_the_same_quartiles(spark, monkeypatch, either_join, largest_sketched):
+    frame = spark.range(300).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 2 = 0 THEN -1 ELSE id % 7 END AS key",
+        "if(id % 5 = 0, double('nan'), 1000 + sin(id)) AS x",
+        "if(id % 3 = 0, NULL, id) AS y",
+    )
+    expected = group_profile.profile_by_group(frame, "key", ["x", "y"]).collect()
+    monkeypatch.setattr(group_profile, "MAX_SKETCHED_ROWS", largest_sketched)
+    assert_rows(group_profile.profile_by_group(frame, "key", ["x", "y"]), expected)
+
+
+def test_sketches_of_no_rows(small):
+    nothing = small.where("count < 0")
+    assert_rows(approx_distinct_counts(nothing).select("unique_estimate"), [(0,)] * 4)
+    assert approx_frequent_values(nothing, ["count"]).collect() == []
+
+
 def test_sketches_count_null_as_a_value(spark, small):
     assert [row.unique_estimate for row in approx_distinct_counts(small).collect()] == [6, 6, 4, 1]
     keys = spark.range(200_000).selectExpr(
