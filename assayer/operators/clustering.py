@@ -31,7 +31,7 @@ MAX_ITERATIONS = 20
 # Iteration stops when moving the centers would lower the cost by less than this share.
 TOLERANCE = 1e-3
 
-STARTING_POINTS = 4096
+STARTING_POINTS = 3000
 
 _STARTS_TRIED = 4
 _MAX_TUNING_STEPS = 50
@@ -206,7 +206,8 @@ def fit_kmeans_range(
     if min(ks, default=0) < 1 or max_iterations < 1:
         raise InputError("k and max_iterations must be at least 1")
     space = FeatureSpace.measure(frame, features, scale)
-    start, weights = space.starting_points(frame, max(STARTING_POINTS, 20 * max(ks)), seed)
+    size = max(STARTING_POINTS, 20 * max(ks))
+    start, weights = space.starting_points(frame, size, seed, favour_outliers=True)
     if len(weights) == 0:
         return [KMeansModel(space, k) for k in ks]
 

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.errors import InputError
-from assayer.execution import spread_by
+from assayer.execution import evaluate_once, spread_by
 from assayer.functions.columns import column, quote, require_columns, require_numeric
+from assayer.functions.distances import distance_sql
 from assayer.functions.numbers import all_finite, double_sql
 
 SEED = 42
@@ -138,25 +139,39 @@ def deviation_sql(value: str) -> str:
     return f"if(min({value}) < max({value}), stddev_samp({value}), 0)"
 
 
+def _reciprocal(divisor: float) -> float:
+    return 1 / divisor if divisor else 0.0
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Features with the numbers that they are divided by. A divisor of 0 makes its feature 0."""
+    """Features with the numbers that they are divided by. A divisor of 0 makes its feature 0.
+
+    ``mean`` and ``variance`` describe the points after that division.
+    """
 
     features: tuple[str, ...]
     divisors: tuple[float, ...]
+    row_count: int
     distinct_estimate: int
+    mean: tuple[float, ...]
+    variance: float
 
     @classmethod
     def measure(cls, frame: DataFrame, features: Sequence[str], scale: bool) -> FeatureSpace:
         """One pass over the usable rows; ``scale`` divides by the sample standard deviation."""
         values = [f"double({quote(name)})" for name in features]
-        divisors = (deviation_sql(value) if scale else "1D" for value in values)
         measured = finite_rows(frame, features).selectExpr(
-            f"array({', '.join(divisors)})",
+            "count(*)",
             f"approx_count_distinct(xxhash64({', '.join(values)}), 0.15D)",
+            f"array({', '.join(f'coalesce(avg({value}), 0)' for value in values)})",
+            f"array({', '.join(map(deviation_sql, values))})",
         )
-        found, distinct = measured.first()
-        return cls(tuple(features), tuple(found), distinct)
+        rows, distinct, means, deviations = measured.first()
+        divisors = tuple(deviations) if scale else (1.0,) * len(values)
+        factors = np.array([_reciprocal(divisor) for divisor in divisors])
+        variance = float(np.square(factors * deviations).sum())
+        return cls(tuple(features), divisors, rows, distinct, tuple(factors * means), variance)
 
     @property
     def names(self) -> list[str]:
@@ -165,7 +180,7 @@ class FeatureSpace:
 
     def coordinates(self) -> list[str]:
         """SQL for each scaled feature. Null becomes NaN, which spares later steps null checks."""
-        factors = (double_sql(1 / divisor if divisor else 0) for divisor in self.divisors)
+        factors = (double_sql(_reciprocal(divisor)) for divisor in self.divisors)
         return [
             f"coalesce(double({quote(name)}), double('nan')) * {factor} + 0"
             for name, factor in zip(self.features, factors)
@@ -177,17 +192,23 @@ class FeatureSpace:
         return finite_rows(frame, self.features).select(*keep, *scaled)
 
     def starting_points(
-        self, frame: DataFrame, size: int, seed: int
+        self, frame: DataFrame, size: int, seed: int, favour_outliers: bool = False
     ) -> tuple[np.ndarray, np.ndarray]:
-        """About ``size`` distinct random points, as ``as_matrix`` gives them, and their row counts.
+        """About ``size`` distinct random points, as ``as_matrix`` gives them, and their weights.
 
-        They suggest where a fit should begin; the fit itself runs over all rows.
+        They suggest where a fit should begin; the fit itself runs over all rows. With
+        ``favour_outliers`` up to as many again are drawn by their squared distance from the mean,
+        as in the lightweight coresets of Bachem, Lucic and Krause, so that no far point is missed.
         """
-        share = size / max(self.distinct_estimate, 1)
-        chosen = self.points(frame.where(uniform(seed, self.features) < share))
-        counted = chosen.groupBy(*self.names).count().toArrow()
-        ordered = counted.sort_by([(name, "ascending") for name in self.names])
-        return as_matrix(ordered, self.names), ordered["count"].to_numpy().astype(float)
+        odds = double_sql(size / max(self.distinct_estimate, 1))
+        if favour_outliers and 0 < self.variance * self.row_count < np.inf:
+            per_distance = double_sql(size / (self.variance * self.row_count))
+            odds += f" + {per_distance} * ({distance_sql(self.names, self.mean)})"
+        points = self.points(frame, uniform(seed, self.features).alias("draw"))
+        chosen = evaluate_once(points, odds=F.expr(f"least({odds}, 1)")).where("draw < odds")
+        weighted = chosen.groupBy(*self.names).agg(F.expr("count(*) / max(odds) AS weight"))
+        ordered = weighted.toArrow().sort_by([(name, "ascending") for name in self.names])
+        return as_matrix(ordered, self.names), ordered["weight"].to_numpy()
 
 
 def scale_features(

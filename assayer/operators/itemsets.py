@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from assayer.errors import InputError
-from assayer.execution import materialize, spread_by, union_all
+from assayer.execution import evaluate_once, materialize, spread_by, union_all
 from assayer.functions.columns import column, require_columns, string_sql, text_sql
 from assayer.functions.text import strip
 from assayer.operators.grouping import ranked_head
@@ -101,6 +101,47 @@ def _totals_adder(totals: DataFrame, by: Sequence[str]) -> Callable[[DataFrame],
     return lambda rows: lookup.attach(rows, "basket_count")
 
 
+def _count_items(remainders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The frequency of each prefix together with any one of its remaining items."""
+    items = remainders.selectExpr(*keys, "explode(array_distinct(items)) AS item", "weight")
+    return items.groupBy(*keys, "item").agg(F.expr("sum(weight) AS frequency"))
+
+
+def _list_extensions(frequent_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per prefix, the ``frequent`` items that extend it, and their ``counts``.
+
+    The minimum support bounds these lists. They start with the rarest item, so that the longest
+    remainders belong to the fewest baskets.
+    """
+    counts = F.expr("sort_array(collect_list(struct(frequency, item))) AS counts")
+    return frequent_counts.groupBy(*keys).agg(counts).selectExpr("*", "counts.item AS frequent")
+
+
+def _keep_frequent(remainders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce the remainders to their ``frequent`` items, in that order, and merge equal ones."""
+    reduced = evaluate_once(remainders, kept=F.expr("array_intersect(frequent, items)"))
+    return (
+        reduced.where("array_size(kept) > 1")
+        .groupBy(*keys, F.expr("kept AS items"))
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+
+
+def _next_level(remainders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Move each item in turn into the prefix, leaving the items that come after it."""
+    return (
+        spread_by(remainders, *by, "prefix", "items")
+        .selectExpr("*", "posexplode(items) AS (index, item)")
+        .where("index < size(items) - 1")
+        .selectExpr(
+            *by,
+            "array_append(prefix, item) AS prefix",
+            "slice(items, index + 2, size(items)) AS items",
+            "weight",
+        )
+    )
+
+
 def _is_short(remainders: DataFrame) -> bool:
     baskets, subsets, longest = remainders.selectExpr(
         "count(*)", "sum(pow(2, size(items)))", "max(size(items))"
@@ -147,43 +188,17 @@ def frequent_itemsets(
     remainders = baskets.withColumn("prefix", F.expr("CAST(array() AS array<string>)"))
     found = []
     while True:
-        counts = (
-            remainders.select(*keys, F.expr("explode(array_distinct(items)) AS item"), "weight")
-            .groupBy(*keys, "item")
-            .agg(F.sum("weight").alias("frequency"))
-        )
-        # With the rarest item first, the longest remainders belong to the fewest baskets.
-        extensions = Lookup(
-            with_totals(counts)
-            .where(is_frequent)
-            .groupBy(*counted_keys)
-            .agg(F.expr("sort_array(collect_list(struct(frequency, item))) AS counts"))
-            .withColumn("frequent", F.col("counts.item")),
-            keys if found else by,
-        )
+        counts = with_totals(_count_items(remainders, keys)).where(is_frequent)
+        # At the first level every prefix is empty, so the group alone is the key.
+        extensions = Lookup(_list_extensions(counts, counted_keys), keys if found else by)
         singles = extensions.frame.selectExpr(*counted_keys, "inline(counts)")
         found.append(singles.selectExpr(*counted_keys, "array(item) AS added", "frequency"))
 
-        remainders = materialize(
-            extensions.attach(remainders, "frequent", "basket_count")
-            .groupBy(*counted_keys, F.array_intersect("frequent", "items").alias("kept"))
-            .agg(F.sum("weight").alias("weight"))
-            .selectExpr(*counted_keys, "explode(array(kept)) AS items", "weight")
-            .where("array_size(items) > 1")
-        )
+        extended = extensions.attach(remainders, "frequent", "basket_count")
+        remainders = materialize(_keep_frequent(extended, counted_keys))
         if _is_short(remainders):
             break
-        remainders = (
-            spread_by(remainders, *keys, "items")
-            .select("*", F.posexplode("items"))
-            .where("pos < size(items) - 1")
-            .selectExpr(
-                *by,
-                "array_append(prefix, col) AS prefix",
-                "slice(items, pos + 2, size(items)) AS items",
-                "weight",
-            )
-        )
+        remainders = _next_level(remainders, by)
     found.append(_count_subsets(remainders, counted_keys).where(is_frequent))
     return union_all(found).selectExpr(
         *by, "sort_array(concat(prefix, added)) AS items", "frequency", "basket_count"

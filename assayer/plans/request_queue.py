@@ -63,6 +63,30 @@ def _batches(due: DataFrame, requests_per_batch: int) -> list[Column]:
     return list(map(F.expr, [*ranges, f"upload_id >= {bounds[-1]} OR upload_id IS NULL"]))
 
 
+def _as_saves(results: DataFrame) -> DataFrame:
+    """From requests with all results for their upload, the parts that each one asked for."""
+
+    def entry(name: Column) -> Column:
+        return F.col("outcomes")[name].dropFields("details")
+
+    # The details are JSON already, so the report's object is put together around them as text.
+    member = """concat('"', name, '":', outcomes[name].details)"""
+    members = f"transform(array_distinct(algorithms), name -> {member})"
+    return results.withColumns(
+        {"is_read": F.isnotnull("data_shape"), "entries": F.transform("algorithms", entry)}
+    ).selectExpr(
+        "job_id",
+        "attempts",
+        f"if(is_read, '{COMPLETED}', '{FAILED}') AS status",
+        "if(is_read, NULL, coalesce(error, 'No file was provided')) AS error",
+        "data_shape",
+        "if(is_read, algorithms, NULL) AS algorithms_run",
+        "if(runs_stats, descriptive_stats, NULL) AS descriptive_stats",
+        "if(is_read, entries, NULL) AS ml_results",
+        f"if(is_read, '{{' || concat_ws(',', {members}) || '}}', NULL) AS report",
+    )
+
+
 def _serve(requests: DataFrame, uploads: DataFrame, settings: Settings) -> DataFrame:
     """One save for each of the requests."""
     started = time.perf_counter()
@@ -80,21 +104,11 @@ def _serve(requests: DataFrame, uploads: DataFrame, settings: Settings) -> DataF
         ["upload_id"],
     )
     results = analysed.attach(submitted, "error", "data_shape", "descriptive_stats", "outcomes")
-    served = results.withColumn("is_read", F.isnotnull("data_shape")).selectExpr(
-        "job_id",
-        "attempts",
-        f"if(is_read, '{COMPLETED}', '{FAILED}') AS status",
-        "if(is_read, NULL, coalesce(error, 'No file was provided')) AS error",
-        "data_shape",
-        "if(is_read, algorithms, NULL) AS algorithms_run",
-        "if(runs_stats, descriptive_stats, NULL) AS descriptive_stats",
-        "if(is_read, transform(algorithms, name -> outcomes[name]), NULL) AS ml_results",
-    )
     rejected = requests.where(F.col("verdict") != SUBMITTED).selectExpr(
         "job_id", "0 AS attempts", f"'{REJECTED}' AS status", "verdict AS error"
     )
     now = F.expr("convert_timezone('UTC', localtimestamp())")
-    return union_all([served, rejected]).withColumns(
+    return union_all([_as_saves(results), rejected]).withColumns(
         {
             "save_id": F.lit(time.time_ns()),
             "saved_at": now,

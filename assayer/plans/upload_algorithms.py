@@ -20,7 +20,7 @@ from assayer.operators import group_models, itemsets, timeseries, trees
 from assayer.operators.inference import profile_files
 from assayer.operators.lookup import Lookup
 from assayer.operators.selection import MIN_ROWS
-from assayer.plans.algorithms import Settings
+from assayer.plans.algorithms import REPORTED_ITEMSETS, Settings
 from assayer.plans.statistics import NUMERIC_FIGURES
 from assayer.plans.upload_analysis import KEY, RECORD_KEY
 
@@ -29,12 +29,14 @@ MAX_FREQUENT_ITEMS = 24
 
 
 def _metrics(frame: DataFrame, *names: str, **computed: str) -> DataFrame:
+    """Per upload, columns and SQL expressions as a list of metrics, and any ``details``."""
     figures = {name: quote(name) for name in names} | computed
     entries = (
         f"struct({string_sql(name)} AS metric, double({sql}) AS value)"
         for name, sql in figures.items()
     )
-    return frame.selectExpr(KEY, f"array({', '.join(entries)}) AS metrics", "string(NULL) AS error")
+    details = ["details"] if "details" in frame.columns else []
+    return frame.selectExpr(KEY, f"array({', '.join(entries)}) AS metrics", *details)
 
 
 def _linear(records: DataFrame, settings: Settings) -> DataFrame:
@@ -66,17 +68,20 @@ def _periods(records: DataFrame, settings: Settings) -> DataFrame:
     periods = timeseries.by_period(
         records, settings.time, settings.value, settings.frequency, series=[KEY]
     )
-    totals = timeseries.merge_periods(periods, [KEY], F.count("*").alias("num_periods"))
+    period = ", ".join([*timeseries.FREQUENCIES[settings.frequency], *timeseries.AGGREGATES])
+    listed = F.expr(f"to_json(sort_array(collect_list(struct({period})))) AS details")
+    totals = timeseries.merge_periods(periods, [KEY], F.expr("count(*) AS num_periods"), listed)
     return _metrics(totals, "num_periods", *timeseries.AGGREGATES, num_samples="row_count")
 
 
-def _itemsets(records: DataFrame, settings: Settings) -> DataFrame:
-    baskets = itemsets.baskets_from_text(records, settings.basket, by=[KEY, "row_count"])
+def _mining_refusals(baskets: DataFrame, min_support: float) -> DataFrame:
+    """Per upload its ``num_transactions`` and, if it cannot be mined, the ``refusal``."""
     items = baskets.selectExpr(KEY, "row_count", "explode_outer(array_distinct(items)) AS item")
-    item_counts = items.groupBy(*items.columns).count()
-    is_frequent = f"item IS NOT NULL AND count / row_count >= {settings.min_support}D"
-    files = Lookup(
-        item_counts.groupBy(KEY, "row_count")
+    is_frequent = f"item IS NOT NULL AND count / row_count >= {min_support}D"
+    return (
+        items.groupBy(*items.columns)
+        .count()
+        .groupBy(KEY, "row_count")
         .agg(F.expr(f"count_if({is_frequent}) AS frequent_items"))
         .selectExpr(
             KEY,
@@ -84,14 +89,26 @@ def _itemsets(records: DataFrame, settings: Settings) -> DataFrame:
             f"CASE WHEN row_count < {MIN_ROWS} THEN 'Too few rows to mine' "
             f"WHEN frequent_items > {MAX_FREQUENT_ITEMS} "
             "THEN 'Too many frequent items; raise the minimum support' END AS refusal",
-        ),
-        [KEY],
+        )
     )
+
+
+def _leading_itemsets(frequent: DataFrame) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {KEY} ORDER BY frequency DESC, items) AS item_rank"
+    listed = "to_json(sort_array(collect_list(struct(item_rank, items, frequency)))) AS details"
+    leading = frequent.selectExpr("*", rank).where(f"item_rank <= {REPORTED_ITEMSETS}")
+    return leading.groupBy(KEY).agg(F.expr(listed))
+
+
+def _itemsets(records: DataFrame, settings: Settings) -> DataFrame:
+    baskets = itemsets.baskets_from_text(records, settings.basket, by=[KEY, "row_count"])
+    files = Lookup(_mining_refusals(baskets, settings.min_support), [KEY])
     minable = files.attach(baskets, "refusal").where("refusal IS NULL")
-    frequent = itemsets.frequent_itemsets(minable, settings.min_support, by=[KEY])
-    counted = files.frame.where("refusal IS NULL").join(frequent.groupBy(KEY).count(), KEY, "left")
+    frequent = materialize(itemsets.frequent_itemsets(minable, settings.min_support, by=[KEY]))
     mined = _metrics(
-        counted,
+        files.frame.where("refusal IS NULL")
+        .join(frequent.groupBy(KEY).count(), KEY, "left")
+        .join(_leading_itemsets(frequent), KEY, "left"),
         "num_transactions",
         num_itemsets="coalesce(count, 0)",
         min_support=f"{settings.min_support}D",
@@ -178,7 +195,8 @@ def analyze_tables(tables: DataFrame, settings: Settings = Settings()) -> DataFr
     """Analyse staged file tables that name their ``wanted`` algorithms and ``wants_stats``.
 
     Gives each upload's ``error``, ``data_shape`` and ``descriptive_stats``, and ``outcomes``: a
-    map from each wanted algorithm to its entry. Execution times are those of the whole batch.
+    map from each wanted algorithm to its entry, whose ``details`` list periods or itemsets as
+    JSON. Execution times are those of the whole batch.
     """
     settings = replace(settings, holdout=replace(settings.holdout, key=RECORD_KEY))
     readable = tables.where("error IS NULL").withColumn(
@@ -193,7 +211,7 @@ def analyze_tables(tables: DataFrame, settings: Settings = Settings()) -> DataFr
     done = concurrently(tables.sparkSession, tasks)
     statistics, found = done.pop("statistics"), union_all(done.values())
     error = "coalesce(obstacle, error, if(metrics IS NULL, 'There are no usable rows', NULL))"
-    entry = f"struct(algorithm, execution_time, {error} AS error, metrics)"
+    entry = f"struct(algorithm, execution_time, {error} AS error, metrics, details)"
     outcomes = (
         readable.selectExpr(KEY, "obstacles", "explode(wanted) AS algorithm")
         .selectExpr(KEY, "algorithm", "obstacles[algorithm] AS obstacle")

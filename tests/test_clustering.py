@@ -70,6 +70,12 @@ def test_fit_ignores_layout_and_survives_a_flood_of_copies(spark):
         assert (one.size, *one.center) == pytest.approx((other.size, *other.center))
 
 
+def test_a_lone_outlier_gets_its_own_cluster(spark):
+    frame = spark.range(200_000).selectExpr("if(id = 77, 1e6, sin(id)) AS x")
+    model = clustering.fit_kmeans(frame, "x", k=2, with_silhouette=False)
+    assert [cluster.size for cluster in model.clusters] == [199_999, 1]
+
+
 @pytest.mark.parametrize("groups", [3, 40])
 def test_grouping_quality_for_few_and_many_groups(spark, monkeypatch, either_join, groups):
     monkeypatch.setattr(silhouette, "GROUPS_PER_PASS", 15)
