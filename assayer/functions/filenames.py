@@ -49,4 +49,4 @@ def iso_time(time: Column) -> Column:
 
 def file_id(name: Column, uploaded_at: Column) -> Column:
     """A short, repeatable id from a file's safe name and the time of its upload."""
-    return F.substring(F.md5(F.concat(name, iso_time(uploaded_at))), 1, FILE_ID_DIGITS)
+    return F.substring(F.md5(F.concat_ws("", name, iso_time(uploaded_at))), 1, FILE_ID_DIGITS)

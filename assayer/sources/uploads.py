@@ -24,23 +24,24 @@ def of_format(uploads: DataFrame, *formats: str) -> DataFrame:
     return received(uploads).where(file_format().isin(*formats))
 
 
+def _location(uri: str) -> Column:
+    """A file's URI in one spelling; Spark writes local ones with either one slash or three."""
+    return F.regexp_replace(uri, r"\Afile:/+", "file:/").alias("location")
+
+
 def from_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a path as a table of uploads, with ids derived from their paths.
+    """The files under a path as a table of uploads. A file that has changed gets a new id.
 
     Spark lists empty files but does not scan them. They are added back, without a time.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    one_slash = F.regexp_replace("location", r"\Afile:/+", "file:/").alias("location")
-    filled = scan.select(
-        F.col("_metadata.file_path").alias("location"), "modificationTime", "content"
-    ).select(one_slash, "modificationTime", "content")
-    listed = local_frame(spark, zip(scan.inputFiles()), "location string").select(one_slash)
+    filled = scan.select(_location("_metadata.file_path"), "modificationTime", "content")
+    listed = local_frame(spark, zip(scan.inputFiles()), "uri string").select(_location("uri"))
     empty = listed.join(filled, "location", "left_anti").withColumn("content", F.lit(b""))
+    encoded_name = F.expr("replace(substring_index(location, '/', -1), '+', '%2B')")
     return filled.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("location").alias("upload_id"),
-        F.url_decode(F.expr("replace(substring_index(location, '/', -1), '+', '%2B')")).alias(
-            "filename"
-        ),
+        F.xxhash64("location", "modificationTime").alias("upload_id"),
+        F.url_decode(encoded_name).alias("filename"),
         F.lit(None).cast("string").alias("job_type"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("uploaded_at"),
         "content",

@@ -146,7 +146,7 @@ class MergedTable(Table):
 
     ``merge`` reduces any rows of the table to one per key, and gives the same result however they
     were divided: the latest row, say, or the sum of partial counts. An upsert therefore writes
-    only its own rows, and reading merges the loads.
+    only its own rows, and ``read_merged`` merges the loads.
 
     Every ``fan_in`` loads are folded into one, and so are every ``fan_in`` such folds. A read thus
     opens few folders, and an upsert only rarely rewrites old rows.

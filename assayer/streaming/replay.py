@@ -12,7 +12,7 @@ from assayer.storage.tables import Table
 def replay(
     spark: SparkSession, path: str, landing: str, batches: int = 3, tasks_per_batch: int = 1
 ) -> DataFrame:
-    """All rows of a Parquet table, unchanged, as a stream of several batches.
+    """All rows of a Parquet table, unchanged, as a stream of ``batches`` batches or a few more.
 
     A file stream cannot split a file. A table of enough files is therefore streamed in place. Any
     other is first copied, once, to ``landing``, into ``tasks_per_batch`` files for each batch.
@@ -25,4 +25,4 @@ def replay(
         copy.append(table, "replay")
         (path,), file_count = copy.folders(), len(copy.read().inputFiles())
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", max(file_count // batches, 1)).parquet(path)

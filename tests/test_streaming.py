@@ -20,14 +20,14 @@ def deliver(spark, inbox, schema, *rows):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(inbox))
 
 
-@pytest.mark.parametrize("files", [1, 7])
-def test_replay_gives_every_row_once_in_several_batches(spark, tmp_path, files):
+@pytest.mark.parametrize("files, batch_count", [(1, 3), (4, 4), (9, 3)])
+def test_replay_gives_every_row_once_in_several_batches(spark, tmp_path, files, batch_count):
     spark.range(0, 100, 1, files).write.parquet(f"{tmp_path}/table")
     batches = []
     stream = replay(spark, f"{tmp_path}/table", f"{tmp_path}/landing")
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
     writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/log").awaitTermination()
-    assert len(batches) == 3
+    assert len(batches) == batch_count
     assert sorted(row.id for batch in batches for row in batch) == list(range(100))
     assert (tmp_path / "landing").exists() == (files == 1)
 
