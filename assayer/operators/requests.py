@@ -10,6 +10,7 @@ from assayer.execution import evaluate_once, materialize
 from assayer.functions.text import strip
 from assayer.operators.grouping import ranked_head
 from assayer.operators.latest import latest_per_key
+from assayer.operators.lookup import Lookup
 
 MODES = ("stats", "ml", "both")
 DEFAULT_MODE = "both"
@@ -35,11 +36,10 @@ def check_requests(requests: DataFrame, uploads: DataFrame) -> DataFrame:
 
     ``algorithms`` lists the known names in the order given, and ``unknown_names`` counts the rest.
     """
-    # Adaptive execution splits the partition of an upload that very many requests name.
-    known_uploads = uploads.selectExpr("upload_id", "true AS is_known")
+    known_uploads = Lookup(uploads.selectExpr("upload_id", "true AS is_known"), ["upload_id"])
     mode, names = F.col("mode"), F.coalesce("ml_algorithms", F.array())
     checked = evaluate_once(
-        requests.join(known_uploads, "upload_id", "left"),
+        known_uploads.attach(requests, "is_known", how="left"),
         mode=requested_mode(),
         known=F.filter(F.transform(names, strip), lambda name: name.isin(*ALGORITHM_NAMES)),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayer.execution import materialize, work_folder
 from assayer.functions.columns import string_columns
 from assayer.operators import itemsets, timeseries
+from assayer.operators.lookup import Lookup
 from assayer.operators.selection import MIN_ROWS, choose_inputs
 from assayer.plans import algorithms
 from assayer.plans.auto_analysis import MIN_CONFIDENCE, MIN_SUPPORT
@@ -194,7 +195,8 @@ FROM itemsets
 def order_basket_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules between the types of product that are bought in one order."""
     lineitem, part = load_all(spark, sf_dir, "lineitem", "part").values()
-    lines = lineitem.join(part, F.expr("l_partkey = p_partkey"), "left")
+    types = Lookup(part.selectExpr("p_partkey AS l_partkey", "p_type"), ["l_partkey"])
+    lines = types.attach(lineitem.select("l_orderkey", "l_partkey"), "p_type", how="left")
     baskets = itemsets.baskets_from_lines(lines, "l_orderkey", "p_type")
     return itemsets.association_rules(materialize(itemsets.frequent_itemsets(baskets, 0.05)), 0.3)
 
