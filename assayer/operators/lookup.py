@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from assayer.execution import materialize
 
@@ -21,6 +22,20 @@ def attach_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
     return attached.selectExpr("*", "_single.*").drop("_single")
 
 
+def _fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
+    size = frame.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return size <= (MAX_BROADCAST_BYTES if limit is None else limit)
+
+
+def measured(frame: DataFrame) -> DataFrame:
+    """Compute the narrow side of a join on unique keys, and choose the join by its size.
+
+    A small side is broadcast. A large one is hashed per partition, so the wide side is not sorted.
+    """
+    frame = materialize(frame)
+    return frame.hint("broadcast" if _fits_broadcast(frame) else "shuffle_hash")
+
+
 class Lookup:
     """A frame with one row per key, computed once and measured before it is joined.
 
@@ -33,8 +48,7 @@ class Lookup:
     ) -> None:
         self.keys = list(keys)
         self.frame = materialize(frame)
-        limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
-        self._is_small = not self.keys or self._bytes() <= limit
+        self._is_small = not self.keys or _fits_broadcast(self.frame, max_broadcast_bytes)
 
     def attach(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Add the named columns to the rows whose key is here; a ``left`` join keeps all rows.
@@ -47,7 +61,8 @@ class Lookup:
         keys, figures = self.keys, self.frame.select(*self.keys, *columns)
         if not self._is_small:
             salts = self._salts(rows)
-            row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+            numbers = [f.name for f in rows.schema if isinstance(f.dataType, NumericType)]
+            row_hash = F.xxhash64(F.spark_partition_id(), *numbers)
             rows = rows.withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
             figures = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys = [*keys, "_salt"]
@@ -57,9 +72,6 @@ class Lookup:
         joined = rows.join(figures.hint("broadcast" if self._is_small else "merge"), same_key, how)
         return joined.drop("_salt", *renamed.values())
 
-    def _bytes(self) -> int:
-        return self.frame.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-
     def _salts(self, rows: DataFrame) -> Column:
         """Into how many parts a key's rows are split.
 
