@@ -32,6 +32,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name. It is an error if that name is taken."""
+    file_system, origin = _resolve(spark, source)
+    destination = _resolve(spark, target)[1]
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not file_system.rename(origin, destination):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file. It is an error if the path is taken."""
     file_system, location = _resolve(spark, path)
