@@ -5,17 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.execution import work_folder
 from assayer.llm import (
+    decontamination,
+    language_model,
     line_dedup,
+    near_dedup,
     packing,
     quality,
     secret_scan,
     token_counts,
+    url_filter,
+    warc,
 )
+from assayer.llm.url_filter import ALLOW, BLOCK, Rule
 from assayer.queries.tables import load, load_for_parsing
 
 TOKEN_LIMIT = 512
 END_ID = 2
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,6 +56,12 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def class_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a class model that is learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(load_for_parsing(spark, sf_dir, "documents"), held_out)
+
+
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it is over the token limit."""
     counts = token_counts.count_tokens(load_for_parsing(spark, sf_dir, "documents"))
@@ -53,6 +73,14 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_dedup.deduplicate(load_for_parsing(spark, sf_dir, "documents"))
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The record of every page, read back from a new WARC archive of all pages."""
+    folder = work_folder(spark, "archive")
+    warc.write_archive(load(spark, sf_dir, "pages"), folder)
+    records = warc.read_archive(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_plan(load_for_parsing(spark, sf_dir, "documents"))
@@ -64,6 +92,18 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces, payload="ids_crc32")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or by the words in its address."""
+    judged = url_filter.judge(load_for_parsing(spark, sf_dir, "pages"), URL_RULES)
+    return judged.withColumn("host_words", F.concat_ws(" ", "host_words"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold a copy of a benchmark item, with the item and the alignment."""
+    docs = load_for_parsing(spark, sf_dir, "documents")
+    return decontamination.find_leaks(docs, load(spark, sf_dir, "benchmark"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts, the quality rules that it breaks and whether it is kept."""
     assessed = quality.assess(load_for_parsing(spark, sf_dir, "documents"))
@@ -79,3 +119,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "kept",
         F.concat_ws(",", "broken_rules").alias("broken_rules"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one that is kept."""
+    return near_dedup.components(load_for_parsing(spark, sf_dir, "documents"))
