@@ -13,10 +13,13 @@ import xxhash
 
 Batches = Iterable[pa.RecordBatch]
 
+# Large slices repeat few distinct tokens. Small ones keep their arrays in the processor's cache.
 SLICE_BYTES = 4 << 20
+SMALL_SLICE_BYTES = 1 << 18
 
 # An odd constant with well-spread bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -87,20 +90,41 @@ class Tokens:
         """For each distinct token its place in ``known``, or ``len(known)`` if it has none."""
         return pc.index_in(self.distinct, known).fill_null(len(known)).to_numpy()
 
-    def hashes(self) -> np.ndarray:
-        """For each token, a 64-bit hash."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.index]
 
-
-def split_words(texts: pa.Array) -> Tokens:
-    """The stretches between ASCII white space, with A to Z in lower case."""
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
     words, offsets = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
     filled = pc.binary_length(words).to_numpy() > 0
-    if not filled.all():
-        words, offsets = words.filter(filled), offsets_of(filled)[offsets]
-    return Tokens.encode(words, offsets)
+    return (words, offsets) if filled.all() else (words.filter(filled), offsets_of(filled)[offsets])
+
+
+def split_words(texts: pa.Array) -> Tokens:
+    """The stretches between ASCII white space, with A to Z in lower case."""
+    return Tokens.encode(*_words(texts))
+
+
+def _mix(hashes: np.ndarray) -> np.ndarray:
+    hashes *= _MIXER
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of ``split_words``, and the offsets of each text in them.
+
+    Nearly all words are covered by their first and their last eight bytes, read as integers.
+    """
+    words, offsets = _words(texts)
+    data, bounds = from_binary(words)
+    lengths = np.diff(bounds)
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", data.tobytes() + bytes(8), strides=1)
+    heads = eight_bytes_at[bounds[:-1]] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes = _mix(_mix(heads) + lengths.view(np.uint64))
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = _mix(hashes[longer] + eight_bytes_at[bounds[longer + 1] - 8])
+    for word in longer[lengths[longer] > 16]:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[bounds[word] : bounds[word + 1]])
+    return hashes, offsets
 
 
 def ngram_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -109,6 +133,5 @@ def ngram_hashes(words: np.ndarray, width: int) -> np.ndarray:
     hashes = np.zeros(count, np.uint64)
     for shift in range(width):
         hashes += words[shift : shift + count]
-        hashes *= _MIXER
-        hashes ^= hashes >> np.uint64(32)
+        _mix(hashes)
     return hashes

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.execution import spread_by, stage
-from assayer.llm.batches import Batches, Tokens, ngram_hashes, slices, split_words
+from assayer.llm.batches import SMALL_SLICE_BYTES, Batches, from_binary, hash_words, ngram_hashes, slices, to_binary
 from assayer.llm.corpus import document_key, map_to_rows, text_or_empty, without
 from assayer.llm.vocabulary import combine_counts
 from assayer.operators.lookup import Lookup
@@ -29,6 +29,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _DOC = "doc struct<id: bigint, hash: bigint>"
 # Added to the size of the corpus, so that a few occurrences never make a word look common.
 _UNSEEN_WORDS = 1_000_000
+_ASCII_SIGNS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+_OTHER_SIGN = r"[^\x00-\x7F\pL\pN\pM]"
 
 
 @dataclass(frozen=True)
@@ -82,8 +84,12 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _plain_words(texts: pa.Array) -> Tokens:
-    return split_words(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\pL\pN\pM \n]+", " ")))
+def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``hash_words`` without case and punctuation."""
+    data, offsets = from_binary(texts)
+    spaced = np.frombuffer(data.tobytes().translate(_ASCII_SIGNS_TO_SPACES), np.uint8)
+    texts = to_binary(spaced, offsets).view(pa.string())
+    return hash_words(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SIGN, " ")))
 
 
 class _HashFilter:
@@ -131,16 +137,15 @@ def _leaks(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
 
 
 def _hashed_items(items: DataFrame, criteria: Criteria) -> DataFrame:
-    def hash_words(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches):
-            words = _plain_words(part["text"])
-            texts = np.split(words.hashes(), words.offsets[1:-1])
-            for item_id, hashes in zip(part["item_id"].to_pylist(), texts):
+    def describe(batches: Batches) -> Iterator[tuple]:
+        for part in slices(batches, max_bytes=SMALL_SLICE_BYTES):
+            words, offsets = _plain_words(part["text"])
+            for item_id, hashes in zip(part["item_id"].to_pylist(), np.split(words, offsets[1:-1])):
                 ngrams = ngram_hashes(hashes, criteria.seed_words)
                 yield item_id, hashes.view(np.int64), ngrams.view(np.int64)
 
     texts = items.select(F.col("item_id").cast("bigint"), text_or_empty())
-    hashed = map_to_rows(texts, hash_words, "item_id bigint, words array<bigint>, ngrams array<bigint>")
+    hashed = map_to_rows(texts, describe, "item_id bigint, words array<bigint>, ngrams array<bigint>")
     return hashed.distinct().withColumn("item", F.xxhash64("item_id", "words"))
 
 
@@ -149,8 +154,8 @@ def _word_counts(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, int]:
     wanted = _HashFilter(words.selectExpr("word AS key", "1 AS level").distinct())
 
     def count(batches: Batches) -> Batches:
-        for part in slices(batches):
-            hashes = _plain_words(part["text"]).hashes()
+        for part in slices(batches, max_bytes=SMALL_SLICE_BYTES):
+            hashes, _ = _plain_words(part["text"])
             found, counts = np.unique(hashes[wanted.find(hashes)[0]], return_counts=True)
             yield pa.record_batch({"word": found.view(np.int64), "count": counts})
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(hashes)]})
@@ -188,20 +193,19 @@ def _passages(texts: DataFrame, seeds: DataFrame, criteria: Criteria) -> DataFra
     wanted = _HashFilter(seeds.selectExpr("seed AS key", "level"))
 
     def cut(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches):
-            words = _plain_words(part["text"])
-            hashes = words.hashes()
+        for part in slices(batches, max_bytes=SMALL_SLICE_BYTES):
+            hashes, offsets = _plain_words(part["text"])
             ngrams = ngram_hashes(hashes, criteria.seed_words)
             places, levels = wanted.find(ngrams)
             text = np.searchsorted(words.offsets, places, side="right") - 1
-            starts = np.maximum(places - (1 << levels), words.offsets[text])
-            ends = np.minimum(places + (1 << levels), words.offsets[text + 1])
+            starts = np.maximum(places - (1 << levels), offsets[text])
+            ends = np.minimum(places + (1 << levels), offsets[text + 1])
             starts, ends = np.minimum.accumulate(starts[::-1])[::-1], np.maximum.accumulate(ends)
             firsts = np.flatnonzero(starts >= np.append(0, ends)[:-1])
             for first, after in pairwise([*firsts, len(places)]):
                 yield (
                     part["doc"][text[first]].as_py(),
-                    starts[first] - words.offsets[text[first]],
+                    starts[first] - offsets[text[first]],
                     hashes[starts[first] : ends[after - 1]].tobytes(),
                     np.unique(ngrams[places[first:after]]).view(np.int64),
                 )

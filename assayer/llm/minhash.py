@@ -14,9 +14,9 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 
-from assayer.llm.batches import ngram_hashes, split_words
+from assayer.llm.batches import hash_words, ngram_hashes
 
-_SHINGLES_AT_ONCE = 512
+_SHINGLES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,9 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes; a short text is one shingle."""
-        words = split_words(texts)
-        hashes = words.hashes()
+        hashes, offsets = hash_words(texts)
         shingles = ngram_hashes(hashes, self.shingle_words)
-        for start, end in pairwise(words.offsets.tolist()):
+        for start, end in pairwise(offsets.tolist()):
             if end - start >= self.shingle_words:
                 ordered = np.sort(shingles[start : end - self.shingle_words + 1])
                 yield ordered[np.append(True, ordered[1:] != ordered[:-1])]

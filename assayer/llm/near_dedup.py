@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.execution import materialize, spread_by, stage
-from assayer.llm.batches import Batches, rows_of, slices
+from assayer.llm.batches import SMALL_SLICE_BYTES, Batches, rows_of, slices
 from assayer.llm.components import connected_components
 from assayer.llm.corpus import document_key, map_to_rows, text_or_empty, with_group_figures, without
 from assayer.llm.minhash import MinHash
@@ -82,7 +82,7 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _signed(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sign(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=SMALL_SLICE_BYTES):
             for doc, shingles in zip(part["doc"].to_pylist(), minhash.shingle_sets(part["text"])):
                 digest = xxhash.xxh3_128_digest(shingles)
                 yield doc, len(shingles), digest, minhash.signature(shingles)
@@ -222,7 +222,7 @@ def _confirm(batches: Batches, minhash: MinHash) -> Iterator[tuple[int, int]]:
     """Test survivors on their whole sets, but for those that the tile has connected already."""
     rows = (
         (*row, shingles)
-        for part in slices(batches)
+        for part in slices(batches, max_bytes=SMALL_SLICE_BYTES)
         for row, shingles in zip(rows_of([part.drop_columns("text")]), minhash.shingle_sets(part["text"]))
     )
     for _, tile in groupby(rows, itemgetter(0)):
