@@ -10,6 +10,7 @@ import json
 import os
 import re
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from assayer.llm.batches import Tokens, from_binary, offsets_of, to_binary
+from assayer.llm.batches import SMALL_SLICE_BYTES, Tokens, from_binary, offsets_of, slices, to_binary
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -26,9 +27,12 @@ _UNSEEN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
 _EXAMPLES = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
 # The English endings that byte-level pre-tokenizers keep with their apostrophe.
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
-_PRE_TOKENS_PER_CALL = 256
 _MAX_REMEMBERED = 500_000
 
+# Vocabularies spell a visible byte as its Latin-1 character, and the others from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+_BYTE_ALPHABET = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 
 def broadcast_definition(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file to the executors; by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``.
@@ -51,6 +55,10 @@ def broadcast_definition(spark: SparkSession, path: str | None = None) -> Broadc
     return spark.sparkContext.broadcast(definition)
 
 
+def _spell(data: bytes) -> str:
+    return _BYTE_ALPHABET.take(np.frombuffer(data, np.uint8)).tobytes().decode("utf-16-le")
+
+
 class ByteLevelTokenizer:
     """One task's tokenizer. It is loaded on first use, which spares tasks without rows."""
 
@@ -61,23 +69,27 @@ class ByteLevelTokenizer:
 
     def pre_tokens(self, texts: pa.Array) -> Tokens:
         """Cut texts where the tokenizer does. The string of a special token is one pre-token."""
-        data, byte_offsets = from_binary(texts)
-        char_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-        cuts = self._cuts(data.tobytes().decode(), np.searchsorted(char_starts, byte_offsets))
-        starts = char_starts[np.flatnonzero(cuts)]
-        pre_tokens = to_binary(data, starts).view(pa.string())
-        return Tokens.encode(pre_tokens, np.searchsorted(starts, byte_offsets))
+        found, counts = [], []
+        for part in slices([pa.record_batch({"text": texts})], max_bytes=SMALL_SLICE_BYTES):
+            data, byte_offsets = from_binary(part["text"])
+            char_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+            cuts = self._cuts(data.tobytes().decode(), np.searchsorted(char_starts, byte_offsets))
+            starts = char_starts[np.flatnonzero(cuts)]
+            found.append(to_binary(data, starts).view(pa.string()))
+            counts.append(np.diff(np.searchsorted(starts, byte_offsets)))
+        return Tokens.encode(pa.concat_arrays(found), offsets_of(np.concatenate(counts)))
 
     def pieces(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token."""
-        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        spellings = pre_tokens.to_numpy(zero_copy_only=False)
-        for first in range(0, len(spellings), _PRE_TOKENS_PER_CALL):
-            chunk = spellings[first : first + _PRE_TOKENS_PER_CALL].tolist()
-            encoding = self._library.encode(chunk, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(encoding.word_ids, minlength=len(chunk)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
+        data, offsets = from_binary(pre_tokens)
+        spelled = _spell(data.tobytes())
+        special = {_spell(string.encode()): [number] for string, number in self._special_ids.items()}
+        merge, ids, ends = self._library.model.tokenize, [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            word = spelled[start:end]
+            ids += special.get(word) or [piece.id for piece in merge(word)]
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.uint32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text in them."""
@@ -104,10 +116,15 @@ class ByteLevelTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _special_ids(self) -> dict[str, int]:
+        added = self._library.get_added_tokens_decoder()
+        return {token.content: number for number, token in added.items()}
+
     @cached_property
     def _special(self) -> re.Pattern:
-        strings = [token.content for token in self._library.get_added_tokens_decoder().values()]
-        return re.compile("|".join(map(re.escape, sorted(strings, key=len, reverse=True))) or "(?!)")
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        return re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     def _kind_of(self, char: str) -> int:
         """Asks the tokenizer, whose Unicode tables need not be those of Python."""
@@ -125,7 +142,7 @@ class ByteLevelTokenizer:
         """For each character of the joined texts, and their end, whether a pre-token starts."""
         chars = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         kinds = self._kinds_of(chars)
-        texts = zip(text_offsets.tolist(), text_offsets[1:].tolist())
+        texts = pairwise(text_offsets.tolist())
         specials = [match.span() for text in texts for match in self._special.finditer(joined, *text)]
         edges = np.zeros(len(chars) + 1, bool)
         edges[text_offsets] = edges[np.array(specials, np.int64)] = True
