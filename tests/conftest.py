@@ -24,6 +24,8 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def sf_dir(table_set):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / table_set)
 
 
