@@ -197,7 +197,7 @@ def _passages(texts: DataFrame, seeds: DataFrame, criteria: Criteria) -> DataFra
             hashes, offsets = _plain_words(part["text"])
             ngrams = ngram_hashes(hashes, criteria.seed_words)
             places, levels = wanted.find(ngrams)
-            text = np.searchsorted(words.offsets, places, side="right") - 1
+            text = np.searchsorted(offsets, places, side="right") - 1
             starts = np.maximum(places - (1 << levels), offsets[text])
             ends = np.minimum(places + (1 << levels), offsets[text + 1])
             starts, ends = np.minimum.accumulate(starts[::-1])[::-1], np.maximum.accumulate(ends)

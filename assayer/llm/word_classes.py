@@ -125,7 +125,7 @@ def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, twice: floa
         + _growth(own, before + after + twice)
         - _growth(own, before)
         - _growth(own, after)
-        - 2 * _growth(pairs.sum(axis=1), after.sum() + twice)
+        - 2 * _growth(pairs.sum(axis=1) + before, after.sum() + twice)
     )
 
 
