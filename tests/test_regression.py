@@ -256,3 +256,15 @@ def test_trees_per_account_cover_the_same_rows_as_the_lines(spark, sf_dir):
     }
     busiest = max(lines, key=lambda key: lines[key].samples)
     assert forest[busiest].rmse < 1.25 * lines[busiest].rmse
+
+
+def test_repeated_rows_weigh_in_the_thresholds(spark):
+    chance = np.random.default_rng(0)
+    heavy, distinct = np.arange(40_000) % 8.0, chance.uniform(10, 110, 10_000)
+    points = np.column_stack([np.append(heavy, distinct), np.append(heavy * 0 + 1, distinct[::-1])])
+    labels = np.append(10 * heavy, distinct * 0 + 35) + chance.normal(size=50_000)
+    frame = frame_of(spark, SCHEMA, *np.column_stack([labels, points]).tolist())
+    best = math.sqrt(brute.best_tree_error(points, labels, 5) / len(labels))
+    assert trees.fit_tree(frame, "label", FEATURES, Holdout()).figures.rmse <= 1.1 * best
+    scored = trees.fit_tree(frame, "label", FEATURES).score(frame)
+    assert scored.selectExpr("sqrt(avg(pow(label - prediction, 2)))").first()[0] <= 1.15 * best
