@@ -1,7 +1,7 @@
 """K-means as a few aggregations over all rows.
 
-The starting centers are tuned on a few thousand points, which brings them close to their final
-place. Lloyd's iterations over the whole table then usually settle within two or three passes.
+The starting centers are tuned on a weighted summary of all rows, which brings them close to their
+final place. Lloyd's iterations over the whole table then usually settle within a few passes.
 Each pass is generated code with the centers inlined, shuffles one row per cluster and task, and
 serves any number of values of k at once. Nothing is cached, and the result does not depend on
 how the rows are divided into files.
@@ -9,7 +9,6 @@ how the rows are divided into files.
 
 from __future__ import annotations
 
-import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, chain
@@ -23,7 +22,8 @@ from assayer.functions.columns import column
 from assayer.functions.distances import distance_matrix, distances_to
 from assayer.functions.numbers import all_finite
 from assayer.operators.features import SEED, FeatureSpace
-from assayer.operators.silhouette import score_from_spreads
+from assayer.operators.seeding import Point, starting_centers, summarize_table
+from assayer.operators.silhouette import score_from_spreads, score_points
 
 CLUSTERS = 3
 MAX_ITERATIONS = 20
@@ -31,12 +31,7 @@ MAX_ITERATIONS = 20
 # Iteration stops when moving the centers would lower the cost by less than this share.
 TOLERANCE = 1e-3
 
-STARTING_POINTS = 3000
-
-_STARTS_TRIED = 4
-_MAX_TUNING_STEPS = 50
-
-Point = tuple[float, ...]
+_MIN_DRAWS_PER_PASS = 48
 
 
 @dataclass(frozen=True)
@@ -103,43 +98,25 @@ def nearest_index(distances: str) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
-def _tuned_start(
-    points: np.ndarray, weights: np.ndarray, k: int, chance: random.Random
-) -> tuple[float, np.ndarray]:
-    """The cost and centers of one k-means++ seeding, improved by Lloyd's steps on the points."""
-    chosen, odds = [], weights
-    for _ in range(k):
-        cumulative = odds.cumsum()
-        chosen.append(cumulative[:-1].searchsorted(chance.random() * cumulative[-1], "right"))
-        distances = distance_matrix(points, points.T[chosen])
-        odds = weights * distances.min(axis=0)
-    cost, numbers = np.inf, np.arange(k)[:, None]
-    for _ in range(_MAX_TUNING_STEPS):
-        membership = (distances.argmin(axis=0) == numbers) * weights
-        sizes = membership.sum(axis=1, keepdims=True)
-        means = membership @ points.T / np.maximum(sizes, 1)
-        centers = np.where(sizes > 0, means, points.T[odds.argmax()])
+def fit_points(points: np.ndarray, weights: np.ndarray, k: int, max_iterations: int, seed: int) -> tuple:
+    """Centers, sizes, cost and silhouette of distinct, weighted points that one task holds."""
+    following = starting_centers(points, weights, k, seed, starts=1)
+    for _ in range(max_iterations):
+        centers = np.array(following)
         distances = distance_matrix(points, centers)
-        odds = weights * distances.min(axis=0)
-        previous, cost = cost, odds.sum()
-        if not cost < previous * (1 - TOLERANCE / 10):
+        used, labels = np.unique(distances.argmin(axis=0), return_inverse=True)
+        membership = (labels == np.arange(len(used))[:, None]) * weights
+        sizes, cost = membership.sum(axis=1), weights @ distances.min(axis=0)
+        means = membership @ points.T / sizes[:, None]
+        if not sizes @ np.square(means - centers[used]).sum(axis=1) > TOLERANCE * cost:
             break
-    return cost, centers
-
-
-def starting_centers(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int = _STARTS_TRIED
-) -> list[Point]:
-    """Up to k good centers, in ascending order, for a bounded set of distinct, weighted points.
-
-    ``points`` has one row per coordinate.
-    """
-    centers = points.T
-    if len(centers) > k:
-        chance = random.Random(seed)
-        tried = (_tuned_start(points, weights, k, chance) for _ in range(starts))
-        _, centers = min(tried, key=lambda start: start[0])
-    return sorted(map(tuple, centers.tolist()))
+        following = sorted(means.tolist())
+    silhouette = None
+    if len(used) > 1:
+        spreads = distance_matrix(points, means)
+        spreads += ((membership * spreads).sum(axis=1) / sizes)[:, None]
+        silhouette = np.average(score_points(spreads, labels, sizes), weights=weights)
+    return centers[used].tolist(), sizes.tolist(), cost, silhouette
 
 
 def _assign_for_each_k(
@@ -206,12 +183,11 @@ def fit_kmeans_range(
     if min(ks, default=0) < 1 or max_iterations < 1:
         raise InputError("k and max_iterations must be at least 1")
     space = FeatureSpace.measure(frame, features, scale)
-    size = max(STARTING_POINTS, 20 * max(ks))
-    start, weights = space.starting_points(frame, size, seed, favour_outliers=True)
-    if len(weights) == 0:
+    if space.row_count == 0:
         return [KMeansModel(space, k) for k in ks]
 
     points, models = space.points(frame), {}
+    start, weights = summarize_table(frame, space, max(_MIN_DRAWS_PER_PASS, 4 * max(ks)), seed)
     centers = {k: starting_centers(start, weights, k, seed) for k in ks}
     for _ in range(max_iterations):
         models |= _lloyd_pass(points, space, centers)

@@ -1,4 +1,4 @@
-"""Preparing rows for models: dropping unusable ones, scaling, splitting and picking a start.
+"""Preparing rows for models: dropping unusable ones, scaling and splitting.
 
 Whatever is random here is a hash of a seed and the data. It comes out the same however the rows
 are ordered or divided into files, and when a lost task is run again.
@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.errors import InputError
-from assayer.execution import evaluate_once, spread_by
+from assayer.execution import spread_by
 from assayer.functions.columns import column, quote, require_columns, require_numeric
-from assayer.functions.distances import distance_sql
 from assayer.functions.numbers import all_finite, double_sql
 
 SEED = 42
@@ -147,15 +146,13 @@ def _reciprocal(divisor: float) -> float:
 class FeatureSpace:
     """Features with the numbers that they are divided by. A divisor of 0 makes its feature 0.
 
-    ``mean`` and ``variance`` describe the points after that division.
+    ``mean`` is that of the points after the division.
     """
 
     features: tuple[str, ...]
     divisors: tuple[float, ...]
     row_count: int
-    distinct_estimate: int
     mean: tuple[float, ...]
-    variance: float
 
     @classmethod
     def measure(cls, frame: DataFrame, features: Sequence[str], scale: bool) -> FeatureSpace:
@@ -163,15 +160,13 @@ class FeatureSpace:
         values = [f"double({quote(name)})" for name in features]
         measured = finite_rows(frame, features).selectExpr(
             "count(*)",
-            f"approx_count_distinct(xxhash64({', '.join(values)}), 0.15D)",
             f"array({', '.join(f'coalesce(avg({value}), 0)' for value in values)})",
             f"array({', '.join(map(deviation_sql, values))})",
         )
-        rows, distinct, means, deviations = measured.first()
+        rows, means, deviations = measured.first()
         divisors = tuple(deviations) if scale else (1.0,) * len(values)
         factors = np.array([_reciprocal(divisor) for divisor in divisors])
-        variance = float(np.square(factors * deviations).sum())
-        return cls(tuple(features), divisors, rows, distinct, tuple(factors * means), variance)
+        return cls(tuple(features), divisors, rows, tuple(factors * means))
 
     @property
     def names(self) -> list[str]:
@@ -191,25 +186,6 @@ class FeatureSpace:
         scaled = (F.expr(f"{sql} AS {name}") for sql, name in zip(self.coordinates(), self.names))
         return finite_rows(frame, self.features).select(*keep, *scaled)
 
-    def starting_points(
-        self, frame: DataFrame, size: int, seed: int, favour_outliers: bool = False
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """About ``size`` distinct random points, as ``as_matrix`` gives them, and their weights.
-
-        They suggest where a fit should begin; the fit itself runs over all rows. With
-        ``favour_outliers`` up to as many again are drawn by their squared distance from the mean,
-        as in the lightweight coresets of Bachem, Lucic and Krause, so that no far point is missed.
-        """
-        odds = double_sql(size / max(self.distinct_estimate, 1))
-        if favour_outliers and 0 < self.variance * self.row_count < np.inf:
-            per_distance = double_sql(size / (self.variance * self.row_count))
-            odds += f" + {per_distance} * ({distance_sql(self.names, self.mean)})"
-        points = self.points(frame, uniform(seed, self.features).alias("draw"))
-        chosen = evaluate_once(points, odds=F.expr(f"least({odds}, 1)")).where("draw < odds")
-        weighted = chosen.groupBy(*self.names).agg(F.expr("count(*) / max(odds) AS weight"))
-        ordered = weighted.toArrow().sort_by([(name, "ascending") for name in self.names])
-        return as_matrix(ordered, self.names), ordered["weight"].to_numpy()
-
 
 def scale_features(
     frame: DataFrame, features: Sequence[str], keep: Sequence[str] = (), strict: bool = False

@@ -7,22 +7,27 @@ their variance. So a size, a mean and a variance per group are enough to score e
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from assayer.execution import materialize
 from assayer.functions.columns import column, require_columns, string_sql
-from assayer.functions.distances import distance_sql, distances_to
-from assayer.operators.features import FeatureSpace
+from assayer.functions.distances import distance_matrix, distance_sql, distances_to
+from assayer.operators.features import FeatureSpace, as_matrix
 from assayer.operators.lookup import Lookup
 
 # Up to this many groups are collected and written into the plan.
 MAX_INLINED_GROUPS = 100
 
-# More groups are sent to the tasks in blocks of about this many, one block per pass.
-GROUPS_PER_PASS = 10_000
+# More groups are broadcast in blocks of about this many numbers.
+NUMBERS_PER_BLOCK = 4_000_000
+
+_DISTANCES_AT_ONCE = 1 << 18
 
 
 def with_score(points: DataFrame) -> DataFrame:
@@ -53,6 +58,15 @@ def score_from_spreads(points: DataFrame) -> DataFrame:
     )
 
 
+def score_points(spreads: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``score_from_spreads`` inside a task, with one row of ``spreads`` per group."""
+    is_own = np.arange(len(sizes))[:, None] == labels
+    nearest_other, size = np.where(is_own, np.inf, spreads).min(axis=0), sizes[labels]
+    to_rest = spreads.T[is_own.T] * size / np.maximum(size - 1, 1)
+    gap, larger = nearest_other - to_rest, np.maximum(nearest_other, to_rest)
+    return np.divide(gap, larger, out=np.zeros(len(gap)), where=(size > 1) & (gap != 0))
+
+
 def _score_few_groups(points: DataFrame, names: Sequence[str], groups: list[Row]) -> DataFrame:
     labels, sizes, means, variances = zip(*groups)
     position = f"array_position(array({', '.join(map(string_sql, labels))}), label)"
@@ -66,20 +80,35 @@ def _score_few_groups(points: DataFrame, names: Sequence[str], groups: list[Row]
     )
 
 
+def _compare_with_block(points: DataFrame, names: Sequence[str], groups: DataFrame) -> DataFrame:
+    """Lower each point's ``nearest_other`` to what the groups of one block offer."""
+    means = (f"mean[{index}] AS {name}" for index, name in enumerate(names))
+    summary = groups.selectExpr("unhex(md5(label)) AS digest", "variance", *means)
+    block = points.sparkSession.sparkContext.broadcast(summary.toArrow())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centers, variances = as_matrix(block.value, names).T, as_matrix(block.value, ["variance"]).T
+        for batch in batches:
+            own = pc.index_in(batch["digest"], block.value["digest"]).fill_null(-1).to_numpy()
+            coordinates, step = as_matrix(batch, names), _DISTANCES_AT_ONCE // len(batch) + 1
+            nearest = batch["nearest_other"].to_numpy()
+            for numbers in np.split(np.arange(len(centers)), range(step, len(centers), step)):
+                spreads = distance_matrix(coordinates, centers[numbers]) + variances[numbers]
+                spreads[numbers[:, None] == own] = np.inf
+                nearest = np.minimum(nearest, spreads.min(axis=0, initial=np.inf))
+            yield batch.drop_columns("nearest_other").append_column("nearest_other", pa.array(nearest))
+
+    return points.mapInArrow(compare, points.schema)
+
+
 def _score_many_groups(points: DataFrame, names: Sequence[str], groups: DataFrame) -> DataFrame:
+    """The points stream past all blocks of groups in a single pass, and are never written."""
     lookup = Lookup(groups, ["label"])
-    blocks = math.ceil(lookup.frame.count() / GROUPS_PER_PASS)
-    spread = f"{distance_sql(names, 'other.mean')} + other.variance"
-    nearest = f"array_min(transform(block, other -> if(other.label = label, NULL, {spread})))"
-    points = points.withColumn("nearest_other", F.expr("double(NULL)"))
+    blocks = math.ceil(lookup.frame.count() * (len(names) + 3) / NUMBERS_PER_BLOCK)
+    points = points.selectExpr("*", "unhex(md5(label)) AS digest", "double('inf') AS nearest_other")
     for number in range(blocks):
         members = lookup.frame.where(f"pmod(xxhash64(label), {blocks}) = {number}")
-        block = members.selectExpr("collect_list(struct(label, mean, variance))").scalar()
-        points = materialize(
-            points.withColumn("block", block)
-            .withColumn("nearest_other", F.expr(f"least(nearest_other, {nearest})"))
-            .drop("block")
-        )
+        points = _compare_with_block(points, names, members)
     own = F.expr(f"{distance_sql(names, 'mean')} + variance")
     return with_score(lookup.attach(points, "size", "mean", "variance").withColumn("own", own))
 

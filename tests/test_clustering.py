@@ -70,6 +70,16 @@ def test_fit_ignores_layout_and_survives_a_flood_of_copies(spark):
         assert (one.size, *one.center) == pytest.approx((other.size, *other.center))
 
 
+def test_a_point_that_holds_most_rows_weighs_in_the_start(spark, monkeypatch):
+    """Three even blobs, and a heavy point that deserves a cluster more than any of them does."""
+    monkeypatch.setattr(group_models, "COORDINATES_PER_BROADCAST", 2)
+    position = "if(id < 102000, array(0, 10, 40)[int(id % 3)] + sin(id), 60) AS x"
+    frame = spark.range(1_020_000).selectExpr("1 AS g", position)
+    model = clustering.fit_kmeans(frame, "x", scale=False, with_silhouette=False)
+    (group,) = group_models.kmeans_by_group(frame, "g", "x", scale=False).collect()
+    assert [cluster.size for cluster in model.clusters] == group.sizes == [68_000, 34_000, 918_000]
+
+
 def test_a_lone_outlier_gets_its_own_cluster(spark):
     frame = spark.range(200_000).selectExpr("if(id = 77, 1e6, sin(id)) AS x")
     model = clustering.fit_kmeans(frame, "x", k=2, with_silhouette=False)
@@ -78,7 +88,8 @@ def test_a_lone_outlier_gets_its_own_cluster(spark):
 
 @pytest.mark.parametrize("groups", [3, 40])
 def test_grouping_quality_for_few_and_many_groups(spark, monkeypatch, either_join, groups):
-    monkeypatch.setattr(silhouette, "GROUPS_PER_PASS", 15)
+    monkeypatch.setattr(silhouette, "MAX_INLINED_GROUPS", 10)
+    monkeypatch.setattr(silhouette, "NUMBERS_PER_BLOCK", 75)
     random = np.random.default_rng(groups)
     labels = np.append(random.integers(1, groups, 99), 0)
     points = random.normal(size=(100, 2)) + labels[:, None] % 3
@@ -102,7 +113,8 @@ def test_one_group_has_no_silhouette(spark):
 
 
 @pytest.mark.parametrize("scale", [False, True])
-def test_kmeans_per_group_with_one_hot_group(spark, either_join, scale):
+def test_kmeans_per_group_with_one_hot_group(spark, monkeypatch, either_join, scale):
+    monkeypatch.setattr(group_models, "BLOCK_POINTS", 400)
     groups = {1: np.array(BLOBS * 2), None: np.random.default_rng(0).lognormal(size=(4000, 2))}
     rows = [(key, *point) for key, points in groups.items() for point in points.tolist()]
     frame = frame_of(spark, "g int, x double, y double", *rows, (2, 5.0, 5.0), (3, NAN, 1.0))
