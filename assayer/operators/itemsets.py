@@ -236,14 +236,20 @@ def association_rules(
         .selectExpr("*", "explode(items) AS consequent")
         .withColumn("antecedent", F.expr("array_remove(items, consequent)"))
     )
-    for side, items in (("antecedent", "antecedent"), ("consequent", "array(consequent)")):
-        known = itemsets.selectExpr(
-            f"struct({', '.join([*by, 'items'])}) AS {side}_key", f"frequency AS {side}_frequency"
-        )
-        key = F.expr(f"struct({', '.join([*by, f'{items} AS items'])})")
-        rules = rules.join(known, key == F.col(f"{side}_key"))
-    rules = rules.withColumn("confidence", F.expr("frequency / antecedent_frequency"))
-    return rules.where(F.col("confidence") >= min_confidence).selectExpr(
+    known = itemsets.selectExpr(
+        f"struct({', '.join([*by, 'items AS antecedent'])}) AS known", "frequency antecedent_frequency"
+    )
+    confident = (
+        rules.join(known, F.struct(*by, "antecedent") == F.col("known"))
+        .withColumn("confidence", F.expr("frequency / antecedent_frequency"))
+        .where(F.col("confidence") >= min_confidence)
+    )
+    # A common item is the consequent of a large share of all rules.
+    singles = itemsets.where("size(items) = 1").selectExpr(
+        *by, "items[0] AS consequent", "frequency AS consequent_frequency"
+    )
+    complete = Lookup(singles, [*by, "consequent"]).attach(confident, "consequent_frequency")
+    return complete.selectExpr(
         *by,
         "array_join(antecedent, ',') AS antecedent",
         "consequent",
