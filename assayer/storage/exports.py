@@ -1,14 +1,24 @@
-"""Results as JSON or CSV files, for use outside Spark."""
+"""Results as JSON or CSV files, for use outside Spark.
+
+The export folder holds the current export and nothing else, so any tool can read it as it is. A
+new export is written beside it, in ``<folder>.versions``, and moved in once it is complete. The
+earlier one then moves there in turn, where it is left to your retention policy.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import json
+import re
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from assayer.errors import InputError, NotFoundError
 from assayer.functions.columns import column, columns_of_type
-from assayer.storage.tables import Table
+from assayer.storage import files
+from assayer.storage.shards import SHARD, is_job, sharded
 
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _OPTIONS = {
@@ -26,9 +36,7 @@ _OPTIONS = {
 }
 FORMATS = tuple(_OPTIONS)
 
-
-def _digest(job_id: Column) -> Column:
-    return F.concat(F.lit("x"), F.md5(job_id))
+_VERSION = re.compile(r"export=(\d{8})-[0-9a-f]{12}")
 
 
 class Export:
@@ -37,35 +45,48 @@ class Export:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "json") -> None:
         if file_format not in FORMATS:
             raise InputError(f"Unknown export format {file_format}; use {' or '.join(FORMATS)}")
-        self._table = Table(spark, path, ["shard"], file_format, _OPTIONS[file_format])
+        self._spark, self._path, self._format = spark, path.rstrip("/"), file_format
 
     def write(self, results: DataFrame, shard_digits: int = 1) -> None:
         """Replace the export, in ``16 ** shard_digits`` shards. CSV has nested values as JSON."""
-        if self._table.format == "csv":
+        if self._format == "csv":
             nested = columns_of_type(results, ArrayType, MapType, StructType)
             results = results.withColumns(
                 {name: F.to_json(column(name), _OPTIONS["json"]) for name in nested}
             )
-        shard = F.substring(_digest(F.col("job_id")), 1, shard_digits + 1)
-        self._table.replace(results.withColumn("shard", shard).hint("rebalance", "shard"))
+        earlier, aside = self._versions(), f"{self._path}.versions"
+        number = int(_VERSION.fullmatch(earlier[-1])[1]) + 1 if earlier else 1
+        name = f"export={number:08d}-{uuid.uuid4().hex[:12]}"
+        rows = sharded(results, shard_digits)
+        rows.write.save(f"{aside}/{name}", self._format, partitionBy=SHARD, **_OPTIONS[self._format])
+        files.write_text(self._spark, f"{aside}/{name}/_schema", rows.schema.json())
+        files.make_folder(self._spark, self._path)
+        files.rename(self._spark, f"{aside}/{name}", f"{self._path}/{name}")
+        for retired in earlier:
+            files.rename(self._spark, f"{self._path}/{retired}", f"{aside}/{retired}")
 
     def read(self) -> DataFrame:
         """The exported records. Those of a JSON export also have their text as ``document``."""
-        return self._records().drop("shard")
+        return self._records().drop(SHARD)
 
     def fetch(self, job_id: str) -> Row:
         """One job's record; raises ``NotFoundError`` for a job that was not exported."""
-        in_shard = _digest(F.lit(job_id)).startswith(F.col("shard"))
-        found = self._records().where(in_shard & (F.col("job_id") == job_id)).drop("shard").first()
+        found = self._records().where(is_job(job_id)).drop(SHARD).first()
         if found is None:
             raise NotFoundError(f"No results for job {job_id}")
         return found
 
+    def _versions(self) -> list[str]:
+        return sorted(filter(_VERSION.fullmatch, files.list_names(self._spark, self._path)))
+
     def _records(self) -> DataFrame:
-        records = self._table.read()
-        if self._table.format == "csv":
-            return records.fillna({"job_id": ""})
-        parsed = F.from_json("value", records.drop("shard").schema, _OPTIONS["json"])
-        return self._table.read_lines().select(
-            F.inline(F.array(parsed)), F.col("value").alias("document"), "shard"
+        if not (versions := self._versions()):
+            raise NotFoundError(f"Nothing has been exported to {self._path}")
+        folder, reader = f"{self._path}/{versions[-1]}", self._spark.read
+        schema = StructType.fromJson(json.loads(files.read_text(self._spark, f"{folder}/_schema")))
+        if self._format == "csv":
+            return reader.load(folder, "csv", schema, **_OPTIONS["csv"]).fillna({"job_id": ""})
+        parsed = F.from_json("value", schema[:-1], _OPTIONS["json"])
+        return reader.load(folder, "text", f"value string, {SHARD} string").select(
+            F.inline(F.array(parsed)), F.col("value").alias("document"), SHARD
         )

@@ -6,8 +6,11 @@ import json
 import math
 from typing import Any
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+from assayer.errors import InputError
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -20,6 +23,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_unused(spark: SparkSession, path: str | None) -> None:
+    """Raise ``InputError`` if a path is taken, so that a job fails before its work and not after."""
+    if path and exists(spark, path):
+        raise InputError(f"{path} exists already")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def locate_in_task(path: str) -> tuple[FileSystem, str]:
+    """The file system of an absolute path or URI, and the path in it, for code without a session."""
+    if path.startswith("file:"):
+        return LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from assayer.operators.results import (
     flatten,
     latest_saves,
 )
+from assayer.storage.shards import SHARD, is_job, sharded
 from assayer.storage.tables import MergedTable
 
 RESULT_SCHEMA = """
@@ -35,10 +38,14 @@ RESULT_SCHEMA = """
 
 
 class ResultStore:
-    """Results by job id. A newer save replaces an older one wholly, whichever arrives first."""
+    """Results by job id. A newer save replaces an older one wholly, whichever arrives first.
+
+    Each load is written in ``16 ** shard_digits`` shards, of which a fetch opens one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, latest_saves)
+    def __init__(self, spark: SparkSession, path: str, shard_digits: int = 1) -> None:
+        arrange = partial(sharded, digits=shard_digits)
+        self._table = MergedTable(spark, path, latest_saves, partition_by=[SHARD], arrange=arrange)
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -55,15 +62,15 @@ class ResultStore:
 
     def read(self) -> DataFrame:
         """One row per job, in ``RESULT_SCHEMA``."""
-        return self._table.read_merged()
+        return self._table.read_merged(lambda saves: saves.drop(SHARD))
 
     def overview(self) -> DataFrame:
         """One row per job, with the numbers of its entries in place of the bulky results."""
         return self._table.read_merged(
-            lambda saves: count_entries(saves).drop(STATS_SECTION, ML_SECTION, "report")
+            lambda saves: count_entries(saves).drop(STATS_SECTION, ML_SECTION, "report", SHARD)
         )
 
     def fetch(self, job_id: str, mode: str = DEFAULT_MODE) -> DataFrame:
         """One job's figures as flat rows: its statistics, its algorithms' results or both."""
-        job = self.read().where(F.col("job_id") == job_id)
+        job = self._table.read_merged(lambda saves: saves.where(is_job(job_id)))
         return flatten(job.withColumn("job_type", F.lit(mode)))

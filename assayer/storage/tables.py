@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from assayer.errors import NotFoundError
 from assayer.storage import files
@@ -53,13 +53,15 @@ class _Commit(NamedTuple):
 
 @dataclass
 class Table:
-    """A table that takes each load wholly and at most once."""
+    """A Parquet table that takes each load wholly and at most once.
+
+    ``arrange`` lays rows out for writing, and may add the columns of ``partition_by``.
+    """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    arrange: Step | None = None
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
@@ -67,22 +69,23 @@ class Table:
 
     def has_load(self, load_id: str | None) -> bool:
         """Whether a load with this id has been committed."""
-        return load_id is not None and any(c.load_id == load_id for c in self._commits())
+        return _has_load(self._commits(), load_id)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, unless a load with the same id is there already."""
-        if not self.has_load(load_id):
-            self._commit(rows, load_id)
+        commits = self._commits()
+        if not _has_load(commits, load_id):
+            self._commit(commits, rows, load_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. Readers see the earlier ones until that is done."""
-        self._commit(rows, None, first=1)
+        self._commit(self._commits(), rows, None, first=1)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table yet."""
         if not self.exists():
             return rows
-        return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
+        return rows.join(self.read().select(*keys), list(keys), "left_anti")
 
     def folders(self, load_id: str | None = None) -> list[str]:
         """The folders that make up the table now, or the folder that one load was written to."""
@@ -98,14 +101,6 @@ class Table:
         """The committed rows as of now, or the rows that one load wrote."""
         return self._load(self.folders(load_id))
 
-    def read_lines(self) -> DataFrame:
-        """The raw lines of a table in a text format, as ``value``, with the partition columns."""
-        folders = self.folders()
-        stored = self._schema(folders)
-        fields = [StructField("value", StringType()), *(stored[name] for name in self.partition_by)]
-        lines = self.spark.read.load(folders, "text", StructType(fields), basePath=self.path)
-        return lines.drop("commit")
-
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit.number}-{commit.attempt}"
 
@@ -114,23 +109,29 @@ class Table:
         return StructType.fromJson(json.loads(stored))
 
     def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.options(basePath=self.path, **self.options)
-        return reader.load(folders, self.format, self._schema(folders)).drop("commit")
+        reader = self.spark.read.option("basePath", self.path).schema(self._schema(folders))
+        return reader.parquet(*folders).drop("commit")
 
     def _commits(self) -> list[_Commit]:
         return sorted(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
 
-    def _commit(self, rows: DataFrame, load_id: str | None, first: int | None = None) -> None:
+    def _commit(
+        self, commits: list[_Commit], rows: DataFrame, load_id: str | None, first: int | None = None
+    ) -> None:
         attempt = uuid.uuid4().hex[:12]
-        number = max((commit.number for commit in self._commits()), default=0) + 1
+        number = commits[-1].number + 1 if commits else 1
         commit = _Commit(number, first or number, attempt, attempt if load_id is None else load_id)
         folder = self._folder(commit)
-        writer = rows.write.format(self.format).options(**self.options)
-        writer.partitionBy(*self.partition_by).save(folder)
+        rows = self.arrange(rows) if self.arrange else rows
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
         files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
         files.write_text(self.spark, f"{self.path}/_commits/{commit.name}", "")
 
 
+def _has_load(commits: Sequence[_Commit], load_id: str | None) -> bool:
+    return any(commit.load_id == load_id for commit in commits)
+
+
 def _current(commits: Sequence[_Commit]) -> list[_Commit]:
     """The commits whose place no later one has taken."""
     kept = []
@@ -152,17 +153,21 @@ class MergedTable(Table):
     opens few folders, and an upsert only rarely rewrites old rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Step, fan_in: int = 8) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Step, fan_in: int = 8, **layout
+    ) -> None:
+        super().__init__(spark, path, **layout)
         self._merge, self._fan_in = merge, fan_in
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Merge in rows that have one per key, unless a load with the same id is there already."""
-        if self.has_load(load_id):
+        commits = self._commits()
+        if _has_load(commits, load_id):
             return
-        if folded := self._due_for_folding():
-            rows = self._merge(self._load(list(map(self._folder, folded))).unionByName(rows))
-        self._commit(rows, load_id, first=folded[0].first if folded else None)
+        if folded := self._due_for_folding(commits):
+            stored = self._load(list(map(self._folder, folded))).select(*rows.columns)
+            rows = self._merge(stored.unionByName(rows))
+        self._commit(commits, rows, load_id, first=folded[0].first if folded else None)
 
     def read_merged(self, prepare: Step = lambda rows: rows) -> DataFrame:
         """One row per key. ``prepare`` can slim the rows down before they are shuffled."""
@@ -170,9 +175,9 @@ class MergedTable(Table):
         rows = prepare(self._load(folders))
         return rows if len(folders) == 1 else self._merge(rows)
 
-    def _due_for_folding(self) -> list[_Commit]:
+    def _due_for_folding(self, commits: list[_Commit]) -> list[_Commit]:
         """The newest commits that, together with one more load, complete a fold."""
-        current, peers, loads = _current(self._commits()), self._fan_in - 1, 1
+        current, peers, loads = _current(commits), self._fan_in - 1, 1
         start = len(current)
         while start >= peers > 0 and current[start - peers].loads <= loads:
             start, loads = start - peers, loads * self._fan_in

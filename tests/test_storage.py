@@ -107,6 +107,21 @@ def test_exports_keep_awkward_values_and_replace_each_other(spark, tmp_path, fil
     assert export.read().count() == 0
 
 
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_other_tools_see_only_the_last_complete_export(spark, tmp_path, file_format):
+    def jobs(count):
+        return spark.range(count).selectExpr("string(id) AS job_id")
+
+    folder = tmp_path / "export"
+    export = Export(spark, str(folder), file_format)
+    export.write(jobs(3))
+    export.write(jobs(2))
+    with pytest.raises(PySparkException):
+        export.write(jobs(8).where("assert_true(job_id != '7') IS NULL"))
+    assert_rows(spark.read.load(str(folder), file_format, header=True).select("job_id"), ["0", "1"])
+    assert len(list(folder.rglob(f"*.{file_format}"))) <= 2
+
+
 def test_unknown_export_format(spark, tmp_path):
     with pytest.raises(InputError):
         Export(spark, str(tmp_path), "xml")
