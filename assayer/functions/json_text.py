@@ -36,12 +36,16 @@ def _is_end_marker(parsed: Column) -> Column:
 
 def _last_of_each_name(members: Column) -> Column:
     names, count = F.map_keys(members), F.size(members)
-    final_entries = F.filter(
-        F.map_entries(members),
-        lambda entry, index: ~F.array_contains(F.slice(names, index + 2, count), entry["key"]),
+    numbered = F.arrays_zip(
+        names.alias("key"), F.sequence(F.lit(1), count), F.map_values(members).alias("value")
     )
+
+    def last_ones(ordered: Column) -> Column:
+        last = F.filter(ordered, lambda e, at: ~e["key"].eqNullSafe(F.get(ordered, at + 1)["key"]))
+        return let(last, lambda entries: F.map_from_arrays(entries["key"], entries["value"]))
+
     has_repeats = F.size(F.array_distinct(names)) < count
-    return F.when(has_repeats, F.map_from_entries(final_entries)).otherwise(members)
+    return F.when(has_repeats, let(F.sort_array(numbered), last_ones)).otherwise(members)
 
 
 def parse_object(text: Column) -> Column:

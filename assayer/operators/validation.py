@@ -20,7 +20,7 @@ from assayer.functions.text import decode_text, has_text, is_utf8, without_byte_
 from assayer.operators.requests import MODES, requested_mode
 from assayer.sources import any_format, delimited_files, json_files
 from assayer.sources.decoding import decode_files
-from assayer.sources.uploads import file_format, received
+from assayer.sources.uploads import NOT_LOADED, file_format, of_format
 
 ACCEPTED = "accepted"
 
@@ -33,9 +33,10 @@ class Policy:
     max_bytes: int = 5 * 1024**3
 
 
-def size_bytes() -> Column:
-    """The length of an upload's content; null without content."""
-    return F.octet_length("content").cast("bigint")
+def size_bytes(uploads: DataFrame) -> Column:
+    """The length of an upload's file, also if it was too large to load; null without a file."""
+    is_known = "size_bytes" in uploads.columns
+    return F.col("size_bytes") if is_known else F.octet_length("content").cast("bigint")
 
 
 def with_identity(uploads: DataFrame) -> DataFrame:
@@ -46,13 +47,13 @@ def with_identity(uploads: DataFrame) -> DataFrame:
 
 def manifest(uploads: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Every received file's safe name, id, format and size, and whether the policy allows it."""
-    allowed = file_format().isin(*policy.formats) & (size_bytes() <= policy.max_bytes)
-    return with_identity(received(uploads)).select(
+    allowed = file_format().isin(*policy.formats) & (size_bytes(uploads) <= policy.max_bytes)
+    return with_identity(uploads.where(F.isnotnull(size_bytes(uploads)))).select(
         "upload_id",
         "safe_name",
         "file_id",
         file_format().alias("format"),
-        size_bytes().alias("size_bytes"),
+        size_bytes(uploads).alias("size_bytes"),
         "uploaded_at",
         allowed.alias("allowed"),
     )
@@ -71,8 +72,12 @@ def _csv_problem(records: Column, rows: Column) -> Column:
 
 def _json_objects(text: Column) -> Column:
     """The objects of a document, or of lines that all hold one; otherwise null."""
+
+    def is_filled(line: Column) -> Column:
+        return F.coalesce(has_text(line["bad_text"]), F.lit(True))
+
     every_line = let(
-        json_files.parse_lines(text),
+        F.filter(json_files.parse_lines(text), is_filled)["record"],
         lambda lines: F.when((F.array_size(lines) > 0) & F.forall(lines, F.isnotnull), lines),
     )
     return F.coalesce(json_text.parse_document(text), every_line)
@@ -105,7 +110,8 @@ def _inspect(uploads: DataFrame, content: Column, formats: Collection[str]) -> D
     )
     files = evaluate_once(files, parsed=delimited_files.split_rows(F.col("records"), comma))
     problem = (
-        F.when(F.isnull(content), "No file was provided")
+        F.when(F.isnull(size_bytes(uploads)), "No file was provided")
+        .when(F.isnull(content), NOT_LOADED)
         .when(file_type.isin("csv", "json") & F.isnull(text), "The file is not UTF-8")
         .when(file_type == "csv", _csv_problem(F.col("records"), F.col("parsed")))
         .when((file_type == "json") & F.isnull("objects"), "The file is not made of JSON objects")
@@ -151,6 +157,17 @@ def validate(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def column_types(uploads: DataFrame) -> DataFrame:
+    """The ``position``, ``column_name`` and ``data_type`` of each column of each valid table."""
+    tables = of_format(uploads, "csv", "json", "xlsx", "parquet")
+    columns = _inspect(tables, F.col("content"), any_format.BINARY_FORMATS).select(
+        "upload_id", "format", F.posexplode("columns")
+    )
+    return columns.selectExpr(
+        "upload_id", "format", "pos + 1 position", "col.name column_name", "col.type data_type"
+    )
+
+
 def screen(uploads: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add each upload's ``outcome`` and what validation found out about it.
 
@@ -158,11 +175,11 @@ def screen(uploads: DataFrame, policy: Policy = Policy()) -> DataFrame:
     nothing else speaks against the upload. A null ``job_type`` becomes the default mode.
     """
     objection = (
-        F.when(F.isnull("content"), "no_file")
+        F.when(F.isnull(size_bytes(uploads)), "no_file")
         .when(F.coalesce("filename", F.lit("")) == "", "no_filename")
         .when(~file_format().isin(*policy.formats), "type_not_allowed")
         .when(~requested_mode().isin(*MODES), "invalid_job_type")
-        .when(size_bytes() > policy.max_bytes, "too_large")
+        .when((size_bytes(uploads) > policy.max_bytes) | F.isnull("content"), "too_large")
     )
     inspected = _inspect(
         evaluate_once(uploads, objection=objection),
@@ -175,6 +192,6 @@ def screen(uploads: DataFrame, policy: Policy = Policy()) -> DataFrame:
             "outcome": F.coalesce("objection", verdict),
             "problem": F.when(F.isnull("objection"), F.col("problem")),
             "job_type": requested_mode(),
-            "size_bytes": size_bytes(),
+            "size_bytes": size_bytes(uploads),
         }
     ).drop("objection")

@@ -20,8 +20,8 @@ from assayer.execution import concurrently, local_frame, materialize
 from assayer.functions.columns import quote
 from assayer.operators import clustering, itemsets, regression, timeseries, trees
 from assayer.operators.features import Holdout
-from assayer.sources.datasets import read_dataset
-from assayer.storage.files import write_report
+from assayer.sources.datasets import open_dataset
+from assayer.storage.files import require_unused, write_report
 
 logger = logging.getLogger(__name__)
 
@@ -250,9 +250,11 @@ def run_batch(
     settings: Settings = Settings(),
 ) -> list[Outcome]:
     """Run a comma-separated list of algorithms on the dataset at a path, and write the report."""
-    outcomes = run_algorithms(read_dataset(spark, path), parse_algorithms(algorithms), settings)
+    require_unused(spark, report_path)
+    dataset = open_dataset(spark, path)
+    outcomes = run_algorithms(dataset.frame, parse_algorithms(algorithms), settings)
     if report_path:
-        write_report(spark, report_path, batch_report(outcomes))
+        write_report(spark, report_path, dataset.report() | batch_report(outcomes))
     return outcomes
 
 

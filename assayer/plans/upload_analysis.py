@@ -63,7 +63,8 @@ def _planned(tables: DataFrame) -> DataFrame:
         f"transform(CAST({indexes} AS array<int>), i -> get(column_names, i)) AS inputs)"
         for name, (indexes, is_possible) in analyses.items()
     )
-    return tables.selectExpr(KEY, "reader", "error", "row_count", f"inline(array({rows}))")
+    facts = ("reader", "error", "row_count", "size(bad_lines) AS bad_lines")
+    return tables.selectExpr(KEY, *facts, f"inline(array({rows}))")
 
 
 def _records(tables: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ def _records(tables: DataFrame) -> DataFrame:
     described = tables.where("size(column_names) > 0").selectExpr(
         "*",
         f"get(column_types, {key_index}) IN {NUMERIC_TYPES} AS has_numeric_key",
+        f"get(column_types, {key_index}) = 'bigint' AS has_whole_key",
         "CASE WHEN time_index IS NULL THEN 'largest' WHEN size(numeric) = 0 THEN 'busiest' "
         "ELSE 'earliest' END AS ordering",
     )
@@ -82,6 +84,8 @@ def _records(tables: DataFrame) -> DataFrame:
         *(f"try_cast(get(fields, get(numeric, {i})) AS double) AS number{i}" for i in (0, 1)),
         *(f"get(fields, get(strings, {i})) AS category{i}" for i in (0, 1)),
         f"if(has_numeric_key, try_cast(get(fields, {key_index}) AS double), NULL) AS key_number",
+        # This tells apart the large integers that are equal as doubles.
+        f"if(has_whole_key, try_cast(get(fields, {key_index}) AS bigint), NULL) AS key_integer",
         f"if(has_numeric_key, NULL, get(fields, {key_index})) AS key_text",
         "ordering",
     )
@@ -144,20 +148,20 @@ def _patterns(records: DataFrame) -> DataFrame:
 
 def _groupings(records: DataFrame) -> DataFrame:
     """What ``grouping.auto_group`` reports, for each upload."""
+    keys = ("key_number", "key_integer", "key_text")
     groups = materialize(
-        records.groupBy(KEY, "ordering", "key_number", "key_text").agg(
+        records.groupBy(KEY, "ordering", *keys).agg(
             F.expr("count(*) AS record_count"),
             *(F.expr(f"{name}(number0) AS {name}_value") for name in ("avg", "min", "max")),
         )
     )
     order = Window.partitionBy(KEY).orderBy(
         F.expr("if(ordering = 'busiest', -record_count, 0)"),
-        F.expr("if(ordering = 'largest', struct(key_number, key_text), NULL)").desc(),
-        "key_number",
-        "key_text",
+        F.when(F.col("ordering") == "largest", F.struct(*keys)).desc(),
+        *keys,
     )
     first = groups.withColumn("rank", F.row_number().over(order)).where(f"rank <= {REPORT_ROWS}")
-    entry = "key_number, key_text, record_count, avg_value, min_value, max_value"
+    entry = f"{', '.join(keys)}, record_count, avg_value, min_value, max_value"
     listed = _leading(first, "grouping", "rank", entry, REPORT_ROWS).drop("result_count")
     return listed.join(groups.groupBy(KEY).agg(F.count("*").alias("result_count")), KEY)
 
@@ -166,7 +170,8 @@ def analyze_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload and analysis, with its inputs, its main figure and ``details`` as JSON.
 
     ``status`` is ``skipped`` if a file lacks the columns or rows for an analysis, and ``error``,
-    with the reason in ``details``, if the file cannot be read.
+    with the reason in ``details``, if the file cannot be read. ``bad_lines`` counts the lines of a
+    JSON Lines file that are not among its rows.
     """
     tables = stage(_with_choices(read_tables(uploads)))
     records = materialize(_records(tables))
@@ -188,5 +193,6 @@ def analyze_uploads(uploads: DataFrame) -> DataFrame:
             f"if(is_possible AND NOT {is_model}, coalesce(result_count, 0), NULL) AS result_count",
             "score",
             "coalesce(error, details) AS details",
+            "bad_lines",
         )
     )

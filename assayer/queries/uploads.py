@@ -36,6 +36,11 @@ def upload_validation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validation.validate(_uploads(spark, sf_dir))
 
 
+def upload_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The name and type of every column of every valid CSV, JSON, workbook and Parquet upload."""
+    return validation.column_types(_uploads(spark, sf_dir))
+
+
 def upload_intake_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the acceptable uploads with their records, and give every upload's outcome."""
     store = intake.UploadStore(spark, work_folder(spark, "intake"))
@@ -84,6 +89,11 @@ def read_json_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return json_files.read_documents(_uploads(spark, sf_dir))
 
 
+def read_json_lines_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fields of the uploads that are JSON Lines, with their bad lines kept and marked."""
+    return any_format.read_json_lines(_uploads(spark, sf_dir))
+
+
 def read_fallback_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of the uploads that claim to be JSON but cannot be parsed."""
     return any_format.read_fallback_lines(_uploads(spark, sf_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assayer.execution import evaluate_once
 from assayer.functions import json_text
 from assayer.functions.columns import let
-from assayer.functions.text import decode_text, split_lines, without_byte_order_mark
+from assayer.functions.text import BYTE_ORDER_MARK, decode_text, split_lines, without_byte_order_mark
 from assayer.functions.values import NUMERIC_TYPES
 from assayer.sources import delimited_files, json_files, parquet_files, pdf_files, xlsx_files
 from assayer.sources.decoding import FILE_TABLE, Decoder, decode_files
@@ -45,16 +45,21 @@ def _with_reader(uploads: DataFrame) -> DataFrame:
     files = evaluate_once(received(uploads), extension=file_format())
     files = evaluate_once(files, text=F.when(~is_binary, decode_text(F.col("content"))))
     files = evaluate_once(files, document=json_text.parse_document(json_source))
-    line_objects = F.array_compact(json_files.parse_lines(json_source))
+    lines = json_files.parse_lines(without_byte_order_mark(json_source))
     files = evaluate_once(
         files,
-        line_objects=F.when(F.isnull("document"), line_objects),
+        lines=F.when(F.isnull("document"), lines),
         parsed_rows=F.when(extension.isin(*DELIMITED_FORMATS), delimited_files.parse_rows(text)),
     )
+    # Standard JSON has no byte-order mark, so the line behind one does not speak for the format.
+    first_line = text.startswith(BYTE_ORDER_MARK).cast("int")
+    has_object = F.exists(
+        "lines", lambda line: F.isnotnull(line["record"]) & (line["line_no"] >= first_line)
+    )
     reader = (
         F.when(is_binary, extension)
         .when(F.isnotnull("document"), "json_document")
-        .when(F.array_size("line_objects") > 0, "json_lines")
+        .when(has_object, "json_lines")
         .when(delimited_files.is_tabular(F.col("parsed_rows")), "delimited")
         .otherwise("text")
     )
@@ -75,6 +80,19 @@ def read_fallback_lines(uploads: DataFrame, file_type: str = "json") -> DataFram
     return explode_lines(files, F.col("text"))
 
 
+def read_json_lines(uploads: DataFrame) -> DataFrame:
+    """The uploads that are JSON Lines, as one row per line and field.
+
+    An empty object gives one row without a field. So does a ``bad`` line, with its ``bad_text``.
+    """
+    files = _with_reader(of_format(uploads, "json")).where(F.col("reader") == "json_lines")
+    fields = files.select("upload_id", F.inline("lines")).select(
+        "upload_id", "line_no", "bad_text", F.explode_outer("record")
+    )
+    is_bad = F.isnotnull("bad_text").alias("bad")
+    return fields.select("upload_id", "line_no", *json_files.field_columns(), is_bad, "bad_text")
+
+
 def _fixed_table(columns: dict[str, str], rows: Column) -> Column:
     return let(
         rows,
@@ -91,7 +109,8 @@ def read_tables(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every upload as ``upload_id``, ``reader``, ``error`` and the fields of a ``FILE_TABLE``.
 
     A PDF is a table of numbered lines, and plain text one of raw lines. The table's fields are
-    null where there is an error. ``keep`` names further columns of the uploads to pass on.
+    null where there is an error. ``bad_lines`` lists the lines of JSON Lines that are no records.
+    ``keep`` names further columns of the uploads to pass on.
     """
     # Binary files are decoded first, while the rows that wait for Python hold only their bytes.
     decoders = {"pdf": pdf_files.pages_decoder(), **table_decoders()}
@@ -104,17 +123,20 @@ def read_tables(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     lines = split_lines(without_byte_order_mark(F.col("text")))
     text_rows = F.transform(lines, lambda line: F.array(line))
     pdf_columns = {"line_number": "bigint", "text": "string"}
+    objects = F.coalesce("document", F.array_compact("lines.record"))
+    bad_lines = F.expr(
+        "transform(filter(if(reader = 'json_lines', lines, array()), line -> line.record IS NULL), "
+        "line -> struct(line.line_no AS line_no, line.bad_text AS text)) AS bad_lines"
+    )
     table = (
         F.when(reader == "delimited", delimited_files.as_table(F.col("parsed_rows")))
-        .when(
-            reader.startswith("json"), json_files.as_table(F.coalesce("document", "line_objects"))
-        )
+        .when(reader.startswith("json"), let(objects, json_files.as_table))
         .when(reader == "text", _fixed_table({"text_content": "string"}, text_rows))
         .when(F.isnotnull("decoded.pdf"), _fixed_table(pdf_columns, pdf_rows))
         .otherwise(F.coalesce("decoded.xlsx", "decoded.parquet"))
     )
     return evaluate_once(files, error=F.col("decoded.error"), table=table).select(
-        "upload_id", *keep, "reader", "error", "table.*"
+        "upload_id", *keep, "reader", "error", "table.*", bad_lines
     )
 
 
@@ -122,17 +144,20 @@ def typed_cells(tables: DataFrame) -> DataFrame:
     """The output of ``read_tables`` as one row per record and column, or per unreadable file.
 
     ``text_value`` is filled for every cell that has a value. The other value columns are filled
-    as the type of the cell's column allows.
+    as the type of the cell's column allows. A bad line gives one row with its text and an ``error``.
     """
-    records = tables.select(
-        "upload_id",
-        "reader",
-        "error",
-        "column_names",
-        "column_types",
-        F.posexplode_outer("rows").alias("record_no", "fields"),
-    ).where(F.isnotnull("record_no") | F.isnotnull("error"))
-    cells = records.select("*", F.posexplode_outer("column_names").alias("index", "column_name"))
+    entries = """concat(
+        transform(rows, (fields, number) -> struct(number AS record_no, fields, NULL AS bad_line)),
+        transform(bad_lines, bad_line -> struct(NULL AS record_no, NULL AS fields, bad_line)))"""
+    records = tables.selectExpr(
+        "upload_id", "reader", "error", "column_names", "column_types", f"inline_outer({entries})"
+    )
+    complaint = F.expr("'Line ' || bad_line.line_no || ' is not one JSON object'")
+    records = records.withColumn("error", F.coalesce("error", complaint))
+    names = F.when(F.isnull("error"), F.col("column_names"))
+    cells = records.where(F.isnotnull("record_no") | F.isnotnull("error")).select(
+        "*", F.posexplode_outer(names).alias("index", "column_name")
+    )
     data_type, text = F.get("column_types", "index"), F.get("fields", "index")
     typed = (
         F.when(data_type.isin(*sources), text.try_cast(target)).alias(name)
@@ -145,7 +170,7 @@ def typed_cells(tables: DataFrame) -> DataFrame:
         (F.col("index") + 1).alias("position"),
         "column_name",
         data_type.alias("data_type"),
-        text.alias("text_value"),
+        F.coalesce(text, "bad_line.text").alias("text_value"),
         *typed,
         "error",
     )

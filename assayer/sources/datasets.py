@@ -3,19 +3,47 @@
 from __future__ import annotations
 
 import posixpath
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.errors import InputError
-from assayer.execution import materialize, stage
-from assayer.functions import delimited
+from assayer.execution import evaluate_once, materialize, stage, work_folder
+from assayer.functions import delimited, json_text, values
+from assayer.functions.columns import positional, unpivot
 from assayer.functions.text import has_text, without_byte_order_mark
+from assayer.operators.inference import json_field_types
 from assayer.sources import any_format, pdf_files, uploads
 from assayer.sources.decoding import decode_files
 
 CORRUPT_RECORD = "_corrupt_record"
 
+# How writers of CSV spell the doubles that are no decimal numbers.
+_SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity", "Inf", "-Inf")
+_NESTED_TYPES = {"array": "array<string>", "struct": "map<string,string>"}
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The records of a dataset, and how many of its lines were no records and went to a folder."""
+
+    frame: DataFrame
+    bad_lines: int = 0
+    bad_lines_folder: str | None = None
+
+    def report(self) -> dict[str, Any]:
+        """What a report has to say about lines that were set aside."""
+        if not self.bad_lines:
+            return {}
+        return {"bad_lines": self.bad_lines, "bad_lines_folder": self.bad_lines_folder}
+
+
+def _staged(frame: DataFrame) -> DataFrame:
+    """Columns are stored by position, since Parquet cannot hold names that differ only in case."""
+    return stage(positional(frame)).toDF(*frame.columns)
+
 
 def _extension(path: str) -> str:
     return posixpath.splitext(path.rstrip("/"))[1][1:].lower()
@@ -33,21 +61,53 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "text_content")
 
 
-def read_json(spark: SparkSession, path: str) -> DataFrame:
+def _json_column(name: str, data_type: str) -> Column:
+    value = json_text.member(F.col("record"), name)
+    if data_type in _NESTED_TYPES:
+        return F.from_json(json_text.nested_json(value), _NESTED_TYPES[data_type]).alias(name)
+    convert = {"string": json_text.as_text, "double": json_text.number_value}.get(data_type)
+    return (convert(value) if convert else value.cast(data_type)).alias(name)
+
+
+def open_json(spark: SparkSession, path: str) -> Dataset:
     """JSON Lines, or else one JSON document per file, or else plain text.
 
-    A bad line among good ones is kept as a row with its text in ``_corrupt_record``.
+    Columns and types come from all lines that are one object each. Any other non-blank line adds
+    neither row nor column, and is set aside as Parquet with its ``path`` and ``text``.
     """
-    by_line = spark.read.json(path)
-    has_records = bool(set(by_line.columns) - {CORRUPT_RECORD})
-    if has_records and CORRUPT_RECORD not in by_line.columns:
-        return by_line
-    first = spark.read.text(path).where(has_text(F.col("value"))).first()
-    if not has_records or first.value.strip() == "{" or first.value.lstrip().startswith("["):
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(uploads.location("_metadata.file_path"), line)
+    parsed = evaluate_once(lines.where(has_text(line)), record=json_text.parse_object(line))
+    parsed = stage(parsed.select("path", "record", F.when(F.isnull("record"), line).alias("text")))
+    total, bad = parsed.selectExpr("count(*)", "count(text)").first()
+    # Of a document that spans lines, at most the last element of each array looks like a record.
+    if 2 * bad > total:
         whole = spark.read.json(path, multiLine=True)
         if whole.columns and CORRUPT_RECORD not in whole.columns:
-            return whole
-    return by_line if has_records else read_text(spark, path)
+            return Dataset(_staged(whole))
+    fields = sorted(json_field_types(parsed).select("field_name", "data_type").collect())
+    if not fields:
+        return Dataset(_staged(read_text(spark, path)))
+    records = parsed.where(F.isnotnull("record")).select(*(_json_column(*field) for field in fields))
+    folder = work_folder(spark, "bad-lines") if bad else None
+    if folder:
+        parsed.where(F.isnotnull("text")).select("path", "text").write.parquet(folder)
+    return Dataset(_staged(records), bad, folder)
+
+
+def _with_inferred_types(strings: DataFrame) -> DataFrame:
+    """Give each column the first type that all its values fit."""
+    cells = stage(positional(strings))
+    text = F.col("value")
+    bits = F.when(text.isin(*_SPECIAL_DOUBLES), values.type_bits("double"))
+    by_column = unpivot(cells, dict(enumerate(cells.columns))).groupBy("column_id")
+    common = values.first_type(F.bit_and(bits.otherwise(values.fitting_types(text))))
+    types = dict(by_column.agg(common).collect())
+    typed = (
+        f"try_cast({name} AS {types.get(index, 'string').replace('timestamp', 'timestamp_ntz')})"
+        for index, name in enumerate(cells.columns)
+    )
+    return cells.selectExpr(*typed).toDF(*strings.columns)
 
 
 def read_delimited(
@@ -55,11 +115,12 @@ def read_delimited(
 ) -> DataFrame:
     """Delimited text with a header, split at the delimiter that gives the header most fields.
 
-    One pass over all lines finds out whether records span lines, since only then must Spark give
-    up splitting the files. With ``or_text``, lines that do not form a table are read as text.
+    One pass over all lines finds the files whose records span lines, since only those cannot be
+    split. With ``or_text``, lines that do not form a table are read as text.
     """
     line = F.col("value")
-    lines = spark.read.text(path).where(line != "")
+    file = F.col("_metadata.file_path")
+    lines = spark.read.text(path).where(line != "").select(line, file.alias("file"))
     header = without_byte_order_mark(line)
     best = delimited.best_delimiter(header)
     first = lines.limit(1).select(best, delimited.count_fields(header, best)).first()
@@ -69,20 +130,26 @@ def read_delimited(
     is_open = delimited.has_open_quote(line, delimiter)
     # A record that spans lines accounts for its first and its last one.
     regular = F.count_if(delimited.count_fields(line, delimiter) == width) + 2 * F.count_if(is_open)
-    tabular, multi_line = lines.agg(
-        delimited.looks_tabular(width, regular, F.count("*")), F.bool_or(is_open)
+    tabular, unsplittable = lines.agg(
+        delimited.looks_tabular(width, regular, F.count("*")),
+        F.collect_set(F.when(is_open, F.col("file"))),
     ).first()
     if or_text and not tabular:
         return read_text(spark, path)
-    return spark.read.csv(
-        path, sep=first[0], header=True, escape='"', inferSchema=infer_types, multiLine=multi_line
-    )
+
+    options = {"sep": first[0], "header": True, "escape": '"'}
+    strings = spark.read.csv(path, multiLine=bool(unsplittable), **options)
+    if unsplittable:
+        split = spark.read.csv(path, strings.schema, **options).where(~file.isin(unsplittable))
+        strings = strings.where(file.isin(unsplittable)).union(split)
+    return _with_inferred_types(strings) if infer_types else strings
 
 
 def read_pdf(spark: SparkSession, path: str, max_pages: int | None = None) -> DataFrame:
     """The numbered, non-blank lines of PDF documents, with an error row for an unreadable one."""
-    lines = pdf_files.read_lines(uploads.from_folder(spark, path), max_pages)
-    return lines.select("line_number", "text", "error")
+    lines = pdf_files.read_documents(uploads.from_folder(spark, path), ["path"], max_pages)
+    found = lines.where(F.isnotnull("text") | F.isnotnull("error"))
+    return found.select("path", "line_number", "text", "error")
 
 
 def read_xlsx(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +174,7 @@ def read_xlsx(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def read_dataset(spark: SparkSession, path: str, *, by_content: bool = False) -> DataFrame:
+def open_dataset(spark: SparkSession, path: str, *, by_content: bool = False) -> Dataset:
     """Open a dataset for analysis, with the reader that its extension names.
 
     An unknown extension means plain text. With ``by_content``, ``.csv`` and ``.txt`` files are
@@ -118,8 +185,15 @@ def read_dataset(spark: SparkSession, path: str, *, by_content: bool = False) ->
     """
     file_type = dataset_format(spark, path)
     if file_type == "parquet":
-        return spark.read.parquet(path)
+        return Dataset(spark.read.parquet(path))
+    if file_type == "json":
+        return open_json(spark, path)
     if file_type == "csv" or (by_content and file_type == "txt"):
-        return stage(read_delimited(spark, path, or_text=by_content))
-    readers = {"json": read_json, "pdf": read_pdf, "xlsx": read_xlsx}
-    return stage(readers.get(file_type, read_text)(spark, path))
+        return Dataset(read_delimited(spark, path, or_text=by_content))
+    reader = {"pdf": read_pdf, "xlsx": read_xlsx}.get(file_type, read_text)
+    return Dataset(_staged(reader(spark, path)))
+
+
+def read_dataset(spark: SparkSession, path: str, *, by_content: bool = False) -> DataFrame:
+    """The records of ``open_dataset``."""
+    return open_dataset(spark, path, by_content=by_content).frame

@@ -13,9 +13,6 @@ from pyspark.sql.types import StructType
 
 from assayer.errors import error_message
 
-# A compressed part that would inflate to more than this makes its file unreadable.
-MAX_INFLATED_BYTES = 1 << 30
-
 # One whole file as a table. A row may be shorter or longer than the header.
 FILE_TABLE = (
     "struct<column_names:array<string>,column_types:array<string>,"

@@ -7,36 +7,90 @@ from pyspark.sql import functions as F
 
 from assayer.functions import json_text
 from assayer.functions.columns import let
-from assayer.functions.text import has_text, is_utf8, split_lines
+from assayer.functions.text import is_utf8, split_lines
 from assayer.functions.values import common_type
 from assayer.sources.uploads import of_format
 
 
 def parse_lines(text: Column) -> Column:
-    """For each non-blank line its object, or null if the line is anything else."""
-    return F.transform(F.filter(split_lines(text), has_text), json_text.parse_object)
+    """For each non-blank line its ``line_no`` and its ``record``, or else its ``bad_text``."""
+
+    def parsed(line: Column, number: Column) -> Column:
+        return let(
+            json_text.parse_object(line),
+            lambda record: F.struct(
+                number.cast("bigint").alias("line_no"),
+                record.alias("record"),
+                F.when(F.isnull(record) & line.rlike("[^ \t]"), line).alias("bad_text"),
+            ),
+        )
+
+    lines = F.transform(split_lines(text), parsed)
+    return F.filter(lines, lambda line: F.isnotnull(line["record"]) | F.isnotnull(line["bad_text"]))
+
+
+def _typed_names(objects: Column) -> Column:
+    """Each distinct ``key`` in order, with its ``type``.
+
+    Looking names up in a map takes linear time, so all members are sorted by name instead.
+    """
+
+    def typed(member: Column) -> Column:
+        bits = json_text.fitting_types(member["value"])
+        return F.struct(member["key"].alias("key"), bits.alias("bits"))
+
+    def by_name(members: Column) -> Column:
+        def is_new(at: Column) -> Column:
+            return ~F.get(members, at)["key"].eqNullSafe(F.get(members, at - 1)["key"])
+
+        def described(start: Column, end: Column) -> Column:
+            data_type = common_type(F.slice(members, start + 1, end - start), lambda m: m["bits"])
+            return F.struct(members[start]["key"].alias("key"), data_type.alias("type"))
+
+        def runs(bounds: Column) -> Column:
+            ends = F.slice(bounds, 2, F.size(bounds))
+            return F.transform(ends, lambda end, index: described(bounds[index], end))
+
+        return let(F.filter(F.sequence(F.lit(0), F.array_size(members)), is_new), runs)
+
+    all_members = F.flatten(F.transform(objects, lambda o: F.transform(F.map_entries(o), typed)))
+    return let(F.sort_array(all_members), by_name)
 
 
 def as_table(objects: Column, with_rows: bool = True) -> Column:
     """Parsed objects as a ``FILE_TABLE`` whose columns are their names in code point order."""
 
-    def table(keys: Column) -> Column:
-        def column_type(key: Column) -> Column:
-            return common_type(
-                objects, lambda record: json_text.fitting_types(F.try_element_at(record, key))
-            )
-
+    def table(columns: Column) -> Column:
         def row(record: Column) -> Column:
-            return F.transform(keys, lambda key: json_text.as_text(F.try_element_at(record, key)))
+            absent = F.transform(
+                F.array_except(columns["key"], F.map_keys(record)),
+                lambda key: F.struct(key.alias("key"), F.lit(None).cast("string").alias("value")),
+            )
+            members = F.sort_array(F.concat(F.map_entries(record), absent))
+            return F.transform(members["value"], json_text.as_text)
 
         return F.struct(
-            F.transform(keys, json_text.plain_name).alias("column_names"),
-            F.transform(keys, column_type).alias("column_types"),
+            F.transform(columns["key"], json_text.plain_name).alias("column_names"),
+            columns["type"].alias("column_types"),
             F.array_size(objects).cast("bigint").alias("row_count"),
             (F.transform(objects, row) if with_rows else F.lit(None)).alias("rows"),
         )
 
-    return let(F.sort_array(F.array_distinct(F.flatten(F.transform(objects, F.map_keys)))), table)
+    return let(_typed_names(objects), table)
+
+
+def field_columns() -> list[Column]:
+    """The member in ``key`` and ``value`` as ``field_name``, ``kind`` and a column for each kind."""
+    value = F.col("value")
+    kind = F.when(F.isnotnull("key"), json_text.kind(value))
+    text = F.coalesce(json_text.string_value(value), F.when(kind == "boolean", value))
+    return [
+        json_text.plain_name(F.col("key")).alias("field_name"),
+        kind.alias("kind"),
+        json_text.number_value(value).alias("number_value"),
+        text.alias("text_value"),
+        json_text.nested_json(value).alias("nested_json"),
+    ]
 
 
 def read_documents(uploads: DataFrame) -> DataFrame:
@@ -48,16 +102,4 @@ def read_documents(uploads: DataFrame) -> DataFrame:
         .select("upload_id", F.posexplode(objects).alias("record_no", "record"))
         .select("upload_id", "record_no", F.explode("record").alias("key", "value"))
     )
-    value = F.col("value")
-    kind = json_text.kind(value)
-    return fields.select(
-        "upload_id",
-        F.col("record_no").cast("bigint"),
-        json_text.plain_name(F.col("key")).alias("field_name"),
-        kind.alias("kind"),
-        json_text.number_value(value).alias("number_value"),
-        F.coalesce(json_text.string_value(value), F.when(kind == "boolean", value)).alias(
-            "text_value"
-        ),
-        json_text.nested_json(value).alias("nested_json"),
-    )
+    return fields.select("upload_id", F.col("record_no").cast("bigint"), *field_columns())

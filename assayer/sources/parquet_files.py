@@ -42,6 +42,22 @@ def _type_name(data_type: pa.DataType) -> str:
     return next((name for name, applies in kinds.items() if applies), str(data_type))
 
 
+def _stored_type_name(data_type: pa.DataType) -> str:
+    """The name of the type itself, without its parameters. Unsigned integers take the next width."""
+    if pa.types.is_dictionary(data_type):
+        return _stored_type_name(data_type.value_type)
+    if pa.types.is_integer(data_type):
+        bits = data_type.bit_width * (1 + pa.types.is_unsigned_integer(data_type))
+        return {8: "tinyint", 16: "smallint", 32: "int", 64: "bigint", 128: "decimal"}[bits]
+    kinds = {
+        "float": pa.types.is_floating(data_type) and data_type.bit_width < 64,
+        "decimal": pa.types.is_decimal(data_type),
+        "map": pa.types.is_map(data_type),
+        "binary": pa.types.is_large_binary(data_type) or pa.types.is_fixed_size_binary(data_type),
+    }
+    return next((name for name, applies in kinds.items() if applies), _type_name(data_type))
+
+
 def _as_text(values: pa.ChunkedArray) -> list[str | None]:
     try:
         return values.cast(pa.string()).to_pylist()
@@ -51,11 +67,11 @@ def _as_text(values: pa.ChunkedArray) -> list[str | None]:
 
 
 def decode_table(data: bytes, with_rows: bool = True) -> dict:
-    """A Parquet file as a ``FILE_TABLE``."""
-    table = _read(data)
+    """A Parquet file as a ``FILE_TABLE``. Without rows it only describes the file, by stored types."""
+    table, type_name = _read(data), _type_name if with_rows else _stored_type_name
     return {
         "column_names": table.column_names,
-        "column_types": [_type_name(field.type) for field in table.schema],
+        "column_types": [type_name(field.type) for field in table.schema],
         "row_count": table.num_rows,
         "rows": list(zip(*map(_as_text, table.columns))) if with_rows else None,
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assayer.functions.text import strip
 from assayer.sources.decoding import Decoder, decode_files
 from assayer.sources.pdf_text import page_lines
-from assayer.sources.uploads import of_format
+from assayer.sources.uploads import NOT_LOADED, file_format, received
 
 PDF_ERROR = "PDF Processing Error"
 
@@ -35,6 +35,27 @@ def document_lines(pages: Column) -> Column:
     return F.flatten(F.transform(pages, on_page))
 
 
+def read_documents(
+    uploads: DataFrame,
+    keep: Sequence[str],
+    max_pages: int | None = None,
+    decoder: PageDecoder = page_lines,
+) -> DataFrame:
+    """The ``keep`` columns of every PDF with each of its lines, or with nulls if it has none.
+
+    ``error`` says why a document could not be opened.
+    """
+    pages = decode_files(F.lit("pdf"), F.col("content"), pdf=pages_decoder(max_pages, decoder))
+    absent = F.when(F.isnull("content"), NOT_LOADED).alias("absent")
+    decoded = uploads.where(file_format() == "pdf").select(*keep, pages.alias("decoded"), absent)
+    lines = decoded.select(
+        *keep,
+        F.posexplode_outer(document_lines(F.col("decoded.pdf"))).alias("line_number", "line"),
+        F.coalesce("decoded.error", "absent").alias("error"),
+    )
+    return lines.select(*keep, F.col("line_number").cast("bigint"), "line.page", "line.text", "error")
+
+
 def read_lines(
     uploads: DataFrame, max_pages: int | None = None, decoder: PageDecoder = page_lines
 ) -> DataFrame:
@@ -43,13 +64,6 @@ def read_lines(
     ``max_pages`` stops after that many pages of each document. ``decoder`` turns a file's bytes
     into the lines of each page; pass one built on a PDF library to read more kinds of PDF.
     """
-    pages = decode_files(F.lit("pdf"), F.col("content"), pdf=pages_decoder(max_pages, decoder))
-    decoded = of_format(uploads, "pdf").select("upload_id", pages.alias("decoded"))
-    lines = decoded.select(
-        "upload_id",
-        F.posexplode_outer(document_lines(F.col("decoded.pdf"))).alias("line_number", "line"),
-        F.when(F.isnotnull("decoded.error"), PDF_ERROR).alias("error"),
-    )
-    return lines.where(F.isnotnull("line") | F.isnotnull("error")).select(
-        "upload_id", F.col("line_number").cast("bigint"), "line.page", "line.text", "error"
-    )
+    lines = read_documents(received(uploads), ["upload_id"], max_pages, decoder)
+    found = lines.where(F.isnotnull("text") | F.isnotnull("error"))
+    return found.withColumn("error", F.when(F.isnotnull("error"), PDF_ERROR))

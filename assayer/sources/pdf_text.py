@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-from assayer.sources.decoding import MAX_INFLATED_BYTES
+CHUNK_BYTES = 1 << 20
 
-_TOKEN = re.compile(rb"%[^\r\n]*|<<|<[0-9A-Fa-f\s]*>|\(|/?[^\s()<>\[\]/%]+")
+_TOKEN = re.compile(rb"%[^\r\n]*|<<|<[0-9A-Fa-f\s]*(?:>|\Z)|\(|/?[^\s()<>\[\]/%]+|/")
 _NUMBER = re.compile(rb"[+-]?(?:\d+\.?\d*|\.\d+)")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.S)
 _PARENTHESIS = re.compile(rb"\\.|[()]", re.S)
@@ -70,18 +70,26 @@ class _Document:
                 branches.add(number)
                 pending.extend(reversed(_links(node, b"Kids")))
 
-    def stream(self, number: int) -> bytes:
+    def content(self, page: bytes) -> Iterator[bytes]:
+        """A page's streams in chunks, so that memory does not depend on how far they inflate."""
+        for number in _links(page, b"Contents"):
+            yield from self._stream(number)
+            yield b"\n"
+
+    def _stream(self, number: int) -> Iterator[bytes]:
         found = self._object(number)
         indirect = _links(found[1], b"Length")
         stated = self._object(indirect[0])[1] if indirect else found[1].split(b"/Length")[1]
         raw = self._data[found.end() : found.end() + int(re.findall(rb"\d+", stated)[0])]
         if b"/Filter" not in found[1]:
-            return raw
+            yield raw
+            return
         inflater = zlib.decompressobj()
-        inflated = inflater.decompress(raw, MAX_INFLATED_BYTES)
+        while chunk := inflater.decompress(raw, CHUNK_BYTES):
+            raw = inflater.unconsumed_tail
+            yield chunk
         if not inflater.eof:
-            raise ValueError("The stream is cut off or too large")
-        return inflated
+            raise ValueError("The stream is cut off")
 
 
 def _unescape(escape: re.Match[bytes]) -> bytes:
@@ -90,31 +98,43 @@ def _unescape(escape: re.Match[bytes]) -> bytes:
 
 
 def _string_end(content: bytes, start: int) -> int:
+    """Where the text after a string starts; the end of the content if the string is still open."""
     depth = 1
     for found in _PARENTHESIS.finditer(content, start):
         depth += (found[0] == b"(") - (found[0] == b")")
         if depth == 0:
-            return found.start()
-    raise ValueError("A string is never closed")
-
-
-def _tokens(content: bytes) -> Iterator[str | float | bytes]:
+            return found.end()
+    return len(content)
+
+
+def _raw_tokens(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """A token that reaches the end of a chunk may go on in the next one, and waits for it."""
+    waiting = b""
+    for chunk in chunks:
+        content, waiting, end = waiting + chunk, b"", 0
+        while found := _TOKEN.search(content, end):
+            end = _string_end(content, found.end()) if found[0] == b"(" else found.end()
+            if end == len(content):
+                waiting = content[found.start() :]
+            else:
+                yield content[found.start() : end]
+    if waiting.startswith(b"("):
+        raise ValueError("A string is never closed")
+
+
+def _tokens(chunks: Iterable[bytes]) -> Iterator[str | float | bytes]:
     """Strings as ``str``, numbers as ``float``, and operators and names as ``bytes``."""
-    position = 0
-    while found := _TOKEN.search(content, position):
-        token, position = found[0], found.end()
-        if token == b"(":
-            end = _string_end(content, position)
-            yield _ESCAPE.sub(_unescape, content[position:end]).decode("cp1252", "replace")
-            position = end + 1
-        elif token.endswith(b">"):
+    for token in _raw_tokens(chunks):
+        if token.startswith(b"("):
+            yield _ESCAPE.sub(_unescape, token[1:-1]).decode("cp1252", "replace")
+        elif token.startswith(b"<") and token.endswith(b">"):
             digits = b"".join(token[1:-1].split()).decode()
             yield bytes.fromhex(digits + "0" * (len(digits) % 2)).decode("cp1252", "replace")
         elif not token.startswith(b"%"):
             yield float(token) if _NUMBER.fullmatch(token) else token
 
 
-def _shown_lines(content: bytes) -> list[str]:
+def _shown_lines(content: Iterable[bytes]) -> list[str]:
     lines: list[list[str]] = []
     operands: list[str | float] = []
     height, leading, last_shown = 0.0, 1.0, float("inf")
@@ -144,6 +164,6 @@ def page_lines(data: bytes) -> Iterator[list[str]]:
     document = _Document(data)
     for page in document.pages():
         try:
-            yield _shown_lines(b"\n".join(map(document.stream, _links(page, b"Contents"))))
+            yield _shown_lines(document.content(page))
         except (ValueError, IndexError, TypeError, zlib.error):
             yield []

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.execution import local_frame
 from assayer.functions.filenames import extension
 
+# An upload is one value in memory. Larger files are read by their path, split by split.
+MAX_LOADED_BYTES = 512 << 20
+NOT_LOADED = "The file is too large to be loaded as one value"
+
 
 def file_format() -> Column:
     """The format that an upload's name claims."""
@@ -24,25 +27,53 @@ def of_format(uploads: DataFrame, *formats: str) -> DataFrame:
     return received(uploads).where(file_format().isin(*formats))
 
 
-def _location(uri: str) -> Column:
-    """A file's URI in one spelling; Spark writes local ones with either one slash or three."""
-    return F.regexp_replace(uri, r"\Afile:/+", "file:/").alias("location")
+def location(uri: str) -> Column:
+    """A file's URI as ``path``, in one spelling; Spark gives local ones one slash or three."""
+    return F.regexp_replace(uri, r"\Afile:/+", "file:/").alias("path")
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+
+
+def _described(files: DataFrame, uri: str, *keep: str) -> DataFrame:
+    encoded_name = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    size = F.col("length").alias("size_bytes")
+    return files.select(
+        location(uri), F.url_decode(encoded_name).alias("filename"), size, "modificationTime", *keep
+    )
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """Spark lists empty files but does not scan them, so they are added from its list of names."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    unread = DataFrame(listed.toDF(), spark).selectExpr("*", "0L length", "NULL modificationTime")
+    filled = _described(scan, "_metadata.file_path")
+    return filled.union(_described(unread, "value").join(filled, "path", "left_anti"))
+
+
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``filename``, ``size_bytes`` and ``modificationTime`` of each file, all unopened."""
+    return _listing(_scan(spark, path))
 
 
-def from_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a path as a table of uploads. A file that has changed gets a new id.
+def from_folder(spark: SparkSession, path: str, max_bytes: int = MAX_LOADED_BYTES) -> DataFrame:
+    """The files under a path as a table of uploads, with their ``path`` and ``size_bytes``.
 
-    Spark lists empty files but does not scan them. They are added back, without a time.
+    A file that has changed gets a new id. An empty file has no time. One over ``max_bytes`` is not
+    opened: it has a size but no content, and checks report it as too large.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    filled = scan.select(_location("_metadata.file_path"), "modificationTime", "content")
-    listed = local_frame(spark, zip(scan.inputFiles()), "uri string").select(_location("uri"))
-    empty = listed.join(filled, "location", "left_anti").withColumn("content", F.lit(b""))
-    encoded_name = F.expr("replace(substring_index(location, '/', -1), '+', '%2B')")
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("location", "modificationTime").alias("upload_id"),
-        F.url_decode(encoded_name).alias("filename"),
+    scan, size = _scan(spark, path), F.col("size_bytes")
+    loaded = _described(scan.where(F.col("length") <= max_bytes), "_metadata.file_path", "content")
+    others = _listing(scan).where((size == 0) | (size > max_bytes))
+    return loaded.union(others.withColumn("content", F.when(size == 0, F.lit(b"")))).select(
+        F.xxhash64("path", "modificationTime").alias("upload_id"),
+        "filename",
         F.lit(None).cast("string").alias("job_type"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("uploaded_at"),
         "content",
+        "path",
+        "size_bytes",
     )

@@ -6,6 +6,7 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.execution import evaluate_once
-from assayer.sources.decoding import MAX_INFLATED_BYTES, Decoder, decode_files
+from assayer.sources.decoding import Decoder, decode_files
 from assayer.sources.uploads import of_format
 
 _CELLS = "array<struct<row_no:bigint,position:int,data_type:string,text:string>>"
@@ -23,11 +24,21 @@ _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 
 def _xml(archive: zipfile.ZipFile, member: str) -> Element:
-    if archive.getinfo(member).file_size > MAX_INFLATED_BYTES:
-        raise ValueError(f"{member} is too large")
     return ElementTree.fromstring(archive.read(member))
 
 
+def _elements(archive: zipfile.ZipFile, member: str, name: str) -> Iterator[Element]:
+    """The elements of one name in a member of any size. Each is let go once it has been used."""
+    ancestors = []
+    with archive.open(member) as stream:
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                ancestors.append(element)
+            elif ancestors.pop().tag.rpartition("}")[2] == name:
+                yield element
+                ancestors[-1].remove(element)
+
+
 def _related(archive: zipfile.ZipFile, member: str) -> dict[str, str]:
     """The members that a member points to, both by the id and by the type of the relation."""
     folder, name = posixpath.split(member)
@@ -57,8 +68,8 @@ def _typed_text(cell: Element, shared: list[str]) -> tuple[str, str] | None:
     if not raw:
         return None
     if kind == "n":
-        number = float(raw)
-        is_whole = number.is_integer() and abs(number) <= 2**53
+        number = Decimal(raw)
+        is_whole = number.is_finite() and -(2**63) <= number < 2**63 and number == int(number)
         return ("bigint", str(int(number))) if is_whole else ("double", raw)
     if kind == "b":
         return "boolean", "true" if raw in ("1", "true") else "false"
@@ -72,10 +83,10 @@ def sheet_cells(data: bytes) -> Iterator[tuple[int, int, str, str]]:
     members = _related(archive, workbook)
     first_sheet = _xml(archive, workbook).findall("{*}sheets/{*}sheet")[0]
     (sheet_id,) = (value for name, value in first_sheet.items() if name.endswith("}id"))
-    strings = _xml(archive, members["sharedStrings"]) if "sharedStrings" in members else ()
-    shared = [_rich_text(item) for item in strings]
+    strings = members.get("sharedStrings")
+    shared = [_rich_text(item) for item in _elements(archive, strings, "si")] if strings else []
     row_no = 0
-    for row in _xml(archive, members[sheet_id]).iterfind("{*}sheetData/{*}row"):
+    for row in _elements(archive, members[sheet_id], "row"):
         row_no, position = int(row.get("r", row_no + 1)), 0
         for cell in row:
             position = _column_number(cell.get("r", "")) or position + 1
@@ -86,7 +97,10 @@ def sheet_cells(data: bytes) -> Iterator[tuple[int, int, str, str]]:
 
 
 def decode_table(data: bytes, with_rows: bool = True) -> dict:
-    """A workbook as a ``FILE_TABLE``, up to the last row and column that hold a value."""
+    """A workbook as a ``FILE_TABLE``, up to the last row and column that hold a value.
+
+    Without rows the table only describes the sheet, and a header cell without a value is null.
+    """
     rows: list[list[str | None]] = [[]]
     types: dict[int, set[str]] = {}
     for row_no, position, data_type, text in sheet_cells(data):
@@ -103,9 +117,10 @@ def decode_table(data: bytes, with_rows: bool = True) -> dict:
             return "double"
         return found.pop() if len(found) == 1 else "string"
 
-    header, width = rows[0], max(map(len, rows))
+    width = max(map(len, rows))
+    header = rows[0] + [None] * (width - len(rows[0]))
     return {
-        "column_names": [name or "" for name in header] + [""] * (width - len(header)),
+        "column_names": [name or "" for name in header] if with_rows else header,
         "column_types": [column_type(position) for position in range(1, width + 1)],
         "row_count": len(rows) - 1,
         "rows": rows[1:] if with_rows else None,

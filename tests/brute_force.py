@@ -115,6 +115,29 @@ def json_kind(value):
     return names.get(type(value), "number")
 
 
+def json_type(values):
+    values = [value for value in values if value is not None]
+    kinds = set(map(json_kind, values))
+    if kinds == {"number"}:
+        is_whole = all(isinstance(value, int) and -(2**63) <= value < 2**63 for value in values)
+        return "bigint" if is_whole else "double"
+    return kinds.pop().replace("object", "struct") if len(kinds) == 1 else "string"
+
+
+def file_findings(text, file_format, delimiter):
+    """The outcome of a CSV or JSON Lines file, and its good records, bad records and columns."""
+    if file_format == "json":
+        records = [json_object(line) for line in text.split("\n") if line.strip()]
+        good = [record for record in records if record is not None]
+        columns, is_whole = len(set().union(*good)), bool(records)
+    else:
+        rows, is_open = parse_delimited(text, delimiter)
+        columns, is_whole, records = len(rows[0]) if rows else 0, rows and not is_open, rows[1:]
+        good = [record for record in records[: len(records) - is_open] if len(record) <= columns]
+    outcome = "valid" if is_whole and len(good) == len(records) else "invalid"
+    return outcome, len(good), len(records) - len(good), columns
+
+
 def itemsets(baskets, min_support):
     """The frequency of every frequent set of items, found by listing all subsets."""
     counts = Counter(

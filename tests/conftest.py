@@ -51,3 +51,11 @@ def either_join(request, monkeypatch):
     """Runs a test once with lookups that are broadcast and once with lookups that are too big."""
     if request.param == "salted":
         monkeypatch.setattr("assayer.operators.lookup.MAX_BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Has Spark read even a tiny file in many splits."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -1,21 +1,23 @@
 """PDF, workbook and Parquet uploads, and reading every format into one table."""
 
+import html
 import io
 import re
+import tracemalloc
 import zipfile
 import zlib
-from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from assayer.operators.validation import Policy, screen, validate
+from assayer.operators.validation import Policy, column_types, screen, validate
 from assayer.plans.intake import load_cells
 from assayer.queries import uploads as queries
 from assayer.queries.tables import ANALYSIS_SCHEMA
-from assayer.sources import parquet_files, pdf_files, xlsx_files
+from assayer.sources import parquet_files, pdf_files, pdf_text, xlsx_files
 from assayer.storage.tables import Table
 from tests import brute_force as brute
 from tests.made_up_files import PRICE_WORKBOOK, parquet_of, pdf_of, uploads_of, workbook_of
@@ -72,21 +74,46 @@ def test_pdf_page_limit_and_own_decoder(spark):
     assert_rows(lines, [(1, 0, 2, "%PDF", None)])
 
 
-def test_given_pdfs_lose_no_letter(spark, sf_dir):
-    """The ASCII letters in all strings of a file's streams are those of its extracted lines."""
-    found = {upload_id: Counter() for upload_id in given_files(sf_dir, "pdf")}
-    for row in queries.read_pdf_lines(spark, sf_dir).collect():
-        found[row.upload_id].update(["error"] if row.error else re.findall("[A-Za-z]", row.text))
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 7])
+def test_tokens_may_straddle_the_chunks_of_a_stream(monkeypatch, chunk_bytes):
+    expected = list(pdf_text.page_lines(pdf_of(FIRST_PAGE)))
+    monkeypatch.setattr(pdf_text, "CHUNK_BYTES", chunk_bytes)
+    assert list(pdf_text.page_lines(pdf_of(FIRST_PAGE, compress=True))) == expected
+
+
+def test_a_page_is_never_inflated_whole():
+    document = pdf_of(b" " * (32 << 20) + page(b"end"), compress=True)
+    tracemalloc.start()
+    lines = list(pdf_text.page_lines(document))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lines == [["end"]] and peak < 8 << 20
+
+
+def test_given_pdfs_have_the_letters_of_each_page_in_order(spark, sf_dir):
+    def letters(text):
+        return "".join(re.findall("[A-Za-z]", text))
+
+    found = {upload_id: {} for upload_id in given_files(sf_dir, "pdf")}
+    for row in queries.read_pdf_lines(spark, sf_dir).orderBy("line_number").collect():
+        pages = found[row.upload_id]
+        pages[row.page] = pages.get(row.page, "") + (row.error or letters(row.text))
     for upload_id, content in given_files(sf_dir, "pdf").items():
-        letters = Counter()
-        for head, stream in re.findall(rb"<<([^<]*)>>\s*stream\n(.*?)endstream", content, re.S):
+        if b"%%EOF" not in content:
+            assert found[upload_id] == {None: "PDF Processing Error"}
+            continue
+        objects = dict(re.findall(rb"(\d+) 0 obj(.*?)endobj", content, re.S))
+        kids = re.findall(rb"(\d+) 0 R", re.search(rb"/Kids \[(.*?)\]", content)[1])
+        for number, kid in enumerate(kids, start=1):
+            holder = objects[re.search(rb"/Contents (\d+)", objects[kid])[1]]
+            head, stream = re.search(rb"(.*?)stream\n(.*)endstream", holder, re.S).groups()
             try:
                 shown = zlib.decompress(stream) if b"Flate" in head else stream
             except zlib.error:
-                continue
+                shown = b""
             strings = re.findall(r"\(([^)]*)\)", re.sub(r"\\.", "", shown.decode("latin-1")))
-            letters.update(re.findall("[A-Za-z]", "".join(strings)))
-        assert found[upload_id] == (letters if b"%%EOF" in content else Counter(["error"]))
+            assert found[upload_id].pop(number, "") == letters("".join(strings))
+        assert not found[upload_id]
 
 
 def test_workbook_cells(spark):
@@ -110,18 +137,46 @@ def test_workbook_cells(spark):
 
 
 def test_given_workbooks_have_the_cells_of_their_first_sheet(spark, sf_dir):
+    def plain(xml):
+        return html.unescape(re.sub("<.*?>", "", xml))
+
     expected = []
     for upload_id, content in given_files(sf_dir, "xlsx").items():
         if not zipfile.is_zipfile(io.BytesIO(content)):
-            expected.append((upload_id, None, None))
+            expected.append((upload_id, None, None, None, None))
             continue
         read = zipfile.ZipFile(io.BytesIO(content)).read
         link = re.search(rb'r:id="(\w+)"', read("xl/workbook.xml"))[1]
         target = re.search(rb'Id="%b".*?Target="(.*?)"' % link, read("xl/_rels/workbook.xml.rels"))
-        cells = re.findall(rb'<c r="([A-Z])(\d+)"[^>/]*>', read(f"xl/{target[1].decode()}"))
-        expected += [(upload_id, int(row), ord(x) - 64) for x, row in cells if row != b"1"]
-    found = queries.read_xlsx_rows(spark, sf_dir).select("upload_id", "row_no", "position")
-    assert_rows(found, expected)
+        sheet = read(f"xl/{target[1].decode()}").decode()
+        for x, row, kind, inner in re.findall(r'<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', sheet, re.S):
+            text = plain(inner)
+            if 't="s"' in kind:
+                text = plain(re.findall("<si>(.*?)</si>", read("xl/sharedStrings.xml").decode(), re.S)[int(text)])
+            elif 't="b"' in kind:
+                text = "true" if text == "1" else "false"
+            value = (None, text) if re.search('t="[^n]', kind) else (float(text), None)
+            expected += [(upload_id, int(row), ord(x) - 64, *value)] * (row != "1")
+    assert_rows(queries.read_xlsx_rows(spark, sf_dir).drop("column_name", "failed"), expected)
+
+
+def test_column_types_of_binary_files(spark):
+    stored = {
+        "tinyint": pa.int8(),
+        "int": pa.int32(),
+        "float": pa.float32(),
+        "binary": pa.binary(),
+        "decimal": pa.decimal128(9, 2),
+        "timestamp": pa.timestamp("ms", "UTC"),
+        "array": pa.list_(pa.int8()),
+        "map": pa.map_(pa.string(), pa.int8()),
+    }
+    row = f"<row><c><v>7</v></c></row><row><c><v>{2**63 - 1}</v></c><c><v>{2**63}</v></c></row>"
+    empty = parquet_of(**{name: pa.array([], kind) for name, kind in stored.items()})
+    uploads = uploads_of(spark, ("a.parquet", empty), ("b.xlsx", workbook_of(row)), ("c.xlsx", b"PK"))
+    expected = [(1, "parquet", position, name, name) for position, name in enumerate(stored, 1)]
+    expected += [(2, "xlsx", 1, "7", "bigint"), (2, "xlsx", 2, None, "double")]
+    assert_rows(column_types(uploads), expected)
 
 
 def test_parquet_columns_are_matched_by_name_and_kind(spark):
@@ -209,6 +264,7 @@ def test_every_format_becomes_typed_cells_once(spark, tmp_path):
             (1, "delimited", "ok", "boolean", "TRUE", None, None, True, None, None),
             (2, "json_lines", "n", "double", "1.5", None, 1.5, None, None, None),
             (2, "json_lines", "tags", "array", '["s"]', *nothing),
+            (2, "json_lines", None, None, "broken", *nothing[1:], "Line 1 is not one JSON object"),
             (3, "text", "text_content", "string", "[1,", *nothing),
             (4, "pdf", "line_number", "bigint", "0", 0, 0.0, None, None, None),
             (4, "pdf", "text", "string", "hello", *nothing),

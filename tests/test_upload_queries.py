@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 import re
+import time
 import unicodedata
 
 import pyarrow as pa
@@ -11,10 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from assayer.execution import local_frame
+from assayer.operators.validation import validate
 from assayer.queries import streams
 from assayer.queries import uploads as queries
+from assayer.sources.any_format import read_tables
 from tests import brute_force as brute
-from tests.made_up_files import UPLOADS, odd_uploads
+from tests.made_up_files import UPLOADS, odd_uploads, uploads_of
 from tests.support import assert_rows, moments_of, table_rows
 
 
@@ -203,6 +206,14 @@ def test_file_profiles(spark, folder):
     assert_rows(queries.profile_uploaded_files(spark, folder), expected)
 
 
+def assert_field(row, value):
+    assert row.kind == brute.json_kind(value)
+    assert row.number_value == (float(value) if row.kind == "number" else None)
+    assert row.text_value == {"string": value, "boolean": json.dumps(value)}.get(row.kind)
+    nested = row.nested_json and json.loads(row.nested_json)
+    assert nested == (value if row.kind in ("array", "object") else None)
+
+
 def test_json_documents(spark, folder):
     expected = {
         (upload_id, number, name): value
@@ -214,12 +225,58 @@ def test_json_documents(spark, folder):
     rows = queries.read_json_documents(spark, folder).collect()
     assert sorted(row[:3] for row in rows) == sorted(expected)
     for row in rows:
-        value = expected[row[:3]]
-        assert row.kind == brute.json_kind(value)
-        assert row.number_value == (float(value) if row.kind == "number" else None)
-        assert row.text_value == {"string": value, "boolean": json.dumps(value)}.get(row.kind)
-        nested = row.nested_json and json.loads(row.nested_json)
-        assert nested == (value if row.kind in ("array", "object") else None)
+        assert_field(row, expected[row[:3]])
+
+
+def test_json_lines(spark, folder):
+    fields, others = {}, []
+    for upload_id, content in files(folder, "json"):
+        text = brute.decode(content).removeprefix("\ufeff")
+        lines = brute.lines_of(text) if reader_of("json", content) == "json_lines" else []
+        for number, line in enumerate(lines):
+            record = brute.json_object(line)
+            fields |= {(upload_id, number, name): value for name, value in (record or {}).items()}
+            if not record and line.strip(" \t"):
+                marks = (True, line) if record is None else (False, None)
+                others.append((upload_id, number, *[None] * 5, *marks))
+    cells = queries.read_json_lines_uploads(spark, folder)
+    assert_rows(cells.where("field_name IS NULL"), others)
+    rows = cells.where("field_name IS NOT NULL AND NOT bad AND bad_text IS NULL").collect()
+    assert sorted(row[:3] for row in rows) == sorted(fields)
+    for row in rows:
+        assert_field(row, fields[row[:3]])
+
+
+def test_column_types_of_text_files(spark, folder):
+    expected = []
+    for upload_id, content in files(folder, "csv"):
+        if shape_of("csv", content):
+            header, *records = brute.parse_delimited(content.decode().removeprefix("\ufeff"), ",")[0]
+            for index, name in enumerate(header):
+                kind = brute.column_type([field(record, index) for record in records])
+                expected.append((upload_id, "csv", index + 1, name, kind))
+    for upload_id, content in files(folder, "json"):
+        if shape_of("json", content):
+            objects = brute.json_document(content.decode())
+            if objects is None:
+                objects = [json.loads(line) for line in brute.lines_of(content.decode()) if line.strip()]
+            for position, name in enumerate(sorted(set().union(*objects)), start=1):
+                kind = brute.json_type(record.get(name) for record in objects)
+                expected.append((upload_id, "json", position, name, kind))
+    assert_rows(queries.upload_column_types(spark, folder).where("format IN ('csv', 'json')"), expected)
+
+
+def test_the_time_for_wide_json_is_not_quadratic(spark):
+    def seconds(width):
+        members = "".join(f'"name{number}": {number}, ' for number in range(width))
+        uploads = uploads_of(spark, ("wide.json", f'{{{members}"name0": true}}'.encode()))
+        started = time.perf_counter()
+        found, table = validate(uploads).first(), read_tables(uploads).first()
+        assert found.column_count == len(table.rows[0]) == width
+        assert (table.column_types[:2], table.rows[0][:2]) == (["boolean", "bigint"], ["true", "1"])
+        return time.perf_counter() - started
+
+    assert 8 * seconds(5_000) > seconds(40_000)
 
 
 def test_fallback_text(spark, folder):
