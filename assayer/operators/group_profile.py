@@ -9,67 +9,29 @@ from pyspark.sql import functions as F
 
 from assayer.functions.columns import quote, require_columns, require_numeric, unpivot
 from assayer.functions.numbers import finite_sql
-from assayer.operators.lookup import Lookup
 from assayer.operators.profile import MOMENTS
 from assayer.operators.quantiles import QUARTILES, quartiles_by_key
 
-# Twice what a rank error of n/10000 asks for, since merging partial sketches adds to the error.
-QUARTILE_ACCURACY = 20_000
 
-# One task merges all sketches of a group, so larger groups get their quartiles from histograms.
-MAX_SKETCHED_ROWS = 5_000_000
+def profile_by_group(frame: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+    """Moments and exact quartiles of each measure's finite values, per value of a key.
 
-
-def _summarize(rows: DataFrame, values: Sequence[str], accuracy: int) -> DataFrame:
-    """One row per key and ``column_id``, with ``quartiles`` unless the key ``is_large``."""
-    shares = ", ".join(map(str, QUARTILES.values()))
-
-    def figures(value: str) -> str:
-        moments = ", ".join(f"{function}({value}) AS {name}" for name, function in MOMENTS.items())
-        quartiles = f"percentile_approx(if(is_large, NULL, {value}), array({shares}), {accuracy})"
-        return f"struct(count({value}) AS value_count, {moments}, {quartiles} AS quartiles)"
-
-    groups = rows.groupBy("key").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"array({', '.join(map(figures, values))}) AS measures"),
-    )
-    per_measure = groups.selectExpr("key", "row_count", "posexplode(measures) AS (column_id, one)")
-    return per_measure.select("key", "column_id", "row_count", "one.*")
-
-
-def _summarize_with_large_groups(
-    rows: DataFrame, values: Sequence[str], accuracy: int
-) -> DataFrame:
-    sizes = rows.groupBy("key").agg(F.expr(f"count(*) > {MAX_SKETCHED_ROWS} AS is_large"))
-    flagged = Lookup(sizes.where("is_large"), ["key"]).attach(rows, "is_large", how="left")
-    cells = unpivot(flagged.where("is_large"), dict(enumerate(values)), keep=["key"])
-    series = ["key", "column_id"]
-    exact = Lookup(quartiles_by_key(cells, series).toDF(*series, "exact"), series)
-    summary = exact.attach(_summarize(flagged, values, accuracy), "exact", how="left")
-    return summary.withColumn("quartiles", F.coalesce("exact", "quartiles"))
-
-
-def profile_by_group(
-    frame: DataFrame, key: str, measures: Sequence[str], quartile_accuracy: int = QUARTILE_ACCURACY
-) -> DataFrame:
-    """Moments and quartiles of each measure's finite values, per value of a key.
-
-    A quartile is one of the group's values, whose rank is off by about ``n / quartile_accuracy``
-    at most.
+    Quartiles come from narrowing histograms, so no task sorts or sketches a whole group.
     """
     require_columns(frame, [key])
     require_numeric(frame, measures)
-    values = [f"value{index}" for index in range(len(measures))]
-    rows = frame.selectExpr(
-        f"{quote(key)} AS key",
-        *(f"{finite_sql(name)} AS {value}" for name, value in zip(measures, values)),
+    values = {index: f"value{index}" for index in range(len(measures))}
+    finite = (f"{finite_sql(name)} AS {value}" for name, value in zip(measures, values.values()))
+    # In a struct, null is a key that joins like any other.
+    cells = unpivot(frame.selectExpr(f"struct({quote(key)} AS own) AS key", *finite), values, ["key"])
+    series = ["key", "column_id"]
+    moments = cells.groupBy(*series).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(value) AS value_count"),
+        *(F.expr(f"{function}(value) AS {name}") for name, function in MOMENTS.items()),
     )
-    if rows.count() > MAX_SKETCHED_ROWS:
-        summary = _summarize_with_large_groups(rows, values, quartile_accuracy)
-    else:
-        summary = _summarize(rows.selectExpr("*", "false AS is_large"), values, quartile_accuracy)
-    return summary.select(
-        F.col("key").alias(key),
+    return moments.join(quartiles_by_key(cells, series), series, "left").select(
+        F.col("key.own").alias(key),
         F.get(F.lit(list(measures)), "column_id").alias("column_name"),
         "row_count",
         "value_count",

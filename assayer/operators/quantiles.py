@@ -43,7 +43,7 @@ class Quartiles(NamedTuple):
 def _histogram(values: DataFrame, keys: list[str], bucket: str) -> DataFrame:
     """Per bucket its ``low`` and ``high`` value, its ``size`` and the values ``below`` it."""
     buckets = values.groupBy(*keys, F.expr(f"{bucket} AS bucket")).agg(
-        *map(F.expr, ["count(*) AS size", "min(value) AS low", "max(value) AS high"])
+        *map(F.expr, ["sum(weight) AS size", "min(value) AS low", "max(value) AS high"])
     )
     series = f"PARTITION BY {', '.join(keys)}"
     return buckets.selectExpr(
@@ -88,7 +88,7 @@ def _ranges_sql(targets: list[Row], column_count: int) -> str:
 
 def quartiles_by_key(cells: DataFrame, keys: list[str]) -> DataFrame:
     """The keys, and the ``quartiles`` of their non-null ``value``, for any number of keys."""
-    values = cells.where("value IS NOT NULL")
+    values = cells.where("value IS NOT NULL").selectExpr("*", "1L AS weight")
     passes = [materialize(_first_pass(values, keys))]
     while not (unresolved := passes[-1].where("NOT is_found")).isEmpty():
         ranges = F.expr("collect_list(struct(quartile, rank, low, high)) AS ranges")
@@ -98,24 +98,13 @@ def quartiles_by_key(cells: DataFrame, keys: list[str]) -> DataFrame:
     return found.groupBy(*keys).agg(F.expr("sort_array(collect_list(low)) AS quartiles"))
 
 
-def find_quartiles(
-    frames: Sequence[DataFrame], *, keep_nan: bool = False, rank_error: float = 0.0
-) -> list[Quartiles]:
-    """The quartiles of each column of each frame, in that order. All columns must be numeric.
+def find_quartiles(values: DataFrame, column_count: int, rank_error: float = 0.0) -> list[Quartiles]:
+    """The quartiles of each ``column_id``, from rows with a non-null ``value`` and its ``weight``.
 
-    A quartile is the value at its rank rounded up, never a mean of two. Nulls are left out, and
-    so is NaN unless ``keep_nan`` puts it above all other values. A ``rank_error`` accepts a value
-    whose rank is off by that share of the values, which can save a pass.
+    A quartile is the value at its rank rounded up, never a mean of two. NaN is above all other
+    values. A ``rank_error`` accepts a value whose rank is off by that share of the values, which
+    can save a pass.
     """
-    parts, column_count = [], 0
-    for frame in map(positional, frames):
-        cells = dict(enumerate((f"double({name})" for name in frame.columns), column_count))
-        parts += [unpivot(frame, cells)] if cells else []
-        column_count += len(cells)
-    if not parts:
-        return []
-    values = union_all(parts).where("value IS NOT NULL" if keep_nan else "value != double('nan')")
-
     targets = _first_pass(values, ["column_id"]).collect()
     found = [Quartiles()] * column_count
     for target in targets:
@@ -136,11 +125,15 @@ def find_quartiles(
 
 def exact_quartiles(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row of exact quartiles per column of the datasets, without nulls and NaN."""
-    for frame in datasets.values():
+    names, parts = [], []
+    for dataset, frame in datasets.items():
         require_numeric(frame, frame.columns)
-    frames = list(datasets.values())
-    names = [(dataset, name) for dataset, frame in datasets.items() for name in frame.columns]
-    rows = ((*name, *quartiles) for name, quartiles in zip(names, find_quartiles(frames)))
+        renamed = positional(frame)
+        cells = dict(enumerate((f"double({name})" for name in renamed.columns), len(names)))
+        parts.append(unpivot(renamed, cells))
+        names += [(dataset, name) for name in frame.columns]
+    values = union_all(parts).where("value != double('nan')").selectExpr("*", "1L AS weight")
+    rows = ((*name, *found) for name, found in zip(names, find_quartiles(values, len(names))))
     figures = ", ".join(f"{name} double" for name in QUARTILES)
     schema = f"dataset string, column_name string, value_count bigint, {figures}"
-    return local_frame(frames[0].sparkSession, rows, schema)
+    return local_frame(values.sparkSession, rows, schema)

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from assayer.execution import concurrently, local_frame
-from assayer.functions.columns import NUMERIC, numeric_columns, positional
+from assayer.execution import concurrently, local_frame, stage
+from assayer.functions.columns import NUMERIC
 from assayer.functions.numbers import percentage_of
 from assayer.operators import profile
-from assayer.operators.quantiles import QUARTILES, Quartiles, find_quartiles
-from assayer.sources.datasets import read_dataset
-from assayer.storage.files import write_report
+from assayer.operators.quantiles import QUARTILES, find_quartiles
+from assayer.sources.datasets import open_dataset
+from assayer.storage.files import require_unused, write_report
 
 COUNTS = ("null_count", "non_null_count", "null_percentage", "unique_values")
 NUMERIC_FIGURES = (*profile.MOMENTS, *QUARTILES)
@@ -35,7 +35,7 @@ _TABLE = {
 }
 
 
-def pick(row: Row, *names: str) -> dict[str, Any]:
+def pick(row: Row | dict[str, Any], *names: str) -> dict[str, Any]:
     """Some fields of a row as a dictionary."""
     return {name: row[name] for name in names}
 
@@ -46,6 +46,7 @@ class Statistics:
 
     columns: list[Row]
     top_values: list[Row]
+    reading: dict[str, Any] = field(default_factory=dict)
 
     @property
     def row_count(self) -> int:
@@ -74,6 +75,7 @@ class Statistics:
         total_cells = self.row_count * len(self.columns)
         null_cells = sum(row.null_count for row in self.columns)
         return {
+            **self.reading,
             "basic_stats": {
                 "rows": self.row_count,
                 "columns": len(self.columns),
@@ -102,26 +104,31 @@ class Statistics:
 
 
 def describe(frame: DataFrame, rank_error: float = QUARTILE_RANK_ERROR) -> Statistics:
-    """Profile a frame. Only a few rows per column are collected."""
-    renamed = positional(frame)
-    numbers = renamed.selectExpr(*numeric_columns(renamed))
+    """Profile a frame in one scan, and a second one of its categorical columns."""
+    counts = stage(profile.count_values(frame))
+    numbers = counts.where("number IS NOT NULL").selectExpr("column_id", "number value", "rows weight")
+
+    def summarize() -> tuple[list[Row], list[Row]]:
+        summary = profile.summarize_counts(counts, {"": frame}).drop("dataset")
+        rows = sorted(summary.collect(), key=lambda row: row.position)
+        most = profile.MAX_DISTINCT_FOR_TOP_VALUES
+        categorical = [index for index, row in enumerate(rows) if row.unique_values <= most]
+        return rows, profile.top_values(frame, among=categorical).collect()
+
     tasks = {
-        "columns": lambda: profile.profile(frame).collect(),
-        "quartiles": lambda: find_quartiles([numbers], keep_nan=True, rank_error=rank_error),
-        "top_values": lambda: profile.top_values(frame).collect(),
+        "summary": summarize,
+        "quartiles": lambda: find_quartiles(numbers, len(frame.columns), rank_error),
     }
-    done = concurrently(frame.sparkSession, tasks)
-    quartiles = dict(zip(numbers.columns, done["quartiles"]))
-    columns = [
-        Row(**row.asDict(), **quartiles.get(name, Quartiles())._asdict())
-        for name, row in zip(renamed.columns, sorted(done["columns"], key=lambda row: row.position))
-    ]
-    return Statistics(columns, done["top_values"])
+    (rows, top_values), quartiles = concurrently(frame.sparkSession, tasks).values()
+    columns = [Row(**row.asDict(), **found._asdict()) for row, found in zip(rows, quartiles)]
+    return Statistics(columns, top_values)
 
 
 def run_statistics(spark: SparkSession, path: str, report_path: str | None = None) -> Statistics:
     """Profile the dataset at a path, and write the JSON report if a path is given for it."""
-    statistics = describe(read_dataset(spark, path))
+    require_unused(spark, report_path)
+    dataset = open_dataset(spark, path)
+    statistics = replace(describe(dataset.frame), reading=dataset.report())
     if report_path:
         write_report(spark, report_path, statistics.report())
     return statistics

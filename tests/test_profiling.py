@@ -142,15 +142,20 @@ def test_exact_quartiles_tell_neighbouring_doubles_apart(spark):
     assert_rows(exact_quartiles({"t": frame}), [("t", "a", 16, *values[3:12:4])], tolerance=0)
 
 
-@pytest.mark.parametrize("largest_sketched", [40, 290])
-def test_large_groups_get_the_same_quartiles(spark, monkeypatch, either_join, largest_sketched):
+def test_groups_of_any_size_get_exact_quartiles(spark, either_join):
     frame = spark.range(300).selectExpr(
         "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 2 = 0 THEN -1 ELSE id % 7 END AS key",
         "if(id % 5 = 0, double('nan'), 1000 + sin(id)) AS x",
         "if(id % 3 = 0, NULL, id) AS y",
     )
-    expected = group_profile.profile_by_group(frame, "key", ["x", "y"]).collect()
-    monkeypatch.setattr(group_profile, "MAX_SKETCHED_ROWS", largest_sketched)
+    rows, expected = frame.collect(), []
+    for key, size in Counter(row.key for row in rows).items():
+        for name in "xy":
+            values = (row[name] for row in rows if row.key == key and row[name] is not None)
+            values = sorted(float(value) for value in values if math.isfinite(value))
+            ranks = (math.ceil(share * len(values)) for share in QUARTILES.values())
+            quartiles = (values[rank - 1] if rank else None for rank in ranks)
+            expected.append((key, name, size, len(values), *moments_of(values), *quartiles))
     assert_rows(group_profile.profile_by_group(frame, "key", ["x", "y"]), expected)
 
 
