@@ -4,9 +4,9 @@ The result store is the queue's only state. A request is due until it has a resu
 run that stops is resumed simply by running it again. An upload is analysed once, however many
 requests name it.
 
-Failures are retried three times. A batch that fails as a whole, say because storage was away,
-is tried again at once. A request whose own file cannot be read is stored as failed and tried
-again by each of the next three runs, since only a new upload can change that outcome.
+Failures are retried three times, at once. That holds for a batch that fails as a whole, say because
+storage was away, and for an upload that cannot be read, which alone is then read again. Jobs of a
+batch run together, so their stored times are those of the batch, as each one's report says.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from assayer.errors import InputError
 from assayer.execution import materialize, stage, union_all
 from assayer.operators.lookup import Lookup
-from assayer.operators.requests import SUBMITTED, check_requests
+from assayer.operators.requests import ALGORITHM_NAMES, SUBMITTED, check_requests
 from assayer.plans.algorithms import Settings
 from assayer.plans.upload_algorithms import analyze_tables
 from assayer.sources.any_format import read_tables
@@ -35,8 +35,10 @@ RETRIES = 3
 COMPLETED, FAILED, REJECTED = "completed", "failed", "rejected"
 
 # A long queue is served in batches that are committed one by one, so that a stop loses little.
-REQUESTS_PER_BATCH = 1_000_000
-MAX_BATCHES = 32
+# A batch's work list, of twelve bytes per upload, is broadcast.
+UPLOADS_PER_BATCH = 1_000_000
+
+_WISHES = ("wants_stats", "wanted")
 
 
 def _due(checked: DataFrame, store: ResultStore, retries: int) -> DataFrame:
@@ -52,12 +54,16 @@ def _due(checked: DataFrame, store: ResultStore, retries: int) -> DataFrame:
     return known.where(is_due).withColumn("attempts", attempt).drop("status")
 
 
-def _batches(due: DataFrame, requests_per_batch: int) -> list[Column]:
-    """Ranges of upload ids that cover all requests. A range lets the scan skip other uploads."""
-    count = min(math.ceil(due.count() / requests_per_batch), MAX_BATCHES)
+def _batches(due: DataFrame, uploads_per_batch: int) -> list[Column]:
+    """Ranges of upload ids that cover all requests. A range lets the scan skip other uploads.
+
+    No range has more than one and a half times the wanted number of requested uploads.
+    """
+    ids = due.select("upload_id").distinct()
+    count = math.ceil(ids.count() / uploads_per_batch)
     if count <= 1:
         return [F.lit(True)] * count
-    cuts = due.approxQuantile("upload_id", [index / count for index in range(1, count)], 0.001)
+    cuts = ids.approxQuantile("upload_id", [n / count for n in range(1, count)], 0.25 / count)
     bounds = [-(2**63), *sorted({min(int(cut), 2**63 - 1) for cut in cuts})]
     ranges = [f"upload_id >= {low} AND upload_id < {high}" for low, high in pairwise(bounds)]
     return list(map(F.expr, [*ranges, f"upload_id >= {bounds[-1]} OR upload_id IS NULL"]))
@@ -72,6 +78,7 @@ def _as_saves(results: DataFrame) -> DataFrame:
     # The details are JSON already, so the report's object is put together around them as text.
     member = """concat('"', name, '":', outcomes[name].details)"""
     members = f"transform(array_distinct(algorithms), name -> {member})"
+    notes = """'"times_cover":"batch"', '"bad_lines":' || bad_lines"""
     return results.withColumns(
         {"is_read": F.isnotnull("data_shape"), "entries": F.transform("algorithms", entry)}
     ).selectExpr(
@@ -83,27 +90,52 @@ def _as_saves(results: DataFrame) -> DataFrame:
         "if(is_read, algorithms, NULL) AS algorithms_run",
         "if(runs_stats, descriptive_stats, NULL) AS descriptive_stats",
         "if(is_read, entries, NULL) AS ml_results",
-        f"if(is_read, '{{' || concat_ws(',', {members}) || '}}', NULL) AS report",
+        f"if(is_read, '{{' || concat_ws(',', {notes}, {members}) || '}}', NULL) AS report",
     )
 
 
-def _serve(requests: DataFrame, uploads: DataFrame, settings: Settings) -> DataFrame:
+def work_list(submitted: DataFrame) -> DataFrame:
+    """Per upload, a bit in ``tasks`` for the statistics and for each algorithm that is wanted."""
+    bit = f"shiftleft(1, int(array_position(array{ALGORITHM_NAMES}, name)))"
+    tasks = f"aggregate(algorithms, int(runs_stats), (bits, name) -> bits | {bit})"
+    return submitted.groupBy("upload_id").agg(F.expr(f"bit_or({tasks}) AS tasks"))
+
+
+def read_requested(uploads: DataFrame, work: DataFrame) -> DataFrame:
+    """The tables of the uploads on a batch's work list. File contents are never shuffled."""
+    requested = uploads.join(F.broadcast(work), "upload_id").selectExpr(
+        "*",
+        "getbit(tasks, 0) = 1 AS wants_stats",
+        f"filter(array{ALGORITHM_NAMES}, (name, index) -> getbit(tasks, index + 1) = 1) AS wanted",
+    )
+    return read_tables(requested, keep=_WISHES)
+
+
+def _read_with_retries(uploads: DataFrame, work: DataFrame, retries: int) -> DataFrame:
+    """The staged tables of a work list, each with the number of ``retries_used``."""
+    earlier = []
+    while True:
+        tables = stage(read_requested(uploads, work)).withColumn("retries_used", F.lit(len(earlier)))
+        readable = tables.where("error IS NULL")
+        work = work.join(readable, "upload_id", "left_anti")
+        if len(earlier) == retries or work.isEmpty():
+            return union_all([*earlier, tables])
+        earlier.append(readable)
+
+
+def _serve(requests: DataFrame, uploads: DataFrame, settings: Settings, retries: int) -> DataFrame:
     """One save for each of the requests."""
     started = time.perf_counter()
     submitted = requests.where(F.col("verdict") == SUBMITTED)
-    work = Lookup(
-        submitted.select("upload_id", "runs_stats", F.explode_outer("algorithms").alias("name"))
-        .groupBy("upload_id")
-        .agg(F.bool_or("runs_stats").alias("wants_stats"), F.collect_set("name").alias("wanted")),
-        ["upload_id"],
+    work = materialize(work_list(submitted))
+    tables = _read_with_retries(uploads, work, retries)
+    analysed = (
+        work.select("upload_id")
+        .join(tables.select("upload_id", "retries_used"), "upload_id", "left")
+        .join(analyze_tables(tables, settings), "upload_id", "left")
     )
-    wishes = ("wants_stats", "wanted")
-    tables = stage(read_tables(work.attach(uploads, *wishes), keep=wishes))
-    analysed = Lookup(
-        work.frame.select("upload_id").join(analyze_tables(tables, settings), "upload_id", "left"),
-        ["upload_id"],
-    )
-    results = analysed.attach(submitted, "error", "data_shape", "descriptive_stats", "outcomes")
+    results = Lookup(analysed, ["upload_id"]).attach(submitted, *analysed.columns[1:])
+    results = results.withColumn("attempts", F.expr(f"attempts + coalesce(retries_used, {retries})"))
     rejected = requests.where(F.col("verdict") != SUBMITTED).selectExpr(
         "job_id", "0 AS attempts", f"'{REJECTED}' AS status", "verdict AS error"
     )
@@ -124,19 +156,26 @@ def process_queue(
     store: ResultStore,
     settings: Settings = Settings(),
     retries: int = RETRIES,
-    requests_per_batch: int = REQUESTS_PER_BATCH,
+    uploads_per_batch: int = UPLOADS_PER_BATCH,
 ) -> None:
-    """Give every due request a result: ``completed``, ``failed`` or, if invalid, ``rejected``."""
+    """Give every due request a result: ``completed``, ``failed`` or, if invalid, ``rejected``.
+
+    If a batch keeps failing, the other batches are still served before its error is raised.
+    """
     due = materialize(_due(check_requests(requests, uploads), store, retries))
-    for in_batch in _batches(due, requests_per_batch):
+    given_up = []
+    for in_batch in _batches(due, uploads_per_batch):
         for retries_left in range(retries, -1, -1):
             try:
-                store.upsert(_serve(due.where(in_batch), uploads.where(in_batch), settings))
+                store.upsert(_serve(due.where(in_batch), uploads.where(in_batch), settings, retries))
                 break
+            except InputError:
+                raise
             except Exception as error:
-                if isinstance(error, InputError) or retries_left == 0:
-                    raise
                 logger.exception("A batch of requests failed; %d retries left", retries_left)
+                given_up += [error] * (retries_left == 0)
+    if given_up:
+        raise given_up[0]
     if not store.exists():
         # Even an empty queue leaves a table that can be read.
         store.upsert(due.select("job_id"))

@@ -5,6 +5,7 @@ The records of all files form one table, and each algorithm runs on it once, gro
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import replace
@@ -13,19 +14,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import concurrently, evaluate_once, materialize, union_all
+from assayer.errors import error_message
+from assayer.execution import concurrently, evaluate_once, local_frame, materialize, union_all
 from assayer.functions.columns import quote, string_sql
 from assayer.functions.values import NUMERIC_TYPES
-from assayer.operators import group_models, itemsets, timeseries, trees
+from assayer.operators import file_itemsets, group_models, itemsets, timeseries, trees
 from assayer.operators.inference import profile_files
-from assayer.operators.lookup import Lookup
-from assayer.operators.selection import MIN_ROWS
 from assayer.plans.algorithms import REPORTED_ITEMSETS, Settings
 from assayer.plans.statistics import NUMERIC_FIGURES
 from assayer.plans.upload_analysis import KEY, RECORD_KEY
 
-# n frequent items allow 2^n itemsets. A file beyond this gets an error rather than the cluster.
-MAX_FREQUENT_ITEMS = 24
+logger = logging.getLogger(__name__)
+
+_ENTRY_FIELDS = "error string, metrics array<struct<metric: string, value: double>>, details string"
 
 
 def _metrics(frame: DataFrame, *names: str, **computed: str) -> DataFrame:
@@ -74,47 +75,15 @@ def _periods(records: DataFrame, settings: Settings) -> DataFrame:
     return _metrics(totals, "num_periods", *timeseries.AGGREGATES, num_samples="row_count")
 
 
-def _mining_refusals(baskets: DataFrame, min_support: float) -> DataFrame:
-    """Per upload its ``num_transactions`` and, if it cannot be mined, the ``refusal``."""
-    items = baskets.selectExpr(KEY, "row_count", "explode_outer(array_distinct(items)) AS item")
-    is_frequent = f"item IS NOT NULL AND count / row_count >= {min_support}D"
-    return (
-        items.groupBy(*items.columns)
-        .count()
-        .groupBy(KEY, "row_count")
-        .agg(F.expr(f"count_if({is_frequent}) AS frequent_items"))
-        .selectExpr(
-            KEY,
-            "row_count AS num_transactions",
-            f"CASE WHEN row_count < {MIN_ROWS} THEN 'Too few rows to mine' "
-            f"WHEN frequent_items > {MAX_FREQUENT_ITEMS} "
-            "THEN 'Too many frequent items; raise the minimum support' END AS refusal",
-        )
-    )
-
-
-def _leading_itemsets(frequent: DataFrame) -> DataFrame:
-    rank = f"row_number() OVER (PARTITION BY {KEY} ORDER BY frequency DESC, items) AS item_rank"
-    listed = "to_json(sort_array(collect_list(struct(item_rank, items, frequency)))) AS details"
-    leading = frequent.selectExpr("*", rank).where(f"item_rank <= {REPORTED_ITEMSETS}")
-    return leading.groupBy(KEY).agg(F.expr(listed))
-
-
 def _itemsets(records: DataFrame, settings: Settings) -> DataFrame:
-    baskets = itemsets.baskets_from_text(records, settings.basket, by=[KEY, "row_count"])
-    files = Lookup(_mining_refusals(baskets, settings.min_support), [KEY])
-    minable = files.attach(baskets, "refusal").where("refusal IS NULL")
-    frequent = materialize(itemsets.frequent_itemsets(minable, settings.min_support, by=[KEY]))
-    mined = _metrics(
-        files.frame.where("refusal IS NULL")
-        .join(frequent.groupBy(KEY).count(), KEY, "left")
-        .join(_leading_itemsets(frequent), KEY, "left"),
+    baskets = itemsets.baskets_from_text(records, settings.basket, by=[*RECORD_KEY, "row_count"])
+    mined = file_itemsets.summarize_files(baskets, KEY, settings.min_support, REPORTED_ITEMSETS)
+    return _metrics(
+        mined.withColumn("details", F.to_json("leading")),
         "num_transactions",
-        num_itemsets="coalesce(count, 0)",
+        "num_itemsets",
         min_support=f"{settings.min_support}D",
     )
-    refused = files.frame.where("refusal IS NOT NULL").selectExpr(KEY, "refusal AS error")
-    return union_all([mined, refused])
 
 
 _Algorithm = Callable[[DataFrame, Settings], DataFrame]
@@ -170,8 +139,13 @@ def _records(tables: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _run(name: str, algorithm: _Algorithm, records: DataFrame, settings: Settings) -> DataFrame:
-    started = time.perf_counter()
-    found = materialize(algorithm(records.where(F.array_contains("runnable", name)), settings))
+    """One algorithm's entry for each upload that wants it; if it fails, all hold its error."""
+    started, own = time.perf_counter(), records.where(F.array_contains("runnable", name))
+    try:
+        found = materialize(algorithm(own, settings))
+    except Exception as error:
+        logger.exception("%s failed", name)
+        found = own.select(KEY).distinct().withColumn("error", F.lit(error_message(error)))
     seconds = time.perf_counter() - started
     return found.withColumns({"algorithm": F.lit(name), "execution_time": F.lit(seconds)})
 
@@ -194,9 +168,9 @@ def _statistics(tables: DataFrame) -> DataFrame:
 def analyze_tables(tables: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Analyse staged file tables that name their ``wanted`` algorithms and ``wants_stats``.
 
-    Gives each upload's ``error``, ``data_shape`` and ``descriptive_stats``, and ``outcomes``: a
-    map from each wanted algorithm to its entry, whose ``details`` list periods or itemsets as
-    JSON. Execution times are those of the whole batch.
+    Gives each upload's ``error``, ``data_shape``, number of ``bad_lines``, ``descriptive_stats``
+    and ``outcomes``: a map from each wanted algorithm to its entry, whose ``details`` list periods
+    or itemsets as JSON. Execution times are those of the whole batch.
     """
     settings = replace(settings, holdout=replace(settings.holdout, key=RECORD_KEY))
     readable = tables.where("error IS NULL").withColumn(
@@ -209,7 +183,8 @@ def analyze_tables(tables: DataFrame, settings: Settings = Settings()) -> DataFr
     }
     tasks["statistics"] = lambda: materialize(_statistics(readable.where("wants_stats")))
     done = concurrently(tables.sparkSession, tasks)
-    statistics, found = done.pop("statistics"), union_all(done.values())
+    statistics = done.pop("statistics")
+    found = union_all([*done.values(), local_frame(tables.sparkSession, [], _ENTRY_FIELDS)])
     error = "coalesce(obstacle, error, if(metrics IS NULL, 'There are no usable rows', NULL))"
     entry = f"struct(algorithm, execution_time, {error} AS error, metrics, details)"
     outcomes = (
@@ -221,7 +196,7 @@ def analyze_tables(tables: DataFrame, settings: Settings = Settings()) -> DataFr
     )
     shape = "if(error IS NULL, struct(row_count, size(column_names) AS column_count), NULL)"
     return (
-        tables.selectExpr(KEY, "error", f"{shape} AS data_shape")
+        tables.selectExpr(KEY, "error", f"{shape} AS data_shape", "size(bad_lines) AS bad_lines")
         .join(statistics, KEY, "left")
         .join(outcomes, KEY, "left")
     )

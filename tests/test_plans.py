@@ -7,8 +7,10 @@ import pytest
 
 from assayer import execution
 from assayer.operators import group_models, inference, profile, requests, timeseries, validation
+from assayer.plans import request_queue
 from assayer.queries.tables import ANALYSIS_SCHEMA, BANK_SCHEMA, FEATURES, load
 from assayer.sources import any_format, delimited_files, json_files, lines, text_files
+from assayer.storage.results import ResultStore
 
 
 @pytest.fixture
@@ -65,6 +67,28 @@ def test_profile_stages_do_not_grow_with_the_columns(spark, plan_of):
     assert exchanges(2) == exchanges(60)
 
 
+def test_a_profile_scans_its_table_once(spark, sf_dir, plan_of):
+    found = operators(plan_of(profile.profile(load(spark, sf_dir, "device_checks"))))
+    assert (found.count("Scan"), found.count("Exchange")) == (1, 3)
+
+
+def test_a_fetch_opens_one_shard_of_each_load(spark, sf_dir, tmp_path, plan_of):
+    store, saves = ResultStore(spark, str(tmp_path)), load(spark, sf_dir, "result_saves")
+    for half in (0, 1):
+        store.upsert(saves.where(f"save_id % 2 = {half}"))
+    plan = plan_of(store.fetch("some job"))
+    assert re.search(r"PartitionFilters: .*StartsWith\(x\w+, shard", plan)
+    assert "EqualTo(job_id,some job)" in plan
+
+
+def test_the_queue_never_shuffles_file_contents(spark, sf_dir, plan_of, either_join):
+    uploads = load(spark, sf_dir, "uploads")
+    work = request_queue.work_list(requests.check_requests(load(spark, sf_dir, "job_requests"), uploads))
+    steps = plan_of(request_queue.read_requested(uploads, work)).split("\n\n")
+    exchanges = [step for step in steps if re.match(r"\s*\(\d+\) \w*Exchange", step)]
+    assert exchanges and not any("content" in step for step in exchanges)
+
+
 def test_aggregations_read_only_their_columns_and_shuffle_once(spark, sf_dir, plan_of):
     observations = load(spark, sf_dir, "observations")
     daily = plan_of(timeseries.by_period(observations))
