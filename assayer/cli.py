@@ -10,10 +10,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.errors import InputError, NotFoundError
-from assayer.operators import timeseries, validation
+from assayer.functions.delimited import DELIMITERS
+from assayer.operators import large_files, timeseries, validation
 from assayer.operators.features import Holdout
 from assayer.operators.requests import DEFAULT_MODE, MODES
-from assayer.plans import algorithms, auto_analysis, intake, request_queue, runs, statistics
+from assayer.plans import (
+    algorithms,
+    auto_analysis,
+    full_analysis,
+    intake,
+    pdf_folder,
+    request_queue,
+    runs,
+    statistics,
+)
 from assayer.session import build_session
 from assayer.sources import uploads
 from assayer.storage import exports, files
@@ -54,7 +64,13 @@ def _ml(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _auto(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Analyse a dataset with no configuration."""
-    return auto_analysis.run_auto_analysis(spark, args.path, args.report)
+    return auto_analysis.run_auto_analysis(spark, args.path, args.report, args.pad)
+
+
+def _full(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Profile a dataset and run a list of algorithms on it, in one report."""
+    settings = _settings(args)
+    return full_analysis.run_full_analysis(spark, args.path, args.algorithms, args.report, settings)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -71,6 +87,19 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> Report:
     return {"valid": _tally(findings.read(), "valid")}
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Count the good and bad records of large CSV and JSON Lines files, and store the findings."""
+    findings, delimiter = Table(spark, args.output), DELIMITERS[args.delimiter]
+    findings.replace(large_files.validate_folder(spark, args.folder, delimiter, args.max_bytes))
+    return _tally(findings.read(), "outcome")
+
+
+def _pdf(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Load the lines of a folder of PDF documents into a table."""
+    lines = Table(spark, args.output)
+    return _tally(pdf_folder.load_pdf_folder(spark, args.folder, lines), "status")
+
+
 def _intake(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Store the acceptable files of a folder, and record why the others were rejected."""
     store = intake.UploadStore(spark, args.output)
@@ -123,16 +152,22 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler, report=None)
         return command
 
-    batch = add(_ml, "path", "algorithms")
-    for command in (add(_stats, "path"), batch, add(_auto, "path")):
+    batch, full = add(_ml, "path", "algorithms"), add(_full, "path", "algorithms")
+    auto = add(_auto, "path")
+    auto.add_argument("--pad", action="store_true", help="add constants for columns that lack")
+    for command in (add(_stats, "path"), batch, full, auto):
         command.add_argument("--report", help="also write the report to this new file")
     run = add(_run, "run_id", "path", "store")
     run.add_argument("--algorithms", default="", help="a comma-separated list")
-    for command in (batch, run):
+    for command in (batch, full, run):
         _add_settings(command)
     for command in (run, add(_fetch, "store", "job_id")):
         command.add_argument("--mode", choices=MODES, default=DEFAULT_MODE)
     add(_validate, "folder", "output")
+    audit = add(_audit, "folder", "output")
+    audit.add_argument("--delimiter", choices=DELIMITERS, default="comma")
+    audit.add_argument("--max-bytes", type=int, default=validation.Policy.max_bytes)
+    add(_pdf, "folder", "output")
     add(_intake, "folder", "output")
     add(_queue, "requests", "uploads", "store")
     export = add(_export, "store", "output")
@@ -145,8 +180,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = build_session()
     try:
-        if args.report and files.exists(spark, args.report):
-            raise InputError(f"{args.report} exists already")
         print(files.report_text(args.handler(spark, args)))
     except (InputError, NotFoundError) as error:
         print(f"assayer: {error}", file=sys.stderr)

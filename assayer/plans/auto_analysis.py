@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Any
 
@@ -14,11 +14,17 @@ from assayer.execution import concurrently, local_frame, materialize
 from assayer.functions.columns import NUMERIC
 from assayer.functions.numbers import percentage_of
 from assayer.operators import clustering, grouping, itemsets, profile
-from assayer.operators.selection import MIN_ROWS, choose_inputs, estimated_megabytes
+from assayer.operators.selection import (
+    MIN_ROWS,
+    choose_inputs,
+    estimated_megabytes,
+    pad_constant_columns,
+)
+from assayer.plans import figures
 from assayer.plans.models import simple_ridge
 from assayer.plans.statistics import pick
-from assayer.sources.datasets import read_dataset
-from assayer.storage.files import write_report
+from assayer.sources.datasets import open_dataset
+from assayer.storage.files import require_unused, write_report
 
 logger = logging.getLogger(__name__)
 
@@ -92,8 +98,10 @@ def _patterns(frame: DataFrame, first: str, second: str) -> Section:
     return {
         "itemset_count": len(found),
         "leading_itemsets": found[:LEADING_PATTERNS],
+        "further_itemsets": found[LEADING_PATTERNS:],
         "rule_count": len(derived),
         "leading_rules": derived[:LEADING_PATTERNS],
+        "further_rules": derived[LEADING_PATTERNS:],
     }
 
 
@@ -134,10 +142,16 @@ def analyze(frame: DataFrame) -> dict[str, Any]:
 
 
 def run_auto_analysis(
-    spark: SparkSession, path: str, report_path: str | None = None
+    spark: SparkSession, path: str, report_path: str | None = None, pad: bool = False
 ) -> dict[str, Any]:
-    """Analyse the dataset at a path, finding its format, delimiter and types by itself."""
-    report = {"path": path, **analyze(read_dataset(spark, path, by_content=True))}
+    """Analyse the dataset at a path, finding its format, delimiter and types by itself.
+
+    With ``pad``, constant columns stand in where there are too few numeric or string columns.
+    """
+    require_unused(spark, report_path)
+    dataset = open_dataset(spark, path, by_content=True)
+    frame = pad_constant_columns(dataset.frame) if pad else dataset.frame
+    report = {"path": path, **dataset.report(), **analyze(frame)}
     if report_path:
         write_report(spark, report_path, report)
     return report
@@ -174,3 +188,45 @@ def summary_table(spark: SparkSession, reports: dict[str, dict[str, Any]]) -> Da
     """One row per named report and analysis, with its inputs and its main figure."""
     rows = ((name, *row) for name, report in reports.items() for row in _summary_rows(report))
     return local_frame(spark, rows, _SUMMARY)
+
+
+def _model_figures(report: dict[str, Any]) -> Iterator[figures.Figure]:
+    model, fit = report["kmeans"], report["regression"]
+    for number, center in enumerate(model.get("centers", ())):
+        values = {f"center_{name}": value for name, value in zip(model["inputs"], center)}
+        values |= {"size": model["sizes"][number], "num_samples": model["rows_used"]}
+        yield from figures.estimated("kmeans", str(number), values | pick(model, "wcss", "silhouette"))
+    if fit["status"] == OK:
+        (target, feature), rows = fit["inputs"], report["profile"].get("row_count")
+        values = {
+            "usable_rows": fit["rows_used"],
+            "dropped_rows": rows and rows - fit["rows_used"],
+            f"mean_{target}": fit["target_mean"],
+            f"mean_{feature}": fit["feature_mean"],
+            f"stddev_{target}": fit["target_stddev"],
+            **pick(fit, "training_samples", "test_samples"),
+            **pick(fit, "plain_slope", "slope", "intercept", "rmse", "r2"),
+        }
+        yield from figures.estimated("regression", target, values)
+
+
+def _counted_figures(report: dict[str, Any]) -> Iterator[figures.Figure]:
+    def mined(kind: str) -> list[dict[str, Any]]:
+        return [found for part in ("leading", "further") for found in report["patterns"].get(f"{part}_{kind}", ())]
+
+    for name, column in report["profile"].get("columns", {}).items():
+        values = figures.moments(column) or {"unique": column["unique_values"]}
+        yield from figures.exact("profile", name, {"missing": column["missing_count"]} | values)
+    for itemset in mined("itemsets"):
+        yield from figures.exact("itemsets", ";".join(itemset["items"]), pick(itemset, "frequency"))
+    for rule in mined("rules"):
+        sides = f"{rule['antecedent']};{rule['consequent']}"
+        yield from figures.exact("rules", sides, pick(rule, *itemsets.RULE_MEASURES))
+    for group in report["grouping"].get("groups", ()) if report["time_column"] else ():
+        (_, key), *values = group.items()
+        yield from figures.exact("time", "null" if key is None else str(key), dict(values))
+
+
+def figures_table(spark: SparkSession, report: dict[str, Any]) -> DataFrame:
+    """Every figure of a report's analyses, one per row."""
+    return figures.table(spark, [*_counted_figures(report), *_model_figures(report)])

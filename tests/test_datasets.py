@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 
 from assayer.errors import InputError
-from assayer.operators.validation import manifest
+from assayer.operators.validation import manifest, screen
+from assayer.plans.auto_analysis import run_auto_analysis
+from assayer.plans.statistics import run_statistics
 from assayer.sources import datasets, uploads
 from tests.made_up_files import PRICE_WORKBOOK, parquet_of, pdf_of
-from tests.support import assert_rows
+from tests.support import NAN, assert_rows
 
 
 def read(spark, folder, name, content, **options):
@@ -38,10 +40,10 @@ def test_delimiter_and_types_are_detected(spark, tmp_path, delimiter):
         ("a.json", '{"a": 1}\n{"a": 2}\n', ["a"], [(1,), (2,)]),
         ("a.json", '[\n  {"a": 1},\n  {"a": 2}\n]', ["a"], [(1,), (2,)]),
         ("a.json", '{\n  "a": 1\n}', ["a"], [(1,)]),
-        ("a.json", '{"a": 1}\nbad\n', ["_corrupt_record", "a"], [(None, 1), ("bad", None)]),
+        ("a.json", '{"a": 1}\nbad\n', ["a"], [(1,)]),
+        ("a.json", '[{"a": 0}]\n{"a": 1, "A": 2}\n', ["A", "a"], [(2, 1)]),
         ("a.json", "prose", ["text_content"], [("prose",)]),
         ("a.parquet", parquet_of(a=[1]), ["a"], [(1,)]),
-        ("a.pdf", pdf_of(b"BT (hi) Tj ET"), ["line_number", "text", "error"], [(0, "hi", None)]),
     ],
     ids=lambda value: value if isinstance(value, str) and len(value) < 10 else "",
 )
@@ -76,3 +78,42 @@ def test_a_folder_as_uploads_includes_empty_files(spark, tmp_path):
     assert_rows(files.select("filename", "content"), [("a+b 100%.csv", b"a\n"), ("é é.exe", b"")])
     listed = manifest(files).select("safe_name", "size_bytes", "allowed")
     assert_rows(listed, [("ab_100.csv", 2, True), ("e_e.exe", 0, False)])
+
+
+def test_a_file_over_the_limit_is_listed_but_not_loaded(spark, tmp_path):
+    (tmp_path / "large.csv").write_bytes(b"a\n" * 10)
+    (tmp_path / "small.csv").write_bytes(b"a\n")
+    files = screen(uploads.from_folder(spark, str(tmp_path), max_bytes=10))
+    expected = [(20, None, "too_large"), (2, b"a\n", "accepted")]
+    assert_rows(files.select("size_bytes", "content", "outcome"), expected)
+
+
+def test_pdf_lines_name_their_document(spark, tmp_path):
+    frame = read(spark, tmp_path, "a.pdf", pdf_of(b"BT (hi) Tj ET"))
+    assert frame.columns == ["path", "line_number", "text", "error"]
+    assert_rows(frame, [(f"file:{tmp_path}/a.pdf", 0, "hi", None)])
+
+
+def test_only_the_files_with_records_across_lines_are_read_unsplit(spark, tmp_path, small_splits):
+    (tmp_path / "a b.csv").write_text('text,x\n"two\nlines",NaN\n"",\n')
+    (tmp_path / "plain.csv").write_text("text,x\n" + " 7,1\n" * 100)
+    strings = datasets.read_delimited(spark, str(tmp_path), infer_types=False)
+    assert strings.rdd.getNumPartitions() > 4
+    expected = [("two\nlines", NAN), (None, None), *[(" 7", 1.0)] * 100]
+    assert_rows(datasets.read_dataset(spark, str(tmp_path)), expected)
+
+
+def test_bad_json_lines_are_set_aside_and_never_analysed(spark, tmp_path):
+    path = tmp_path / "contacts.json"
+    path.write_text('{"job": "cook", "marital": "single", "tags": [1]}\n' * 30 + '\n{"job": "co\n')
+    report = run_auto_analysis(spark, str(path), pad=True)
+    assert (report["bad_lines"], report["patterns"]["inputs"]) == (1, ("job", "marital"))
+    assert report["kmeans"]["inputs"] == ("synthetic_feature_1", "synthetic_feature_2")
+    assert_rows(spark.read.parquet(report["bad_lines_folder"]), [(f"file:{path}", '{"job": "co')])
+    shape = run_statistics(spark, str(path)).report()["basic_stats"]
+    assert (shape["rows"], shape["column_names"]) == (30, ["job", "marital", "tags"])
+
+
+def test_a_taken_report_path_fails_before_any_work(spark, tmp_path):
+    with pytest.raises(InputError, match="exists already"):
+        run_statistics(spark, f"{tmp_path}/never opened.csv", str(tmp_path))
