@@ -10,7 +10,7 @@ from assayer.llm.corpus import with_group_figures
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between ``a`` and ``b``: each ``node`` that reaches a smaller one, and the ``root``.
+    """For links from ``a`` to ``b``: each ``node`` that reaches a smaller one, and its ``root``.
 
     The root is the smallest node of the component. No step adds edges or gathers the neighbours of
     a node, and a chain takes a logarithmic number of steps.
@@ -27,7 +27,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("root").alias("least"))
+    figures = F.count("*").alias("n"), F.min("root").alias("least")
+    degrees = _both_ways(edges).groupBy("node").agg(*figures)
     return degrees.where("n > 1 AND least < node").count() == 0
 
 

@@ -13,6 +13,7 @@ from assayer.llm.batches import Batches, batches_of
 from assayer.operators.lookup import measured
 
 WORD = r"[^\x20\x09-\x0D]+"
+DOC_FIELD = "doc struct<id: bigint, hash: bigint>"
 
 _SALTS = 64
 
@@ -24,13 +25,15 @@ def text_or_empty(name: str = "text") -> Column:
 
 def document_key(docs: DataFrame) -> Column:
     """What tells documents apart: id and text. Null ids are equal to each other and sort first."""
-    return F.struct(docs["doc_id"].cast("bigint").alias("id"), F.xxhash64(docs["text"]).alias("hash"))
+    doc_id = docs["doc_id"].cast("bigint")
+    return F.struct(doc_id.alias("id"), F.xxhash64(docs["text"]).alias("hash"))
 
 
 def numbered_texts(docs: DataFrame, *extra: Column) -> DataFrame:
     """``row``, ``doc_id`` and ``text``, where ``row`` differs even between equal rows.
 
-    The numbers hold for one evaluation only. Write what is derived from them before joining on them.
+    The numbers hold for one evaluation only. Write what is derived from them before joining on
+    them.
     """
     row = F.monotonically_increasing_id().alias("row")
     return docs.select(row, F.col("doc_id").cast("bigint"), text_or_empty(), *extra)
@@ -52,8 +55,9 @@ def with_group_figures(
     """Add aggregates of its group to each row, without bringing any group into one task.
 
     Rows are salted by a hash of the ``spread`` columns. The aggregation notes in a bit mask which
-    salts a group has, so only large groups have their figures copied often. Groups that fail
-    ``having`` or have a null key are left out. ``rows`` is read twice.
+    salts a group has, so only large groups have their figures copied often, and adaptive execution
+    can split a salt further. Groups that fail ``having`` or have a null key are left out. ``rows``
+    is read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(_SALTS)).cast("int"))
     groups = salted.groupBy(*keys).agg(

@@ -19,14 +19,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.execution import spread_by, stage
-from assayer.llm.batches import SMALL_SLICE_BYTES, Batches, from_binary, hash_words, ngram_hashes, slices, to_binary
-from assayer.llm.corpus import document_key, map_to_rows, text_or_empty, without
+from assayer.llm.batches import (
+    SMALL_SLICE_BYTES,
+    Batches,
+    from_binary,
+    hash_words,
+    ngram_hashes,
+    slices,
+    to_binary,
+)
+from assayer.llm.corpus import DOC_FIELD, document_key, map_to_rows, text_or_empty, without
 from assayer.llm.vocabulary import combine_counts
 from assayer.operators.lookup import Lookup
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_DOC = "doc struct<id: bigint, hash: bigint>"
 # Added to the size of the corpus, so that a few occurrences never make a word look common.
 _UNSEEN_WORDS = 1_000_000
 _ASCII_SIGNS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
@@ -38,8 +45,8 @@ class Criteria:
     """What counts as a seed and as a copy.
 
     An n-gram of ``seed_words`` words is a seed if its words together carry ``seed_bits`` of
-    surprisal, or if it is among the rarest ``min_seed_share`` of its item. A passage is a copy if it
-    scores ``min_similarity`` of what the whole item would, but no less than ``min_words`` equal
+    surprisal, or if it is among the rarest ``min_seed_share`` of its item. A passage is a copy if
+    it scores ``min_similarity`` of what the whole item would, but no less than ``min_words`` equal
     words score (all words of a shorter item), and no more than ``enough_words`` need to.
     """
 
@@ -55,17 +62,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
     """One row for each document and each item (``item_id``, ``text``) of which it holds a copy.
 
     Returns ``doc_id``, ``item_id`` and, for the best alignment, its ``score``, its ``similarity``
-    from 0 to 1, and its ``start_word`` and exclusive ``end_word``; ties go to the earliest. Words are
-    runs of letters and digits, in any case.
+    from 0 to 1, and its ``start_word`` and exclusive ``end_word``; ties go to the earliest. Words
+    are runs of letters and digits, in any case.
 
-    Null and empty texts match nothing, nor do items that are shorter than a seed. A null id is an id
-    like any other, and rows that are equal in id and text count once. Empty tables give no rows.
+    Null and empty texts match nothing, nor do items that are shorter than a seed. A null id is an
+    id like any other, and rows that are equal in id and text count once. Empty tables give no rows.
     """
     leaks = _leaks(docs, items, criteria)
     return leaks.select(F.col("doc.id").alias("doc_id"), *leaks.drop("doc").columns)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()
+) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns unchanged."""
     return without(docs, _leaks(docs, items, criteria))
 
@@ -102,7 +111,9 @@ class _HashFilter:
 
     def __init__(self, entries: DataFrame) -> None:
         self._mask = (1 << min((entries.count() * 256).bit_length(), 26)) - 1
-        slots = (F.shiftrightunsigned("key", shift).bitwiseAND(self._mask) for shift in self._SHIFTS)
+        slots = (
+            F.shiftrightunsigned("key", shift).bitwiseAND(self._mask) for shift in self._SHIFTS
+        )
         filled = (
             entries.select(F.explode(F.array(*slots).cast("array<int>")).alias("slot"), "level")
             .groupBy("slot")
@@ -117,7 +128,8 @@ class _HashFilter:
         """The places of the keys that may be entries, and their levels."""
         table = self._table.value
         places = np.flatnonzero(table.take(keys.view(np.int64) & self._mask))
-        levels = np.min([table[keys[places] >> shift & self._mask] for shift in self._SHIFTS], axis=0)
+        slots = [keys[places] >> shift & self._mask for shift in self._SHIFTS]
+        levels = table[np.array(slots)].min(axis=0)
         return places[levels > 0], levels[levels > 0].astype(np.int64)
 
 
@@ -145,7 +157,9 @@ def _hashed_items(items: DataFrame, criteria: Criteria) -> DataFrame:
                 yield item_id, hashes.view(np.int64), ngrams.view(np.int64)
 
     texts = items.select(F.col("item_id").cast("bigint"), text_or_empty())
-    hashed = map_to_rows(texts, describe, "item_id bigint, words array<bigint>, ngrams array<bigint>")
+    hashed = map_to_rows(
+        texts, describe, "item_id bigint, words array<bigint>, ngrams array<bigint>"
+    )
     return hashed.distinct().withColumn("item", F.xxhash64("item_id", "words"))
 
 
@@ -168,7 +182,7 @@ def _word_counts(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, criteria: Criteria) -> DataFrame:
-    """``seed``, ``item`` and a ``level`` such that a copy ends within 2**level words of the seed."""
+    """``seed``, ``item`` and ``level``: a copy ends within 2**level words of the seed."""
     places = items.selectExpr(
         "item", "ceil(log2(size(words))) + 1 AS level", "posexplode(arrays_zip(words, ngrams))"
     ).selectExpr("item", "level", "pos", "col.words AS word", "col.ngrams AS seed")
@@ -210,7 +224,9 @@ def _passages(texts: DataFrame, seeds: DataFrame, criteria: Criteria) -> DataFra
                     np.unique(ngrams[places[first:after]]).view(np.int64),
                 )
 
-    return map_to_rows(texts, cut, f"{_DOC}, start bigint, passage binary, seeds array<bigint>")
+    return map_to_rows(
+        texts, cut, f"{DOC_FIELD}, start bigint, passage binary, seeds array<bigint>"
+    )
 
 
 def _copies(pairs: DataFrame, criteria: Criteria) -> DataFrame:
@@ -229,4 +245,4 @@ def _copies(pairs: DataFrame, criteria: Criteria) -> DataFrame:
                     yield pair["doc"], pair["item_id"], points, similarity, end - length, end
 
     figures = "score bigint, similarity double, start_word bigint, end_word bigint"
-    return map_to_rows(pairs, score, f"{_DOC}, item_id bigint, {figures}")
+    return map_to_rows(pairs, score, f"{DOC_FIELD}, item_id bigint, {figures}")

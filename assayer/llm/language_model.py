@@ -46,9 +46,9 @@ def score_documents(
 
     A text's tokens are its words, with A to Z in lower case, and one end token. Returns ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, the text's
-    log10 probability under the unigram model (``base_score``) and under the class model of the given
-    ``order`` (``score``), and the latter's ``perplexity``. A shorter history weighs as much as
-    ``prior_tokens`` observations of a longer one. ``head_bytes`` does not change the result.
+    log10 probability under the unigram model (``base_score``) and under the class model of the
+    given ``order`` (``score``), and the latter's ``perplexity``. A shorter history weighs as much
+    as ``prior_tokens`` observations of a longer one. ``head_bytes`` does not change the result.
 
     A null or empty text is the end token alone, and a null in ``held_out`` means false. Rows with a
     null or repeated id are each learned from and scored. An empty table gives no rows.
@@ -63,7 +63,8 @@ def score_documents(
 
     mass = np.zeros(clustering.size)
     mass[[clustering.rare, clustering.end]] = 1, train_texts + 1
-    for word_class, smoothed in lexicon.groupBy("word_class").agg(F.expr("sum(count + 1)")).collect():
+    by_class = lexicon.groupBy("word_class").agg(F.expr("sum(count + 1)"))
+    for word_class, smoothed in by_class.collect():
         mass[word_class] += smoothed
     # Without any training text even the end token is unknown, and so is not a word of its own.
     unigram_mass = mass.sum() - (train_texts == 0)
@@ -91,10 +92,13 @@ def transitions(ngrams: np.ndarray, unigram: np.ndarray, prior_tokens: float) ->
     return (ngrams + prior_tokens * shorter) / (ngrams.sum(axis=-1, keepdims=True) + prior_tokens)
 
 
-def _encode(texts: DataFrame, lexicon: DataFrame, clustering: Clustering, head_bytes: int) -> DataFrame:
+def _encode(
+    texts: DataFrame, lexicon: DataFrame, clustering: Clustering, head_bytes: int
+) -> DataFrame:
     """Each text as one class byte per token, with its known words' sum of log10(count + 1)."""
     head = texts.sparkSession.sparkContext.broadcast(frequent_head(lexicon, head_bytes))
     drafts = stage(_encode_head(texts, head, clustering))
+    correction = F.expr(f"if(word_class = {clustering.rare}, NULL, position * 256 + word_class)")
     corrections = (
         drafts.select("row", "token", "position")
         .join(lexicon.hint("shuffle_hash"), "token")
@@ -103,9 +107,7 @@ def _encode(texts: DataFrame, lexicon: DataFrame, clustering: Clustering, head_b
         .agg(
             F.expr("count(*) AS more_known"),
             F.expr("sum(log10(count + 1)) AS more_log_counts"),
-            F.collect_list(
-                F.when(F.col("word_class") != clustering.rare, F.expr("position * 256 + word_class"))
-            ).alias("corrections"),
+            F.collect_list(correction).alias("corrections"),
         )
     )
     joined = drafts.where("token IS NULL").join(corrections, "row", "left").selectExpr(
@@ -141,6 +143,8 @@ def _encode_head(texts: DataFrame, head: Broadcast, clustering: Clustering) -> D
             classes = with_ends(words, classes.astype(np.uint8), clustering.end)
             log_counts = np.log10(np.append(known["count"].to_numpy(), 0)[place] + 1)
             rest = np.flatnonzero(place[words.index] == len(known))
+            unknown = np.bincount(text[rest], minlength=len(part))
+            sums = np.bincount(text, log_counts[words.index], len(part))
             drafts = pa.record_batch(
                 {
                     "row": part["row"],
@@ -148,8 +152,8 @@ def _encode_head(texts: DataFrame, head: Broadcast, clustering: Clustering) -> D
                     "position": pa.nulls(len(part), pa.int64()),
                     "doc_id": part["doc_id"],
                     "held_out": part["held_out"],
-                    "n_known": np.diff(words.offsets) - np.bincount(text[rest], minlength=len(part)),
-                    "log_counts": np.bincount(text, log_counts[words.index], len(part)).astype(float),
+                    "n_known": np.diff(words.offsets) - unknown,
+                    "log_counts": sums.astype(float),
                     "classes": to_binary(classes, words.offsets + np.arange(len(part) + 1)),
                 }
             )
@@ -159,7 +163,9 @@ def _encode_head(texts: DataFrame, head: Broadcast, clustering: Clustering) -> D
             position = rest - words.offsets[text[rest]]
             yield pa.record_batch([*keys, position, *unset], schema=drafts.schema)
 
-    return texts.mapInArrow(encode, f"row bigint, token string, position bigint, {_DOCUMENT_SCHEMA}")
+    return texts.mapInArrow(
+        encode, f"row bigint, token string, position bigint, {_DOCUMENT_SCHEMA}"
+    )
 
 
 def _ngram_cells(classes: np.ndarray, clustering: Clustering, order: int) -> np.ndarray:
@@ -182,15 +188,19 @@ def _class_ngrams(encoded: DataFrame, clustering: Clustering, order: int) -> np.
     return count_cells(encoded.select("classes"), count, (clustering.size,) * order)
 
 
-def _sum_over_tokens(encoded: DataFrame, log_factors: np.ndarray, clustering: Clustering) -> DataFrame:
-    table, order = encoded.sparkSession.sparkContext.broadcast(log_factors.ravel()), log_factors.ndim
+def _sum_over_tokens(
+    encoded: DataFrame, log_factors: np.ndarray, clustering: Clustering
+) -> DataFrame:
+    order = log_factors.ndim
+    table = encoded.sparkSession.sparkContext.broadcast(log_factors.ravel())
 
     def add_up(batches: Batches) -> Batches:
         for part in slices(batches, "classes"):
             classes, offsets = from_binary(part["classes"])
             terms = table.value[_ngram_cells(classes, clustering, order)]
-            figures = part.drop_columns("classes").append_column("n_tokens", pa.array(np.diff(offsets)))
-            yield figures.append_column("log_factors", pa.array(np.add.reduceat(terms, offsets[:-1])))
+            counts, sums = np.diff(offsets), np.add.reduceat(terms, offsets[:-1])
+            figures = part.drop_columns("classes").append_column("n_tokens", pa.array(counts))
+            yield figures.append_column("log_factors", pa.array(sums))
 
     schema = encoded.drop("classes").schema.toDDL() + ", n_tokens bigint, log_factors double"
     return encoded.mapInArrow(add_up, schema)

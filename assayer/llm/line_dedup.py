@@ -1,8 +1,8 @@
 """Deleting runs of lines that occurred earlier, found by winnowing (Schleimer et al., 2003).
 
 A run is long if it has ``min_lines`` lines or ``min_words`` words. Every long run of at most
-``min_lines`` lines is a window, and its smallest line hash is a fingerprint. Equal windows choose the
-same line, so two copies of a long run are sure to share fingerprints. Positions with equal
+``min_lines`` lines is a window, and its smallest line hash is a fingerprint. Equal windows choose
+the same line, so two copies of a long run are sure to share fingerprints. Positions with equal
 fingerprints are joined and extended both ways, and overlapping matches add up to the whole run.
 
 Extensions are matched by grouping and not pair by pair, so a line that a third of all documents
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.execution import evaluate_once, stage
-from assayer.functions.columns import quote
+from assayer.functions.columns import let, quote
 from assayer.llm.corpus import WORD, document_key, with_group_figures
 from assayer.operators.lookup import measured
 
@@ -25,7 +25,9 @@ MIN_WORDS = 50
 _BLANKS = " \t\x0b\x0c\r"
 
 
-def deduplicate(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def deduplicate(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
     """For every row: ``doc_id``, the ``text`` that stays and the ``removed_lines``, from 0.
 
     A line goes exactly if it lies in a long run that also starts earlier: in a document with a
@@ -46,7 +48,8 @@ def drop_repeated_runs(
 ) -> DataFrame:
     """All columns of the documents, with the texts of ``deduplicate``.
 
-    A document that loses all its words goes. ``n_chars``, if there is such a column, follows the text.
+    A document that loses all its words goes. ``n_chars``, if there is such a column, follows the
+    text.
     """
     joined, text, removed = _with_removals(docs, min_lines, min_words)
     changed = {"text": text}
@@ -100,7 +103,8 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
             run[0]["number"].alias("first_line"),
             run[length - 1]["number"].alias("last_line"),
         )
-        return F.when(inside, F.when(chosen & ((length >= min_lines) | (words >= min_words)), window))
+        is_long = (length >= min_lines) | (words >= min_words)
+        return F.when(inside, F.when(chosen & is_long, window))
 
     def select(line: Column, at: Column) -> Column:
         windows = F.array_compact(F.transform(reaches, lambda reach: extend(line, at, reach)))
@@ -109,7 +113,8 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     reaches = F.lit([[before, n] for n in range(1, min_lines + 1) for before in range(n)])
     lines = F.filter(F.transform(F.split("text", "\n"), describe), lambda line: line["words"] > 0)
     hashed = evaluate_once(docs.select(document_key(docs).alias("doc"), "text"), lines=lines)
-    return hashed.select("doc", F.inline(F.transform("lines", select))).where("size(extensions) > 0")
+    selected = hashed.select("doc", F.inline(F.transform("lines", select)))
+    return selected.where("size(extensions) > 0")
 
 
 def _with_removals(
@@ -128,6 +133,6 @@ def _with_removals(
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
 
-    shortened = F.transform(F.array(F.split(docs["text"], "\n")), remaining)[0]
+    shortened = let(F.split(docs["text"], "\n"), remaining)
     text = F.when(removed.isNull(), docs["text"]).otherwise(shortened).alias("text")
     return docs.join(removals, document_key(docs) == removals["doc"], "left"), text, removed

@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 from assayer.execution import materialize, spread_by, stage
 from assayer.llm.batches import SMALL_SLICE_BYTES, Batches, rows_of, slices
 from assayer.llm.components import connected_components
-from assayer.llm.corpus import document_key, map_to_rows, text_or_empty, with_group_figures, without
+from assayer.llm.corpus import (
+    DOC_FIELD,
+    document_key,
+    map_to_rows,
+    text_or_empty,
+    with_group_figures,
+    without,
+)
 from assayer.llm.minhash import MinHash
 from assayer.operators.lookup import Lookup, measured
 
@@ -39,9 +46,9 @@ def components(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component's id is the smallest ``doc_id`` that links lead to, and the rows with that id are
-    kept. A text that is null or has no words links with nothing. A null id is passed over unless the
-    component has no other. Repeated rows get the same result, and a shared id is no link. An empty
-    table gives no rows.
+    kept. A text that is null or has no words links with nothing. A null id is passed over unless
+    the component has no other. Repeated rows get the same result, and a shared id is no link. An
+    empty table gives no rows.
     """
     return _components(docs, minhash).drop("doc")
 
@@ -75,8 +82,10 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     )
     named = with_group_figures(labelled, ["component"], ["digest"], first_id=F.min("least_id"))
     rows = signed.selectExpr("doc", "doc.id AS doc_id", "n_shingles", "digest")
-    rows = Lookup(named.select("digest", "first_id"), ["digest"]).attach(rows, "first_id", how="left")
-    rows = rows.selectExpr("doc", "doc_id", "n_shingles", "coalesce(first_id, doc_id) AS component_id")
+    first_ids = Lookup(named.select("digest", "first_id"), ["digest"])
+    rows = first_ids.attach(rows, "first_id", how="left").selectExpr(
+        "doc", "doc_id", "n_shingles", "coalesce(first_id, doc_id) AS component_id"
+    )
     return rows.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
@@ -87,8 +96,9 @@ def _signed(texts: DataFrame, minhash: MinHash) -> DataFrame:
                 digest = xxhash.xxh3_128_digest(shingles)
                 yield doc, len(shingles), digest, minhash.signature(shingles)
 
-    schema = "doc struct<id: bigint, hash: bigint>, n_shingles bigint, digest binary, signature binary"
-    return stage(map_to_rows(texts, sign, schema).withColumn("row", F.monotonically_increasing_id()))
+    schema = f"{DOC_FIELD}, n_shingles bigint, digest binary, signature binary"
+    signed = map_to_rows(texts, sign, schema)
+    return stage(signed.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -133,7 +143,9 @@ def _leader_tiles(memberships: DataFrame, candidates: DataFrame) -> DataFrame:
     return (
         followers.join(candidates.select("node", "block"), "node")
         .selectExpr(
-            "xxhash64(leader, block) AS tile", "0 AS band", "stack(2, 0, leader, 1, node) AS (side, node)"
+            "xxhash64(leader, block) AS tile",
+            "0 AS band",
+            "stack(2, 0, leader, 1, node) AS (side, node)",
         )
         .distinct()
     )
@@ -171,7 +183,9 @@ def _remaining_tiles(memberships: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _merge(tiles: DataFrame, candidates: DataFrame, labels: DataFrame, minhash: MinHash) -> DataFrame:
+def _merge(
+    tiles: DataFrame, candidates: DataFrame, labels: DataFrame, minhash: MinHash
+) -> DataFrame:
     """The labels after joining all components between which the tiles hold a link."""
     members = tiles.join(candidates.drop("text").join(labels, "node"), "node").select(
         "tile", "band", "side", "node", "component", "block", "n_shingles", "signature"
@@ -179,7 +193,8 @@ def _merge(tiles: DataFrame, candidates: DataFrame, labels: DataFrame, minhash:
     survivors = map_to_rows(
         _by_tile(members),
         partial(_screen, minhash=minhash),
-        "node bigint, component bigint, low_block bigint, high_block bigint, partners array<bigint>",
+        "node bigint, component bigint, low_block bigint, high_block bigint, "
+        "partners array<bigint>",
     )
     to_confirm = (
         survivors.groupBy(F.xxhash64("low_block", "high_block").alias("tile"), "node", "component")
@@ -187,7 +202,9 @@ def _merge(tiles: DataFrame, candidates: DataFrame, labels: DataFrame, minhash:
         .join(candidates.select("node", "text"), "node")
         .select("tile", "node", "component", "partners", "text")
     )
-    links = map_to_rows(_by_tile(to_confirm), partial(_confirm, minhash=minhash), "a bigint, b bigint")
+    links = map_to_rows(
+        _by_tile(to_confirm), partial(_confirm, minhash=minhash), "a bigint, b bigint"
+    )
     roots = connected_components(links).withColumnRenamed("node", "component")
     merged = Lookup(roots, ["component"]).attach(labels, "root", how="left")
     return materialize(merged.selectExpr("node", "coalesce(root, component) AS component"))
@@ -220,12 +237,13 @@ def _screen(batches: Batches, minhash: MinHash) -> Iterator[tuple]:
 
 def _confirm(batches: Batches, minhash: MinHash) -> Iterator[tuple[int, int]]:
     """Test survivors on their whole sets, but for those that the tile has connected already."""
-    rows = (
-        (*row, shingles)
-        for part in slices(batches, max_bytes=SMALL_SLICE_BYTES)
-        for row, shingles in zip(rows_of([part.drop_columns("text")]), minhash.shingle_sets(part["text"]))
-    )
-    for _, tile in groupby(rows, itemgetter(0)):
+
+    def with_sets() -> Iterator[tuple]:
+        for part in slices(batches, max_bytes=SMALL_SLICE_BYTES):
+            others = part.drop_columns("text").to_pydict().values()
+            yield from zip(*others, minhash.shingle_sets(part["text"]))
+
+    for _, tile in groupby(with_sets(), itemgetter(0)):
         members = {node: details for _, node, *details in tile}
         parents: dict[int, int] = {}
         for label, partners, shingles in members.values():

@@ -34,9 +34,10 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each row, append ``end_id`` and cut only what is longer than ``capacity``.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit integers).
-    All pieces of a document but the first are full. A null or empty text is the end token alone.
-    Rows with a null or repeated id each give their own pieces; an empty table gives none.
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit
+    integers). All pieces of a document but the first are full. A null or empty text is the end
+    token alone. Rows with a null or repeated id each give their own pieces; an empty table gives
+    none.
     """
     definition = broadcast_definition(docs.sparkSession, tokenizer_file)
 
@@ -62,7 +63,9 @@ def cut_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    )
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, payload: str = "ids") -> DataFrame:

@@ -5,12 +5,13 @@ Everything is a built-in function of the row itself, so the plan is a scan and a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.functions.columns import let
 from assayer.llm.corpus import WORD
 
 # Frequent function words of English, German, French and Spanish.
@@ -80,7 +81,7 @@ def keep_good(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """The rows that ``assess`` keeps, with all their columns unchanged."""
-    broken = _let(text_counts(F.col("text"), stop_words), lambda counts: _broken(counts, rules))
+    broken = let(text_counts(F.col("text"), stop_words), lambda counts: _broken(counts, rules))
     return docs.where(F.size(broken) == 0)
 
 
@@ -117,12 +118,7 @@ def text_counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: counts(words, lines)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it and wherever the optimizer puts it."""
-    return F.transform(F.array(value), body)[0]
+    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
 def _broken(counts: Column, rules: Sequence[Rule]) -> Column:
@@ -154,4 +150,4 @@ def _words_in_repeats(words: Column, width: int = 3) -> Column:
         both = F.transform(repeats, lambda at: F.concat(places(at - 1), places(at)))
         return F.size(F.array_distinct(F.flatten(both)))
 
-    return F.when(count > 1, _let(windows, covered)).otherwise(0)
+    return F.when(count > 1, let(windows, covered)).otherwise(0)

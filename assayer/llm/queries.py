@@ -57,7 +57,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def class_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's probability under a class model that is learned from six sevenths of them."""
+    """Every document's probability under a class model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_documents(load_for_parsing(spark, sf_dir, "documents"), held_out)
 
@@ -78,7 +78,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_folder(spark, "archive")
     warc.write_archive(load(spark, sf_dir, "pages"), folder)
     records = warc.read_archive(spark, folder)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+    )
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ class Detector:
     """Leftmost, non-overlapping matches of ``pattern``, of which ``group`` is the secret.
 
     That group must end the match, and the pattern must match its own match. Matches with a secret
-    under ``min_length`` characters are dropped. A ``tentative`` detector also fits harmless strings,
-    so only those of its candidates are reported that ownership shows to be live.
+    under ``min_length`` characters are dropped. A ``tentative`` detector also fits harmless
+    strings, so only those of its candidates are reported that ownership shows to be live.
     """
 
     kind: str
@@ -99,7 +99,7 @@ def scan(
         .otherwise("live")
     )
     firm = [detector.kind for detector in detectors if not detector.tentative]
-    fields = ["start", "detector", "end", "kind", "secret_sha256", "repositories", "owners", "verdict"]
+    fields = "start detector end kind secret_sha256 repositories owners verdict".split()
     found = (
         counted.withColumn("verdict", verdict)
         .where(F.col("kind").isin(firm) | (F.col("verdict") == "live"))
@@ -124,18 +124,19 @@ def _match(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
 
 def _describe(number: int, detector: Detector, matches: Column) -> Column:
-    """Spark does not report where matches are, but the gaps between them give each one's ``step``."""
+    """Spark does not say where matches are, but the gaps between them give each its ``step``."""
 
     def describe(match: Column, gap: Column) -> Column:
         secret = F.regexp_extract(match, detector.pattern, detector.group)
         varied = F.size(F.array_distinct(F.split(secret, ""))) >= _MIN_DISTINCT_CHARS
         mixed = secret.rlike("[A-Za-z]") & secret.rlike("[0-9]|[a-z][A-Z]")
+        digest = F.when(F.length(secret) >= detector.min_length, F.sha2(secret, 256))
         return F.struct(
             F.lit(number).alias("detector"),
             F.lit(detector.kind).alias("kind"),
             (F.length(gap) + F.length(match)).alias("step"),
             F.length(secret).alias("length"),
-            F.when(F.length(secret) >= detector.min_length, F.sha2(secret, 256)).alias("secret_sha256"),
+            digest.alias("secret_sha256"),
             (varied & mixed & ~secret.rlike(_PLACEHOLDER)).alias("plausible"),
         )
 

@@ -19,7 +19,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from assayer.llm.batches import SMALL_SLICE_BYTES, Tokens, from_binary, offsets_of, slices, to_binary
+from assayer.llm.batches import (
+    SMALL_SLICE_BYTES,
+    Tokens,
+    from_binary,
+    offsets_of,
+    slices,
+    to_binary,
+)
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -83,7 +90,9 @@ class ByteLevelTokenizer:
         """The ids of each pre-token."""
         data, offsets = from_binary(pre_tokens)
         spelled = _spell(data.tobytes())
-        special = {_spell(string.encode()): [number] for string, number in self._special_ids.items()}
+        special = {
+            _spell(string.encode()): [number] for string, number in self._special_ids.items()
+        }
         merge, ids, ends = self._library.model.tokenize, [], [0]
         for start, end in pairwise(offsets.tolist()):
             word = spelled[start:end]
@@ -143,7 +152,9 @@ class ByteLevelTokenizer:
         chars = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         kinds = self._kinds_of(chars)
         texts = pairwise(text_offsets.tolist())
-        specials = [match.span() for text in texts for match in self._special.finditer(joined, *text)]
+        specials = [
+            match.span() for text in texts for match in self._special.finditer(joined, *text)
+        ]
         edges = np.zeros(len(chars) + 1, bool)
         edges[text_offsets] = edges[np.array(specials, np.int64)] = True
 

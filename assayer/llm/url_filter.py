@@ -1,8 +1,8 @@
 """Judging pages by their address: explicit rules first, and the words in the address otherwise.
 
-Names such as ``bestonlinecasino`` are split into words by a unigram model and the Viterbi algorithm.
-Multinomial naive Bayes then weighs the words of host and path. Both models are tables that are
-joined, so their vocabularies have no limit.
+Names such as ``bestonlinecasino`` are split into words by a unigram model and the Viterbi
+algorithm. Multinomial naive Bayes then weighs the words of host and path. Both models are tables
+that are joined, so their vocabularies have no limit.
 """
 
 from __future__ import annotations
@@ -66,20 +66,14 @@ class Unigrams:
 
     def segment(self, names: DataFrame) -> DataFrame:
         """The likeliest ``words`` of each distinct ``name``."""
-        parts = (
-            names.select("name")
-            .distinct()
-            .selectExpr("xxhash64(name) AS key", "name")
-        )
-        stretches = parts.select(
-            "key",
-            F.explode(F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{_MAX_WORD_CHARS}}})).")))
-            .alias("ahead"),
-        ).selectExpr("key", "explode(transform(sequence(1, length(ahead)), n -> left(ahead, n))) AS word")
+        parts = names.select("name").distinct().withColumn("key", F.xxhash64("name"))
+        from_each_letter = F.lit(f"(?=(.{{1,{_MAX_WORD_CHARS}}})).")
+        prefixes = "transform(sequence(1, length(ahead)), n -> left(ahead, n))"
+        ahead = F.explode(F.regexp_extract_all("name", from_each_letter)).alias("ahead")
+        stretches = parts.select("key", ahead).selectExpr("key", f"explode({prefixes}) AS word")
         known = Lookup(self.counts.join(stretches.select("word").distinct(), "word"), ["word"])
-        entries = known.attach(stretches, "count").groupBy("key").agg(
-            F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("counts")
-        )
+        by_word = F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("counts")
+        entries = known.attach(stretches, "count").groupBy("key").agg(by_word)
         total = self.total
 
         def split(batches: Batches) -> Iterator[tuple]:
@@ -99,7 +93,7 @@ class NaiveBayes:
 
     @classmethod
     def fit(cls, urls: DataFrame, blocked: Column) -> NaiveBayes:
-        """Learn from the rows of ``tokenize`` where ``blocked`` is not null, with add-one smoothing.
+        """Learn, with add-one smoothing, from the rows of ``tokenize`` that have a label.
 
         Without examples of both kinds there is nothing to learn: the prior alone then decides.
         """
@@ -114,23 +108,26 @@ class NaiveBayes:
         return cls(math.log((bad_urls + 1) / (good_urls + 1)), weights)
 
     def score(self, urls: DataFrame) -> DataFrame:
-        """Add ``log_odds`` to the rows of ``tokenize``. Words not seen in training weigh nothing."""
+        """Add ``log_odds`` to the rows of ``tokenize``. Words unseen in training weigh nothing."""
         weighed = self.weights.attach(urls.select("row", _all_words()), "weight")
         sums = weighed.groupBy("row").agg(F.sum("weight").alias("log_odds"))
         log_odds = F.coalesce("log_odds", F.lit(0.0)) + self.prior
         return urls.join(sums, "row", "left").withColumn("log_odds", log_odds)
 
 
-def judge(pages: DataFrame, rules: Sequence[Rule] = (), terms: Sequence[str] = BLOCK_TERMS) -> DataFrame:
-    """For every row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``host_words``, ``log_odds``.
+def judge(
+    pages: DataFrame, rules: Sequence[Rule] = (), terms: Sequence[str] = BLOCK_TERMS
+) -> DataFrame:
+    """The ``verdict`` on every row, and what it rests on.
 
-    The longest rule that fits decides, and blocking wins a tie. Without one, a page is blocked if its
+    Also gives ``page_id``, ``host``, ``path``, ``rule``, ``host_words`` and ``log_odds``. The
+    longest rule that fits decides, and blocking wins a tie. Without one, a page is blocked if its
     log odds are positive. The classifier needs no labels: hosts with one of the ``terms`` are its
     examples of what to block, from which it learns the other words that go with them. To train on
     labels of your own, use ``tokenize`` and ``NaiveBayes``.
 
-    An address that is null or has no ``://`` has an empty host and path, and null html has no words.
-    Rows with a null or repeated id are each judged. An empty table gives no rows.
+    An address that is null or has no ``://`` has an empty host and path, and null html has no
+    words. Rows with a null or repeated id are each judged. An empty table gives no rows.
     """
     urls = tokenize(pages, Unigrams.of_pages(pages, terms))
     model = NaiveBayes.fit(urls, F.exists("host_words", lambda word: word.isin(*terms)))
@@ -150,7 +147,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = (), terms: Sequence[str] = B
 def tokenize(pages: DataFrame, unigrams: Unigrams) -> DataFrame:
     """``row``, ``page_id``, ``host``, ``path``, ``host_words`` and ``path_words`` of every row.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path on to ``?`` or ``#``.
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path on to ``?`` or
+    ``#``.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
@@ -209,7 +207,9 @@ def _all_words() -> Column:
 def _deciding_rule(rules: Sequence[Rule]) -> Column:
     """The name and the verdict of the rule that decides, or null."""
     chosen = F.when(F.lit(False), F.lit(["", ""]))
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    for rule in sorted(
+        rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)
+    ):
         in_domain = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
         fits = in_domain & F.col("path").startswith(rule.path)
         chosen = chosen.when(fits, F.lit([rule.host + rule.path, rule.verdict]))

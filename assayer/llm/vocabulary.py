@@ -1,4 +1,4 @@
-"""Token counts of a whole corpus, and the frequent part of them that is small enough to broadcast."""
+"""Token counts of a whole corpus, and a frequent part of them that can be broadcast."""
 
 from __future__ import annotations
 

@@ -20,7 +20,6 @@ from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,9 +62,10 @@ def write_archive(
     """Write one record for each row, with the ``html`` in UTF-8 as payload. Returns the manifest.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the largest id is the
-    response and the others revisit it. Null html is an empty payload, a null id is the smallest, and
-    a page without an address gets a URN. Further copies of a row revisit like any other page. An
-    empty table gives an empty manifest. Raises ``FileExistsError`` if the folder holds an archive.
+    response and the others revisit it. Null html is an empty payload, a null id is the smallest,
+    and a page without an address gets a URN. Further copies of a row revisit like any other page.
+    An empty table gives an empty manifest. Raises ``FileExistsError`` if the folder holds an
+    archive.
     """
     spark = pages.sparkSession
     if files.exists(spark, f"{folder}/{MANIFEST}"):
@@ -75,9 +75,14 @@ def write_archive(
         F.struct(page_id, "url", F.xxhash64("url", "html").alias("hash")).alias("page"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
-    index = stage(captures.selectExpr("page", "length(payload) AS size", "sha2(payload, 256) AS digest"))
+    index = stage(
+        captures.selectExpr("page", "length(payload) AS size", "sha2(payload, 256) AS digest")
+    )
     originals = with_group_figures(
-        index.where(F.col("size") >= min_revisit_bytes), ["digest"], ["page"], original=F.max("page")
+        index.where(F.col("size") >= min_revisit_bytes),
+        ["digest"],
+        ["page"],
+        original=F.max("page"),
     )
     revisits = measured(originals.where("page != original").select("page", "original").distinct())
     bounds = _range_bounds(index, layout)
@@ -90,7 +95,9 @@ def write_archive(
 
     def write(batches: Batches) -> Iterator[tuple]:
         for shard, rows in groupby(rows_of(slices(batches, "payload")), itemgetter(0)):
-            yield from _write_shard(folder, shard, _records(rows, layout, min_revisit_bytes), layout)
+            yield from _write_shard(
+                folder, shard, _records(rows, layout, min_revisit_bytes), layout
+            )
 
     pending = f"{folder}/{MANIFEST}.{uuid.uuid4().hex}.open"
     map_to_rows(ordered, write, _MANIFEST_SCHEMA).write.json(pending)
@@ -104,14 +111,15 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page record with its ``file``. A task fails on a file that its digests do not bear out."""
+    """Every page record with its ``file``. A file that does not match its digests is an error."""
 
     def read(batches: Batches) -> Iterator[tuple]:
         for name, _, _, sha256 in rows_of(batches):
-            file_system, path = _locate(f"{folder}/{name}")
+            file_system, path = files.locate_in_task(f"{folder}/{name}")
             with file_system.open_input_stream(path, compression=None) as stream:
                 checked = _ChecksumReader(stream)
-                yield from ((name, *record) for record in read_records(gzip.GzipFile(None, "rb", fileobj=checked)))
+                for record in read_records(gzip.GzipFile(mode="rb", fileobj=checked)):
+                    yield name, *record
             if checked.checksum.hexdigest() != sha256:
                 raise DamagedArchive(f"{name} is not the file that the manifest lists")
 
@@ -128,12 +136,6 @@ class _ChecksumReader:
         return data
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    if path.startswith("file:"):
-        return LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(path)
-
-
 def _range_key() -> Column:
     """The sort order. It takes only the start of an address, which keeps the range bounds small."""
     return F.struct(
@@ -175,9 +177,11 @@ def _records(rows: Iterable[tuple], layout: Layout, min_revisit_bytes: int) -> I
             yield page_record(page, payload, layout.date, earlier, copy)
 
 
-def _write_shard(folder: str, shard: int, records: Iterator[bytes], layout: Layout) -> Iterator[tuple]:
+def _write_shard(
+    folder: str, shard: int, records: Iterator[bytes], layout: Layout
+) -> Iterator[tuple]:
     """Write compressed records into as many files as they need, and describe each file."""
-    file_system, root = _locate(folder)
+    file_system, root = files.locate_in_task(folder)
     file_system.create_dir(root)
     numbers, record = count(), next(records, None)
     while record:
@@ -185,7 +189,9 @@ def _write_shard(folder: str, shard: int, records: Iterator[bytes], layout: Layo
         pending = f"{root}/.{name}.{uuid.uuid4().hex}.open"
         info = info_record(name, layout.date, record)
         checksum, written = hashlib.sha256(info), 0
-        with file_system.open_output_stream(pending, compression=None, buffer_size=1 << 20) as stream:
+        with file_system.open_output_stream(
+            pending, compression=None, buffer_size=1 << 20
+        ) as stream:
             size = stream.write(info)
             while record and (not written or size + len(record) <= layout.max_file_bytes):
                 size += stream.write(record)

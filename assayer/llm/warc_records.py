@@ -85,9 +85,10 @@ def page_record(
 
 def info_record(file_name: str, date: str, first_record: bytes) -> bytes:
     """The record that opens a file."""
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, file_name + digest(first_record))
     fields = {
         "WARC-Type": "warcinfo",
-        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, file_name + digest(first_record)).urn}>",
+        "WARC-Record-ID": f"<{record_id.urn}>",
         "WARC-Date": date,
         "WARC-Filename": file_name,
         "Content-Type": "application/warc-fields",
@@ -128,7 +129,9 @@ def _parse_page(fields: Mapping[str, str], block: bytes) -> Record:
 
 
 def _fields(lines: Iterator[bytes]) -> dict[str, str]:
-    return {name: value.strip() for name, _, value in (line.decode().partition(":") for line in lines)}
+    return {
+        name: value.strip() for name, _, value in (line.decode().partition(":") for line in lines)
+    }
 
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
@@ -137,5 +140,7 @@ def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
 
 
 def _member(fields: Mapping[str, object], block: bytes) -> bytes:
-    head = _head(VERSION, {**fields, "WARC-Block-Digest": digest(block), "Content-Length": len(block)})
+    head = _head(
+        VERSION, {**fields, "WARC-Block-Digest": digest(block), "Content-Length": len(block)}
+    )
     return zlib.compress(head + block + _END, _GZIP_LEVEL, _GZIP_WINDOW)

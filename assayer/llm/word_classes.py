@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.execution import local_frame, spread_by
-from assayer.llm.batches import Batches, Tokens, from_binary, offsets_of, slices, split_words, to_binary
+from assayer.llm.batches import (
+    Batches,
+    Tokens,
+    from_binary,
+    offsets_of,
+    slices,
+    split_words,
+    to_binary,
+)
 from assayer.llm.vocabulary import combine_counts, token_frequencies
 
 _MAX_CORE_WORD_BYTES = 256
@@ -105,7 +113,9 @@ def exchange(bigrams: np.ndarray, clustering: Clustering) -> np.ndarray:
     return members
 
 
-def _add(pairs: np.ndarray, target: int, before: np.ndarray, after: np.ndarray, twice: float) -> None:
+def _add(
+    pairs: np.ndarray, target: int, before: np.ndarray, after: np.ndarray, twice: float
+) -> None:
     pairs[:, target] += before
     pairs[target] += after
     pairs[target, target] += twice
@@ -113,7 +123,8 @@ def _add(pairs: np.ndarray, target: int, before: np.ndarray, after: np.ndarray,
 
 def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
     """By how much n log n grows; written so that it stays precise for huge counts."""
-    return more * np.log(np.maximum(counts + more, 1)) + counts * np.log1p(more / np.maximum(counts, 1))
+    of_new = more * np.log(np.maximum(counts + more, 1))
+    return of_new + counts * np.log1p(more / np.maximum(counts, 1))
 
 
 def _gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, twice: float) -> np.ndarray:
@@ -192,7 +203,8 @@ def _place_others(
         """Rows come sorted by word. The last word of a slice may go on in the next one."""
         open_word, open_counts = pa.array([], pa.string()), np.zeros((0, width), np.int64)
         for part in slices(batches, "contexts"):
-            tokens = pa.concat_arrays([open_word, part["token"].cast(pa.string())]).dictionary_encode()
+            words = pa.concat_arrays([open_word, part["token"].cast(pa.string())])
+            tokens = words.dictionary_encode()
             around, offsets = from_binary(part["contexts"])
             cells = np.repeat(tokens.indices.to_numpy()[len(open_word) :] * width, np.diff(offsets))
             cells += around

@@ -2,8 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before it kept.
 All but the last return the columns of ``docs``, whatever those are besides ``doc_id`` and ``text``.
-Null and empty texts go in the first stage. Rows that are equal in id and text share one fate, and an
-empty table stays empty. The operators' docstrings give the details.
+Null and empty texts go in the first stage. Rows that are equal in id and text share one fate, and
+an empty table stays empty. The operators' docstrings give the details.
 """
 
 from __future__ import annotations

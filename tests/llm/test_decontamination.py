@@ -41,12 +41,26 @@ def test_edited_copies_are_found_and_look_alikes_are_not(spark, either_join):
         3: ["other" if at % 5 == 2 else word for at, word in enumerate(item)],
         4: [*item[:10], "some", "new", "words", *item[10:25], *item[28:]],
     }
-    harmless = {5: item[:12], 6: item[::-1], 7: [word for word in item for word in (word, "x", "y")]}
-    rows = [(n, " ".join([*filler[:7], *words, *filler[:9]])) for n, words in (copies | harmless).items()]
-    rows += [(8, " ".join([*filler, *item, "and", *item])), (None, " ".join(item)), rows[0], *odd_rows()]
+    harmless = {
+        5: item[:12],
+        6: item[::-1],
+        7: [word for word in item for word in (word, "x", "y")],
+    }
+    rows = [
+        (n, " ".join([*filler[:7], *words, *filler[:9]]))
+        for n, words in (copies | harmless).items()
+    ]
+    rows += [
+        (8, " ".join([*filler, *item, "and", *item])),
+        (None, " ".join(item)),
+        rows[0],
+        *odd_rows(),
+    ]
     rows += [(9, " ".join(item[:15])), (10, " ".join(item[15:30]))]
     text = " ".join(item)
-    items = items_of(spark, (1, text), (1, text), (2, None), (3, "one"), (None, sentence("absent", 30)))
+    items = items_of(
+        spark, (1, text), (1, text), (2, None), (3, "one"), (None, sentence("absent", 30))
+    )
     expected = [
         (1, 1, 80, 1.0, 7, 47),
         (2, 1, 80, 1.0, 7, 47),

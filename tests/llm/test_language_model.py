@@ -17,7 +17,9 @@ from tests.llm.corpora import docs_of, lower_words, odd_rows
 from tests.support import assert_rows, table_rows
 
 END = None
-GRAMMAR = [[f"{kind}{n}" for n in range(size)] for kind, size in (("art", 3), ("noun", 9), ("verb", 9))]
+GRAMMAR = [
+    [f"{kind}{n}" for n in range(size)] for kind, size in (("art", 3), ("noun", 9), ("verb", 9))
+]
 
 
 def grammatical(seed, sentences):
@@ -66,7 +68,9 @@ def test_classes_follow_the_grammar_and_scores_follow_the_classes(spark):
 
     training = docs.where("NOT doc_id % 5 <=> 0").select(text_or_empty())
     lexicon = {row.token: row.word_class for row in cluster_words(training, clustering).collect()}
-    assert sorted(tuple({lexicon[word] for word in words}) for words in GRAMMAR) == [(0,), (1,), (2,)]
+    assert sorted(
+        tuple({lexicon[word] for word in words}) for words in GRAMMAR
+    ) == [(0,), (1,), (2,)]
 
     def trigrams(text):
         classes = [lexicon.get(word, clustering.rare) for word in lower_words(text)]

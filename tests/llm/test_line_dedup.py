@@ -18,8 +18,10 @@ def deduplicated(rows, min_lines=3, min_words=50, longest_run=8):
         for start in range(len(lines)):
             for end in range(start + 1, min(start + longest_run, len(lines)) + 1):
                 numbers, run = zip(*lines[start:end])
-                if run in seen and (len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words):
-                    removed |= set(numbers if len(run) > min_lines else range(numbers[0], numbers[-1] + 1))
+                is_long = len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words
+                if is_long and run in seen:
+                    with_blanks = range(numbers[0], numbers[-1] + 1)
+                    removed.update(numbers if len(run) > min_lines else with_blanks)
                 seen.add(run)
         kept = "\n".join(line for n, line in enumerate(raw) if n not in removed)
         yield doc_id, text and kept, sorted(removed)
@@ -37,9 +39,16 @@ def test_every_later_run_goes_and_nothing_else(spark, min_lines, min_words):
 def test_a_common_line_stays_unless_its_neighbours_repeat_too(spark):
     passage, long_text = sentence("passage", 51), "\n".join(map(str, range(20_000)))
     rows = [(n, f"cookie notice\n{sentence(n, 5)}") for n in range(300)]
-    rows += [(400, f"x\n{passage}"), (401, f"{passage}\ny"), (500, long_text), (501, f"z\n{long_text}")]
+    rows += [
+        (400, f"x\n{passage}"),
+        (401, f"{passage}\ny"),
+        (500, long_text),
+        (501, f"z\n{long_text}"),
+    ]
     rows += [(600, "again\n" * 5)]
-    found = by_key(line_dedup.deduplicate(docs_of(spark, rows)).where("size(removed_lines) > 0"), "doc_id")
+    found = by_key(
+        line_dedup.deduplicate(docs_of(spark, rows)).where("size(removed_lines) > 0"), "doc_id"
+    )
     assert {n: row.text for n, row in found.items()} == {401: "y", 501: "z", 600: "again\n"}
 
 

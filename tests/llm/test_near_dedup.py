@@ -40,10 +40,20 @@ def test_a_large_group_near_the_threshold_in_many_tiles(spark, monkeypatch, eith
     texts = []
     for copy in range(150):
         edits = chance.sample(range(150), chance.randrange(2, 7))
-        texts.append(" ".join(f"edit{copy}" if at in edits else word for at, word in enumerate(base)))
+        texts.append(
+            " ".join(f"edit{copy}" if at in edits else word for at, word in enumerate(base))
+        )
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += [sentence(2, n) for n in (104, 79)] + [sentence(3, n) for n in (104, 78)]
-    texts += ["A b", "a\tB ", "É b", "é b", *[sentence(4, 30)] * 100, sentence(5, 30_000), sentence(5, 29_000)]
+    texts += [
+        "A b",
+        "a\tB ",
+        "É b",
+        "é b",
+        *[sentence(4, 30)] * 100,
+        sentence(5, 30_000),
+        sentence(5, 29_000),
+    ]
     chance.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (2000, ""), (None, sentence(4, 30))]
     assert_rows(near_dedup.components(docs_of(spark, rows)), exact_components(rows))
@@ -54,7 +64,9 @@ def test_pruning_spares_pairs_at_the_threshold_and_drops_unlike_ones():
 
     def surviving_share(shared):
         unions = chance.integers(0, 1 << 63, (500, 200)).astype(np.uint64)
-        signed = b"".join(minhash.signature(union[:size]) for union in unions for size in (200, shared))
+        signed = b"".join(
+            minhash.signature(union[:size]) for union in unions for size in (200, shared)
+        )
         signatures = np.frombuffer(signed, "<u2").reshape(1000, -1)
         return len(minhash.survivors(signatures, np.arange(1000).reshape(-1, 2))) / 500
 
@@ -64,7 +76,12 @@ def test_pruning_spares_pairs_at_the_threshold_and_drops_unlike_ones():
 
 
 def test_word_hashes_depend_on_every_byte():
-    words = {"a" * before + middle + "a" * after for before in range(20) for after in range(20) for middle in "ab\0"}
+    words = {
+        "a" * before + middle + "a" * after
+        for before in range(20)
+        for after in range(20)
+        for middle in "ab\0"
+    }
     hashes, _ = hash_words(pa.array([" ".join(words), " ".join(words).upper()]))
     assert len(set(hashes)) == len(words)
 

@@ -10,7 +10,9 @@ ITEM = sentence("item", 20)
 
 def write_tables(spark, folder, rows):
     docs_of(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    frame_of(spark, "item_id bigint, text string", (1, ITEM)).write.parquet(f"{folder}/benchmark.parquet")
+    frame_of(spark, "item_id bigint, text string", (1, ITEM)).write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -31,12 +31,17 @@ def test_spans_of_odd_random_and_long_texts(spark):
     texts += ["token=secret: abcdefghijklmnop", "0123456789abcdef é " * 5000, "a" * 200_000]
     rows = [*odd_rows(), *enumerate(texts), (None, texts[0]), (0, texts[0])]
     scanned = secret_scan.scan(docs_of(spark, rows), F.col("doc_id"), F.col("row"))
-    found = [(row.doc_id, [(f.kind, f.start, f.end) for f in row.findings if f.kind in KINDS]) for row in scanned.collect()]
+    found = [
+        (row.doc_id, [(f.kind, f.start, f.end) for f in row.findings if f.kind in KINDS])
+        for row in scanned.collect()
+    ]
     assert sorted(found, key=repr) == sorted(((n, firm_spans(text)) for n, text in rows), key=repr)
 
 
 def test_ownership_tells_examples_from_live_credentials(spark):
-    tutorial, leaked, forked = (f"token = {hashlib.md5(bytes(n)).hexdigest()[:15]}" for n in range(3))
+    tutorial, leaked, forked = (
+        f"token = {hashlib.md5(bytes(n)).hexdigest()[:15]}" for n in range(3)
+    )
     unlabelled, copied = "zq_9fK2mXw7Lr4TbY8nVc3Hd", "zq_Hd3cVn8YbT4rL7wXm2Kf9"
     rows = [
         *((n, f"{tutorial} {copied}", "site", f"owner{n % 3}") for n in range(300)),
@@ -73,4 +78,6 @@ def test_stored_documents(spark, sf_dir):
 
     firm = F.expr("concat_ws(',', filter(split(spans, ','), span -> span NOT LIKE 'opaque:%'))")
     result = queries.secret_findings(spark, sf_dir)
-    assert_rows(result.select(*result.columns[:5], firm), map(expected, table_rows(sf_dir, "documents")))
+    assert_rows(
+        result.select(*result.columns[:5], firm), map(expected, table_rows(sf_dir, "documents"))
+    )

@@ -19,7 +19,23 @@ from assayer.llm.tokenizer import DEFAULT_FILE, ByteLevelTokenizer, broadcast_de
 from tests.llm.corpora import docs_of, odd_rows, sentence
 from tests.support import assert_rows, frame_of, table_rows
 
-AWKWARD = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "'", "s", "ll", "re", "1", "é", "<|endoftext|>", "<|"]
+AWKWARD = [
+    " ",
+    " ",
+    "\n",
+    "\t",
+    "\u00a0",
+    "\u2003",
+    "\x1c",
+    "'",
+    "s",
+    "ll",
+    "re",
+    "1",
+    "é",
+    "<|endoftext|>",
+    "<|",
+]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=12).map("".join)
 
 

@@ -37,7 +37,10 @@ def ruled(judged):
 
 
 @settings(deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=8), st.dictionaries(st.text("ab", max_size=3), st.integers(1, 50)))
+@given(
+    st.text("abc", min_size=1, max_size=8),
+    st.dictionaries(st.text("ab", max_size=3), st.integers(1, 50)),
+)
 def test_viterbi_finds_the_best_of_all_splits(name, counts):
     def score(words):
         return sum(math.log(counts.get(word, 26.0 ** -len(word)) / 1001) for word in words)
@@ -50,20 +53,31 @@ def test_viterbi_finds_the_best_of_all_splits(name, counts):
 
 
 def test_the_classifier_is_naive_bayes_and_judges_unseen_hosts(spark, either_join):
-    chance, html = random.Random(6), f"<p>{' '.join(SHADY + PLAIN + NEUTRAL)} test</p><script>bestonline</script>"
-    words = [[chance.choice(NEUTRAL), *chance.sample(SHADY if n % 3 == 0 else PLAIN, 3)] for n in range(150)]
+    chance, html = random.Random(
+        6
+    ), f"<p>{' '.join(SHADY + PLAIN + NEUTRAL)} test</p><script>bestonline</script>"
+    words = [
+        [chance.choice(NEUTRAL), *chance.sample(SHADY if n % 3 == 0 else PLAIN, 3)]
+        for n in range(150)
+    ]
     rows = [(n, f"http://{''.join(w[:3])}.test/{w[3]}/7?casino", html) for n, w in enumerate(words)]
     pages = frame_of(spark, SCHEMA, *rows)
     urls = url_filter.tokenize(pages, Unigrams.of_pages(pages))
     model = NaiveBayes.fit(urls, F.expr("if(page_id < 100, page_id % 3 = 0, NULL)"))
     scored = by_key(model.score(urls), "page_id")
 
-    bad, good = (Counter(w for n in range(100) if (n % 3 == 0) == kind for w in [*words[n], "test"]) for kind in (True, False))
+    bad, good = (
+        Counter(w for n in range(100) if (n % 3 == 0) == kind for w in [*words[n], "test"])
+        for kind in (True, False)
+    )
     known = len(bad | good)
     for n, row in scored.items():
         assert (row.host_words, row.path_words) == ([*words[n][:3], "test"], words[n][3:])
         assert (row.log_odds > 0) == (n % 3 == 0)
-        ratios = ((bad[w] + 1) / (bad.total() + known) / (good[w] + 1) * (good.total() + known) for w in [*words[n], "test"])
+        ratios = (
+            (bad[w] + 1) / (bad.total() + known) / (good[w] + 1) * (good.total() + known)
+            for w in [*words[n], "test"]
+        )
         assert row.log_odds == pytest.approx(math.log(35 / 67 * math.prod(ratios)))
 
 
@@ -96,9 +110,12 @@ def test_empty_table(spark):
 
 def test_stored_pages(spark, sf_dir):
     judged = queries.url_verdicts(spark, sf_dir)
-    assert_rows(ruled(judged), [(p["page_id"], *by_rules(p["url"])) for p in table_rows(sf_dir, "pages")])
+    assert_rows(
+        ruled(judged), [(p["page_id"], *by_rules(p["url"])) for p in table_rows(sf_dir, "pages")]
+    )
+    terms = set(url_filter.BLOCK_TERMS)
     right = [
-        (row.verdict == "block") == bool(set(re.split(r"\W", row.host)) & set(url_filter.BLOCK_TERMS))
+        (row.verdict == "block") == bool(terms.intersection(re.split(r"\W", row.host)))
         for row in judged.where("rule IS NULL").collect()
     ]
     assert sum(right) >= 0.97 * len(right)

@@ -36,7 +36,9 @@ def contents(folder):
 def test_files_are_sorted_bounded_and_the_same_in_every_run(spark, tmp_path):
     rows = [*PAGES, *((n, "http://hot.example/", "same") for n in range(200, 500))]
     manifest = warc.write_archive(frame_of(spark, SCHEMA, *rows), f"{tmp_path}/a", SMALL).collect()
-    warc.write_archive(frame_of(spark, SCHEMA, *rows[::-1]).repartition(5), f"file://{tmp_path}/b c", SMALL)
+    warc.write_archive(
+        frame_of(spark, SCHEMA, *rows[::-1]).repartition(5), f"file://{tmp_path}/b c", SMALL
+    )
     written = contents(tmp_path / "a")
     assert written == contents(tmp_path / "b c")
     assert {(row.file, row.bytes, row.sha256) for row in manifest} == {
@@ -49,9 +51,13 @@ def test_files_are_sorted_bounded_and_the_same_in_every_run(spark, tmp_path):
     targets = [line.split()[1] for line in lines if line.startswith("WARC-Target-URI")]
     assert targets == sorted(url for _, url, _ in rows)
     records = warc.read_archive(spark, f"{tmp_path}/a")
-    hot_shards = records.where("url = 'http://hot.example/'").selectExpr("left(file, 11)").distinct()
+    hot_shards = records.where(
+        "url = 'http://hot.example/'"
+    ).selectExpr("left(file, 11)").distinct()
     assert hot_shards.count() > 1
-    digests = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    digests = records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
     assert_rows(digests, expected_records(rows))
 
 
