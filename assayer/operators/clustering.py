@@ -98,7 +98,9 @@ def nearest_index(distances: str) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
-def fit_points(points: np.ndarray, weights: np.ndarray, k: int, max_iterations: int, seed: int) -> tuple:
+def fit_points(
+    points: np.ndarray, weights: np.ndarray, k: int, max_iterations: int, seed: int
+) -> tuple:
     """Centers, sizes, cost and silhouette of distinct, weighted points that one task holds."""
     following = starting_centers(points, weights, k, seed, starts=1)
     for _ in range(max_iterations):

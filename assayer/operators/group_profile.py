@@ -23,7 +23,9 @@ def profile_by_group(frame: DataFrame, key: str, measures: Sequence[str]) -> Dat
     values = {index: f"value{index}" for index in range(len(measures))}
     finite = (f"{finite_sql(name)} AS {value}" for name, value in zip(measures, values.values()))
     # In a struct, null is a key that joins like any other.
-    cells = unpivot(frame.selectExpr(f"struct({quote(key)} AS own) AS key", *finite), values, ["key"])
+    cells = unpivot(
+        frame.selectExpr(f"struct({quote(key)} AS own) AS key", *finite), values, ["key"]
+    )
     series = ["key", "column_id"]
     moments = cells.groupBy(*series).agg(
         F.expr("count(*) AS row_count"),

@@ -237,7 +237,8 @@ def association_rules(
         .withColumn("antecedent", F.expr("array_remove(items, consequent)"))
     )
     known = itemsets.selectExpr(
-        f"struct({', '.join([*by, 'items AS antecedent'])}) AS known", "frequency antecedent_frequency"
+        f"struct({', '.join([*by, 'items AS antecedent'])}) AS known",
+        "frequency antecedent_frequency",
     )
     confident = (
         rules.join(known, F.struct(*by, "antecedent") == F.col("known"))

@@ -42,7 +42,7 @@ _SUMMARY = pa.schema(
 
 @dataclass
 class _Records:
-    """The field counts in a run of lines: of its first record, of later ones, and of an open one."""
+    """The field counts in a run of lines: of its first record, later ones and an open one."""
 
     unfinished: int | None = None
     first: int | None = None
@@ -66,9 +66,9 @@ def validate_folder(
 
     Gives ``path``, ``filename``, ``format``, ``size_bytes``, ``outcome``, and the numbers of good
     records, bad records and columns. A CSV record is bad if it is longer than the header or ends
-    inside a quote, and a JSON line if it is not exactly one object; so is anything but UTF-8. A file
-    with a bad record or without any content is ``invalid``. One over ``max_bytes`` is ``too_large``
-    and is not opened.
+    inside a quote, and a JSON line if it is not exactly one object; so is anything but UTF-8. A
+    file with a bad record or without any content is ``invalid``. One over ``max_bytes`` is
+    ``too_large`` and is not opened.
     """
     if delimiter not in delimited.DELIMITERS.values():
         raise InputError(f"The delimiter must be one of: {', '.join(delimited.DELIMITERS)}")
@@ -77,7 +77,9 @@ def validate_folder(
         scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         is_wanted = extension(F.col("_metadata.file_name")) == file_type
         return scan.where(is_wanted & (F.col("_metadata.file_size") <= max_bytes)).select(
-            uploads.location("_metadata.file_path"), F.col("_metadata.file_block_start").alias("start"), "value"
+            uploads.location("_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias("start"),
+            "value",
         )
 
     counts = union_all([_csv_counts(lines("csv"), delimiter), _json_counts(lines("json"))])
@@ -105,10 +107,13 @@ def _json_counts(lines: DataFrame) -> DataFrame:
     line = F.col("value")
     parsed = json_text.parse_object(F.when(is_utf8(line), line))
     records = evaluate_once(lines.where(has_text(line)), record=parsed)
-    names = records.selectExpr("path", "isnull(record) is_bad", "posexplode_outer(map_keys(record))")
+    names = records.selectExpr(
+        "path", "isnull(record) is_bad", "posexplode_outer(map_keys(record))"
+    )
     # Each record is counted with its first name.
     by_name = names.groupBy("path", "col").agg(
-        F.expr("count_if(NOT is_bad AND coalesce(pos, 0) = 0) AS good"), F.expr("count_if(is_bad) bad")
+        F.expr("count_if(NOT is_bad AND coalesce(pos, 0) = 0) AS good"),
+        F.expr("count_if(is_bad) bad"),
     )
     figures = ("sum(good) row_count", "sum(bad) bad_count", "int(count(col)) column_count")
     return by_name.groupBy("path").agg(*map(F.expr, figures), F.expr("sum(bad) = 0 AS is_valid"))
@@ -118,13 +123,14 @@ def _csv_counts(lines: DataFrame, delimiter: str) -> DataFrame:
     line, separator = F.col("value"), F.lit(delimiter)
     continued = F.when(line.contains('"'), F.concat(F.lit('"'), line))
     penalty = F.when(is_utf8(line), 0).otherwise(_UNDECODABLE)
+    more = F.coalesce(delimited.count_fields(continued, separator) - 1, F.lit(0))
     readings = lines.select(
         "path",
         "start",
         line.isin("", "\r").alias("is_empty"),
         (delimited.count_fields(line, separator) + penalty).alias("fields"),
         delimited.has_open_quote(line, separator).alias("opens"),
-        (F.coalesce(delimited.count_fields(continued, separator) - 1, F.lit(0)) + penalty).alias("more"),
+        (more + penalty).alias("more"),
         F.coalesce(delimited.has_open_quote(continued, separator), F.lit(True)).alias("stays_open"),
     )
     figures = "row_count bigint, bad_count bigint, column_count int, is_valid boolean"

@@ -11,7 +11,7 @@ sketches of a whole column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -98,7 +98,9 @@ def quartiles_by_key(cells: DataFrame, keys: list[str]) -> DataFrame:
     return found.groupBy(*keys).agg(F.expr("sort_array(collect_list(low)) AS quartiles"))
 
 
-def find_quartiles(values: DataFrame, column_count: int, rank_error: float = 0.0) -> list[Quartiles]:
+def find_quartiles(
+    values: DataFrame, column_count: int, rank_error: float = 0.0
+) -> list[Quartiles]:
     """The quartiles of each ``column_id``, from rows with a non-null ``value`` and its ``weight``.
 
     A quartile is the value at its rank rounded up, never a mean of two. NaN is above all other

@@ -26,7 +26,9 @@ _MAX_TUNING_STEPS = 50
 _TUNING_TOLERANCE = 1e-4
 
 
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, chance: random.Random) -> np.ndarray:
+def _spread_out(
+    points: np.ndarray, weights: np.ndarray, k: int, chance: random.Random
+) -> np.ndarray:
     """k-means++: each center is drawn by weight times squared distance to the earlier ones."""
     chosen, odds, nearest = [], weights, np.inf
     for _ in range(k):
@@ -37,7 +39,9 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, chance: random.
     return points.T[chosen]
 
 
-def _tuned(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[float, np.ndarray]:
+def _tuned(
+    points: np.ndarray, weights: np.ndarray, centers: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The cost and the centers after Lloyd's steps. An idle center moves to the costliest point."""
     distances = distance_matrix(points, centers)
     cost, odds, numbers = np.inf, weights * distances.min(axis=0), np.arange(len(centers))[:, None]
@@ -116,8 +120,8 @@ def _survey(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass: the candidates' means and weights, and newly drawn points.
 
-    Its ``lot`` enters each point in one of ``draws`` races and gives it an exponential time whose rate
-    is its cost. A race is thus won in proportion to cost, however the rows are divided.
+    Its ``lot`` enters each point in one of ``draws`` races and gives it an exponential time whose
+    rate is its cost. A race is thus won in proportion to cost, however the rows are divided.
     """
     names = points.drop("lot").columns
 
@@ -126,7 +130,9 @@ def _survey(
             own, (lots,) = as_matrix(batch, names), as_matrix(batch, ["lot"])
             with np.errstate(all="ignore"):
                 distances = distance_matrix(own, candidates)
-                weights, offsets = _cells(own, np.ones(len(lots)), candidates, distances.argmin(axis=0))
+                weights, offsets = _cells(
+                    own, np.ones(len(lots)), candidates, distances.argmin(axis=0)
+                )
                 races, luck = np.divmod(lots * draws, 1)
                 times = -np.log(luck) / distances.min(axis=0)
             runners = np.flatnonzero(np.isfinite(times))
@@ -138,7 +144,9 @@ def _survey(
 
     is_cell = F.col("slot") >= 0
     merged = (
-        points.mapInArrow(survey, ", ".join(f"{name} double" for name in ["slot", "figure", *names]))
+        points.mapInArrow(
+            survey, ", ".join(f"{name} double" for name in ["slot", "figure", *names])
+        )
         .groupBy("slot")
         .agg(
             F.sum("figure").alias("weight"),

@@ -96,7 +96,9 @@ def _compare_with_block(points: DataFrame, names: Sequence[str], groups: DataFra
                 spreads = distance_matrix(coordinates, centers[numbers]) + variances[numbers]
                 spreads[numbers[:, None] == own] = np.inf
                 nearest = np.minimum(nearest, spreads.min(axis=0, initial=np.inf))
-            yield batch.drop_columns("nearest_other").append_column("nearest_other", pa.array(nearest))
+            yield batch.drop_columns("nearest_other").append_column(
+                "nearest_other", pa.array(nearest)
+            )
 
     return points.mapInArrow(compare, points.schema)
 

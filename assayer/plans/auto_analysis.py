@@ -195,7 +195,9 @@ def _model_figures(report: dict[str, Any]) -> Iterator[figures.Figure]:
     for number, center in enumerate(model.get("centers", ())):
         values = {f"center_{name}": value for name, value in zip(model["inputs"], center)}
         values |= {"size": model["sizes"][number], "num_samples": model["rows_used"]}
-        yield from figures.estimated("kmeans", str(number), values | pick(model, "wcss", "silhouette"))
+        yield from figures.estimated(
+            "kmeans", str(number), values | pick(model, "wcss", "silhouette")
+        )
     if fit["status"] == OK:
         (target, feature), rows = fit["inputs"], report["profile"].get("row_count")
         values = {
@@ -212,7 +214,8 @@ def _model_figures(report: dict[str, Any]) -> Iterator[figures.Figure]:
 
 def _counted_figures(report: dict[str, Any]) -> Iterator[figures.Figure]:
     def mined(kind: str) -> list[dict[str, Any]]:
-        return [found for part in ("leading", "further") for found in report["patterns"].get(f"{part}_{kind}", ())]
+        patterns = report["patterns"]
+        return [*patterns.get(f"leading_{kind}", ()), *patterns.get(f"further_{kind}", ())]
 
     for name, column in report["profile"].get("columns", {}).items():
         values = figures.moments(column) or {"unique": column["unique_values"]}

@@ -52,13 +52,17 @@ def _figures(report: dict[str, Any]) -> Iterator[figures.Figure]:
     yield from figures.exact("dataset", "all", counts | {"bad_lines": report.get("bad_lines", 0)})
     for name, missing in statistics["missing_data_analysis"]["columns"].items():
         moments = figures.moments(statistics["numerical_stats"].get(name, {}))
-        yield from figures.exact("descriptive_stats", name, {"null_count": missing["null_count"]} | moments)
+        yield from figures.exact(
+            "descriptive_stats", name, {"null_count": missing["null_count"]} | moments
+        )
     for entry in report["ml_results"]:
         name, metrics = entry["algorithm"], entry.get("metrics", {})
         samples = None if "error" in entry else sum(entry.get(count, 0) for count in _SAMPLE_COUNTS)
         yield from figures.exact("ml_results", name, {"samples": samples})
         if name in _RESULT_COUNTS:
-            yield from figures.exact("ml_results", name, {"result_count": metrics.get(_RESULT_COUNTS[name])})
+            yield from figures.exact(
+                "ml_results", name, {"result_count": metrics.get(_RESULT_COUNTS[name])}
+            )
         else:
             score = metrics.get("r2", metrics.get("silhouette_score"))
             yield from figures.estimated("ml_results", name, {"score": score})

@@ -15,15 +15,18 @@ def load_pdf_folder(spark: SparkSession, folder: str, lines: Table) -> DataFrame
     A document without lines is stored as one row with a null text, and with the reason in
     ``error`` if it could not be opened.
     """
-    lines.replace(pdf_files.read_documents(uploads.from_folder(spark, folder), ["path", "filename"]))
+    lines.replace(
+        pdf_files.read_documents(uploads.from_folder(spark, folder), ["path", "filename"])
+    )
     return summarize_documents(lines.read())
 
 
 def summarize_documents(lines: DataFrame) -> DataFrame:
-    """Each stored document's ``status``, its numbers of lines and of distinct ones, and its first."""
+    """Each stored document's ``status``, its numbers of lines and its first line."""
     failed = "max(error) IS NOT NULL"
+    status = f"CASE WHEN {failed} THEN 'error' WHEN count(text) = 0 THEN 'no_text' ELSE 'ok' END"
     return lines.groupBy("path", "filename").agg(
-        F.expr(f"CASE WHEN {failed} THEN 'error' WHEN count(text) = 0 THEN 'no_text' ELSE 'ok' END status"),
+        F.expr(status).alias("status"),
         F.expr(f"if({failed}, NULL, count(text)) AS line_count"),
         F.expr(f"if({failed}, NULL, count(DISTINCT text)) AS unique_lines"),
         F.expr("max(if(line_number = 0, text, NULL)) AS first_line"),

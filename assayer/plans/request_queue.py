@@ -115,7 +115,9 @@ def _read_with_retries(uploads: DataFrame, work: DataFrame, retries: int) -> Dat
     """The staged tables of a work list, each with the number of ``retries_used``."""
     earlier = []
     while True:
-        tables = stage(read_requested(uploads, work)).withColumn("retries_used", F.lit(len(earlier)))
+        tables = stage(read_requested(uploads, work)).withColumn(
+            "retries_used", F.lit(len(earlier))
+        )
         readable = tables.where("error IS NULL")
         work = work.join(readable, "upload_id", "left_anti")
         if len(earlier) == retries or work.isEmpty():
@@ -135,7 +137,9 @@ def _serve(requests: DataFrame, uploads: DataFrame, settings: Settings, retries:
         .join(analyze_tables(tables, settings), "upload_id", "left")
     )
     results = Lookup(analysed, ["upload_id"]).attach(submitted, *analysed.columns[1:])
-    results = results.withColumn("attempts", F.expr(f"attempts + coalesce(retries_used, {retries})"))
+    results = results.withColumn(
+        "attempts", F.expr(f"attempts + coalesce(retries_used, {retries})")
+    )
     rejected = requests.where(F.col("verdict") != SUBMITTED).selectExpr(
         "job_id", "0 AS attempts", f"'{REJECTED}' AS status", "verdict AS error"
     )
@@ -167,13 +171,16 @@ def process_queue(
     for in_batch in _batches(due, uploads_per_batch):
         for retries_left in range(retries, -1, -1):
             try:
-                store.upsert(_serve(due.where(in_batch), uploads.where(in_batch), settings, retries))
+                store.upsert(
+                    _serve(due.where(in_batch), uploads.where(in_batch), settings, retries)
+                )
                 break
             except InputError:
                 raise
             except Exception as error:
                 logger.exception("A batch of requests failed; %d retries left", retries_left)
-                given_up += [error] * (retries_left == 0)
+                if retries_left == 0:
+                    given_up.append(error)
     if given_up:
         raise given_up[0]
     if not store.exists():

@@ -106,7 +106,9 @@ class Statistics:
 def describe(frame: DataFrame, rank_error: float = QUARTILE_RANK_ERROR) -> Statistics:
     """Profile a frame in one scan, and a second one of its categorical columns."""
     counts = stage(profile.count_values(frame))
-    numbers = counts.where("number IS NOT NULL").selectExpr("column_id", "number value", "rows weight")
+    numbers = counts.where("number IS NOT NULL").selectExpr(
+        "column_id", "number value", "rows weight"
+    )
 
     def summarize() -> tuple[list[Row], list[Row]]:
         summary = profile.summarize_counts(counts, {"": frame}).drop("dataset")

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from assayer.execution import evaluate_once
 from assayer.functions import json_text
 from assayer.functions.columns import let
-from assayer.functions.text import BYTE_ORDER_MARK, decode_text, split_lines, without_byte_order_mark
+from assayer.functions.text import (
+    BYTE_ORDER_MARK,
+    decode_text,
+    split_lines,
+    without_byte_order_mark,
+)
 from assayer.functions.values import NUMERIC_TYPES
 from assayer.sources import delimited_files, json_files, parquet_files, pdf_files, xlsx_files
 from assayer.sources.decoding import FILE_TABLE, Decoder, decode_files
@@ -144,7 +149,8 @@ def typed_cells(tables: DataFrame) -> DataFrame:
     """The output of ``read_tables`` as one row per record and column, or per unreadable file.
 
     ``text_value`` is filled for every cell that has a value. The other value columns are filled
-    as the type of the cell's column allows. A bad line gives one row with its text and an ``error``.
+    as the type of the cell's column allows. A bad line gives one row with its text and an
+    ``error``.
     """
     entries = """concat(
         transform(rows, (fields, number) -> struct(number AS record_no, fields, NULL AS bad_line)),

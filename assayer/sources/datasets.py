@@ -76,7 +76,9 @@ def open_json(spark: SparkSession, path: str) -> Dataset:
     neither row nor column, and is set aside as Parquet with its ``path`` and ``text``.
     """
     line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(uploads.location("_metadata.file_path"), line)
+    lines = spark.read.text(path, lineSep="\n").select(
+        uploads.location("_metadata.file_path"), line
+    )
     parsed = evaluate_once(lines.where(has_text(line)), record=json_text.parse_object(line))
     parsed = stage(parsed.select("path", "record", F.when(F.isnull("record"), line).alias("text")))
     total, bad = parsed.selectExpr("count(*)", "count(text)").first()
@@ -88,7 +90,9 @@ def open_json(spark: SparkSession, path: str) -> Dataset:
     fields = sorted(json_field_types(parsed).select("field_name", "data_type").collect())
     if not fields:
         return Dataset(_staged(read_text(spark, path)))
-    records = parsed.where(F.isnotnull("record")).select(*(_json_column(*field) for field in fields))
+    records = parsed.where(F.isnotnull("record")).select(
+        *(_json_column(*field) for field in fields)
+    )
     folder = work_folder(spark, "bad-lines") if bad else None
     if folder:
         parsed.where(F.isnotnull("text")).select("path", "text").write.parquet(folder)

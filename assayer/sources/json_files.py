@@ -80,7 +80,7 @@ def as_table(objects: Column, with_rows: bool = True) -> Column:
 
 
 def field_columns() -> list[Column]:
-    """The member in ``key`` and ``value`` as ``field_name``, ``kind`` and a column for each kind."""
+    """The member in ``key`` and ``value`` as ``field_name``, ``kind`` and typed values."""
     value = F.col("value")
     kind = F.when(F.isnotnull("key"), json_text.kind(value))
     text = F.coalesce(json_text.string_value(value), F.when(kind == "boolean", value))

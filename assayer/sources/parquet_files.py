@@ -43,7 +43,7 @@ def _type_name(data_type: pa.DataType) -> str:
 
 
 def _stored_type_name(data_type: pa.DataType) -> str:
-    """The name of the type itself, without its parameters. Unsigned integers take the next width."""
+    """The type's own name, without parameters. Unsigned integers take the next width."""
     if pa.types.is_dictionary(data_type):
         return _stored_type_name(data_type.value_type)
     if pa.types.is_integer(data_type):
@@ -67,7 +67,7 @@ def _as_text(values: pa.ChunkedArray) -> list[str | None]:
 
 
 def decode_table(data: bytes, with_rows: bool = True) -> dict:
-    """A Parquet file as a ``FILE_TABLE``. Without rows it only describes the file, by stored types."""
+    """A Parquet file as a ``FILE_TABLE``. Without rows it has the types as they are stored."""
     table, type_name = _read(data), _type_name if with_rows else _stored_type_name
     return {
         "column_names": table.column_names,

@@ -53,7 +53,9 @@ def read_documents(
         F.posexplode_outer(document_lines(F.col("decoded.pdf"))).alias("line_number", "line"),
         F.coalesce("decoded.error", "absent").alias("error"),
     )
-    return lines.select(*keep, F.col("line_number").cast("bigint"), "line.page", "line.text", "error")
+    return lines.select(
+        *keep, F.col("line_number").cast("bigint"), "line.page", "line.text", "error"
+    )
 
 
 def read_lines(

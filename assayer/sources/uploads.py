@@ -55,7 +55,7 @@ def _listing(scan: DataFrame) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``filename``, ``size_bytes`` and ``modificationTime`` of each file, all unopened."""
+    """``path``, ``filename``, ``size_bytes`` and ``modificationTime`` of each file, unopened."""
     return _listing(_scan(spark, path))
 
 

@@ -58,7 +58,9 @@ class Export:
         number = int(_VERSION.fullmatch(earlier[-1])[1]) + 1 if earlier else 1
         name = f"export={number:08d}-{uuid.uuid4().hex[:12]}"
         rows = sharded(results, shard_digits)
-        rows.write.save(f"{aside}/{name}", self._format, partitionBy=SHARD, **_OPTIONS[self._format])
+        rows.write.save(
+            f"{aside}/{name}", self._format, partitionBy=SHARD, **_OPTIONS[self._format]
+        )
         files.write_text(self._spark, f"{aside}/{name}/_schema", rows.schema.json())
         files.make_folder(self._spark, self._path)
         files.rename(self._spark, f"{aside}/{name}", f"{self._path}/{name}")

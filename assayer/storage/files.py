@@ -24,7 +24,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_unused(spark: SparkSession, path: str | None) -> None:
-    """Raise ``InputError`` if a path is taken, so that a job fails before its work and not after."""
+    """Raise ``InputError`` if a path is taken, so that a job fails before its work."""
     if path and exists(spark, path):
         raise InputError(f"{path} exists already")
 
@@ -36,7 +36,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def locate_in_task(path: str) -> tuple[FileSystem, str]:
-    """The file system of an absolute path or URI, and the path in it, for code without a session."""
+    """The file system of an absolute path or URI, and the path in it, without a session."""
     if path.startswith("file:"):
         return LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -1,4 +1,4 @@
-"""Dividing results into folders by a hash of the job id, so that one job is found in one of them."""
+"""Dividing results into folders by a hash of the job id, so that a fetch opens only one."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ def _digest(job_id: Column) -> Column:
 def sharded(results: DataFrame, digits: int) -> DataFrame:
     """Add the ``shard``, one of ``16 ** digits``, and arrange the rows for writing by it."""
     shard = F.substring(_digest(F.col("job_id")), 1, digits + 1)
-    return results.withColumn(SHARD, shard).hint("rebalance", SHARD).sortWithinPartitions(SHARD, "job_id")
+    by_shard = results.withColumn(SHARD, shard).hint("rebalance", SHARD)
+    return by_shard.sortWithinPartitions(SHARD, "job_id")
 
 
 def is_job(job_id: str) -> Column:

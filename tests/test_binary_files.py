@@ -149,10 +149,13 @@ def test_given_workbooks_have_the_cells_of_their_first_sheet(spark, sf_dir):
         link = re.search(rb'r:id="(\w+)"', read("xl/workbook.xml"))[1]
         target = re.search(rb'Id="%b".*?Target="(.*?)"' % link, read("xl/_rels/workbook.xml.rels"))
         sheet = read(f"xl/{target[1].decode()}").decode()
-        for x, row, kind, inner in re.findall(r'<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', sheet, re.S):
+        for x, row, kind, inner in re.findall(
+            r'<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', sheet, re.S
+        ):
             text = plain(inner)
             if 't="s"' in kind:
-                text = plain(re.findall("<si>(.*?)</si>", read("xl/sharedStrings.xml").decode(), re.S)[int(text)])
+                shared = read("xl/sharedStrings.xml").decode()
+                text = plain(re.findall("<si>(.*?)</si>", shared, re.S)[int(text)])
             elif 't="b"' in kind:
                 text = "true" if text == "1" else "false"
             value = (None, text) if re.search('t="[^n]', kind) else (float(text), None)
@@ -173,7 +176,9 @@ def test_column_types_of_binary_files(spark):
     }
     row = f"<row><c><v>7</v></c></row><row><c><v>{2**63 - 1}</v></c><c><v>{2**63}</v></c></row>"
     empty = parquet_of(**{name: pa.array([], kind) for name, kind in stored.items()})
-    uploads = uploads_of(spark, ("a.parquet", empty), ("b.xlsx", workbook_of(row)), ("c.xlsx", b"PK"))
+    uploads = uploads_of(
+        spark, ("a.parquet", empty), ("b.xlsx", workbook_of(row)), ("c.xlsx", b"PK")
+    )
     expected = [(1, "parquet", position, name, name) for position, name in enumerate(stored, 1)]
     expected += [(2, "xlsx", 1, "7", "bigint"), (2, "xlsx", 2, None, "double")]
     assert_rows(column_types(uploads), expected)

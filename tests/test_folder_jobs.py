@@ -19,7 +19,11 @@ def test_quotes_that_span_splits_are_followed(spark, tmp_path, small_splits):
     chance, parts = random.Random(0), ["a", "é", ";", ";", '"', '""', "\n", "\n", "\r\n", "x" * 20]
     texts = {f"{n}.csv": "".join(chance.choices(parts, k=n * 6)) for n in range(30)}
     texts |= {"one field.CSV": 'a;b\n1;"' + "line;\n" * 99 + '"\n', "open header.csv": 'a;"b\n'}
-    texts |= {"a.json": "\n".join(odd_json_lines(60)), "b.json": '{"a": 1}\r\n \n{}', "c.json": "\n"}
+    texts |= {
+        "a.json": "\n".join(odd_json_lines(60)),
+        "b.json": '{"a": 1}\r\n \n{}',
+        "c.json": "\n",
+    }
     for name, text in {**texts, "other.txt": "a"}.items():
         (tmp_path / name).write_bytes(text.encode())
     expected = [
@@ -31,12 +35,20 @@ def test_quotes_that_span_splits_are_followed(spark, tmp_path, small_splits):
 
 def test_oversized_and_undecodable_files_do_not_stop_the_job(spark, tmp_path):
     # The bytes that are not UTF-8 are there on purpose.
-    contents = {"a.csv": b"a\n" * 20, "b.csv": b"a,b\n\xff,1\n1,2\n", "c.json": b'{"a": "\xff"}\n{"b": 1}'}
+    contents = {
+        "a.csv": b"a\n" * 20,
+        "b.csv": b"a,b\n\xff,1\n1,2\n",
+        "c.json": b'{"a": "\xff"}\n{"b": 1}',
+    }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     assert_rows(
         validate_folder(spark, str(tmp_path), max_bytes=30).drop("path", "format", "size_bytes"),
-        [("a.csv", "too_large", None, None, None), ("b.csv", "invalid", 1, 1, 2), ("c.json", "invalid", 1, 1, 1)],
+        [
+            ("a.csv", "too_large", None, None, None),
+            ("b.csv", "invalid", 1, 1, 2),
+            ("c.json", "invalid", 1, 1, 1),
+        ],
     )
     with pytest.raises(InputError):
         validate_folder(spark, str(tmp_path), "ab")
@@ -45,7 +57,11 @@ def test_oversized_and_undecodable_files_do_not_stop_the_job(spark, tmp_path):
 def test_each_pdf_is_stored_and_summarised_on_its_own(spark, tmp_path):
     folder, lines = tmp_path / "in", Table(spark, f"{tmp_path}/lines")
     folder.mkdir()
-    documents = {"a": pdf_of(b"BT (x) Tj T* (y) Tj ET", b"BT (x) Tj ET"), "b": pdf_of(b""), "c": b""}
+    documents = {
+        "a": pdf_of(b"BT (x) Tj T* (y) Tj ET", b"BT (x) Tj ET"),
+        "b": pdf_of(b""),
+        "c": b"",
+    }
     for name, content in documents.items():
         (folder / f"{name}.pdf").write_bytes(content)
     assert_rows(
@@ -66,7 +82,9 @@ def test_the_full_analysis_reports_what_ran_and_what_could_not(spark, tmp_path):
     names = "time_series_aggregation, linear_regression"
     report = full_analysis.run_full_analysis(spark, str(data), names, str(path))
     assert "label" in json.loads(path.read_text())["ml_results"][1]["error"]
-    figures = {row[1:3]: row.exact_value for row in full_analysis.figures_table(spark, report).collect()}
+    figures = {
+        row[1:3]: row.exact_value for row in full_analysis.figures_table(spark, report).collect()
+    }
     assert figures == {
         ("all", "row_count"): 2,
         ("all", "column_count"): 2,

@@ -83,7 +83,9 @@ def test_a_fetch_opens_one_shard_of_each_load(spark, sf_dir, tmp_path, plan_of):
 
 def test_the_queue_never_shuffles_file_contents(spark, sf_dir, plan_of, either_join):
     uploads = load(spark, sf_dir, "uploads")
-    work = request_queue.work_list(requests.check_requests(load(spark, sf_dir, "job_requests"), uploads))
+    work = request_queue.work_list(
+        requests.check_requests(load(spark, sf_dir, "job_requests"), uploads)
+    )
     steps = plan_of(request_queue.read_requested(uploads, work)).split("\n\n")
     exchanges = [step for step in steps if re.match(r"\s*\(\d+\) \w*Exchange", step)]
     assert exchanges and not any("content" in step for step in exchanges)

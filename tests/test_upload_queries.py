@@ -251,7 +251,9 @@ def test_column_types_of_text_files(spark, folder):
     expected = []
     for upload_id, content in files(folder, "csv"):
         if shape_of("csv", content):
-            header, *records = brute.parse_delimited(content.decode().removeprefix("\ufeff"), ",")[0]
+            header, *records = brute.parse_delimited(
+                content.decode().removeprefix("\ufeff"), ","
+            )[0]
             for index, name in enumerate(header):
                 kind = brute.column_type([field(record, index) for record in records])
                 expected.append((upload_id, "csv", index + 1, name, kind))
@@ -259,11 +261,15 @@ def test_column_types_of_text_files(spark, folder):
         if shape_of("json", content):
             objects = brute.json_document(content.decode())
             if objects is None:
-                objects = [json.loads(line) for line in brute.lines_of(content.decode()) if line.strip()]
+                objects = [
+                    json.loads(line) for line in brute.lines_of(content.decode()) if line.strip()
+                ]
             for position, name in enumerate(sorted(set().union(*objects)), start=1):
                 kind = brute.json_type(record.get(name) for record in objects)
                 expected.append((upload_id, "json", position, name, kind))
-    assert_rows(queries.upload_column_types(spark, folder).where("format IN ('csv', 'json')"), expected)
+    assert_rows(
+        queries.upload_column_types(spark, folder).where("format IN ('csv', 'json')"), expected
+    )
 
 
 def test_the_time_for_wide_json_is_not_quadratic(spark):
