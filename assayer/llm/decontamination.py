@@ -45,9 +45,11 @@ class Criteria:
     """What counts as a seed and as a copy.
 
     An n-gram of ``seed_words`` words is a seed if its words together carry ``seed_bits`` of
-    surprisal, or if it is among the rarest ``min_seed_share`` of its item. A passage is a copy if
-    it scores ``min_similarity`` of what the whole item would, but no less than ``min_words`` equal
-    words score (all words of a shorter item), and no more than ``enough_words`` need to.
+    surprisal, or if it is among the rarest ``min_seed_share`` of its item.
+
+    A passage is a copy if it scores as much as ``enough_words`` equal words do. For a short item,
+    ``min_similarity`` of the whole item's score suffices, down to that of ``min_words`` words. An
+    item that is shorter still has to be there in full.
     """
 
     seed_words: int = 3
@@ -55,7 +57,7 @@ class Criteria:
     min_seed_share: float = 0.25
     min_similarity: float = 0.5
     min_words: int = 8
-    enough_words: int = 30
+    enough_words: int = 13
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:

@@ -56,7 +56,7 @@ def test_edited_copies_are_found_and_look_alikes_are_not(spark, either_join):
         rows[0],
         *odd_rows(),
     ]
-    rows += [(9, " ".join(item[:15])), (10, " ".join(item[15:30]))]
+    rows += [(9, " ".join(item[:12])), (10, " ".join(item[12:24])), (11, " ".join(item[20:33]))]
     text = " ".join(item)
     items = items_of(
         spark, (1, text), (1, text), (2, None), (3, "one"), (None, sentence("absent", 30))
@@ -67,6 +67,7 @@ def test_edited_copies_are_found_and_look_alikes_are_not(spark, either_join):
         (3, 1, 56, 0.7, 7, 47),
         (4, 1, 68, 0.85, 7, 47),
         (8, 1, 80, 1.0, 50_000, 50_040),
+        (11, 1, 26, 0.325, 0, 13),
         (None, 1, 80, 1.0, 0, 40),
     ]
     assert_rows(decontamination.find_leaks(docs_of(spark, rows), items), expected)
