@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ Batches = Iterable[pa.RecordBatch]
 SLICE_BYTES = 4 << 20
 SMALL_SLICE_BYTES = 1 << 18
 
+_BATCH_ROWS = 1000
+
 # An odd constant with well-spread bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -44,12 +46,22 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def batches_of(rows: Iterable[Sequence], schema: pa.Schema, size: int = 1000) -> Batches:
-    """Tuples as batches of at most ``size`` rows."""
-    rows = iter(rows)
-    while chunk := list(islice(rows, size)):
+def batches_of(rows: Iterable[Sequence], schema: pa.Schema) -> Batches:
+    """Tuples as batches, which end early where their binary values are large."""
+
+    def batch(chunk: list[Sequence]) -> pa.RecordBatch:
         columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
-        yield pa.record_batch(columns, schema=schema)
+        return pa.record_batch(columns, schema=schema)
+
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += sum(len(value) for value in row if isinstance(value, bytes))
+        if len(pending) == _BATCH_ROWS or size >= SLICE_BYTES:
+            yield batch(pending)
+            pending, size = [], 0
+    if pending:
+        yield batch(pending)
 
 
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
