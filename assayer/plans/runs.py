@@ -15,7 +15,7 @@ from assayer.execution import concurrently, local_frame
 from assayer.operators.requests import ALGORITHM_NAMES, DEFAULT_MODE, MODES
 from assayer.plans.algorithms import Outcome, Settings, batch_report, run_algorithm
 from assayer.plans.statistics import Statistics, describe
-from assayer.sources.datasets import read_dataset
+from assayer.sources.datasets import Dataset, open_dataset
 from assayer.storage.files import report_text
 from assayer.storage.results import RESULT_SCHEMA, ResultStore
 
@@ -47,6 +47,7 @@ class Run:
 
 def _save(
     run_id: str,
+    dataset: Dataset,
     shape: tuple[int, int],
     seconds: float,
     statistics: Statistics | None,
@@ -54,7 +55,7 @@ def _save(
 ) -> tuple:
     """A run's row in ``RESULT_SCHEMA``."""
     now = datetime.now(UTC).replace(tzinfo=None)
-    report = batch_report(outcomes)
+    report = dataset.report() | batch_report(outcomes)
     if statistics:
         report["descriptive_stats"] = statistics.report()
     return (
@@ -85,7 +86,8 @@ def analyze_runs(
 
     Their results are committed together, and replace any earlier ones under the same ids.
     """
-    started, frame = time.perf_counter(), read_dataset(spark, path)
+    started, dataset = time.perf_counter(), open_dataset(spark, path)
+    frame = dataset.frame
     wanted = (name for run in runs for name in run.algorithms_run)
     tasks = {name: partial(run_algorithm, name, frame, settings) for name in wanted}
     if any(run.runs_stats for run in runs):
@@ -95,6 +97,7 @@ def analyze_runs(
     saves = (
         _save(
             run.run_id,
+            dataset,
             shape,
             seconds,
             done["statistics"] if run.runs_stats else None,
