@@ -219,7 +219,8 @@ def _screen(batches: Batches, minhash: MinHash) -> Iterator[tuple]:
     for _, tile in groupby(rows_of(batches), itemgetter(0)):
         _, bands, sides, nodes, labels, blocks, sizes, signatures = zip(*tile)
         side, label, size = np.array(sides), np.array(labels), np.array(sizes)
-        order = side if side.any() else np.arange(len(side))
+        # A tile with one side pairs its nodes by their numbers, which a retried task repeats.
+        order = side if side.any() else np.array(nodes)
         long_enough = 100 * size[:, None] >= minhash.percent * size
         pairs = np.argwhere(
             (order[:, None] < order) & (label[:, None] != label) & long_enough & long_enough.T
