@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -62,15 +62,12 @@ class Table:
     path: str
     partition_by: Sequence[str] = ()
     arrange: Step | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
         return bool(self._commits())
 
-    def has_load(self, load_id: str | None) -> bool:
-        """Whether a load with this id has been committed."""
-        return _has_load(self._commits(), load_id)
-
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, unless a load with the same id is there already."""
         commits = self._commits()
@@ -123,7 +120,7 @@ class Table:
         commit = _Commit(number, first or number, attempt, attempt if load_id is None else load_id)
         folder = self._folder(commit)
         rows = self.arrange(rows) if self.arrange else rows
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.options(**self.options).partitionBy(*self.partition_by).parquet(folder)
         files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
         files.write_text(self.spark, f"{self.path}/_commits/{commit.name}", "")
 
