@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
 from assayer.execution import materialize
 
@@ -61,7 +61,8 @@ class Lookup:
         keys, figures = self.keys, self.frame.select(*self.keys, *columns)
         if not self._is_small:
             salts = self._salts(rows)
-            numbers = [f.name for f in rows.schema if isinstance(f.dataType, NumericType)]
+            # Integers are cheap to hash, and come out the same when a lost task runs again.
+            numbers = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType)]
             row_hash = F.xxhash64(F.spark_partition_id(), *numbers)
             rows = rows.withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
             figures = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
