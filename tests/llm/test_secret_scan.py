@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from assayer.execution import stage
 from assayer.llm import queries, secret_scan
 from tests.llm.corpora import docs_of, odd_rows
 from tests.support import assert_rows, by_key, frame_of, table_rows
@@ -65,6 +66,19 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     assert found[600].findings[0].secret_sha256 == hashlib.sha256(unlabelled.encode()).hexdigest()
 
 
+def test_no_step_runs_python_and_no_secret_is_written(spark, monkeypatch, capsys):
+    def staged(frame):
+        frame.explain()
+        stored = stage(frame)
+        assert "0a1b2c3d" not in repr(stored.collect())
+        return stored
+
+    monkeypatch.setattr(secret_scan, "stage", staged)
+    docs = docs_of(spark, [(1, "token=0a1b2c3d0a1b2c3d")])
+    secret_scan.scan(docs, F.col("doc_id"), F.col("row")).explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+
+
 def test_empty_table(spark):
     assert secret_scan.scan(docs_of(spark, []), F.col("doc_id"), F.col("row")).count() == 0
 
