@@ -7,8 +7,10 @@ of the table when an empty marker file is created afterwards::
     <table>/commit=<number>-<attempt>/part-....parquet
     <table>/_commits/<number>-<first>-<attempt>-<load id>
 
-A load that stops halfway leaves no marker and is never read. Nothing is changed or deleted, so
-readers are never disturbed. A table has one writer at a time.
+A load that stops halfway leaves no marker and is never read. Data is never changed or deleted,
+so readers are never disturbed. A marker whose load has been replaced or folded into another moves
+to ``_loads``, where it is found by its load id and need not be listed. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ class Table:
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, unless a load with the same id is there already."""
         commits = self._commits()
-        if not _has_load(commits, load_id):
+        if not self._find_load(commits, load_id):
             self._commit(commits, rows, load_id)
 
     def replace(self, rows: DataFrame) -> None:
@@ -89,7 +91,7 @@ class Table:
         if load_id is None:
             found = _current(self._commits())
         else:
-            found = [commit for commit in self._commits() if commit.load_id == load_id]
+            found = self._find_load(self._commits(), load_id)
         if not found:
             raise NotFoundError(f"Nothing has been stored in {self.path}")
         return list(map(self._folder, found))
@@ -112,6 +114,15 @@ class Table:
     def _commits(self) -> list[_Commit]:
         return sorted(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
 
+    def _past_load(self, load_id: str) -> str:
+        return f"{self.path}/_loads/load-{quote(load_id, safe='')}"
+
+    def _find_load(self, commits: list[_Commit], load_id: str | None) -> list[_Commit]:
+        if load_id is None:
+            return []
+        past = map(_Commit.parse, files.list_names(self.spark, self._past_load(load_id)))
+        return [commit for commit in commits if commit.load_id == load_id] or list(past)
+
     def _commit(
         self, commits: list[_Commit], rows: DataFrame, load_id: str | None, first: int | None = None
     ) -> None:
@@ -123,10 +134,10 @@ class Table:
         rows.write.options(**self.options).partitionBy(*self.partition_by).parquet(folder)
         files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
         files.write_text(self.spark, f"{self.path}/_commits/{commit.name}", "")
-
-
-def _has_load(commits: Sequence[_Commit], load_id: str | None) -> bool:
-    return any(commit.load_id == load_id for commit in commits)
+        for past in set(commits) - set(_current([*commits, commit])):
+            target = self._past_load(past.load_id)
+            files.make_folder(self.spark, target)
+            files.rename(self.spark, f"{self.path}/_commits/{past.name}", f"{target}/{past.name}")
 
 
 def _current(commits: Sequence[_Commit]) -> list[_Commit]:
@@ -159,7 +170,7 @@ class MergedTable(Table):
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Merge in rows that have one per key, unless a load with the same id is there already."""
         commits = self._commits()
-        if _has_load(commits, load_id):
+        if self._find_load(commits, load_id):
             return
         if folded := self._due_for_folding(commits):
             stored = self._load(list(map(self._folder, folded))).select(*rows.columns)

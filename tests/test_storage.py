@@ -69,6 +69,8 @@ def test_folding_loads_keeps_the_sums_and_remembers_the_loads(spark, tmp_path):
         folder_counts.append(len(table.folders()))
     assert_rows(table.read_merged(), [(0, 5), (1, 5)])
     assert folder_counts == [1, 1, 2, 1, 2, 2, 2]
+    assert len(files.list_names(spark, f"{tmp_path}/_commits")) == 2
+    assert_rows(table.read("a"), [(0, 1), (1, 1)])
 
 
 def test_the_newest_save_wins_whole_in_any_order(spark, tmp_path):
