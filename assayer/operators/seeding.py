@@ -110,12 +110,12 @@ def summarize_table(
 
     candidates = np.nan_to_num([space.mean])
     for number in range(_DRAWING_PASSES):
-        means, _, drawn = _survey(with_lots(number), candidates, draws)
+        means, _, drawn = _weigh_and_draw(with_lots(number), candidates, draws)
         candidates = np.unique(np.hstack([means, drawn]).T, axis=0)
-    return _survey(with_lots(0), candidates, 0)[:2]
+    return _weigh_and_draw(with_lots(0), candidates, 0)[:2]
 
 
-def _survey(
+def _weigh_and_draw(
     points: DataFrame, candidates: np.ndarray, draws: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass: the candidates' means and weights, and newly drawn points.
@@ -125,7 +125,7 @@ def _survey(
     """
     names = points.drop("lot").columns
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, (lots,) = as_matrix(batch, names), as_matrix(batch, ["lot"])
             with np.errstate(all="ignore"):
@@ -145,7 +145,7 @@ def _survey(
     is_cell = F.col("slot") >= 0
     merged = (
         points.mapInArrow(
-            survey, ", ".join(f"{name} double" for name in ["slot", "figure", *names])
+            per_batch, ", ".join(f"{name} double" for name in ["slot", "figure", *names])
         )
         .groupBy("slot")
         .agg(

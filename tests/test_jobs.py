@@ -129,6 +129,8 @@ def test_folder_commands(spark, capsys, tmp_path):
     for _ in range(2):
         outcomes = run(capsys, "intake", tmp_path / "in", tmp_path / "store")
         assert outcomes == {"accepted": 1, "invalid_content": 1}
+    assert run(capsys, "audit", tmp_path / "in", tmp_path / "audit") == {"valid": 1, "invalid": 1}
+    assert run(capsys, "pdf", tmp_path / "in", tmp_path / "lines") == {}
 
 
 def test_the_batch_agrees_with_the_single_jobs(spark, sf_dir):
