@@ -22,6 +22,7 @@ CORRUPT_RECORD = "_corrupt_record"
 
 # How writers of CSV spell the doubles that are no decimal numbers.
 _SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity", "Inf", "-Inf")
+_ZONED_TIME = r"\A.{19}(?:\.[0-9]++)?(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
 _NESTED_TYPES = {"array": "array<string>", "struct": "map<string,string>"}
 
 
@@ -100,10 +101,12 @@ def open_json(spark: SparkSession, path: str) -> Dataset:
 
 
 def _with_inferred_types(strings: DataFrame) -> DataFrame:
-    """Give each column the first type that all its values fit."""
+    """Give each column the first type that all its values fit. Times keep their wall clock."""
     cells = stage(positional(strings))
     text = F.col("value")
+    is_zoned_time = text.rlike(_ZONED_TIME) & F.isnotnull(text.try_cast("timestamp_ntz"))
     bits = F.when(text.isin(*_SPECIAL_DOUBLES), values.type_bits("double"))
+    bits = bits.when(is_zoned_time, values.type_bits("timestamp"))
     by_column = unpivot(cells, dict(enumerate(cells.columns))).groupBy("column_id")
     common = values.first_type(F.bit_and(bits.otherwise(values.fitting_types(text))))
     types = dict(by_column.agg(common).collect())

@@ -1,6 +1,6 @@
 """Opening datasets and folders of files by their path."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -12,6 +12,8 @@ from assayer.sources import datasets, uploads
 from tests.made_up_files import PRICE_WORKBOOK, parquet_of, pdf_of
 from tests.support import NAN, assert_rows
 
+ZONED_TIME = datetime(2020, 1, 2, 3, 4, 5)
+
 
 def read(spark, folder, name, content, **options):
     (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
@@ -32,6 +34,7 @@ def test_delimiter_and_types_are_detected(spark, tmp_path, delimiter):
     "name, content, columns, rows",
     [
         ("a.csv", 'a,b\n"two\nlines",1\n', ["a", "b"], [("two\nlines", 1)]),
+        ("a.csv", "a,b\n2020-01-02T03:04:05.000Z,\n", ["a", "b"], [(ZONED_TIME, None)]),
         ("a.csv", "a,b\n", ["a", "b"], []),
         ("a.csv", "", ["text_content"], []),
         ("a.txt", "a;b\n1;2\n", ["a", "b"], [(1, 2)]),
