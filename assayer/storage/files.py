@@ -35,8 +35,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and root that Spark gives it, so that it means the same everywhere."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def locate_in_task(path: str) -> tuple[FileSystem, str]:
-    """The file system of an absolute path or URI, and the path in it, without a session."""
+    """The file system of a ``qualified`` path, and the path in it, without a session."""
     if path.startswith("file:"):
         return LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
