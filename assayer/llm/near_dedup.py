@@ -133,7 +133,7 @@ def _candidates(
     )
     block = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block")
     wanted = measured(sized.select("doc", "node", block))
-    with_text = texts.join(wanted, "doc").drop("doc").repartition("node").dropDuplicates(["node"])
+    with_text = texts.join(wanted, "doc").drop("doc").dropDuplicates(["node"])
     return with_text.join(nodes.select("node", "n_shingles", "signature"), "node")
 
 

@@ -68,6 +68,7 @@ def write_archive(
     archive.
     """
     spark = pages.sparkSession
+    folder = files.qualified(spark, folder)
     if files.exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds an archive")
     page_id = F.col("page_id").cast("bigint").alias("page_id")
@@ -112,6 +113,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every page record with its ``file``. A file that does not match its digests is an error."""
+    folder = files.qualified(spark, folder)
 
     def read(batches: Batches) -> Iterator[tuple]:
         for name, _, _, sha256 in rows_of(batches):
