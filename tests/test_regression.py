@@ -268,3 +268,18 @@ def test_repeated_rows_weigh_in_the_thresholds(spark):
     assert trees.fit_tree(frame, "label", FEATURES, Holdout()).figures.rmse <= 1.1 * best
     scored = trees.fit_tree(frame, "label", FEATURES).score(frame)
     assert scored.selectExpr("sqrt(avg(pow(label - prediction, 2)))").first()[0] <= 1.15 * best
+
+
+def test_growing_by_levels_gives_the_tree_of_the_histogram(spark, monkeypatch):
+    frame = spark.range(5000).selectExpr("id", "sin(id) a", "cos(id * 3) b", "sin(id * 4) + a AS y")
+    holdout = Holdout(key=("id",))
+    expected = trees.fit_tree(frame, "y", "ab", holdout).figures
+    monkeypatch.setattr(trees, "MAX_HISTOGRAM_FEATURES", 0)
+    assert trees.fit_tree(frame, "y", "ab", holdout).figures == pytest.approx(expected)
+    assert trees.fit_tree(frame.limit(0), "y", "ab", holdout).tree is None
+
+
+def test_features_can_be_handed_to_mllib(spark):
+    frame = frame_of(spark, "a int, b double", (1, 0.5))
+    assembled = VectorAssembler(inputCols=["a", "b"], outputCol="vector").transform(frame)
+    assert frame.select(features.feature_vector("ab")).first()[0] == assembled.first().vector
