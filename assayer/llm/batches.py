@@ -34,6 +34,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def slices(batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows, so that a slice holds at most ``max_bytes`` and one more value."""
     for batch in batches:
+        # Workers are reused, and would otherwise hold on to the peak memory of earlier tasks.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         firsts = np.unique(starts // max_bytes, return_index=True)[1]
         for first, end in pairwise([*firsts, len(batch)]):
