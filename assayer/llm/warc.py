@@ -5,6 +5,9 @@ series of files of bounded compressed size. Files and the manifest get their nam
 are complete. A task that runs twice writes the same bytes, and readers open only what the manifest
 lists, so neither a lost executor nor a failed run leaves a wrong archive.
 
+A page that revisits another is announced by a note, which is sorted in just ahead of it. Payloads
+therefore take part in no join, and are shuffled once however many revisits there are.
+
 Executors reach the folder through PyArrow: it must be a shared mount, HDFS or an object store.
 """
 
@@ -12,8 +15,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import json
 import uuid
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby
@@ -24,10 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.execution import spread_by, stage
+from assayer.functions.columns import let
 from assayer.llm.batches import Batches, rows_of, slices
 from assayer.llm.corpus import map_to_rows, with_group_figures
 from assayer.llm.warc_records import Capture, DamagedArchive, info_record, page_record, read_records
-from assayer.operators.lookup import measured
 from assayer.storage import files
 
 MANIFEST = "manifest"
@@ -37,6 +40,7 @@ _RECORD_SCHEMA = (
     "file string, page_id bigint, url string, record_type string, record_id string, "
     "refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 )
+_BOUNDS_SCHEMA = "array<struct<url: string, page_id: bigint, hash: bigint>>"
 _HEADER_BYTES = 500
 _KEY_CHARS = 128
 _SAMPLES_PER_SHARD = 32
@@ -85,13 +89,13 @@ def write_archive(
         ["page"],
         original=F.max("page"),
     )
-    revisits = measured(originals.where("page != original").select("page", "original").distinct())
+    notes = originals.where("page != original").select("page", "original").distinct()
     bounds = _range_bounds(index, layout)
     ordered = (
-        captures.join(revisits, "page", "left")
+        captures.unionByName(notes.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
         .select(_shard_number(bounds).alias("shard"), "page", "original", "payload")
         .repartitionById(len(bounds) + 1, "shard")
-        .sortWithinPartitions("shard", _range_key())
+        .sortWithinPartitions("shard", _range_key(), "page", F.isnull("original"))
     )
 
     def write(batches: Batches) -> Iterator[tuple]:
@@ -163,20 +167,31 @@ def _range_bounds(index: DataFrame, layout: Layout) -> list[tuple]:
 
 
 def _shard_number(bounds: list[tuple]) -> Column:
-    @F.arrow_udf("int")
-    def search(keys: pa.Array) -> pa.Array:
-        rows = zip(*(field.to_pylist() for field in keys.flatten()))
-        return pa.array([bisect_right(bounds, key) for key in rows], pa.int32())
+    """How many bounds lie at or before a page's key, found by binary search."""
+    listed = [{"url": url, "page_id": page_id, "hash": hashed} for url, page_id, hashed in bounds]
+    table = F.from_json(F.lit(json.dumps(listed)), _BOUNDS_SCHEMA)
+    steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
+
+    def search(key: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return search(_range_key())
+    return let(_range_key(), search)
 
 
 def _records(rows: Iterable[tuple], layout: Layout, min_revisit_bytes: int) -> Iterator[bytes]:
-    for page, copies in groupby(rows, lambda row: Capture(**row[1])):
-        for copy, (_, _, original, payload) in enumerate(copies):
-            repeated = page if copy and len(payload) >= min_revisit_bytes else None
-            earlier = Capture(**original) if original else repeated
-            yield page_record(page, payload, layout.date, earlier, copy)
+    """The records of sorted rows, in which the copies of a page follow its note, if it has one."""
+    for page, own_rows in groupby(rows, lambda row: Capture(**row[1])):
+        response, copies = None, count()
+        for _, _, original, payload in own_rows:
+            if original:
+                response = Capture(**original)
+                continue
+            yield page_record(page, payload, layout.date, response, next(copies))
+            if not response and len(payload) >= min_revisit_bytes:
+                response = page
 
 
 def _write_shard(

@@ -76,6 +76,23 @@ def test_odd_pages_come_back_unchanged(spark, tmp_path, either_join):
     assert len({record.record_id for record in records}) == len(rows)
 
 
+def test_revisits_cost_the_payloads_no_second_shuffle(spark, tmp_path, monkeypatch, either_join):
+    plans, map_to_rows = [], warc.map_to_rows
+
+    def watched(frame, *arguments):
+        plans.append(frame._jdf.queryExecution().executedPlan().initialPlan())
+        return map_to_rows(frame, *arguments)
+
+    def payload_shuffles(plan):
+        own = plan.nodeName() == "Exchange" and "payload" in plan.schema().fieldNames()
+        children = plan.children()
+        return own + sum(payload_shuffles(children.apply(n)) for n in range(children.size()))
+
+    monkeypatch.setattr(warc, "map_to_rows", watched)
+    warc.write_archive(frame_of(spark, SCHEMA, *PAGES), str(tmp_path), SMALL)
+    assert list(map(payload_shuffles, plans)) == [1]
+
+
 def test_only_committed_and_intact_files_are_read(spark, tmp_path, monkeypatch):
     pages, folder = frame_of(spark, SCHEMA, *PAGES), str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
