@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -140,9 +139,9 @@ def _leaks(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
     items = stage(_hashed_items(items, criteria))
     seeds = Lookup(_rare_seeds(items, texts, criteria), ["seed"])
     passages = stage(_passages(texts, seeds.frame, criteria))
-    hits = passages.select("doc", "start", F.explode("seeds").alias("seed"))
+    hits = passages.select("doc", "anchor", F.explode("seeds").alias("seed"))
     pairs = seeds.attach(hits, "item").drop("seed").distinct()
-    pairs = spread_by(pairs, "doc", "start").join(passages.drop("seeds"), ["doc", "start"])
+    pairs = spread_by(pairs, "doc", "anchor").join(passages.drop("seeds"), ["doc", "anchor"])
     pairs = Lookup(items.drop("ngrams"), ["item"]).attach(pairs, "item_id", "words")
     alignment = F.struct(-F.col("score"), "start_word", "end_word", "score", "similarity")
     best = _copies(pairs, criteria).groupBy("doc", "item_id").agg(F.min(alignment).alias("best"))
@@ -204,30 +203,42 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, criteria: Criteria) -> DataF
     )
 
 
+def seed_clusters(
+    places: np.ndarray, levels: np.ndarray, offsets: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, int, int]]:
+    """Divide ascending seed places into clusters: the text, the places, and the words they reach.
+
+    A cluster has one level and is narrower than that level's reach. Its passage is thus a few times
+    as long as the items it is aligned with, even in a document that lists a whole benchmark.
+    """
+    for level in np.unique(levels):
+        left, reach = places[levels == level], 1 << level
+        while len(left):
+            text = np.searchsorted(offsets, left[0], side="right") - 1
+            first_word, end_word = offsets[text : text + 2]
+            near, left = np.split(left, [np.searchsorted(left, min(left[0] + reach, end_word))])
+            yield text, near, max(near[0] - reach, first_word), min(near[-1] + reach, end_word)
+
+
 def _passages(texts: DataFrame, seeds: DataFrame, criteria: Criteria) -> DataFrame:
-    """The stretches of words around likely seeds; overlapping ones are one passage."""
+    """The words around each cluster of likely seeds, whose first place is its ``anchor``."""
     wanted = _HashFilter(seeds.selectExpr("seed AS key", "level"))
 
     def cut(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, max_bytes=SMALL_SLICE_BYTES):
             hashes, offsets = _plain_words(part["text"])
             ngrams = ngram_hashes(hashes, criteria.seed_words)
-            places, levels = wanted.find(ngrams)
-            text = np.searchsorted(offsets, places, side="right") - 1
-            starts = np.maximum(places - (1 << levels), offsets[text])
-            ends = np.minimum(places + (1 << levels), offsets[text + 1])
-            starts, ends = np.minimum.accumulate(starts[::-1])[::-1], np.maximum.accumulate(ends)
-            firsts = np.flatnonzero(starts >= np.append(0, ends)[:-1])
-            for first, after in pairwise([*firsts, len(places)]):
+            for text, places, start, end in seed_clusters(*wanted.find(ngrams), offsets):
                 yield (
-                    part["doc"][text[first]].as_py(),
-                    starts[first] - offsets[text[first]],
-                    hashes[starts[first] : ends[after - 1]].tobytes(),
-                    np.unique(ngrams[places[first:after]]).view(np.int64),
+                    part["doc"][text].as_py(),
+                    places[0] - offsets[text],
+                    start - offsets[text],
+                    hashes[start:end].tobytes(),
+                    np.unique(ngrams[places]).view(np.int64),
                 )
 
     return map_to_rows(
-        texts, cut, f"{DOC_FIELD}, start bigint, passage binary, seeds array<bigint>"
+        texts, cut, f"{DOC_FIELD}, anchor bigint, start bigint, passage binary, seeds array<bigint>"
     )
 
 

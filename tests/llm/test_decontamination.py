@@ -81,6 +81,29 @@ def test_an_item_in_most_documents_is_still_dropped(spark):
     assert_rows(kept, docs_of(spark, clean).collect())
 
 
+def test_a_document_that_lists_the_whole_benchmark(spark):
+    items = [(n, sentence(f"item {n}", 30)) for n in range(2000)]
+    docs = docs_of(spark, [(1, "\n".join(text for _, text in items))])
+    expected = [(1, n, 60, 1.0, 30 * n, 30 * n + 30) for n, _ in items]
+    assert_rows(decontamination.find_leaks(docs, items_of(spark, *items)), expected)
+
+
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(0, 199), st.integers(1, 5)))
+def test_passages_reach_around_every_seed_and_stay_short(level_at):
+    places, offsets = np.array(sorted(level_at), int), np.array([0, 60, 60, 200])
+    levels = np.array([level_at[place] for place in places], int)
+    clustered = []
+    for text, near, start, end in decontamination.seed_clusters(places, levels, offsets):
+        for place in near:
+            reach = 1 << level_at[place]
+            assert offsets[text] <= start <= max(place - reach, offsets[text]) <= place
+            assert place < min(place + reach, offsets[text + 1]) <= end <= offsets[text + 1]
+            assert end - start < 3 * reach
+            clustered.append(place)
+    assert sorted(clustered) == sorted(level_at)
+
+
 def test_an_empty_benchmark(spark):
     assert decontamination.find_leaks(docs_of(spark, odd_rows()), items_of(spark)).count() == 0
 
