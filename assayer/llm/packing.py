@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from assayer.execution import local_frame, stage
 from assayer.llm.batches import Batches, offsets_of, slices, to_binary
 from assayer.llm.corpus import text_or_empty
-from assayer.llm.tokenizer import ByteLevelTokenizer, broadcast_definition
+from assayer.llm.tokenizer import broadcast_tokenizer
 
 CAPACITY = 1024
 
@@ -39,10 +39,10 @@ def cut_pieces(
     token alone. Rows with a null or repeated id each give their own pieces; an empty table gives
     none.
     """
-    definition = broadcast_definition(docs.sparkSession, tokenizer_file)
+    open_tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Batches) -> Batches:
-        tokenizer = ByteLevelTokenizer(definition)
+        tokenizer = open_tokenizer()
         for part in slices(batches):
             ids, offsets = tokenizer.encode(part["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)

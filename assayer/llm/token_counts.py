@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from assayer.execution import stage
 from assayer.llm.batches import Batches, from_binary, slices
 from assayer.llm.corpus import numbered_texts
-from assayer.llm.tokenizer import ByteLevelTokenizer, broadcast_definition
+from assayer.llm.tokenizer import TwoStepTokenizer, broadcast_tokenizer
 from assayer.llm.vocabulary import HEAD_BYTES, frequent_head, token_frequencies
 
 
@@ -24,15 +26,16 @@ def count_tokens(
     summed, so no document's ids are ever built. The most frequent pre-tokens, up to ``head_bytes``,
     are joined from a broadcast and the others through a shuffle; the result does not depend on it.
 
-    A null or empty text has no tokens, and the string of a special token is one token. Rows with a
-    null or repeated id are each counted on their own. An empty table gives no rows.
+    A null or empty text has no tokens, and the string of a special token counts as it does by
+    default in the tokenizer's library. Rows with a null or repeated id are each counted on their
+    own. An empty table gives no rows. See ``broadcast_tokenizer`` for the files that are accepted.
     """
     spark = docs.sparkSession
-    definition = broadcast_definition(spark, tokenizer_file)
+    open_tokenizer = broadcast_tokenizer(spark, tokenizer_file)
     texts = numbered_texts(docs)
-    pieces = stage(_pieces_per_pre_token(texts, definition))
+    pieces = stage(_pieces_per_pre_token(texts, open_tokenizer))
     head = spark.sparkContext.broadcast(frequent_head(pieces, head_bytes).drop_columns("count"))
-    joined = stage(_join_head(texts, definition, head))
+    joined = stage(_join_head(texts, open_tokenizer, head))
     rare = (
         joined.join(pieces.hint("shuffle_hash"), "token")
         .groupBy("row")
@@ -42,19 +45,23 @@ def count_tokens(
     return totals.selectExpr("doc_id", "n_bytes", "amount + coalesce(rare_tokens, 0) AS n_tokens")
 
 
-def _pieces_per_pre_token(texts: DataFrame, definition: Broadcast) -> DataFrame:
+def _pieces_per_pre_token(
+    texts: DataFrame, open_tokenizer: Callable[[], TwoStepTokenizer]
+) -> DataFrame:
     def count_pieces(batches: Batches) -> Batches:
-        tokenizer = ByteLevelTokenizer(definition)
+        tokenizer = open_tokenizer()
         for part in slices(batches, "token"):
             yield part.append_column("pieces", tokenizer.pieces(part["token"]).value_lengths())
 
     distinct = token_frequencies(
-        texts, lambda arrays: map(ByteLevelTokenizer(definition).pre_tokens, arrays)
+        texts, lambda arrays: map(open_tokenizer().pre_tokens, arrays)
     )
     return distinct.mapInArrow(count_pieces, "token string, count bigint, pieces int")
 
 
-def _join_head(texts: DataFrame, definition: Broadcast, head: Broadcast) -> DataFrame:
+def _join_head(
+    texts: DataFrame, open_tokenizer: Callable[[], TwoStepTokenizer], head: Broadcast
+) -> DataFrame:
     """Join each document's pre-token frequencies to the broadcast piece counts.
 
     A document gives one row without a token, whose ``amount`` is the sum over the pre-tokens that
@@ -63,7 +70,7 @@ def _join_head(texts: DataFrame, definition: Broadcast, head: Broadcast) -> Data
     names = ["row", "token", "amount", "doc_id", "n_bytes"]
 
     def join(batches: Batches) -> Batches:
-        tokenizer = ByteLevelTokenizer(definition)
+        tokenizer = open_tokenizer()
         for part in slices(batches):
             tokens = tokenizer.pre_tokens(part["text"])
             pairs = tokens.text_numbers() << 32 | tokens.index

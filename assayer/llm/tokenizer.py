@@ -1,7 +1,7 @@
-"""A byte-level BPE tokenizer, split into its two steps so that the costly one runs rarely.
+"""Tokenizers, split into their two steps so that the costly one runs rarely.
 
-Such a tokenizer cuts a text into pre-tokens (words, numbers, punctuation, white space) and merges
-bytes only within each. A text's ids are therefore the ids of its pre-tokens, one after another.
+A tokenizer cuts a text into pre-tokens (words, numbers, punctuation, white space) and merges
+pieces only within each. A text's ids are therefore the ids of its pre-tokens, one after another.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cached_property
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from assayer.llm.batches import (
@@ -35,70 +38,91 @@ _EXAMPLES = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
 # The English endings that byte-level pre-tokenizers keep with their apostrophe.
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 _MAX_REMEMBERED = 500_000
+_IDS = pa.list_(pa.uint32())
+
+# SentencePiece writes a space as U+2581, which starts a word.
+_SPACE = "▁"
+_SPACED = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
+# The first character of a pre-token tells an added token from a word that is spelled the same.
+_ADDED, _WORD = "+", " "
 
 # Vocabularies spell a visible byte as its Latin-1 character, and the others from U+0100 on.
 _IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
 _BYTE_ALPHABET = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
-def broadcast_definition(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors; by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``.
+def broadcast_tokenizer(
+    spark: SparkSession, path: str | None = None
+) -> Callable[[], TwoStepTokenizer]:
+    """Send a tokenizer to the executors, and return the function with which a task opens it.
 
-    Raises ``ValueError`` if the tokenizer does not cut texts in the plain byte-level way.
+    Takes a SentencePiece ``.model`` or a file of the ``tokenizers`` library, by default
+    ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``. Raises ``ValueError`` if its ids cannot be found one
+    pre-token at a time.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-    definition = file.read_text(encoding="utf-8")
+    definition = file.read_bytes()
+    kind = _model_kind(definition) if file.suffix == ".model" else _json_kind(definition)
+    if kind is None:
+        raise ValueError(f"{file.name} does not cut texts into independent pre-tokens")
+    return partial(kind, spark.sparkContext.broadcast(definition))
+
+
+def _model_kind(definition: bytes) -> type[TwoStepTokenizer] | None:
+    library = SentencePieceProcessor(model_proto=definition)
+    pieces = library.id_to_piece(list(range(len(library))))
+    is_by_words = library.normalize("a") == f"{_SPACE}a" and all(map(_SPACED.fullmatch, pieces))
+    return SentencePieceTokenizer if is_by_words else None
+
+
+def _json_kind(definition: bytes) -> type[TwoStepTokenizer] | None:
     settings = json.loads(definition)
-    cutter = settings["pre_tokenizer"] or {}
-    flags = ("lstrip", "rstrip", "single_word")
+    cutter, flags = settings["pre_tokenizer"], ("lstrip", "rstrip", "single_word")
     if (
-        settings["normalizer"]
-        or cutter.get("type") != "ByteLevel"
-        or cutter["add_prefix_space"]
-        or not cutter.get("use_regex", True)
+        not cutter
+        or settings["model"].get("dropout")
+        or any(s.get("prepend_scheme") == "first" for s in cutter.get("pretokenizers", [cutter]))
         or any(token[flag] for token in settings["added_tokens"] for flag in flags)
     ):
-        raise ValueError(f"{file.name} is not a plain byte-level tokenizer")
-    return spark.sparkContext.broadcast(definition)
+        return None
+    is_plain_byte_level = (
+        not settings["normalizer"]
+        and cutter["type"] == "ByteLevel"
+        and not cutter["add_prefix_space"]
+        and cutter.get("use_regex", True)
+    )
+    return ByteLevelTokenizer if is_plain_byte_level else JsonTokenizer
 
 
 def _spell(data: bytes) -> str:
     return _BYTE_ALPHABET.take(np.frombuffer(data, np.uint8)).tobytes().decode("utf-16-le")
 
 
-class ByteLevelTokenizer:
+def _any_of(strings: Iterable[str]) -> re.Pattern:
+    """A pattern of one group, which prefers the longest of the strings."""
+    longest_first = sorted(strings, key=len, reverse=True)
+    return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+
+def _cut_each(texts: pa.Array, cut: Callable[[str], Iterable[str]]) -> Tokens:
+    found = [pa.array(cut(text), pa.string()) for text in texts.to_pylist()]
+    return Tokens.encode(pa.concat_arrays(found), offsets_of(list(map(len, found))))
+
+
+class TwoStepTokenizer(ABC):
     """One task's tokenizer. It is loaded on first use, which spares tasks without rows."""
 
     def __init__(self, definition: Broadcast) -> None:
         self._definition = definition
-        self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
         self._forget()
 
+    @abstractmethod
     def pre_tokens(self, texts: pa.Array) -> Tokens:
         """Cut texts where the tokenizer does. The string of a special token is one pre-token."""
-        found, counts = [], []
-        for part in slices([pa.record_batch({"text": texts})], max_bytes=SMALL_SLICE_BYTES):
-            data, byte_offsets = from_binary(part["text"])
-            char_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-            cuts = self._cuts(data.tobytes().decode(), np.searchsorted(char_starts, byte_offsets))
-            starts = char_starts[np.flatnonzero(cuts)]
-            found.append(to_binary(data, starts).view(pa.string()))
-            counts.append(np.diff(np.searchsorted(starts, byte_offsets)))
-        return Tokens.encode(pa.concat_arrays(found), offsets_of(np.concatenate(counts)))
 
+    @abstractmethod
     def pieces(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token."""
-        data, offsets = from_binary(pre_tokens)
-        spelled = _spell(data.tobytes())
-        special = {
-            _spell(string.encode()): [number] for string, number in self._special_ids.items()
-        }
-        merge, ids, ends = self._library.model.tokenize, [], [0]
-        for start, end in pairwise(offsets.tolist()):
-            word = spelled[start:end]
-            ids += special.get(word) or [piece.id for piece in merge(word)]
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.uint32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text in them."""
@@ -116,24 +140,105 @@ class ByteLevelTokenizer:
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known_ids = pa.array([], _IDS)
+
+
+class SentencePieceTokenizer(TwoStepTokenizer):
+    """A SentencePiece model that puts a space before each text and has no pieces across words."""
+
+    def pre_tokens(self, texts: pa.Array) -> Tokens:
+        return _cut_each(texts, lambda text: _SPACED.findall(self._library.normalize(text)))
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.ListArray:
+        # The library puts the first space back, unless nothing follows it.
+        words = [token.removeprefix(_SPACE) for token in pre_tokens.to_pylist()]
+        space = [self._library.piece_to_id(_SPACE)]
+        return pa.array([self._library.encode(word) or space for word in words], _IDS)
+
+    @cached_property
+    def _library(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._definition.value)
+
+
+class JsonTokenizer(TwoStepTokenizer):
+    """A file of the ``tokenizers`` library, whose own normalizer and pre-tokenizer cut texts."""
+
+    def pre_tokens(self, texts: pa.Array) -> Tokens:
+        added = self._library.get_added_tokens_decoder().values()
+        raw = _any_of(token.content for token in added if not token.normalized)
+        contents = {self._normalize(t.content): t.content for t in added if t.normalized}
+        normalized, words = _any_of(contents), self._library.pre_tokenizer.pre_tokenize_str
+
+        def cut(text: str) -> Iterator[str]:
+            for place, stretch in enumerate(raw.split(text)):
+                if place % 2:
+                    yield _ADDED + stretch
+                    continue
+                for inner_place, part in enumerate(normalized.split(self._normalize(stretch))):
+                    if inner_place % 2:
+                        yield _ADDED + contents[part]
+                    elif part:
+                        yield from (_WORD + word for word, _ in words(part))
+
+        return _cut_each(texts, cut)
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.ListArray:
+        def ids(marked: str) -> list[int]:
+            if marked[0] == _ADDED:
+                return [self._special_ids[marked[1:]]]
+            return [piece.id for piece in merge(marked[1:])]
+
+        merge = self._library.model.tokenize
+        return pa.array(map(ids, pre_tokens.to_pylist()), _IDS)
+
+    def _normalize(self, text: str) -> str:
+        normalizer = self._library.normalizer
+        return text if normalizer is None else normalizer.normalize_str(text)
 
     @cached_property
     def _library(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return Tokenizer.from_buffer(self._definition.value)
 
     @cached_property
     def _special_ids(self) -> dict[str, int]:
         added = self._library.get_added_tokens_decoder()
         return {token.content: number for number, token in added.items()}
 
+
+class ByteLevelTokenizer(JsonTokenizer):
+    """Plain byte-level BPE, whose cuts are found for many texts at once by array arithmetic."""
+
+    def __init__(self, definition: Broadcast) -> None:
+        super().__init__(definition)
+        self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
+
+    def pre_tokens(self, texts: pa.Array) -> Tokens:
+        found, counts = [], []
+        for part in slices([pa.record_batch({"text": texts})], max_bytes=SMALL_SLICE_BYTES):
+            data, byte_offsets = from_binary(part["text"])
+            char_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+            cuts = self._cuts(data.tobytes().decode(), np.searchsorted(char_starts, byte_offsets))
+            starts = char_starts[np.flatnonzero(cuts)]
+            found.append(to_binary(data, starts).view(pa.string()))
+            counts.append(np.diff(np.searchsorted(starts, byte_offsets)))
+        return Tokens.encode(pa.concat_arrays(found), offsets_of(np.concatenate(counts)))
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.ListArray:
+        data, offsets = from_binary(pre_tokens)
+        spelled = _spell(data.tobytes())
+        special = {
+            _spell(string.encode()): [number] for string, number in self._special_ids.items()
+        }
+        merge, ids, ends = self._library.model.tokenize, [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            word = spelled[start:end]
+            ids += special.get(word) or [piece.id for piece in merge(word)]
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.uint32))
+
     @cached_property
     def _special(self) -> re.Pattern:
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        return re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        return _any_of(self._special_ids)
 
     def _kind_of(self, char: str) -> int:
         """Asks the tokenizer, whose Unicode tables need not be those of Python."""

@@ -1,5 +1,6 @@
 """Token counts and packing, against the tokenizer run on whole texts."""
 
+import json
 import os
 import random
 import zlib
@@ -12,10 +13,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from assayer.llm import packing, queries, token_counts
-from assayer.llm.tokenizer import DEFAULT_FILE, ByteLevelTokenizer, broadcast_definition
+from assayer.llm.tokenizer import DEFAULT_FILE, broadcast_tokenizer
 from tests.llm.corpora import docs_of, odd_rows, sentence
 from tests.support import assert_rows, frame_of, table_rows
 
@@ -35,6 +37,10 @@ AWKWARD = [
     "é",
     "<|endoftext|>",
     "<|",
+    "<|ENDOFTEXT|>",
+    "<|StartOfText|>",
+    "</s>",
+    "▁",
 ]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=12).map("".join)
 
@@ -47,7 +53,25 @@ def ids_of():
 
 @pytest.fixture(scope="module")
 def tokenizer(spark):
-    return ByteLevelTokenizer(broadcast_definition(spark))
+    return broadcast_tokenizer(spark)()
+
+
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def other_file(request):
+    return str(Path(os.environ["TOKENIZER_DIR"], request.param))
+
+
+@pytest.fixture(scope="module")
+def other_ids_of(other_file):
+    if other_file.endswith(".model"):
+        return SentencePieceProcessor(model_file=other_file).encode
+    library = Tokenizer.from_file(other_file)
+    return lambda text: library.encode(text, add_special_tokens=False).ids
+
+
+@pytest.fixture(scope="module")
+def other_tokenizer(spark, other_file):
+    return broadcast_tokenizer(spark, other_file)()
 
 
 @pytest.fixture(scope="module")
@@ -63,9 +87,38 @@ def test_pre_tokens_give_the_ids_of_the_whole_text(tokenizer, ids_of, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(ids_of, texts))
 
 
-def test_other_kinds_of_tokenizer_are_refused(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        broadcast_definition(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+def test_other_kinds_of_tokenizer_give_their_own_ids(other_tokenizer, other_ids_of, texts):
+    ids, offsets = other_tokenizer.encode(pa.array(texts))
+    found = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+    assert found == list(map(other_ids_of, texts))
+
+
+def test_other_kinds_of_tokenizer_count_and_cut(spark, other_file, other_ids_of):
+    rows = [*odd_rows(), (1, sentence(1, 5000))]
+    docs, encoded = docs_of(spark, rows), [(n, other_ids_of(text or "")) for n, text in rows]
+    counts = token_counts.count_tokens(docs, other_file, head_bytes=500)
+    assert_rows(counts.drop("n_bytes"), [(n, len(ids)) for n, ids in encoded])
+    pieces = packing.cut_pieces(docs, 2, 64, other_file).collect()
+    expected = (piece for n, ids in encoded for piece in expected_pieces(n, ids, 64))
+    assert Counter(map(tuple, pieces)) == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"pre_tokenizer": None},
+        {"pre_tokenizer": {"type": "Metaspace", "prepend_scheme": "first"}},
+        {"model": {"dropout": 0.1}},
+        {"added_tokens": [{"lstrip": True}]},
+    ],
+)
+def test_tokenizers_without_independent_pre_tokens_are_refused(spark, tmp_path, change):
+    definition = json.loads(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE).read_bytes())
+    (tmp_path / "changed.json").write_text(json.dumps(definition | change))
+    with pytest.raises(ValueError, match="independent pre-tokens"):
+        broadcast_tokenizer(spark, str(tmp_path / "changed.json"))
 
 
 @pytest.mark.parametrize("head_bytes", [0, 500])
