@@ -4,7 +4,9 @@
 2. Nodes that agree in a band of their signatures share a bucket.
 3. Each node is compared with the leader of each of its buckets. That is linear, and it already
    joins up the large groups of copies.
-4. Where a bucket still holds several components, all pairs across them are compared, in tiles of
+4. Boilerplate can crowd a bucket with unlike texts. Counting their shingles proves for most of them
+   that they have no link there, and the others are compared with the plainest. That is linear too.
+5. Where a bucket still holds several components, all pairs across them are compared, in tiles of
    bounded size. Pairs within a component cannot change the result and are never formed.
 
 A comparison prunes by signatures inside the task, and confirms the survivors on their whole sets.
@@ -19,11 +21,12 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import materialize, spread_by, stage
+from assayer.execution import materialize, spread_by, stage, union_all
 from assayer.llm.batches import SMALL_SLICE_BYTES, Batches, rows_of, slices
 from assayer.llm.components import connected_components
 from assayer.llm.corpus import (
@@ -40,6 +43,8 @@ from assayer.operators.lookup import Lookup, measured
 # A tile compares two chunks of a bucket by signature, or two blocks of nodes by their sets.
 CHUNK_NODES = 384
 BLOCK_SHINGLES = 500_000
+# Beyond so many chunks of unlike nodes, counting their shingles is cheaper than pairing them.
+CROWDED_CHUNKS = 4
 
 
 def components(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -75,7 +80,7 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
     labels = candidates.selectExpr("node", "node AS component")
     labels = _merge(_leader_tiles(memberships, candidates), candidates, labels, minhash)
-    labels = _merge(_remaining_tiles(memberships, labels), candidates, labels, minhash)
+    labels = _merge_remaining(memberships, candidates, labels, minhash)
 
     labelled = nodes.join(labels, "node", "left").selectExpr(
         "digest", "least_id", "coalesce(component, node) AS component"
@@ -151,9 +156,60 @@ def _leader_tiles(memberships: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(memberships: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of a bucket's nodes, except within its largest component."""
-    members = materialize(memberships.drop("leader").join(labels, "node"))
+def _merge_remaining(
+    memberships: DataFrame, candidates: DataFrame, labels: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """The labels after finding the links that did not pass through the leader of a bucket."""
+    members, divided = _divide(memberships, labels)
+    is_crowded = F.col("rest_chunks") > CROWDED_CHUNKS
+    if not divided.frame.where(is_crowded).isEmpty():
+        members = stage(divided.attach(members, "rest_chunks"))
+        hopeful = stage(_thin_out(members.where(is_crowded), candidates, minhash))
+        labels = _merge(_leader_tiles(hopeful, candidates), candidates, labels, minhash)
+        members, divided = _divide(union_all([members.where(~is_crowded), hopeful]), labels)
+    return _merge(_remaining_tiles(members, divided), candidates, labels, minhash)
+
+
+def _thin_out(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that may have a link to another component of their bucket, and a new ``leader``.
+
+    A shingle is private if only one component has it, and common otherwise. Nodes of different
+    components overlap only in common shingles, and the private ones of both add to their union.
+    The leader has the fewest of those, which bounds every similarity in its bucket from above.
+    """
+
+    def list_shingles(batches: Batches) -> Batches:
+        for part in slices(batches, max_bytes=SMALL_SLICE_BYTES):
+            sets = list(minhash.shingle_sets(part["text"]))
+            owners = np.repeat(np.arange(len(part)), list(map(len, sets)))
+            hashes = pa.array(np.concatenate(sets).view(np.int64))
+            yield part.drop_columns("text").take(owners).append_column("shingle", hashes)
+
+    crowd = measured(members.select("node", "component").distinct())
+    texts = candidates.join(crowd, "node").select("node", "component", "text")
+    shingles = texts.mapInArrow(list_shingles, "node bigint, component bigint, shingle bigint")
+    holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS common"))
+    counts = (
+        Lookup(holders.where("common"), ["shingle"])
+        .attach(shingles, "common")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_common"))
+        .join(candidates.select("node", "n_shingles"), "node")
+        .withColumn("n_private", F.col("n_shingles") - F.col("n_common"))
+    )
+    counted = with_group_figures(
+        stage(members.join(counts, "node")),
+        ["bucket"],
+        ["node"],
+        plainest=F.min(F.struct("n_private", "node")),
+    )
+    may_link = f"100 * n_common >= {minhash.percent} * (n_shingles + plainest.n_private)"
+    return counted.where(may_link).selectExpr("node", "band", "bucket", "plainest.node AS leader")
+
+
+def _divide(memberships: DataFrame, labels: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The memberships with their components, and the chunks of each bucket that has several."""
+    members = materialize(memberships.select("node", "band", "bucket").join(labels, "node"))
     largest = F.max(F.struct("count", "component"))
     divided = (
         members.groupBy("bucket", "component")
@@ -166,13 +222,17 @@ def _remaining_tiles(memberships: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .where("rest_chunks > 0")
     )
+    return members, Lookup(divided, ["bucket"])
+
+
+def _remaining_tiles(members: DataFrame, divided: Lookup) -> DataFrame:
+    """Tiles that cover every pair of a bucket's nodes, except within its largest component."""
     chunk = """if(component = main,
                   rest_chunks + pmod(xxhash64(node), main_chunks),
                   pmod(xxhash64(node), rest_chunks))"""
     opposite = "explode(sequence(0, rest_chunks + if(component = main, 0, main_chunks) - 1))"
     return (
-        Lookup(divided, ["bucket"])
-        .attach(members, "main", "main_chunks", "rest_chunks")
+        divided.attach(members, "main", "main_chunks", "rest_chunks")
         .selectExpr("*", f"{chunk} AS chunk", f"{opposite} AS opposite")
         .selectExpr(
             "xxhash64(bucket, least(chunk, opposite), greatest(chunk, opposite)) AS tile",

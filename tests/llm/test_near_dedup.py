@@ -59,6 +59,31 @@ def test_a_large_group_near_the_threshold_in_many_tiles(spark, monkeypatch, eith
     assert_rows(near_dedup.components(docs_of(spark, rows)), exact_components(rows))
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CHUNK_NODES", 10)
+    thin_out, sizes = near_dedup._thin_out, []
+
+    def watched(members, *arguments):
+        hopeful = thin_out(members, *arguments)
+        sizes.extend([members.count(), hopeful.count()])
+        return hopeful
+
+    monkeypatch.setattr(near_dedup, "_thin_out", watched)
+    # With 96 common shingles, 10 and 22 private ones give a similarity of exactly 0.75.
+    lengths = [10, 22, 23, *(24 + n % 40 for n in range(300))]
+    texts = [
+        " ".join([sentence("template", 100), *(f"own{n}x{at}" for at in range(length))])
+        for n, length in enumerate(lengths)
+    ]
+    texts += [f"{text} edited" for text in texts[10:40]]
+    rows = list(enumerate(reversed(texts)))
+    expected = list(exact_components(rows))
+    assert [kept for *_, kept in expected[-3:]] == [True, True, False]
+    assert_rows(near_dedup.components(docs_of(spark, rows)), expected)
+    crowded, hopeful = sizes
+    assert hopeful < crowded / 20
+
+
 def test_pruning_spares_pairs_at_the_threshold_and_drops_unlike_ones():
     minhash, chance = MinHash(), np.random.default_rng(0)
 
