@@ -33,18 +33,26 @@ URL_RULES = (
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's secrets, with how many are live and how many are copied examples."""
+    """Every document's secrets, with how many are live and how many are copied examples.
+
+    A span covers the whole match, so that of an assignment starts at the name.
+    """
     docs = load_for_parsing(spark, sf_dir, "documents")
     # The corpus has no repositories of its own: a document stands for one, and its source owns it.
     scanned = secret_scan.scan(docs, repository=F.col("doc_id"), owner=F.col("source"))
+    kinds = F.lit([detector.kind for detector in secret_scan.DETECTORS])
     firm = [detector.kind for detector in secret_scan.DETECTORS if not detector.tentative]
 
     def having(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
+    def span(finding: Column) -> Column:
+        kind, start = finding["kind"], finding["match_start"]
+        text = F.concat_ws(":", kind, start, finding["end"])
+        return F.struct(start, F.array_position(kinds, kind), text.alias("text"))
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
-        return F.concat_ws(",", spans)
+        return F.concat_ws(",", F.sort_array(F.transform(findings, span))["text"])
 
     return scanned.select(
         "doc_id",

@@ -15,9 +15,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 KINDS = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
 
 
-def firm_spans(text):
+def firm_spans(text, whole_match=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, (pattern, group, least) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -83,9 +83,28 @@ def test_empty_table(spark):
     assert secret_scan.scan(docs_of(spark, []), F.col("doc_id"), F.col("row")).count() == 0
 
 
+def test_listed_spans_cover_whole_matches_in_their_order(spark, tmp_path):
+    expected = {
+        "😀 Token = '0123456789abcdef'": (1, 0, 1, "assign:2:27,hex:11:27"),
+        # The access key ends inside the name that the value is assigned to.
+        "AKIA0123456789TOKEN=Zq9fK2mXw7Lr": (1, 1, 0, "access:0:19,assign:14:32"),
+        "password = Zq9fK2mXw7L": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    docs = frame_of(spark, "doc_id bigint, text string", *enumerate(expected))
+    docs.withColumn("source", F.lit("acme")).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(
+        queries.secret_findings(spark, str(tmp_path)),
+        [
+            (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, spans, "")
+            for doc_id, (*counts, spans) in enumerate(expected.values())
+        ],
+    )
+
+
 def test_stored_documents(spark, sf_dir):
     def expected(doc):
-        spans = firm_spans(doc["text"])
+        spans = firm_spans(doc["text"], whole_match=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
