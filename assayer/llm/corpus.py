@@ -55,9 +55,9 @@ def with_group_figures(
     """Add aggregates of its group to each row, without bringing any group into one task.
 
     Rows are salted by a hash of the ``spread`` columns. The aggregation notes in a bit mask which
-    salts a group has, so only large groups have their figures copied often, and adaptive execution
-    can split a salt further. Groups that fail ``having`` or have a null key are left out. ``rows``
-    is read twice.
+    salts a group has, and its figures are copied for those alone, so never more often than it has
+    rows. Adaptive execution can split a salt further. Groups that fail ``having`` or have a null
+    key are left out. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(_SALTS)).cast("int"))
     groups = salted.groupBy(*keys).agg(
@@ -66,8 +66,9 @@ def with_group_figures(
     )
     if having is not None:
         groups = groups.where(having)
-    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    copies = copies.where("getbit(_salts, _salt) = 1").drop("_salts")
+    salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    used = F.filter(salts, lambda salt: F.getbit("_salts", salt) == 1)
+    copies = groups.withColumn("_salt", F.explode(used)).drop("_salts")
     return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"]).drop("_salt")
 
 
